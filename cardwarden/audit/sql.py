@@ -8,7 +8,7 @@ from cardwarden.warehouse.sql import DAILY_SNAPSHOTS, LOAD_TRANSACTIONS
 KEY_VIOLATIONS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS source, {batch} AS batch, {key} AS key_value, count(*) AS row_count
-    FROM {table} GROUP BY ALL HAVING key_value IS NULL OR row_count > 1
+    FROM {table} GROUP BY 1, 2, 3 HAVING {key} IS NULL OR count(*) > 1
     """
     for table, batch, key in (
         ("feed_terminals", "file_name", "terminal_id"),

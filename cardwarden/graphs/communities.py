@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.graphs.traffic import KINDS, card_uses
 from cardwarden.operators.joins import join_null_safe
+from cardwarden.rules.links import with_card
 from cardwarden.storage.scratch import materialize, materialize_measured
 
 MIN_GAIN = 0.005
@@ -51,6 +52,19 @@ def find_communities(transactions: DataFrame) -> DataFrame:
     )
 
 
+def uses_outside_community(transactions: DataFrame) -> DataFrame:
+    """The transactions at a terminal of another community than their card's.
+
+    `pair_uses` says how often that card used that terminal: a single use stands out most.
+    """
+    crossing = label_edges(transactions).where("card_community != terminal_community")
+    return (
+        with_card(transactions)
+        .join(crossing, list(KINDS))
+        .selectExpr("trans_id", *KINDS, "card_community", "terminal_community", "uses AS pair_uses")
+    )
+
+
 def label_edges(transactions: DataFrame) -> DataFrame:
     """Each `card` and `terminal` that met, their `uses`, and the community of either."""
     pairs = card_uses(transactions).groupBy(*KINDS).agg(F.count("*").alias("uses"))

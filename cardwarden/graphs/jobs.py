@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.graphs import identities, traffic
-from cardwarden.graphs.communities import find_communities
+from cardwarden.graphs import communities, identities, traffic
 from cardwarden.sources.dataset import read_bank, read_table
 
 
@@ -35,4 +34,9 @@ def card_testing_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_terminal_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of habitual use, and how much of each node's traffic leaves its own."""
-    return find_communities(read_table(spark, data_dir, "fact_transactions"))
+    return communities.find_communities(read_table(spark, data_dir, "fact_transactions"))
+
+
+def out_of_community_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that a card made outside its community of habitual use."""
+    return communities.uses_outside_community(read_table(spark, data_dir, "fact_transactions"))

@@ -14,7 +14,7 @@ from cardwarden.operators.windows import (
     with_range_sums,
     with_sequence,
 )
-from cardwarden.rules.city_hop import city_hops, hops_within, locate, with_hop_gap
+from cardwarden.rules.city_hop import city_hops, hops_within, known_card_hops, locate, with_hop_gap
 from cardwarden.rules.definitions import LIMITS_IN_FORCE
 from cardwarden.rules.links import on_known_cards, with_card
 from cardwarden.sources.inputs import Bank
@@ -25,26 +25,29 @@ from cardwarden.warehouse.loads import merge_terminals
 SWEPT_LIMITS = (300, 900, 1800, 3600, 7200, 14400)
 
 
-def hop_evidence(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:
-    """For each hit, how many transactions conflict with it and which of them is nearest in time.
+def count_partners(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:
+    """Each hit with its `partner_count`: how many transactions conflict with it.
 
     Conflict is mutual, so only hits need looking at. The count is the card's hits within reach
     minus those in the same city, which takes two range sums and no pairs.
     """
-    hops = on_known_cards(city_hops(locate(bank.transactions, bank.terminals), seconds), bank.cards)
-    hits = materialize(hops.select("trans_id", "card", "city", "micros"), "hops")
     reach = seconds * MICROS_PER_SECOND
     nearby = RangeSum(F.lit(1), reach, reach)
-    counted = with_range_sums(hits, ["card"], "micros", "trans_id", {"in_reach": nearby})
-    counted = with_range_sums(
-        materialize(counted, "hops"), ["card", "city"], "micros", "trans_id", {"same_city": nearby}
-    )
+    hits = known_card_hops(bank, seconds).select("trans_id", "card", "city", "micros")
+    for name, keys in (("in_reach", ["card"]), ("same_city", ["card", "city"])):
+        hits = with_range_sums(materialize(hits, "hops"), keys, "micros", "trans_id", {name: nearby})
+    return hits.withColumn("partner_count", F.expr("in_reach - same_city"))
+
+
+def hop_evidence(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:
+    """For each hit, how many transactions conflict with it and which of them is nearest in time."""
+    hits = count_partners(bank, seconds)
     spot = ["card", "city", "micros"]
-    return join_null_safe(counted, _nearest_partners(hits), spot, "inner").select(
+    return join_null_safe(hits, _nearest_partners(hits), spot, "inner").select(
         "trans_id",
         "card",
         "city",
-        F.expr("in_reach - same_city AS partner_count"),
+        "partner_count",
         F.col("partner.trans_id").alias("partner_id"),
         F.col("partner.city").alias("partner_city"),
         as_seconds(F.col("partner.gap")).alias("gap_seconds"),

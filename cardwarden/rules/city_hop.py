@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, micros
 from cardwarden.operators.windows import with_nearest_different
-from cardwarden.rules.links import with_card, with_terminal
+from cardwarden.rules.links import on_known_cards, with_card, with_terminal
+from cardwarden.sources.inputs import Bank
 
 
 def locate(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -37,3 +38,8 @@ def hops_within(seconds: int) -> Column:
 def city_hops(located: DataFrame, seconds: int) -> DataFrame:
     """The located transactions that are hits. Both sides of a conflict are."""
     return with_hop_gap(located).where(hops_within(seconds)).drop("hop_gap")
+
+
+def known_card_hops(bank: Bank, seconds: int) -> DataFrame:
+    """Each of the bank's transactions that is a hit, once. An unknown card never fires."""
+    return on_known_cards(city_hops(locate(bank.transactions, bank.terminals), seconds), bank.cards)

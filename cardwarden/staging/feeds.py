@@ -37,11 +37,16 @@ def check_transactions(lines: DataFrame) -> CheckedFeed:
     return _split(TRANSACTIONS_FEED, data, verdicts, schemas.STAGED_TRANSACTIONS)
 
 
-def check_terminals(snapshots: DataFrame) -> CheckedFeed:
-    """Stamp terminal snapshots with their file's date and reject those with a bad id."""
-    rows = dated_files(snapshots, TERMINALS_FEED).withColumns(
+def stamp_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Terminal snapshots with their file's date as `create_dt`, and no `update_dt`."""
+    return dated_files(snapshots, TERMINALS_FEED).withColumns(
         {"create_dt": F.col("file_dt"), "update_dt": F.lit(None).cast(schemas.DATE)}
     )
+
+
+def check_terminals(snapshots: DataFrame) -> CheckedFeed:
+    """Stamp terminal snapshots and reject those with a null or repeated id."""
+    rows = stamp_snapshots(snapshots)
     verdicts = check_batches(rows, "terminal_id", FILE)
     return _split(TERMINALS_FEED, rows, verdicts, schemas.STAGED_TERMINALS)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cardwarden import schemas
 from cardwarden.operators.frames import bind_by_position
 from cardwarden.session import run_together
+from cardwarden.sources.inputs import Feeds, SourceTables
 from cardwarden.staging.checks import check_batches
 from cardwarden.staging.feeds import (
     CheckedFeed,
@@ -92,3 +93,11 @@ def refresh_table(rows: DataFrame, warehouse: Warehouse, name: str) -> int:
     if name in _FEED_REFRESHES:
         return _FEED_REFRESHES[name](rows, warehouse).rejected_files
     return 0 if refresh_source_table(rows, warehouse, name).accepted else 1
+
+
+def refresh_staging(feeds: Feeds, sources: SourceTables, warehouse: Warehouse) -> dict[str, int]:
+    """Replace all six staging tables, and return the rejections of each input that had any."""
+    inputs = {**vars(feeds), **vars(sources)}
+    refreshes = [partial(refresh_table, rows, warehouse, name) for name, rows in inputs.items()]
+    counts = zip(inputs, run_together(warehouse.spark, refreshes))
+    return {name: count for name, count in counts if count}

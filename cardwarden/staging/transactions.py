@@ -41,9 +41,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = fields.withColumns(
         {
             "trans_id": F.when(complete, F.col("trans_id")),
-            "has_time": F.col("trans_date").isNotNull(),
+            "time_text": F.col("trans_date"),
             "trans_date": parse_time(F.col("trans_date")),
-            "has_amount": amount_text(F.col("amt")).isNotNull(),
+            "amount_text": amount_text(F.col("amt")),
             "amt": parse_amount(F.col("amt")),
         }
     )
@@ -51,10 +51,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(~F.col("is_data"), None)
         .when(~complete, "field_count")
         .when(F.expr("trans_id IS NULL"), "null_key")
-        .when(F.expr("has_time AND trans_date IS NULL"), "bad_time")
-        .when(F.expr("has_amount AND amt IS NULL"), "bad_amount")
+        .when(F.expr("time_text IS NOT NULL AND trans_date IS NULL"), "bad_time")
+        .when(F.expr("amount_text IS NOT NULL AND amt IS NULL"), "bad_amount")
     )
-    return typed.withColumn("fault", fault).drop("fields", "has_time", "has_amount")
+    return typed.withColumn("fault", fault).drop("fields")
 
 
 def _field(index: int) -> Column:

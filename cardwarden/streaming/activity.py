@@ -97,7 +97,9 @@ class RejectBursts(StreamJob):
             settings.set(STATE_STORE_SETTING, provider)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.warnings.revise(batch_id, batch)
+        # Only computing the batch advances the state, so that must happen even on a retry that
+        # finds the warnings stored already.
+        self.warnings.revise(batch_id, materialize(batch, "bursts"))
 
     def result(self) -> DataFrame:
         return self.warnings.read()

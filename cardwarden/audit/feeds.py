@@ -36,7 +36,7 @@ def skipped_transactions(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def arrival_delays(staged: DataFrame) -> DataFrame:
-    """How each business date's transactions are spread over the days that they happened before it."""
+    """Each business date's transactions, by how many days before that date they happened."""
     days_late = F.datediff("file_dt", event_day()).alias("days_late")
     of_that_date = F.sum("transactions").over(Window.partitionBy("file_dt"))
     return (

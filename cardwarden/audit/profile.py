@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import literal_rows
-from cardwarden.schemas import COUNT, TEXT, schema_of
+from cardwarden.schemas import TEXT
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -14,12 +14,13 @@ def profile_columns(table: DataFrame) -> DataFrame:
     ends with a space, and is null for other types.
     """
     texts = F.array(*(F.col(name).cast(TEXT) for name in table.columns))
-    counts = table.select(F.posexplode(texts).alias("place", "value")).groupBy("place", "value").count()
+    values = table.select(F.posexplode(texts).alias("place", "value"))
+    counts = values.groupBy("place", "value").count()
 
     # One empty count per column keeps the columns of an empty table in the profile.
     nothing = [(place, None, 0) for place in range(len(table.columns))]
-    blank = literal_rows(table.sparkSession, nothing, schema_of(place=COUNT, value=TEXT, count=COUNT))
-    place = F.col("place").cast("int")
+    blank = literal_rows(table.sparkSession, nothing, counts.schema)
+    place = F.col("place")
     is_text = F.lit([field.dataType == TEXT for field in table.schema])[place]
     padded = F.expr("sum(IF(value LIKE ' %' OR value LIKE '% ', count, 0))")
     return (

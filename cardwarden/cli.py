@@ -19,6 +19,7 @@ from cardwarden.sources.dataset import read_source_tables
 from cardwarden.sources.inputs import Feeds, SourceTables
 from cardwarden.sources.landing import read_landing, stream_transaction_files
 from cardwarden.streaming.loads import TransactionIngest
+from cardwarden.streaming.watchers import WATCHERS, open_watcher
 from cardwarden.warehouse.layout import Warehouse
 
 # The exit status of a run that finished but had to reject a file or an extract.
@@ -55,6 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--report-date", type=date.fromisoformat, help="YYYY-MM-DD; default today")
     add("backfill", _backfill, places, sources)
     add("ingest", _ingest, places)
+    watch = add("watch", _watch)
+    watch.add_argument("name", choices=WATCHERS)
+    watch.add_argument("--arrivals", required=True, help="folder where Parquet files arrive")
+    watch.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
+    watch.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     add("jobs", _list_jobs)
     job = add("job", _run_job)
     job.add_argument("name", choices=catalog.all_jobs(), metavar="name")
@@ -80,6 +86,14 @@ def _ingest(arguments: argparse.Namespace) -> None:
     TransactionIngest(Warehouse(spark, arguments.warehouse)).catch_up(stream)
 
 
+def _watch(arguments: argparse.Namespace) -> None:
+    """keep alerts or figures up to date as rows arrive"""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    job, stream = open_watcher(arguments.name, warehouse, arguments.arrivals)
+    trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
+    job.start(stream, **trigger).awaitTermination()
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """list the jobs that run over a dataset folder"""
     for package in catalog.PACKAGES:

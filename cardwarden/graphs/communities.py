@@ -72,10 +72,12 @@ def label_edges(transactions: DataFrame) -> DataFrame:
     weighted = pairs.withColumn("weight", F.ceil(100 * F.log1p("uses")))
     edges, total = materialize_measured(weighted, "uses", F.sum("weight"))
     total = float(total or 1)
+    strengths = {kind: edges.groupBy(kind).agg(F.sum("weight").alias("strength")) for kind in KINDS}
+    for kind, nodes in strengths.items():
+        edges = join_null_safe(edges, nodes.toDF(kind, f"{kind}_strength"), [kind], "inner")
+    edges = materialize(edges, "uses")
 
-    terminals = edges.groupBy("terminal", F.col("terminal").alias("community")).agg(
-        F.sum("weight").alias("strength")
-    )
+    terminals = strengths["terminal"].withColumn("community", F.col("terminal"))
     best, best_modularity = None, -1.0
     while True:
         cards = _choose(edges, "card", terminals, total)
@@ -84,7 +86,9 @@ def label_edges(transactions: DataFrame) -> DataFrame:
         for kind, nodes in zip(KINDS, (cards, terminals)):
             labelled = labelled.join(nodes.selectExpr(kind, f"community AS {kind}_community"), kind)
         ties, modularity = materialize_measured(
-            _ties(labelled, total), "ties", F.expr("sum(IF(a = b, shared - expected, 0))") / total / 2
+            _ties(labelled, total),
+            "ties",
+            F.expr("sum(IF(a = b, shared - expected, 0))") / (2 * total),
         )
         gain = (modularity or 0.0) - best_modularity
         if gain > 0:
@@ -97,16 +101,14 @@ def label_edges(transactions: DataFrame) -> DataFrame:
 def _choose(edges: DataFrame, kind: str, others: DataFrame, total: float) -> DataFrame:
     """Each node of one `kind` in the community where its traffic most exceeds chance."""
     volumes = others.groupBy("community").agg(F.sum("strength").alias("volume"))
-    strengths = edges.groupBy(kind).agg(F.sum("weight").alias("strength"))
     votes = (
         edges.join(others.drop("strength"), others.columns[0])
-        .groupBy(kind, "community")
+        .groupBy(kind, F.col(f"{kind}_strength").alias("strength"), "community")
         .agg(F.sum("weight").alias("weight"))
     )
-    options = join_null_safe(votes, volumes, ["community"], "inner")
     surplus = F.col("weight") - F.col("strength") * (F.col("volume") / total)
     chosen = (
-        join_null_safe(options, strengths, [kind], "inner")
+        join_null_safe(votes, volumes, ["community"], "inner")
         .groupBy(kind, "strength")
         .agg(F.max(F.struct(surplus, "community"))["community"].alias("community"))
     )
@@ -125,8 +127,10 @@ def _ties(labelled: DataFrame, total: float) -> DataFrame:
     )
     ties = flows
     for end in "ab":
-        volume = F.expr(f"struct(double(sum(spent)) AS spent, double(sum(taken)) AS taken) AS of_{end}")
-        ties = join_null_safe(ties, flows.groupBy(F.col("a").alias(end)).agg(volume), [end], "inner")
+        volumes = flows.groupBy(F.col("a").alias(end)).agg(
+            F.expr(f"struct(double(sum(spent)) AS spent, double(sum(taken)) AS taken) AS of_{end}")
+        )
+        ties = join_null_safe(ties, volumes, [end], "inner")
     expected = F.expr("of_a.spent * of_b.taken + of_a.taken * of_b.spent") / total
     return ties.select(
         "a",

@@ -37,7 +37,7 @@ def spread_risk(bank: Bank, iterations: int = 10, restart: float = 0.15) -> Data
 
 
 def rejection_core(transactions: DataFrame, degree: int = 4) -> DataFrame:
-    """The largest group of cards and terminals in which each has rejections with `degree` others."""
+    """The largest set of cards and terminals in which each has rejections with `degree` others."""
     core = bipartite_core(card_uses(transactions.where(rejected())), degree)
     members = core.unpivot([], list(KINDS), "kind", "node_id")
     return members.groupBy("kind", "node_id").agg(F.count("*").alias("core_degree"))

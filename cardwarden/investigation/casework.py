@@ -14,7 +14,7 @@ CASE_GAP_SECONDS = 24 * 3600
 
 
 def summarise_days(events: DataFrame) -> DataFrame:
-    """Per day and rule: the report's rows, its persons, and those hit by that rule for the first time."""
+    """Per day and rule: the report's rows, its persons, and the persons new to that rule."""
     person_days = events.groupBy(*PERSON, "event_type", event_day("event_dt")).count()
     first_day = F.min("event_day").over(Window.partitionBy(*PERSON, "event_type"))
     return (

@@ -91,7 +91,7 @@ def _earliest_expiry(cards: DataFrame, accounts: DataFrame, clients: DataFrame)
 
 
 def documents_due(bank: Bank, as_of: date, days_ahead: int = 30) -> DataFrame:
-    """Passports and contracts whose last valid day is near, with the activity that hangs on them."""
+    """Passports and contracts whose last valid day is near, with the activity that needs them."""
 
     def due(rows: DataFrame, kind: str, *keep: str) -> DataFrame:
         holder, last_day = DOCUMENTS[kind]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, as_seconds, event_day, micros
+from cardwarden.operators.frames import union_all
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.operators.windows import (
     Lag,
@@ -35,7 +36,8 @@ def count_partners(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> Da
     nearby = RangeSum(F.lit(1), reach, reach)
     hits = known_card_hops(bank, seconds).select("trans_id", "card", "city", "micros")
     for name, keys in (("in_reach", ["card"]), ("same_city", ["card", "city"])):
-        hits = with_range_sums(materialize(hits, "hops"), keys, "micros", "trans_id", {name: nearby})
+        stored = materialize(hits, "hops")
+        hits = with_range_sums(stored, keys, "micros", "trans_id", {name: nearby})
     return hits.withColumn("partner_count", F.expr("in_reach - same_city"))
 
 
@@ -82,7 +84,8 @@ def _nearest_partners(hits: DataFrame) -> DataFrame:
 def hop_routes(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:
     """Card movements between each ordered pair of cities, and how many were implausibly fast."""
     lags = {"from_city": Lag("city"), "left_at": Lag("micros")}
-    steps = with_sequence(locate(bank.transactions, bank.terminals), ["card"], TIME_ORDER, lags=lags)
+    located = locate(bank.transactions, bank.terminals)
+    steps = with_sequence(located, ["card"], TIME_ORDER, lags=lags)
     moves = steps.where("from_city != city").withColumn("hop_gap", F.expr("micros - left_at"))
     return (
         on_known_cards(moves, bank.cards)
@@ -127,43 +130,38 @@ def hops_then_and_now(
         with_card(bank.transactions)
         .where("card IS NOT NULL AND trans_date IS NOT NULL")
         .select("trans_id", "card", "terminal", micros(), event_day())
-        .join(materialize(_terminal_moves(bank.terminals, snapshots), "moves"), "terminal")
-        .withColumn("stay", F.expr("array_max(filter(stays, stay -> stay.since <= event_day))"))
-        .selectExpr(
-            "trans_id",
-            "card",
-            "micros",
-            "IF(stay IS NULL, first_city, stay.city) AS city_then",
-            "city_now",
-        )
+        .join(materialize(_terminal_stays(bank.terminals, snapshots), "stays"), "terminal")
+        .where("coalesce(since <= event_day, true) AND coalesce(event_day < until, true)")
     )
-    hits = [
-        city_hops(placed.withColumn("city", F.col(f"city_{it}")).dropna(subset="city"), seconds)
-        .withColumn("reading", F.lit(it))
-        for it in readings
-    ]
+
+    def hits_by(reading: str) -> DataFrame:
+        located = placed.withColumn("city", F.col(f"city_{reading}")).where("city IS NOT NULL")
+        return city_hops(located, seconds).withColumn("reading", F.lit(reading))
+
     return (
-        on_known_cards(hits[0].unionByName(hits[1]), bank.cards)
+        on_known_cards(union_all(map(hits_by, readings)), bank.cards)
         .groupBy("trans_id", "city_then", "city_now")
         .agg(*(F.expr(f"bool_or(reading = '{it}') AS hit_{it}") for it in readings))
     )
 
 
-def _terminal_moves(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One row per terminal: its stored city, its city now, and its `stays`, one per move."""
-    city = F.struct("terminal_city")
-    by_date = Window.partitionBy("terminal_id").orderBy("create_dt")
-    stays = (
-        daily_snapshots(snapshots)
-        .withColumn("unmoved", F.lag(city).over(by_date).eqNullSafe(city))
-        .where("NOT unmoved")
-        .groupBy("terminal_id")
-        .agg(F.expr("collect_list(struct(create_dt AS since, terminal_city AS city)) AS stays"))
+def _terminal_stays(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each terminal's `city_then` from `since` up to `until`, one row per move, and its `city_now`.
+
+    The first stay is open towards the past and has the stored city, or none for a new terminal.
+    """
+    now = merge_terminals(snapshots, stored).selectExpr("terminal_id", "terminal_city AS city_now")
+    first = now.join(stored, "terminal_id", "left").withColumn("create_dt", F.lit(None))
+    states = union_all(
+        rows.selectExpr("terminal_id", "create_dt AS since", "terminal_city AS city_then")
+        for rows in (daily_snapshots(snapshots), first)
     )
+    city = F.struct("city_then")
+    by_date = Window.partitionBy("terminal_id").orderBy("since")
     return (
-        merge_terminals(snapshots, stored)
-        .selectExpr("terminal_id", "terminal_city AS city_now")
-        .join(stored.selectExpr("terminal_id", "terminal_city AS first_city"), "terminal_id", "left")
-        .join(stays, "terminal_id", "left")
+        states.withColumn("unmoved", F.lag(city).over(by_date).eqNullSafe(city))
+        .where("NOT unmoved")
+        .withColumn("until", F.lead("since").over(by_date))
+        .join(now, "terminal_id")
         .withColumnRenamed("terminal_id", "terminal")
     )

@@ -81,7 +81,7 @@ def terminal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_point_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely places of card theft: terminals that victims used in the week before their first hit."""
+    """Likely places of card theft: terminals that victims used in the week before being hit."""
     return terminals.points_of_compromise(read_bank(spark, data_dir))
 
 

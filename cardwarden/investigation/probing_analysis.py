@@ -72,7 +72,7 @@ def sweep_probing_limits(
     bank: Bank, rejections: Sequence[int] = SWEPT_REJECTIONS, limits: Sequence[int] = SWEPT_LIMITS
 ) -> DataFrame:
     """The hits and clients under each number of rejections and time limit, all from one pass."""
-    settings = {f"hits_{count}_{limit}": (count, limit) for count, limit in product(rejections, limits)}
+    settings = {f"hits_{number}": it for number, it in enumerate(product(rejections, limits))}
     per_client = (
         with_earlier_attempts(client_links(bank), max(rejections))
         .where(closes_probing(min(rejections), max(limits)))

@@ -46,7 +46,7 @@ CITY_HOP_THRESHOLD_SWEEP = WITH_RULES + " UNION ALL ".join(
 CITY_HOP_AS_OF = f"""
 WITH placed AS (
     SELECT t.trans_id, trim(t.card_num, ' ') AS card, t.trans_date,
-           CASE WHEN s.terminal_id IS NULL THEN d.terminal_city ELSE s.terminal_city END AS city_then,
+           if(s.terminal_id IS NULL, d.terminal_city, s.terminal_city) AS city_then,
            n.terminal_city AS city_now
     FROM ({LOAD_TRANSACTIONS}) t
     ASOF LEFT JOIN ({DAILY_SNAPSHOTS}) s
@@ -70,7 +70,8 @@ AMOUNT_PROBING_CHAINS = f"""{WITH_RULES}, steps AS (
                        false) AS leads_on
     FROM attempts
 ), chains AS (
-    SELECT h.client_id, h.trans_id AS hit_id, h.amt AS final_amt, s.place, s.trans_id, s.amt, s.card,
+    SELECT h.client_id, h.trans_id AS hit_id, h.amt AS final_amt,
+           s.place, s.trans_id, s.amt, s.card,
            (epoch_us(h.trans_date) - epoch_us(s.trans_date)) / 1e6 AS age
     FROM probes h JOIN steps s ON s.client_id IS NOT DISTINCT FROM h.client_id
     WHERE s.place <= h.place AND age <= 1200

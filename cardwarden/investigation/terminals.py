@@ -51,14 +51,13 @@ def points_of_compromise(
     bank: Bank, lookback_seconds: int = EXPOSURE_SECONDS, min_victims: int = 3
 ) -> DataFrame:
     """Terminals that several defrauded cards used shortly before their first behavioural hit."""
-    hits = find_hits(bank, BEHAVIOUR_RULES)
-    victims = materialize(hits.groupBy("card").agg(F.min("trans_date").alias("first_hit")), "victims")
+    first_hit = F.min("trans_date").alias("first_hit")
+    victims = find_hits(bank, BEHAVIOUR_RULES).groupBy("card").agg(first_hit)
+    uses = with_card(bank.transactions).dropna(subset=["card", "terminal"])
     lead_time = F.col("first_hit") - F.col("trans_date")
     exposed = (lead_time > duration(0)) & (lead_time <= duration(lookback_seconds))
     return (
-        with_card(bank.transactions)
-        .dropna(subset=["card", "terminal"])
-        .join(victims, "card", "left")
+        join_null_safe(uses, materialize(victims, "victims"), ["card"], "left")
         .groupBy("terminal", "card")
         .agg(F.bool_or(exposed).alias("exposed"))
         .groupBy("terminal")

@@ -75,7 +75,7 @@ def score_anomalies(described: DataFrame, profiles: DataFrame) -> DataFrame:
         join_null_safe(described, profiles, ["holder", "terminal_city"], "left")
         .select("trans_id", "client_id", *scores)
         .withColumn("score", sum(F.col(f"{name}_score") for name in parts))
-        .withColumn("main_reason", F.greatest(*ranked)["name"])
+        .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*ranked)["name"]))
     )
 
 

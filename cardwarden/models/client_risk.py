@@ -29,7 +29,8 @@ def predict_client_risk(bank: Bank, as_of: date, model_dir: str) -> DataFrame:
 
     Only transactions before that day are read. The model is stored in the new folder `model_dir`.
     """
-    past = replace(bank, transactions=bank.transactions.where(F.col("trans_date") < midnight(as_of)))
+    known = bank.transactions.where(F.col("trans_date") < midnight(as_of))
+    past = replace(bank, transactions=known)
     hits = materialize(find_hits(past, BEHAVIOUR_RULES).select("client_id", "trans_date"), "hits")
     labels_from = as_of - HORIZON
     examples = with_hit_since(_behaviour(past, hits, labels_from), hits, labels_from, "hit")

@@ -30,14 +30,17 @@ def train_decline_model(transactions: DataFrame, model_dir: str) -> None:
 
     def store_records(kind: str) -> None:
         record = F.struct(
-            F.count_if(rejected()).alias("rejections"), F.count("*").alias("size"), usual.alias("usual")
+            F.count_if(rejected()).alias("rejections"),
+            F.count("*").alias("size"),
+            usual.alias("usual"),
         )
         records = examples.dropna(subset=kind).groupBy(kind).agg(record.alias(f"{kind}_record"))
         records.write.parquet(f"{model_dir}/{kind}_records")
 
     run_together(transactions.sparkSession, [partial(store_records, kind) for kind in TRACKED])
     features = _features(learning=True)
-    fit_scorecard(_with_records(examples, model_dir), features, rejected(), f"{model_dir}/scorecard")
+    with_records = _with_records(examples, model_dir)
+    fit_scorecard(with_records, features, rejected(), f"{model_dir}/scorecard")
 
 
 def with_decline_chance(transactions: DataFrame, model_dir: str) -> DataFrame:
@@ -49,7 +52,8 @@ def with_decline_chance(transactions: DataFrame, model_dir: str) -> DataFrame:
 
 def _with_records(rows: DataFrame, model_dir: str) -> DataFrame:
     for kind in TRACKED:
-        rows = rows.join(rows.sparkSession.read.parquet(f"{model_dir}/{kind}_records"), kind, "left")
+        records = rows.sparkSession.read.parquet(f"{model_dir}/{kind}_records")
+        rows = rows.join(records, kind, "left")
     return rows
 
 

@@ -65,6 +65,7 @@ def transaction_anomaly_scores(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Store every client's usual amounts, hours and places, and score all transactions by them."""
-    described = materialize(anomalies.describe_transactions(read_bank(spark, data_dir)), "described")
+    bank = read_bank(spark, data_dir)
+    described = materialize(anomalies.describe_transactions(bank), "described")
     profiles = publish(anomalies.learn_profiles(described), "holder_profiles", location)
     return anomalies.score_anomalies(described, profiles)

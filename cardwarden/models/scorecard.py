@@ -47,7 +47,7 @@ def fit_scorecard(
     cells = counts.unionByName(prior, allowMissingColumns=True)
     pipeline = Pipeline(
         stages=[
-            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
+            FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES),
             LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=50, tol=1e-5),
         ]
     )

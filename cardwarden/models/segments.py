@@ -52,9 +52,10 @@ def segment_clients(bank: Bank, model_dir: str, segments: int = 5) -> DataFrame:
         ]
     ).fit(habits)
     scaled = scaling.transform(habits)
+    # Only the row solver copes with fewer distinct clients than segments.
+    k_means = partial(KMeans, k=segments, solver="row", maxIter=40, tol=5e-3)
     fits = [
-        partial(KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment").fit, scaled)
-        for seed in range(RESTARTS)
+        partial(k_means(seed=seed, predictionCol="segment").fit, scaled) for seed in range(RESTARTS)
     ]
     best = min(run_together(habits.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     PipelineModel([*scaling.stages, best]).save(model_dir)

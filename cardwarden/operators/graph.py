@@ -14,6 +14,8 @@ from cardwarden.operators.joins import join_null_safe
 from cardwarden.session import run_together
 from cardwarden.storage.scratch import materialize, materialize_measured
 
+STEPS_PER_STORE = 5
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each two-column edge as two arcs (`node`, `other`)."""
@@ -35,7 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
         )
         gathered = join_null_safe(lifted, _lowest_neighbours(lifted), ["high"], "inner").selectExpr(
-            "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+            "IF(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low != lowest AS moved",
         )
         merged = gathered.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         edges, moved = materialize_measured(merged, "components", F.count_if("moved"))
@@ -108,24 +112,29 @@ def bipartite_core(edges: DataFrame, degree: int) -> DataFrame:
 def personalized_page_rank(
     edges: DataFrame, seeds: DataFrame, iterations: int, restart: float
 ) -> DataFrame:
-    """Each `node` of the distinct undirected `edges` with its `score` after a fixed number of steps.
+    """Each `node` of the distinct undirected `edges` with its `score` after so many steps.
 
     The `seeds` that have an edge share a total score of 1, and a `restart` share of all score
     returns to them at each step. Without such seeds every score is 0.
     """
     arcs = both_directions(materialize(edges.distinct(), "edges"))
     marked = seeds.toDF("node").distinct().withColumn("seed", F.lit(1))
-    nodes, seed_count = materialize_measured(
-        arcs.groupBy("node").count().join(marked, "node", "left"), "nodes", F.count("seed")
+    # The iterations shuffle and sort numbers instead of names. Storing the numbers fixes them.
+    degrees = arcs.groupBy("node").count().join(marked, "node", "left")
+    numbered = degrees.withColumn("id", F.monotonically_increasing_id())
+    nodes, seed_count = materialize_measured(numbered, "nodes", F.count("seed"))
+    flows = materialize(
+        arcs.join(nodes, "node")
+        .join(nodes.selectExpr("node AS other", "id AS target"), "other")
+        .select("id", "target", ((1 - restart) / F.col("count")).alias("share")),
+        "flows",
     )
-    start = nodes.select("node", (F.coalesce("seed", F.lit(0)) / max(seed_count, 1)).alias("score"))
-    share = ((1 - restart) / F.col("count")).alias("share")
-    flows = materialize(arcs.join(nodes, "node").select("node", "other", share), "flows")
-    returned = start.withColumn("score", restart * F.col("score"))
-    scores = start
+    scores = nodes.where("seed = 1").select("id", F.lit(1 / max(seed_count, 1)).alias("score"))
+    returned = scores.withColumn("score", restart * F.col("score"))
     for step in range(1, iterations + 1):
-        passed = join_null_safe(flows, scores, ["node"], "inner").selectExpr("other", "score * share")
-        scores = returned.union(passed).groupBy("node").agg(F.sum("score").alias("score"))
-        if step % 5 == 0:
+        sent = join_null_safe(flows, scores, ["id"], "inner")
+        passed = sent.selectExpr("target", "score * share")
+        scores = returned.union(passed).groupBy("id").agg(F.sum("score").alias("score"))
+        if step % STEPS_PER_STORE == 0:
             scores = materialize(scores, "scores")
-    return scores
+    return nodes.join(scores, "id", "left").select("node", "score").fillna({"score": 0.0})

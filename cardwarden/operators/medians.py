@@ -44,4 +44,5 @@ def with_median_and_mad(rows: DataFrame, keys: Sequence[str], value: str, row_id
     if not oversized.cuts:
         return both(rows, in_place)
     ordinary = both(rows.where(~oversized.in_cut_group()), in_place)
-    return ordinary.unionByName(both(rows.where(oversized.in_cut_group()), in_slices))
+    crowded = materialize(rows.where(oversized.in_cut_group()), "oversized-groups")
+    return ordinary.unionByName(both(crowded, in_slices))

@@ -113,16 +113,20 @@ def with_nearest_different(
 
 def _nearest_different(rows: DataFrame, window: WindowSpec, value: str, mark: Column) -> DataFrame:
     """Mark where `value` changes, then hand the marks along each run of equal values."""
-    previous = F.lag(mark).over(window)
-    changed = F.lag(value).over(window) != F.col(value)
+    changed = F.col("_previous") != F.col(value)
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns(
-        {"before": F.when(changed, previous), "after": F.when(changed, mark)}
-    ).withColumns(
-        {
-            "before": F.last("before", ignorenulls=True).over(so_far),
-            "after": F.expr("lead(`after`) IGNORE NULLS").over(window),
-        }
+    return (
+        rows.withColumns(
+            {"_previous": F.lag(value).over(window), "before": F.lag(mark).over(window)}
+        )
+        .withColumns({"before": F.when(changed, F.col("before")), "after": F.when(changed, mark)})
+        .withColumns(
+            {
+                "before": F.last("before", ignorenulls=True).over(so_far),
+                "after": F.expr("lead(`after`) IGNORE NULLS").over(window),
+            }
+        )
+        .drop("_previous")
     )
 
 
@@ -147,7 +151,8 @@ def with_range_sums(
     if not slicing.cuts:
         return rows.withColumns(differences)
     ordinary = rows.where(~slicing.in_cut_group()).withColumns(differences)
-    return ordinary.unionByName(_sweep(rows.where(slicing.in_cut_group()), keys, time, row_id, sums))
+    oversized = _sweep(rows.where(slicing.in_cut_group()), keys, time, row_id, sums)
+    return ordinary.unionByName(oversized)
 
 
 def _sweep(

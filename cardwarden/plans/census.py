@@ -31,7 +31,7 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def key_counts(warehouse: Warehouse) -> DataFrame:
-    """Rows and distinct keys per warehouse table and of the report; a doubled row shows as a gap."""
+    """Rows and distinct keys of each warehouse table and the report, to show any doubled row."""
     return union_all(
         table.read().select(
             F.lit(name).alias("table_name"),

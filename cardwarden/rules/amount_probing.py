@@ -4,13 +4,12 @@ Attempts are followed per client, across cards. Transactions without a client fo
 their own, which is typically the largest and is cut into slices like any other oversized group.
 """
 
-from functools import reduce
-from operator import and_
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.amounts import rejected, succeeded
+from cardwarden.functions.amounts import REJECT, SUCCESS
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, micros
 from cardwarden.operators.windows import Lag, with_sequence
 
@@ -39,9 +38,9 @@ def closes_probing(rejections: int, seconds: int) -> Column:
     """Whether a row of `with_earlier_attempts` is the success that ends a probing sequence."""
     amounts = ["amt", *(f"amt_{back}" for back in range(1, rejections + 1))]
     conditions = [
-        succeeded(),
-        *(rejected(f"result_{back}") for back in range(1, rejections + 1)),
-        *(F.expr(f"{earlier} > {later}") for later, earlier in zip(amounts, amounts[1:])),
-        F.expr(f"micros - micros_{rejections} <= {seconds * MICROS_PER_SECOND}"),
+        f"oper_result = '{SUCCESS}'",
+        *(f"result_{back} = '{REJECT}'" for back in range(1, rejections + 1)),
+        *(f"{earlier} > {later}" for later, earlier in pairwise(amounts)),
+        f"micros - micros_{rejections} <= {seconds * MICROS_PER_SECOND}",
     ]
-    return F.coalesce(reduce(and_, conditions), F.lit(False))
+    return F.expr(f"coalesce({' AND '.join(conditions)}, false)")

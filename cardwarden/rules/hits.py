@@ -1,6 +1,7 @@
 """Applying the rules: which transactions are hits, and through which client."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cardwarden.rules.city_hop import city_hops, locate
 from cardwarden.rules.definitions import ALL_RULES, LIMITS_IN_FORCE, Limits, Rule
 from cardwarden.rules.documents import bad_passport, expired_account
 from cardwarden.rules.links import card_holders, link_holders, screened_clients
+from cardwarden.session import run_together
 from cardwarden.sources.inputs import Bank
 from cardwarden.storage.scratch import materialize
 
@@ -29,12 +31,10 @@ def find_hits(
     holders = _rule_holders(bank, rules)
     passes = []
     if client_rules := [rule for rule in rules if rule != Rule.CITY_HOP]:
-        passes.append(_client_hits(link_holders(bank.transactions, holders), client_rules, limits))
+        passes.append(partial(_client_hits, bank, holders, client_rules, limits))
     if Rule.CITY_HOP in rules:
-        hops = city_hops(locate(bank.transactions, bank.terminals), limits.hop_seconds)
-        event_type = F.lit(Rule.CITY_HOP.value).alias("event_type")
-        passes.append(hops.join(holders, "card").select(*HIT_COLUMNS, event_type))
-    return union_all(passes)
+        passes.append(partial(_card_hits, bank, holders, limits))
+    return union_all(run_together(holders.sparkSession, passes))
 
 
 def _rule_holders(bank: Bank, rules: Collection[Rule]) -> DataFrame:
@@ -48,9 +48,19 @@ def _rule_holders(bank: Bank, rules: Collection[Rule]) -> DataFrame:
     return materialize(holders, "holders") if Rule.AMOUNT_PROBING in rules else holders
 
 
-def _client_hits(links: DataFrame, rules: Collection[Rule], limits: Limits) -> DataFrame:
+def _card_hits(bank: Bank, holders: DataFrame, limits: Limits) -> DataFrame:
+    hops = city_hops(locate(bank.transactions, bank.terminals), limits.hop_seconds)
+    event_type = F.lit(Rule.CITY_HOP.value).alias("event_type")
+    return hops.join(holders, "card").select(*HIT_COLUMNS, event_type)
+
+
+def _client_hits(
+    bank: Bank, holders: DataFrame, rules: Collection[Rule], limits: Limits
+) -> DataFrame:
     conditions = {Rule.BAD_PASSPORT: bad_passport(), Rule.EXPIRED_ACCOUNT: expired_account()}
-    links = links.withColumns({rule.flag: conditions[rule] for rule in rules if rule in conditions})
+    links = link_holders(bank.transactions, holders).withColumns(
+        {rule.flag: conditions[rule] for rule in rules if rule in conditions}
+    )
     if Rule.AMOUNT_PROBING in rules:
         links = with_earlier_attempts(links, limits.probing_rejections).withColumn(
             Rule.AMOUNT_PROBING.flag,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.text import card_key, full_name
 from cardwarden.functions.times import event_day
-from cardwarden.operators.joins import with_membership
+from cardwarden.operators.joins import join_null_safe, with_membership
 from cardwarden.sources.inputs import Bank
 
 
@@ -69,8 +69,12 @@ def with_terminal(rows: DataFrame, terminals: DataFrame, *columns: str) -> DataF
 
 
 def on_known_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
-    """The rows whose `card` is in the card dimension, each once."""
-    return rows.join(cards.select(card_key()), "card", "left_semi")
+    """The rows whose `card` is in the card dimension, each once.
+
+    Spark would push a semi-join below the window that finds a rule's few hits, and so apply it to
+    all transactions. An inner join stays where it is put.
+    """
+    return join_null_safe(rows, cards.select(card_key()).dropna().distinct(), ["card"], "inner")
 
 
 def enrich(bank: Bank) -> DataFrame:

@@ -25,9 +25,10 @@ def fraud_events(
     Equal events collapse into one, except that every probing sequence counts. A hit without a
     client has no passport or phone, and a name of two spaces.
     """
-    sequence = F.when(
-        F.col("event_type") == Rule.AMOUNT_PROBING.value, F.struct("trans_id", "client_id")
-    )
+    sequence = F.lit(None)
+    if Rule.AMOUNT_PROBING in rules:
+        is_probing = F.col("event_type") == Rule.AMOUNT_PROBING.value
+        sequence = F.when(is_probing, F.struct("trans_id", "client_id"))
     return (
         find_hits(bank, rules, limits)
         .join(bank.clients, "client_id", "left")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,7 +28,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session with the library's defaults; `settings` override them."""
-    builder = SparkSession.builder.appName("cardwarden").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("cardwarden").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -43,5 +45,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     time the first failure is raised, so nothing keeps writing behind the caller's back.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -27,7 +27,7 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
 
 
 def with_candidate(rows: DataFrame, column: str, bloom: DataFrame) -> DataFrame:
-    """Add `candidate`: true for every value in the filter, and rarely for another; never for null."""
+    """Add `candidate`: true for every value in the filter, rarely for another, never for null."""
     words = bloom.agg(F.max("words")).first()[0] or 1
     mask = _mask(column)
     passes = F.col(column).isNotNull() & F.col("bits").bitwiseAND(mask).eqNullSafe(mask)

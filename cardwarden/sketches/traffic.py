@@ -34,7 +34,7 @@ def daily_card_sketches(transactions: DataFrame, terminals: DataFrame) -> DataFr
 
 
 def active_cards(sketches: DataFrame) -> DataFrame:
-    """Distinct cards by city and day (`depth` 2), by city (1) and overall (0), from sketches alone."""
+    """Distinct cards by city and day (`depth` 2), by city (1) and overall (0), from sketches."""
     depth = (2 - F.grouping("terminal_city") - F.grouping("event_day")).cast("int")
     return (
         sketches.rollup("terminal_city", "event_day")

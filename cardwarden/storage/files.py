@@ -1,5 +1,7 @@
 """The few file-system calls that tables need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,14 +22,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and system.getFileStatus(located).isDirectory()
 
 
-def make_folder(spark: SparkSession, path: str, *, temporary: bool = False) -> None:
-    """Make a folder. A temporary one must be new, and goes away when the application ends."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and any missing parents."""
     system, located = _locate(spark, path)
-    if temporary and system.exists(located):
-        raise FileExistsError(path)
     system.mkdirs(located)
-    if temporary:
-        system.deleteOnExit(located)
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder under `parent`. It goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
+        self._system.mkdirs(self._located)
+        self._system.deleteOnExit(self._located)
+
+    def discard(self) -> None:
+        """Remove the folder now instead of at the end."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -1,19 +1,23 @@
 """Working space in the cluster's shared checkpoint folder.
 
 Intermediate results are written there instead of being kept on executors, so losing an executor
-never loses them. Each scratch folder is new, and is removed when the application ends.
+never loses them. Scratch folders are always newly made, and are all that the library ever removes.
 """
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cardwarden.storage import files
+from cardwarden.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,10 +31,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts as long as the application."""
-    path = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    files.make_folder(spark, path, temporary=True)
-    return path
+    """Make a new, empty folder that lasts as long as the enclosing scope or the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), label)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    For work that leaves its results in tables, so that a long-running application does not pile
+    up the intermediate results of every day or batch.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -14,9 +14,10 @@ from cardwarden.functions.times import duration
 from cardwarden.operators.sessions import merge_sessions
 from cardwarden.rules.links import with_card, with_terminal
 from cardwarden.schemas import AMOUNT, AMOUNT_SUM, COUNT, TEXT, TIME, schema_of
-from cardwarden.storage.scratch import materialize_measured
+from cardwarden.sources.inputs import Bank
+from cardwarden.storage.scratch import materialize, materialize_measured
 from cardwarden.storage.table import DAY
-from cardwarden.streaming.job import StreamJob, batch_tag
+from cardwarden.streaming.job import BankStreamJob, StreamJob, batch_tag
 from cardwarden.streaming.state import RevisableTable
 
 TOTALS = {"transactions": COUNT, "rejections": COUNT, "success_amt": AMOUNT_SUM}
@@ -28,12 +29,11 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class CityHourlyFigures(StreamJob):
-    """Counts, rejections and turnover per clock hour and city. Unknown terminals have a null city."""
+class CityHourlyFigures(BankStreamJob):
+    """Counts, rejections and turnover per clock hour and city, which is null if unknown."""
 
-    def __init__(self, terminals: DataFrame, location: str):
-        super().__init__(terminals.sparkSession, location)
-        self.terminals = terminals
+    def __init__(self, bank: Bank, location: str):
+        super().__init__(bank, location)
         self.figures = self.table("figures", HOURLY_FIGURES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ class CityHourlyFigures(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag, keys = batch_tag(batch_id), ("hour_start", "terminal_city")
-        added = with_terminal(batch, self.terminals).groupBy(*keys).agg(*activity_totals())
+        added = with_terminal(batch, self.bank.terminals).groupBy(*keys).agg(*activity_totals())
         parts = self.figures.read(before=tag).unionByName(added)
         self.figures.replace(parts.groupBy(*keys).agg(*combined_activity_totals()), tag=tag)
 
@@ -137,7 +137,8 @@ class CardSessions(StreamJob):
         gap = duration(self.gap_seconds)
         reach, first_day = materialize_measured(
             batch.groupBy("card").agg(
-                (F.min("first_time") - gap).alias("since"), (F.max("last_time") + gap).alias("until")
+                (F.min("first_time") - gap).alias("since"),
+                (F.max("last_time") + gap).alias("until"),
             ),
             "reach",
             F.min(F.col("since").cast("date")),

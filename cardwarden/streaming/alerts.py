@@ -19,7 +19,7 @@ from cardwarden.rules.report import EVENT, fraud_events, unreported
 from cardwarden.schemas import AMOUNT, FRAUD_REPORT, TEXT, TIME, schema_of
 from cardwarden.sources.inputs import Bank
 from cardwarden.storage.scratch import materialize
-from cardwarden.streaming.job import StreamJob, batch_tag
+from cardwarden.streaming.job import BankStreamJob, batch_tag
 from cardwarden.streaming.state import RevisableTable, days_touched, near_arrivals
 
 DOCUMENT_ALERTS = StructType([FRAUD_REPORT[name] for name in EVENT])
@@ -29,12 +29,11 @@ ATTEMPTS = StructType([*PROBING_ALERTS, *schema_of(oper_result=TEXT)])
 BLACKLIST_FLAGS = schema_of(passport_num=TEXT, trans_id=TEXT, trans_date=TIME, amt=AMOUNT)
 
 
-class DocumentAlerts(StreamJob):
+class DocumentAlerts(BankStreamJob):
     """Rules 1 and 2 on a stream of transactions; each distinct event is stored once."""
 
     def __init__(self, bank: Bank, location: str):
-        super().__init__(bank.cards.sparkSession, location)
-        self.bank = bank
+        super().__init__(bank, location)
         self.alerts = self.table("alerts", DOCUMENT_ALERTS, day_of="event_dt")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,23 +47,23 @@ class DocumentAlerts(StreamJob):
         return self.alerts.read()
 
 
-class CityHopAlerts(StreamJob):
+class CityHopAlerts(BankStreamJob):
     """Rule 3 on a stream of transactions. An arrival can also alert an earlier transaction."""
 
     def __init__(self, bank: Bank, location: str, limits: Limits = LIMITS_IN_FORCE):
-        super().__init__(bank.cards.sparkSession, location)
-        self.bank = bank
+        super().__init__(bank, location)
         self.seconds = limits.hop_seconds
         self.uses = self.table("uses", CARD_USES, day_of="trans_date")
         self.alerts = self.table("alerts", CARD_USES, day_of="trans_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        self.uses.append(on_known_cards(locate(batch, self.bank.terminals), self.bank.cards), tag=tag)
+        self.uses.append(locate(batch, self.bank.terminals), tag=tag)
         arrivals = self.uses.read_tagged(tag)
         days = days_touched(arrivals, "trans_date", self.seconds)
-        context = near_arrivals(self.uses.read(days=days), arrivals, "card", self.seconds, (-1, 0, 1))
-        hops = city_hops(context.withColumn("micros", micros()), self.seconds)
+        near = near_arrivals(self.uses.read(days=days), arrivals, "card", self.seconds, (-1, 0, 1))
+        context = materialize(near, "context").withColumn("micros", micros())
+        hops = on_known_cards(city_hops(context, self.seconds), self.bank.cards)
         known = self.alerts.read(days=days, before=tag)
         self.alerts.append(hops.join(known, "trans_id", "left_anti"), tag=tag)
 
@@ -72,7 +71,7 @@ class CityHopAlerts(StreamJob):
         return self.alerts.read()
 
 
-class ProbingAlerts(StreamJob):
+class ProbingAlerts(BankStreamJob):
     """Rule 4 on a stream of transactions. A late row can complete a sequence or break one.
 
     With time cut into buckets as long as the rule's limit, an arrival can only matter to successes
@@ -80,8 +79,7 @@ class ProbingAlerts(StreamJob):
     """
 
     def __init__(self, bank: Bank, location: str, limits: Limits = LIMITS_IN_FORCE):
-        super().__init__(bank.cards.sparkSession, location)
-        self.bank = bank
+        super().__init__(bank, location)
         self.limits = limits
         self.attempts = self.table("attempts", ATTEMPTS, day_of="trans_date")
         self.alerts = RevisableTable(
@@ -99,7 +97,7 @@ class ProbingAlerts(StreamJob):
         def near(rows: DataFrame, *offsets: int) -> DataFrame:
             return near_arrivals(rows, arrivals, "client_id", seconds, offsets)
 
-        context = near(self.attempts.read(days=days), -1, 0, 1)
+        context = materialize(near(self.attempts.read(days=days), -1, 0, 1), "context")
         hits = with_earlier_attempts(context, rejections).where(closes_probing(rejections, seconds))
         earlier = self.alerts.read(days=days, before=batch_id)
         self.alerts.revise(batch_id, near(hits, 0, 1), withdrawn=near(earlier, 0, 1))
@@ -108,7 +106,7 @@ class ProbingAlerts(StreamJob):
         return self.alerts.read()
 
 
-class BlacklistRescreen(StreamJob):
+class BlacklistRescreen(BankStreamJob):
     """Flags all stored transactions of a passport when a stream of lists first names it.
 
     Lists are cumulative, so most rows repeat earlier ones. History is scanned only when a batch
@@ -116,8 +114,7 @@ class BlacklistRescreen(StreamJob):
     """
 
     def __init__(self, bank: Bank, location: str):
-        super().__init__(bank.cards.sparkSession, location)
-        self.bank = bank
+        super().__init__(bank, location)
         self.screened = self.table("screened", schema_of(passport_num=TEXT))
         self.flags = self.table("flags", BLACKLIST_FLAGS)
 

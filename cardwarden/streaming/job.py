@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardwarden.sources.inputs import Bank
+from cardwarden.storage.scratch import scratch_scope
 from cardwarden.storage.table import Table
 
 
@@ -48,7 +50,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .foreachBatch(self.process)
+            .foreachBatch(self._run_batch)
             .start()
         )
 
@@ -59,3 +61,15 @@ class StreamJob(ABC):
     def table(self, name: str, schema: StructType, day_of: str | None = None) -> Table:
         """One of the job's own tables."""
         return Table(self.spark, f"{self.location}/{name}", schema, day_of)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)
+
+
+class BankStreamJob(StreamJob):
+    """A streaming job that looks its rows up in warehouse tables, which stand still meanwhile."""
+
+    def __init__(self, bank: Bank, location: str):
+        super().__init__(bank.transactions.sparkSession, location)
+        self.bank = bank

@@ -56,8 +56,7 @@ def stream_blacklist_rescreen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_city_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts, rejections and turnover per city, kept up to date from the stream."""
-    terminals = read_table(spark, data_dir, "dim_terminals")
-    job = activity.CityHourlyFigures(terminals, scratch_folder(spark, "city-hourly"))
+    job = activity.CityHourlyFigures(read_bank(spark, data_dir), scratch_folder(spark, "hourly"))
     return _replay_transactions(job, data_dir)
 
 

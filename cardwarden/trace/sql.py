@@ -29,7 +29,9 @@ SELECT table_name, row_count FROM ({WAREHOUSE_FIRST_LOAD}) WHERE layer = 'stagin
 """
 
 UNSEEN_KEYS = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, {key} AS key_value FROM ({loaded}) ANTI JOIN {old} USING ({key})"
+    f"""
+    SELECT '{name}' AS table_name, {key} AS key_value FROM ({loaded}) ANTI JOIN {old} USING ({key})
+    """
     for name, key, loaded, old in (
         ("transactions", "trans_id", loads.LOAD_TRANSACTIONS, "fact_transactions"),
         ("terminals", "terminal_id", loads.LOAD_TERMINALS, "dim_terminals"),
@@ -125,7 +127,8 @@ SELECT DISTINCT passport_num, fio, phone, event_type FROM fraud_events
 """
 
 EVENTS_FROM_BLACKLIST = f"""{WITH_RULES}
-SELECT trans_date AS event_dt, passport_num, fio, phone, 1 AS event_type FROM links WHERE blacklisted
+SELECT trans_date AS event_dt, passport_num, fio, phone, 1 AS event_type
+FROM links WHERE blacklisted
 EXCEPT
 SELECT trans_date, passport_num, fio, phone, 1 FROM links WHERE passport_valid_to < event_day
 """

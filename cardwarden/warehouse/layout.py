@@ -71,7 +71,8 @@ class Warehouse:
     def import_history(self, history: Mapping[str, DataFrame]) -> None:
         """Start the named warehouse tables from rows kept elsewhere. Repeating it does nothing."""
         imports = [
-            partial(self.tables[name].append, rows, tag="imported") for name, rows in history.items()
+            partial(self.tables[name].append, rows, tag="imported")
+            for name, rows in history.items()
         ]
         run_together(self.spark, imports)
 

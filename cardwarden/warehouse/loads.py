@@ -73,14 +73,12 @@ _INSERTS = {
 }
 
 
-def rows_to_write(name: str, staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """What a load writes: the whole merged terminal dimension, or any other table's new rows."""
-    merge = merge_terminals if name == "terminals" else _INSERTS[name]
-    return merge(staged, stored).select(stored.columns)
-
-
 def load_table(warehouse: Warehouse, name: str) -> None:
     """Merge one staging table into its warehouse table, in a single all-or-nothing write."""
-    target = warehouse.tables[name]
-    write = target.replace if name == "terminals" else target.append
-    write(rows_to_write(name, warehouse.staging[name].read(), target.read()))
+    staged, target = warehouse.staging[name].read(), warehouse.tables[name]
+    if staged.isEmpty():
+        return
+    if name == "terminals":
+        target.replace(merge_terminals(staged, target.read()))
+    else:
+        target.append(_INSERTS[name](staged, target.read()))

@@ -1,4 +1,4 @@
-"""Sessions and datasets for the tests. TEST_DATA_DIR holds the folders sf0.001, sf0.01 and sf0.1."""
+"""Sessions and datasets for the tests. TEST_DATA_DIR holds sf0.001, sf0.01 and sf0.1."""
 
 import os
 

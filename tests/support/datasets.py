@@ -1,4 +1,4 @@
-"""Small generated datasets. Everything in them, the corrupted lines too, is made up for the tests."""
+"""Small generated datasets. All content, the corrupted lines too, is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -95,7 +95,8 @@ def rough_tables(seed: int) -> dict[str, list]:
 
     def as_line(row):
         trans_id, time, card, kind, amount, result, place = ("" if it is None else it for it in row)
-        written = pick(["{},00", " {}.005\t", '"{},5"', "{}"]).format(amount) if amount != "" else " "
+        spellings = ["{},00", " {}.005\t", '"{},5"', "{}"]
+        written = pick(spellings).format(amount) if amount != "" else " "
         return f"{trans_id};{time};{written};{card};{kind};{result};{place}"
 
     cards = [(f"K{n}" + pick(["", "", " "]), maybe(f"A{rng.randrange(48)}")) for n in range(50)]
@@ -106,7 +107,9 @@ def rough_tables(seed: int) -> dict[str, list]:
         for file_date in FILE_DATES[1:]
         for part in "ab"
         for numbered in text_file(
-            f"transactions_{file_date}_{part}.txt", "", *map(as_line, operations(pick(["", "0"]), 12))
+            f"transactions_{file_date}_{part}.txt",
+            "",
+            *map(as_line, operations(pick(["", "0"]), 12)),
         )
     ]
     lines += text_file("transactions_02022024_broken.txt", *BROKEN_LINES)
@@ -135,7 +138,7 @@ def rough_tables(seed: int) -> dict[str, list]:
         "dim_terminals": [(*terminal(n), pick(LAST_DAYS[:3]), pick(LAST_DAYS)) for n in range(12)],
         "src_clients": clients[2:25] + [client(n) for n in range(25, 43)],
         "src_accounts": accounts[2:30] + [account(n) for n in [*range(30, 47), 31]] + [(None,)],
-        "src_cards": cards[2:] + [(f"K{n}", f"A{n - 50}", None, date(2024, 1, 1)) for n in (50, 51)],
+        "src_cards": cards[2:] + [("K50", "A0", None, date(2024, 1, 1)), ("K51", "A1")],
         "feed_transaction_lines": lines,
         "feed_terminals": snapshots,
         "feed_blacklist": lists,

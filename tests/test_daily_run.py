@@ -10,8 +10,9 @@ from cardwarden import cli
 from cardwarden.plans.daily import RunStopped, run_daily
 from cardwarden.sources.dataset import read_source_tables
 from cardwarden.sources.landing import read_landing
+from cardwarden.streaming.watchers import open_watcher
 from cardwarden.warehouse.layout import Warehouse
-from tests.support.builders import HEADER, client, day, line
+from tests.support.builders import HEADER, bank, client, day, line, transaction
 from tests.support.compare import bag
 from tests.support.datasets import write_dataset
 from tests.support.workbooks import workbook
@@ -128,3 +129,13 @@ def test_jobs_can_be_listed_and_run_by_name(spark, rough_dir, tmp_path, capsys):
     assert "orphan_links" in capsys.readouterr().out
     cli.main(["job", "orphan_links", "--dataset", rough_dir, "--output", str(tmp_path / "out")])
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
+def test_a_watcher_alerts_on_arriving_transactions(spark, tmp_path):
+    warehouse, arrivals = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "arrivals")
+    tables = bank(spark, [transaction(1, 0), transaction(2, 60, terminal="B")])
+    warehouse.import_history({"cards": tables.cards, "terminals": tables.terminals})
+    tables.transactions.write.parquet(arrivals)
+    cli.main(["watch", "city_hop", "--arrivals", arrivals, "--warehouse", warehouse.location])
+    job, _ = open_watcher("city_hop", warehouse, arrivals)
+    assert bag(job.result(), "trans_id") == Counter(zip("12"))

@@ -27,7 +27,8 @@ def distances_from(origin):
     hops, frontier = {}, {origin}
     while frontier:
         hops.update(dict.fromkeys(frontier, max(hops.values(), default=-1) + 1))
-        frontier = {end for edge in EDGES if frontier.intersection(edge) for end in edge} - set(hops)
+        touching = [edge for edge in EDGES if frontier.intersection(edge)]
+        frontier = {end for edge in touching for end in edge} - set(hops)
     return hops
 
 

@@ -13,7 +13,7 @@ from tests.support.compare import bag
 def test_merging_terminals_equals_applying_each_file_in_turn(spark):
     rng = random.Random(1)
     days = [None, day(1), day(2), day(3), day(4)]
-    stored = [(f"T{n}", "POS", "old", "here", rng.choice(days), rng.choice(days)) for n in range(60)]
+    stored = [(f"T{n}", "POS", "old", "here", *rng.choices(days, k=2)) for n in range(60)]
     staged = [
         (f"file-{part}", f"T{n}", None, rng.choice(["x", "y", None]), part, date, None)
         for date in days[1:]
@@ -64,7 +64,8 @@ def test_edits_are_ignored_by_the_load_and_taken_over_by_the_upsert(spark):
         spark, schemas.CLIENTS, [client(1, **dates), client(2, phone=None), client(4, **dates)]
     )
     shown = ("client_id", "phone", "create_dt", "update_dt")
-    assert bag(loads.new_dimension_rows(source, stored), *shown) == {("C4", "+0-4", day(5), None): 1}
+    inserted = loads.new_dimension_rows(source, stored)
+    assert bag(inserted, *shown) == {("C4", "+0-4", day(5), None): 1}
 
     merged = upsert_dimension(source, stored, day(9))
     assert bag(merged, *shown, "action") == Counter(

@@ -113,4 +113,5 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark):
     scores = anomalies.score_anomalies(described, anomalies.learn_profiles(described)).toPandas()
     assert len(scores) == len(rows) and (scores.score >= 0).all()
     top = scores.nlargest(3, "score")
-    assert set(zip(top.trans_id, top.main_reason)) == {(it, it) for it in ("amount", "hour", "place")}
+    assert sorted(top.trans_id) == ["amount", "hour", "place"]
+    assert list(top.main_reason) == list(top.trans_id)

@@ -41,7 +41,9 @@ def attempts(script, cards):
     results = {"R": "REJECT", "S": "SUCCESS"}
     steps = [step.split(":") for step in script.split()]
     return [
-        transaction(f"{cards[0]}-{n}", float(time), cards[n % len(cards)], amt or None, results[end])
+        transaction(
+            f"{cards[0]}-{n}", float(time), cards[n % len(cards)], amt or None, results[end]
+        )
         for n, (time, amt, end) in enumerate(steps)
     ]
 

@@ -67,14 +67,14 @@ def assert_heavy_hitters(found, counts):
 def test_heavy_hitters_are_complete_and_close(spark, folder):
     rows = jobs.approx_heavy_hitters(spark, folder).collect()
     for kind, key in (("card", "trim(card_num, ' ')"), ("terminal", "terminal")):
-        counting = f"SELECT {key}, count(*) FROM fact_transactions WHERE {key} IS NOT NULL GROUP BY 1"
+        counting = f"SELECT {key}, count({key}) FROM fact_transactions GROUP BY 1"
         found = {row.key_value: row.count_estimate for row in rows if row.kind == kind}
         assert_heavy_hitters(found, dict(tuples(run_sql(folder, counting))))
 
 
 def test_a_card_right_at_the_threshold_is_found_among_many_rare_ones(spark):
     uses = spark.range(0, 400_000, 1, 5).selectExpr(
-        "CASE WHEN id < 400 THEN 'heavy' WHEN id < 599 THEN 'light' ELSE string(id) END AS card_num",
+        "IF(id < 400, 'heavy', IF(id < 599, 'light', string(id))) AS card_num",
         "string(NULL) AS terminal",
     )
     (found,) = traffic.heavy_hitters(uses).collect()

@@ -76,7 +76,7 @@ def test_unreadable_workbooks_give_no_rows_and_are_reported(spark):
     }
     decoded = decode(spark, 4, good=good, header_only=workbook(), **damaged)
     assert bag(workbooks.terminal_rows(decoded), "file_name") == {("good",): 1}
-    assert {it.file_name for it in workbooks.unreadable_workbooks(decoded).collect()} == set(damaged)
+    assert bag(workbooks.unreadable_workbooks(decoded), "file_name") == Counter(zip(damaged))
 
 
 def cells_by_pattern(content):

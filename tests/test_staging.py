@@ -79,7 +79,8 @@ def test_a_bad_file_is_rejected_whole_and_reported(spark, tmp_path):
     assert refresh.refresh_transactions(lines, warehouse).rejected_files == 1
     staged = warehouse.staging["transactions"].read()
     assert bag(staged, "file_name", "trans_id") == Counter([(good, "1"), (good, "2")])
-    verdicts = bag(warehouse.file_checks["transactions"].read(), "file_name", "data_rows", "accepted")
+    checks = warehouse.file_checks["transactions"].read()
+    verdicts = bag(checks, "file_name", "data_rows", "accepted")
     assert verdicts == Counter([(good, 2, True), (bad, 3, False), (empty, 0, True)])
     quarantined = bag(warehouse.quarantine.read(), "line_no", "reason")
     assert quarantined == Counter([(3, "repeated_key"), (4, "repeated_key")])

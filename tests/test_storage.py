@@ -2,13 +2,21 @@
 
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardwarden.schemas import COUNT, TEXT, TIME, schema_of
-from cardwarden.storage.scratch import CHECKPOINT_SETTING, materialize
+from cardwarden.session import run_together
+from cardwarden.storage import files
+from cardwarden.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from cardwarden.storage.table import DAY, Table
 from tests.support.builders import day, frame
 from tests.support.compare import bag
@@ -81,3 +89,13 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, tmp_pa
     stored = materialize(session.range(3), "numbers")
     assert ids(stored) == [0, 1, 2]
     assert all(str(tmp_path) in path for path in stored.inputFiles())
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope():
+        inner = run_together(spark, [partial(scratch_folder, spark, "inner")] * 2)
+        assert all(files.exists(spark, path) for path in inner)
+    later = scratch_folder(spark, "later")
+    assert not any(files.exists(spark, path) for path in inner)
+    assert files.exists(spark, outer) and files.exists(spark, later)

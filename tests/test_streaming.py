@@ -96,7 +96,7 @@ RECOVERY_CASES = {
         (["passport_num"], {("P1",): 4}),
     ),
     "hourly": (
-        lambda spark, place: activity.CityHourlyFigures(listed_bank(spark).terminals, place),
+        lambda spark, place: activity.CityHourlyFigures(listed_bank(spark), place),
         (PROBE, schemas.TRANSACTIONS),
         (["transactions"], {(2,): 1, (1,): 2}),
     ),

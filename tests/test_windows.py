@@ -25,7 +25,7 @@ COLUMNS = "key string, time long, id string, colour string, value long"
 
 
 def make_rows():
-    """Two hot groups, one of them with a null key, long runs of one colour, and a crowded instant."""
+    """Two hot groups, one with a null key, with long runs of one colour and a crowded instant."""
     rng = random.Random(3)
     rows = []
     for number in range(2400):

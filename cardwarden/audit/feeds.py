@@ -65,3 +65,33 @@ def snapshot_changes(staged: DataFrame, stored: DataFrame) -> DataFrame:
             "new.terminal_city AS new_city",
         )
     )
+
+
+def list_changes(staged: DataFrame) -> DataFrame:
+    """The passports that each date's blacklist has `added`, `dropped` or `redated`.
+
+    The load keeps every passport's first entry, so the last two never reach the warehouse. The
+    first date has nothing to be compared with and gives no rows.
+    """
+    dates = sorted(row.file_dt for row in staged.select("file_dt").distinct().collect())
+    calendar = F.lit(dates).cast("array<date>")
+    number = F.array_position(calendar, F.col("file_dt")).cast("int")
+    entries = first_per_key(staged, ["passport_num", "file_dt"], ["file_name"])
+    new, old = (
+        entries.select(
+            "passport_num", (number + shift).alias("number"), F.struct("entry_dt").alias(side)
+        )
+        for side, shift in (("new", 0), ("old", 1))
+    )
+    return (
+        old.join(new, ["passport_num", "number"], "full")
+        .where(f"number BETWEEN 2 AND {len(dates)} AND NOT old <=> new")
+        .withColumn("file_dt", F.element_at(calendar, F.col("number")))
+        .selectExpr(
+            "file_dt",
+            "passport_num",
+            "IF(old IS NULL, 'added', IF(new IS NULL, 'dropped', 'redated')) AS change",
+            "old.entry_dt AS old_entry_dt",
+            "new.entry_dt AS new_entry_dt",
+        )
+    )

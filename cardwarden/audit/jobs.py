@@ -9,7 +9,7 @@ from cardwarden.operators.frames import union_all
 from cardwarden.schemas import SOURCE_TABLES
 from cardwarden.sources import dataset
 from cardwarden.sources.dataset import read_table
-from cardwarden.staging.feeds import check_terminals, check_transactions
+from cardwarden.staging.feeds import check_blacklist, check_terminals, check_transactions
 from cardwarden.storage.scratch import materialize
 
 
@@ -61,6 +61,12 @@ def terminal_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.snapshot_changes(staged, read_table(spark, data_dir, "dim_terminals"))
 
 
+def blacklist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passports that each day's list adds, drops or re-dates against the list before."""
+    lists = read_table(spark, data_dir, "feed_blacklist")
+    return feeds.list_changes(check_blacklist(lists).accepted)
+
+
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and padding of every warehouse column."""
     return union_all(

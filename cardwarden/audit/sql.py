@@ -2,7 +2,7 @@
 
 from cardwarden.schemas import SOURCE_TABLES, TEXT, attributes_of, key_of
 from cardwarden.sources.dataset import HISTORY, TABLES
-from cardwarden.staging.sql import STAGE_TRANSACTIONS
+from cardwarden.staging.sql import STAGE_BLACKLIST, STAGE_TRANSACTIONS
 from cardwarden.warehouse.sql import DAILY_SNAPSHOTS, LOAD_TRANSACTIONS
 
 KEY_VIOLATIONS = " UNION ALL ".join(
@@ -103,6 +103,24 @@ FROM dim_terminals d FULL JOIN newest n ON n.terminal_id = d.terminal_id
 WHERE change IS NOT NULL
 """
 
+BLACKLIST_CHANGES = f"""
+WITH entries AS (
+    FROM ({STAGE_BLACKLIST})
+    QUALIFY file_name = min(file_name) OVER (PARTITION BY passport_num, file_dt)
+), steps AS (
+    SELECT file_dt, lag(file_dt) OVER (ORDER BY file_dt) AS earlier FROM entries GROUP BY file_dt
+    QUALIFY earlier IS NOT NULL
+), earlier_list AS (
+    SELECT s.file_dt, passport_num, entry_dt, file_name
+    FROM steps s JOIN entries e ON e.file_dt = s.earlier
+), later_list AS (FROM entries SEMI JOIN steps USING (file_dt))
+SELECT file_dt, passport_num,
+       CASE WHEN a.file_name IS NULL THEN 'added' WHEN b.file_name IS NULL THEN 'dropped'
+            WHEN a.entry_dt IS DISTINCT FROM b.entry_dt THEN 'redated' END AS change,
+       a.entry_dt AS old_entry_dt, b.entry_dt AS new_entry_dt
+FROM earlier_list a FULL JOIN later_list b USING (file_dt, passport_num) WHERE change IS NOT NULL
+"""
+
 
 def _profile(table: str, column: str, is_text: bool) -> str:
     padded = f"count(*) FILTER ({column} <> trim({column}, ' '))" if is_text else "NULL::BIGINT"

@@ -11,8 +11,12 @@ from cardwarden.functions.text import full_name
 from cardwarden.operators.graph import connected_components, nearest_origins
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.operators.similarity import one_edit_apart
+from cardwarden.session import shuffle_partitions
 from cardwarden.storage.scratch import materialize
 
+SPELLING = ["date_of_birth", "name"]
+CLIENTS_PER_SHARE = 100
+
 
 def shared_identifiers(clients: DataFrame) -> DataFrame:
     """Each `client_id` with every `identifier` it shares, and that one's smallest holder `anchor`.
@@ -67,23 +71,45 @@ def find_near_duplicates(clients: DataFrame) -> DataFrame:
     """Pairs of clients born on the same day whose names, in lower case, are at most one edit apart.
 
     Matching runs on distinct spellings, and only spellings that match are expanded into clients,
-    so no pair is formed that is not part of the result.
+    so the work follows the size of the result and not that of a birthday's group.
     """
     persons = clients.dropna(subset=["date_of_birth", "last_name"]).select(
         "client_id", "passport_num", "date_of_birth", F.lower(full_name()).alias("name")
     )
-    spellings = materialize(persons.groupBy("date_of_birth", "name").count(), "spellings")
+    spellings = materialize(persons.groupBy(*SPELLING).count(), "spellings")
     equal = spellings.where("count > 1").selectExpr(
         "date_of_birth", "name AS name_a", "name AS name_b", "0 AS distance"
     )
-    close = one_edit_apart(spellings, "date_of_birth", "name").withColumn("distance", F.lit(1))
-    pairs = equal.unionByName(close)
-    for side in "ab":
-        renamed = {name: f"{name}_{side}" for name in ("client_id", "passport_num", "name")}
-        pairs = pairs.join(persons.withColumnsRenamed(renamed), ["date_of_birth", f"name_{side}"])
+    close = one_edit_apart(spellings, *SPELLING).withColumn("distance", F.lit(1))
+    pairs = _expand_to_clients(equal.unionByName(close), persons, spellings)
     return pairs.where("distance = 1 OR client_id_a < client_id_b").selectExpr(
         "least(client_id_a, client_id_b) AS client_a",
         "greatest(client_id_a, client_id_b) AS client_b",
         "distance",
         "coalesce(passport_num_a = passport_num_b, false) AS same_passport",
     )
+
+
+def _expand_to_clients(matches: DataFrame, persons: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The clients behind each match of two spellings.
+
+    A spelling that many clients share makes a large result from little input, which adaptive
+    execution cannot foresee. Its clients are therefore dealt into shares that tasks take apart.
+    """
+
+    def side(rows: DataFrame, suffix: str) -> DataFrame:
+        own = ("client_id", "passport_num", "name")
+        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in own})
+
+    shares = spellings.select(*SPELLING, F.ceil(F.col("count") / CLIENTS_PER_SHARE).alias("shares"))
+    dealt = persons.join(shares, SPELLING).withColumn(
+        "share", F.pmod(F.xxhash64("client_id"), F.col("shares"))
+    )
+    keys = ["date_of_birth", "name_b", "share"]
+    return (
+        matches.join(side(shares, "b"), ["date_of_birth", "name_b"])
+        .join(side(persons, "a"), ["date_of_birth", "name_a"])
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        .repartition(shuffle_partitions(matches.sparkSession), *keys)
+        .join(side(dealt, "b"), keys)
+    )

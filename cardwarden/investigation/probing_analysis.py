@@ -6,7 +6,6 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.amounts import rejected
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, as_seconds
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.operators.windows import with_sequence
@@ -26,19 +25,18 @@ def probing_chains(bank: Bank, limits: Limits = LIMITS_IN_FORCE) -> DataFrame:
     Only rejections and hits can be part of a chain. They are numbered into unbroken falling runs,
     and each hit then takes the part of its own run that is recent enough.
     """
-    follows_on = F.coalesce(rejected("result_1") & F.expr("amt_1 > amt"), F.lit(False))
     attempts = with_earlier_attempts(client_links(bank), limits.probing_rejections).select(
         "client_id",
         *TIME_ORDER,
         "card",
         "amt",
-        rejected().alias("declined"),
+        "declined",
         closes_probing(limits.probing_rejections, limits.probing_seconds).alias("is_hit"),
-        (~follows_on).cast("int").alias("opens_run"),
+        F.expr("IF(declined_1 > amt, 0, 1) AS opens_run"),
     )
-    candidates = materialize(attempts.where("is_hit OR (declined AND micros IS NOT NULL)"), "tries")
+    candidates = attempts.where("is_hit OR (declined IS NOT NULL AND micros IS NOT NULL)")
     runs = with_sequence(
-        candidates,
+        materialize(candidates, "attempts"),
         ["client_id"],
         [*TIME_ORDER, "opens_run"],
         running_sums={"run": F.col("opens_run")},
@@ -52,7 +50,7 @@ def probing_chains(bank: Bank, limits: Limits = LIMITS_IN_FORCE) -> DataFrame:
         .groupBy("client_id", "hit")
         .agg(
             F.min(F.struct(*TIME_ORDER, "amt")).alias("first"),
-            F.count_if("declined").cast("int").alias("rejections"),
+            F.count("declined").cast("int").alias("rejections"),
             F.count_distinct("card").cast("int").alias("cards"),
         )
         .select(

@@ -10,7 +10,6 @@ from cardwarden.functions.amounts import rejected, successful_amount
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, as_seconds, micros
 from cardwarden.operators.medians import with_median_and_mad
 from cardwarden.operators.windows import Lag, RangeSum, with_range_sums, with_sequence
-from cardwarden.rules.amount_probing import attempt_lags
 from cardwarden.rules.links import with_card
 from cardwarden.schemas import AMOUNT, AMOUNT_SUM
 
@@ -45,17 +44,19 @@ def recent_attempts(links: DataFrame, depth: int = 3) -> DataFrame:
 
     Transactions without a time come last, and those without a client form one group.
     """
-    lags = attempt_lags(depth)
-    timed = links.withColumns({"micros": micros(), "undated": F.col("trans_date").isNull()})
+    shown = {
+        f"{name}_{back}": Lag(column, back)
+        for name, column in (("amt", "amt"), ("result", "oper_result"))
+        for back in range(1, depth + 1)
+    }
+    span = as_seconds(F.expr("micros - began")).alias("span_seconds")
     return with_sequence(
-        timed, ["client_id"], ["undated", *TIME_ORDER], lags=lags, running_sums={"seq_no": F.lit(1)}
-    ).select(
-        "client_id",
-        "seq_no",
-        "trans_id",
-        *(name for name, lag in lags.items() if lag.column != "micros"),
-        as_seconds(F.expr(f"micros - micros_{depth}")).alias("span_seconds"),
-    )
+        links.withColumns({"micros": micros(), "undated": F.col("trans_date").isNull()}),
+        ["client_id"],
+        ["undated", *TIME_ORDER],
+        lags={**shown, "began": Lag("micros", depth)},
+        running_sums={"seq_no": F.lit(1)},
+    ).select("client_id", "seq_no", "trans_id", *shown, span)
 
 
 def spending_speed(transactions: DataFrame) -> DataFrame:

@@ -142,5 +142,4 @@ def _choose_cuts(
         )
     )
     cuts = ranked.where(f"size >= {2 * stride} AND earlier > 0 AND pmod(earlier, {stride}) = 0")
-    in_order = cuts.coalesce(1).sortWithinPartitions("position")
-    return in_order.select("group_hash", "start", "lead_in").collect()
+    return cuts.orderBy("position").select("group_hash", "start", "lead_in").collect()

@@ -5,17 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import union_all
 from cardwarden.rules.report import EVENT
-from cardwarden.warehouse.layout import Warehouse
-
-PRIMARY_KEYS = {
-    "transactions": ("trans_id",),
-    "terminals": ("terminal_id",),
-    "blacklist": ("passport_num",),
-    "clients": ("client_id",),
-    "accounts": ("account_num",),
-    "cards": ("card_num",),
-    "fraud_report": EVENT,
-}
+from cardwarden.warehouse.layout import PRIMARY_KEYS, Warehouse
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
@@ -32,11 +22,13 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
 
 def key_counts(warehouse: Warehouse) -> DataFrame:
     """Rows and distinct keys of each warehouse table and the report, to show any doubled row."""
+    keyed = {name: (table, [PRIMARY_KEYS[name]]) for name, table in warehouse.tables.items()}
+    keyed["fraud_report"] = (warehouse.report, EVENT)
     return union_all(
         table.read().select(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*PRIMARY_KEYS[name])).alias("distinct_keys"),
+            F.count_distinct(F.struct(*key)).alias("distinct_keys"),
         )
-        for name, table in {**warehouse.tables, "fraud_report": warehouse.report}.items()
+        for name, (table, key) in keyed.items()
     )

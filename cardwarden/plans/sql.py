@@ -1,24 +1,11 @@
 """The end-to-end runs' results in plain DuckDB SQL, which the tests compare them with."""
 
 from cardwarden.rules.sql import FIRST_DETECTIONS_ONLY, RULE_PARTS
+from cardwarden.sources.dataset import HISTORY
 from cardwarden.staging import sql as staging
 from cardwarden.warehouse import sql as loads
+from cardwarden.warehouse.layout import PRIMARY_KEYS
 
-_KEYS = {
-    "transactions": "trans_id",
-    "terminals": "terminal_id",
-    "blacklist": "passport_num",
-    "clients": "client_id",
-    "accounts": "account_num",
-    "cards": "card_num",
-}
-_STORED = {
-    "transactions": "fact_transactions",
-    "terminals": "dim_terminals",
-    "clients": "dim_clients",
-    "accounts": "dim_accounts",
-    "cards": "dim_cards",
-}
 _STAGED = {
     "transactions": staging.STAGE_TRANSACTIONS,
     "terminals": staging.STAGE_TERMINALS,
@@ -46,10 +33,10 @@ def _counts(tables: dict[tuple[str, str], str]) -> str:
 
 
 _LOADED = _rules_after_loading(loads.ANY_DAY)
-_NO_HISTORY = ", ".join(f"{table} AS (FROM main.{table} LIMIT 0)" for table in _STORED.values())
+_NO_HISTORY = ", ".join(f"{table} AS (FROM main.{table} LIMIT 0)" for table in HISTORY.values())
 _AFTER_A_RUN = {
     **{("staging", name): f"({rows})" for name, rows in _STAGED.items()},
-    **{("warehouse", name): f"b_{name}" for name in _KEYS},
+    **{("warehouse", name): f"b_{name}" for name in PRIMARY_KEYS},
     ("report", "fraud_report"): "fraud_events",
 }
 
@@ -69,7 +56,7 @@ SELECT 'fraud_report' AS table_name, count(*) AS row_count,
 FROM fraud_events
 """ + "".join(
     f"UNION ALL SELECT '{name}', count(*), count(DISTINCT {key}) FROM b_{name} "
-    for name, key in _KEYS.items()
+    for name, key in PRIMARY_KEYS.items()
 )
 
 WAREHOUSE_FIRST_LOAD = f"WITH {_NO_HISTORY}, {_LOADED} {_counts(_AFTER_A_RUN)}"
@@ -77,6 +64,6 @@ WAREHOUSE_FIRST_LOAD = f"WITH {_NO_HISTORY}, {_LOADED} {_counts(_AFTER_A_RUN)}"
 WAREHOUSE_INIT = _counts(
     {
         **dict.fromkeys(_AFTER_A_RUN, "range(0)"),
-        **{("warehouse", name): table for name, table in _STORED.items()},
+        **{("warehouse", name): table for name, table in HISTORY.items()},
     }
 )

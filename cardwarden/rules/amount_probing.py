@@ -1,7 +1,7 @@
 """Rule 4: a success that follows a run of rejections with falling amounts.
 
 Attempts are followed per client, across cards. Transactions without a client form one group of
-their own, which is typically the largest and is cut into slices like any other oversized group.
+their own, which is cut into slices like any other if it is oversized.
 """
 
 from itertools import pairwise
@@ -9,38 +9,38 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.amounts import REJECT, SUCCESS
+from cardwarden.functions.amounts import rejected, successful_amount
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, micros
 from cardwarden.operators.windows import Lag, with_sequence
 
 
-def attempt_lags(depth: int) -> dict[str, Lag]:
-    """`amt_1`, `result_1` and `micros_1` of the previous attempt, and so on back to `depth`."""
-    columns = {"amt": "amt", "result": "oper_result", "micros": "micros"}
-    return {
-        f"{name}_{back}": Lag(column, back)
-        for name, column in columns.items()
-        for back in range(1, depth + 1)
-    }
-
-
 def with_earlier_attempts(links: DataFrame, depth: int) -> DataFrame:
     """Put the client's `depth` previous attempts beside each linked transaction.
 
+    An attempt's amount counts as `paid` or as `declined`, and as neither under any other result.
+    The attempt directly before gives `declined_1` and `micros_1`, and so on.
+
     Transactions without a time sort first. They never stand between two timed ones and never meet
     a time limit, so they can stay in for the other rules without affecting this one.
     """
-    timed = links.withColumn("micros", micros())
-    return with_sequence(timed, ["client_id"], TIME_ORDER, lags=attempt_lags(depth))
+    attempts = links.withColumns(
+        {
+            "micros": micros(),
+            "paid": successful_amount(),
+            "declined": F.when(rejected(), F.col("amt")),
+        }
+    )
+    lags = {
+        f"{column}_{back}": Lag(column, back)
+        for column in ("declined", "micros")
+        for back in range(1, depth + 1)
+    }
+    return with_sequence(attempts, ["client_id"], TIME_ORDER, lags=lags)
 
 
 def closes_probing(rejections: int, seconds: int) -> Column:
     """Whether a row of `with_earlier_attempts` is the success that ends a probing sequence."""
-    amounts = ["amt", *(f"amt_{back}" for back in range(1, rejections + 1))]
-    conditions = [
-        f"oper_result = '{SUCCESS}'",
-        *(f"result_{back} = '{REJECT}'" for back in range(1, rejections + 1)),
-        *(f"{earlier} > {later}" for later, earlier in pairwise(amounts)),
-        f"micros - micros_{rejections} <= {seconds * MICROS_PER_SECOND}",
-    ]
-    return F.expr(f"coalesce({' AND '.join(conditions)}, false)")
+    amounts = ["paid", *(f"declined_{back}" for back in range(1, rejections + 1))]
+    falling = " AND ".join(f"{earlier} > {later}" for later, earlier in pairwise(amounts))
+    in_time = f"micros - micros_{rejections} <= {seconds * MICROS_PER_SECOND}"
+    return F.expr(f"coalesce({falling} AND {in_time}, false)")

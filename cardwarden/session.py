@@ -17,7 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide the hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A daily run compiles several hundred distinct stages and a backfill repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -18,7 +18,7 @@ from cardwarden.investigation.hop_analysis import count_partners
 from cardwarden.operators.frames import union_all
 from cardwarden.operators.joins import unseen
 from cardwarden.operators.windows import with_sequence
-from cardwarden.plans.census import PRIMARY_KEYS, row_counts
+from cardwarden.plans.census import row_counts
 from cardwarden.rules import amount_probing, city_hop, documents, links, report
 from cardwarden.rules.definitions import DOCUMENT_RULES
 from cardwarden.rules.definitions import LIMITS_IN_FORCE as LIMITS
@@ -29,7 +29,7 @@ from cardwarden.staging import feeds
 from cardwarden.staging.refresh import refresh_staging
 from cardwarden.staging.transactions import parse_lines
 from cardwarden.warehouse import loads
-from cardwarden.warehouse.layout import Warehouse, open_warehouse
+from cardwarden.warehouse.layout import PRIMARY_KEYS, Warehouse, open_warehouse
 
 
 def file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,8 @@ def unseen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged keys that are not stored yet, for each warehouse table with a history."""
     staging = _all_staged(spark, data_dir).staging
     return union_all(
-        unseen(staging[name].read(), stored, *PRIMARY_KEYS[name])
-        .select(F.lit(name).alias("table_name"), F.col(*PRIMARY_KEYS[name]).alias("key_value"))
+        unseen(staging[name].read(), stored, PRIMARY_KEYS[name])
+        .select(F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("key_value"))
         .distinct()
         for name, stored in dataset.read_history(spark, data_dir).items()
     )
@@ -195,9 +195,9 @@ def attempt_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earlier_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier amounts and results that the falling-amount rule compares each attempt with."""
+    """The amounts of the attempts before each one, where those attempts were rejected."""
     attempts = _attempts(spark, data_dir)
-    return attempts.select("client_id", "trans_id", attempts.colRegex(r"`(amt|result)_\d+`"))
+    return attempts.select("client_id", "trans_id", attempts.colRegex(r"`declined_\d+`"))
 
 
 def attempt_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

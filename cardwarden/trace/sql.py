@@ -101,8 +101,9 @@ ATTEMPT_ORDER = f"{WITH_RULES} SELECT client_id, place, trans_id FROM attempts"
 
 EARLIER_ATTEMPTS = f"""{WITH_RULES}
 SELECT client_id, trans_id,
-       {", ".join(f"lag(amt, {back}) OVER w AS amt_{back}" for back in (1, 2, 3))},
-       {", ".join(f"lag(oper_result, {back}) OVER w AS result_{back}" for back in (1, 2, 3))}
+       if(lag(oper_result, 1) OVER w = 'REJECT', lag(amt, 1) OVER w, NULL) AS declined_1,
+       if(lag(oper_result, 2) OVER w = 'REJECT', lag(amt, 2) OVER w, NULL) AS declined_2,
+       if(lag(oper_result, 3) OVER w = 'REJECT', lag(amt, 3) OVER w, NULL) AS declined_3
 {_BY_PLACE}
 """
 

@@ -17,6 +17,14 @@ STAGED_FEEDS = {
     "terminals": schemas.STAGED_TERMINALS,
     "blacklist": schemas.STAGED_BLACKLIST,
 }
+PRIMARY_KEYS = {
+    "transactions": "trans_id",
+    "terminals": "terminal_id",
+    "blacklist": "passport_num",
+    "clients": "client_id",
+    "accounts": "account_num",
+    "cards": "card_num",
+}
 
 
 class Warehouse:
@@ -69,12 +77,14 @@ class Warehouse:
         run_together(self.spark, [table.create for table in self.data_tables().values()])
 
     def import_history(self, history: Mapping[str, DataFrame]) -> None:
-        """Start the named warehouse tables from rows kept elsewhere. Repeating it does nothing."""
-        imports = [
-            partial(self.tables[name].append, rows, tag="imported")
-            for name, rows in history.items()
-        ]
-        run_together(self.spark, imports)
+        """Bring rows kept elsewhere into the named warehouse tables, once. Stored keys stay."""
+
+        def bring_in(name: str) -> None:
+            table = self.tables[name]
+            missing = history[name].join(table.read(), PRIMARY_KEYS[name], "left_anti")
+            table.append(missing, tag="imported")
+
+        run_together(self.spark, [partial(bring_in, name) for name in history])
 
     def read(self) -> Bank:
         """The warehouse tables as they stand now; later writes do not change what is returned."""

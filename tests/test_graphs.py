@@ -8,9 +8,10 @@ import pytest
 
 from cardwarden import schemas
 from cardwarden.graphs.communities import find_communities, uses_outside_community
+from cardwarden.graphs.identities import find_near_duplicates
 from cardwarden.operators import graph
 from cardwarden.operators.similarity import one_edit_apart
-from tests.support.builders import frame, transaction
+from tests.support.builders import client, day, frame, transaction
 from tests.support.compare import bag
 
 NAMES = [str(number) for number in random.Random(5).sample(range(10_000), 800)]
@@ -96,6 +97,16 @@ def test_every_pair_one_edit_apart_is_found_once(spark):
     assert bag(found) == Counter((1, *pair) for pair in combinations(texts, 2) if one_edit(*pair))
 
 
+def test_a_crowd_of_namesakes_gives_each_of_its_pairs_once(spark):
+    names = ["Lee"] * 250 + ["LEA"] * 120 + ["Other"]
+    rows = [client(n, last_name=name, date_of_birth=day(1)) for n, name in enumerate(names)]
+    found = find_near_duplicates(frame(spark, schemas.CLIENTS, rows))
+    assert bag(found, "client_a", "client_b", "distance") == Counter(
+        (*sorted([f"C{a}", f"C{b}"]), int(names[a] != names[b]))
+        for a, b in combinations(range(370), 2)
+    )
+
+
 def test_communities_recover_towns_despite_a_fleet_card_and_a_web_terminal(spark):
     rng = random.Random(2)
     towns = "pqrs"

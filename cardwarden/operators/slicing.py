@@ -21,10 +21,14 @@ SLICE = "_slice"
 BORROWED = "_borrowed"
 
 MIN_SLICE_ROWS_SETTING = "spark.cardwarden.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-SLICES_PER_PARTITION = 8
+DEFAULT_MIN_SLICE_ROWS = 10_000
 SAMPLES_PER_SLICE = 64
 
+# A slice is an eighth of a task's usual load, so a few landing in one task do no harm. A group is
+# oversized once it alone would add half of that load.
+SLICES_PER_PARTITION = 8
+OVERSIZED_SLICES = 4
+
 # Bounds the cut points that are collected and the per-slice summaries that are broadcast.
 MAX_SLICES = 16_384
 
@@ -83,7 +87,7 @@ class Slicing:
 def plan_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], lead_in: int = 0
 ) -> Slicing:
-    """Find the groups that hold at least two slices' worth of rows and choose their cuts.
+    """Find the oversized groups and choose their cuts.
 
     `order` should end in an identifier and hold no timestamps (use `micros`). `borrow` will copy
     at least `lead_in` rows across each cut. This runs one sampling pass over `rows`.
@@ -97,7 +101,7 @@ def plan_slices(
     try:
         sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         slice_rows = max(smallest, (sampled or 0) / rate / slices)
-        oversized = (largest or 0) / rate >= 2 * slice_rows
+        oversized = (largest or 0) / rate >= OVERSIZED_SLICES * slice_rows
         cuts = _choose_cuts(sample, keys, order, slice_rows, lead_in) if oversized else []
     finally:
         sample.unpersist()
@@ -141,5 +145,6 @@ def _choose_cuts(
             F.count("*").over(group).alias("size"),
         )
     )
-    cuts = ranked.where(f"size >= {2 * stride} AND earlier > 0 AND pmod(earlier, {stride}) = 0")
+    oversized = ranked.where(F.col("size") >= OVERSIZED_SLICES * stride)
+    cuts = oversized.where(f"earlier > 0 AND pmod(earlier, {stride}) = 0")
     return cuts.orderBy("position").select("group_hash", "start", "lead_in").collect()

@@ -91,14 +91,9 @@ def with_nearest_different(
         return found.drop(SLICE)
 
     # A row that finds nothing on one side within its slice shares the answer of the slice's
-    # outermost row. That answer is always the first or last row of some value in some slice.
+    # outermost row, and that answer is always one of the slices' edge rows.
     position = F.struct(*order)
-    edges = (
-        labelled.where(slicing.in_cut_group())
-        .groupBy(*keys, SLICE, value)
-        .agg(F.array_distinct(F.array(F.min(position), F.max(position))).alias("edges"))
-        .select(*keys, SLICE, value, F.inline("edges"))
-    )
+    edges = _edge_rows(labelled.where(slicing.in_cut_group()), keys, position, value)
     carried = (
         _nearest_different(edges, Window.partitionBy(*keys).orderBy(*order), value, mark)
         .groupBy(*keys, SLICE)
@@ -111,6 +106,21 @@ def with_nearest_different(
     return slicing.attach(found, carried).withColumns(sides).drop(SLICE, "_before", "_after")
 
 
+def _edge_rows(labelled: DataFrame, keys: Sequence[str], position: Column, value: str) -> DataFrame:
+    """From either end of each slice, the outermost row and the outermost with another `value`."""
+    in_slice = Window.partitionBy(*keys, SLICE)
+    ends = (
+        F.when(F.row_number().over(in_slice.orderBy(inwards(end))) <= 2, F.col(end))
+        for end, inwards in (("first", F.asc), ("last", F.desc))
+    )
+    return (
+        labelled.groupBy(*keys, SLICE, value)
+        .agg(F.min(position).alias("first"), F.max(position).alias("last"))
+        .withColumn("edges", F.array(*ends))
+        .select(*keys, SLICE, value, F.inline(F.array_distinct(F.array_compact("edges"))))
+    )
+
+
 def _nearest_different(rows: DataFrame, window: WindowSpec, value: str, mark: Column) -> DataFrame:
     """Mark where `value` changes, then hand the marks along each run of equal values."""
     changed = F.col("_previous") != F.col(value)

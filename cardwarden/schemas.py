@@ -103,9 +103,12 @@ FILE_CHECKS = schema_of(
     repeated_keys=COUNT,
     accepted=FLAG,
 )
+SOURCE_CHECKS = schema_of(
+    table_name=TEXT, source_rows=COUNT, null_keys=COUNT, repeated_keys=COUNT, accepted=FLAG
+)
 BAD_LINES = schema_of(file_name=TEXT, line_no=COUNT, line_text=TEXT, reason=TEXT)
 CONSUMED_FILES = schema_of(file_name=TEXT, file_dt=DATE, data_rows=COUNT, report_dt=DATE)
-RUN_LOG = schema_of(ended_at=TIME, report_dt=DATE, status=TEXT, detail=TEXT)
+RUN_LOG = schema_of(logged_at=TIME, report_dt=DATE, status=TEXT, detail=TEXT)
 
 TERMINAL_ATTRIBUTES = ("terminal_type", "terminal_city", "terminal_address")
 BOOKKEEPING_COLUMNS = ("create_dt", "update_dt")

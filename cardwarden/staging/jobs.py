@@ -1,74 +1,59 @@
 """Staging as jobs over a dataset folder. Each returns what it stored."""
 
-from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwarden.operators.frames import literal_rows
-from cardwarden.schemas import COUNT, FLAG, SOURCE_TABLES, TEXT, schema_of
+from cardwarden.operators.frames import union_all
+from cardwarden.schemas import COUNT, SOURCE_TABLES
 from cardwarden.session import run_together
-from cardwarden.sources.dataset import read_table
+from cardwarden.sources.dataset import read_input
 from cardwarden.staging import refresh
 from cardwarden.staging.transactions import bad_lines, parse_lines
 from cardwarden.warehouse.layout import open_warehouse
 
-SOURCE_SUMMARY = schema_of(
-    table_name=TEXT,
-    source_rows=COUNT,
-    null_keys=COUNT,
-    repeated_keys=COUNT,
-    accepted=FLAG,
-    staged_rows=COUNT,
-)
+
+def _staged(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:
+    warehouse = open_warehouse(spark, location)
+    refresh.refresh_table(read_input(spark, data_dir, name), warehouse, name)
+    return warehouse.staging[name].read()
 
 
 def stage_transactions(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Parse and check the landed transaction files, and stage the accepted ones."""
-    warehouse = open_warehouse(spark, location)
-    refresh.refresh_transactions(read_table(spark, data_dir, "feed_transaction_lines"), warehouse)
-    return warehouse.staging["transactions"].read()
+    return _staged(spark, data_dir, location, "transactions")
 
 
 def stage_terminals(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Date and check the landed terminal snapshots, and stage the accepted ones."""
-    warehouse = open_warehouse(spark, location)
-    refresh.refresh_terminals(read_table(spark, data_dir, "feed_terminals"), warehouse)
-    return warehouse.staging["terminals"].read()
+    return _staged(spark, data_dir, location, "terminals")
 
 
 def stage_blacklist(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Check the landed passport blacklists, and stage the accepted ones."""
-    warehouse = open_warehouse(spark, location)
-    refresh.refresh_blacklist(read_table(spark, data_dir, "feed_blacklist"), warehouse)
-    return warehouse.staging["blacklist"].read()
+    return _staged(spark, data_dir, location, "blacklist")
 
 
 def stage_clients(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Check the operational client table and stage it."""
-    return _stage_source(spark, data_dir, location, "clients")
+    return _staged(spark, data_dir, location, "clients")
 
 
 def stage_accounts(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Check the operational account table and stage it."""
-    return _stage_source(spark, data_dir, location, "accounts")
+    return _staged(spark, data_dir, location, "accounts")
 
 
 def stage_cards(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Check the operational card table and stage it, padding included."""
-    return _stage_source(spark, data_dir, location, "cards")
-
-
-def _stage_source(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:
-    warehouse = open_warehouse(spark, location)
-    refresh.refresh_source_table(read_table(spark, data_dir, f"src_{name}"), warehouse, name)
-    return warehouse.staging[name].read()
+    return _staged(spark, data_dir, location, "cards")
 
 
 def stage_source_tables(
@@ -77,13 +62,12 @@ def stage_source_tables(
     """Stage all three operational tables and give each one's verdict and counts."""
     warehouse = open_warehouse(spark, location)
 
-    def stage(name: str) -> tuple:
-        source = read_table(spark, data_dir, f"src_{name}")
-        check = refresh.refresh_source_table(source, warehouse, name)
-        return *astuple(check), warehouse.staging[name].read().count()
+    def stage(name: str) -> DataFrame:
+        refresh.refresh_source_table(read_input(spark, data_dir, name), warehouse, name)
+        staged_rows = F.lit(warehouse.staging[name].read().count()).cast(COUNT)
+        return warehouse.source_checks[name].read().withColumn("staged_rows", staged_rows)
 
-    summary = run_together(spark, [partial(stage, name) for name in SOURCE_TABLES])
-    return literal_rows(spark, summary, SOURCE_SUMMARY)
+    return union_all(run_together(spark, [partial(stage, name) for name in SOURCE_TABLES]))
 
 
 def transaction_bad_lines(
@@ -91,6 +75,6 @@ def transaction_bad_lines(
 ) -> DataFrame:
     """Quarantine every line that makes a transaction file fail, for its sender to correct."""
     quarantine = open_warehouse(spark, location).quarantine
-    lines = read_table(spark, data_dir, "feed_transaction_lines")
+    lines = read_input(spark, data_dir, "transactions")
     quarantine.replace(bad_lines(parse_lines(lines)))
     return quarantine.read()

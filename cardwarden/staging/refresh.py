@@ -1,13 +1,13 @@
 """Replacing the staging tables with one run's accepted inputs, and recording what was refused."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cardwarden import schemas
-from cardwarden.operators.frames import bind_by_position
+from cardwarden.operators.frames import bind_by_position, literal_rows
 from cardwarden.session import run_together
 from cardwarden.sources.inputs import Feeds, SourceTables
 from cardwarden.staging.checks import check_batches
@@ -24,6 +24,8 @@ from cardwarden.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
+Content = tuple[Table, DataFrame]
+
 
 @dataclass(frozen=True)
 class SourceCheck:
@@ -40,29 +42,33 @@ def refresh_transactions(lines: DataFrame, warehouse: Warehouse) -> CheckedFeed:
     """Stage the accepted transaction files, and quarantine the lines that failed the others."""
     checked = check_transactions(lines)
     quarantined = (warehouse.quarantine, bad_lines(checked.rejected))
-    return _store(checked, warehouse, "transactions", quarantined)
+    _replace(*_feed_contents(checked, warehouse, "transactions"), quarantined)
+    return checked
 
 
 def refresh_terminals(snapshots: DataFrame, warehouse: Warehouse) -> CheckedFeed:
     """Stage the accepted terminal snapshots."""
-    return _store(check_terminals(snapshots), warehouse, "terminals")
+    checked = check_terminals(snapshots)
+    _replace(*_feed_contents(checked, warehouse, "terminals"))
+    return checked
 
 
 def refresh_blacklist(lists: DataFrame, warehouse: Warehouse) -> CheckedFeed:
     """Stage the accepted blacklist files."""
-    return _store(check_blacklist(lists), warehouse, "blacklist")
+    checked = check_blacklist(lists)
+    _replace(*_feed_contents(checked, warehouse, "blacklist"))
+    return checked
 
 
-def _store(
-    checked: CheckedFeed, warehouse: Warehouse, name: str, *further: tuple[Table, DataFrame]
-) -> CheckedFeed:
-    contents = [
+def _feed_contents(checked: CheckedFeed, warehouse: Warehouse, name: str) -> list[Content]:
+    return [
         (warehouse.staging[name], checked.accepted),
         (warehouse.file_checks[name], checked.verdicts),
-        *further,
     ]
-    run_together(warehouse.spark, [partial(table.replace, rows) for table, rows in contents])
-    return checked
+
+
+def _replace(*contents: Content) -> None:
+    run_together(contents[0][0].spark, [partial(table.replace, rows) for table, rows in contents])
 
 
 def refresh_source_table(source: DataFrame, warehouse: Warehouse, name: str) -> SourceCheck:
@@ -77,7 +83,9 @@ def refresh_source_table(source: DataFrame, warehouse: Warehouse, name: str) ->
     check = SourceCheck(name, found.data_rows, found.null_keys, found.repeated_keys, found.accepted)
     if not check.accepted:
         log.warning("rejected a source table: %s", check)
-    warehouse.staging[name].replace(extract if check.accepted else extract.where("false"))
+    staged = extract if check.accepted else extract.where("false")
+    verdict = literal_rows(warehouse.spark, [astuple(check)], schemas.SOURCE_CHECKS)
+    _replace((warehouse.staging[name], staged), (warehouse.source_checks[name], verdict))
     return check
 
 

@@ -31,8 +31,8 @@ class Warehouse:
     """Six staging tables, six warehouse tables and the fraud report, plus their control tables.
 
     `staging` holds the current run's accepted inputs and `tables` what all runs have loaded, both
-    by name. The control tables say what happened: the latest run's `file_checks` and `quarantine`,
-    and the `consumed_files` and `run_log` of all runs.
+    by name. The control tables say what happened: the latest run's `file_checks`, `source_checks`
+    and `quarantine`, and the `consumed_files` and `run_log` of all runs.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -57,6 +57,10 @@ class Warehouse:
             name: self._table(f"control/{name}_checks", schemas.FILE_CHECKS)
             for name in STAGED_FEEDS
         }
+        self.source_checks = {
+            name: self._table(f"control/{name}_checks", schemas.SOURCE_CHECKS)
+            for name in schemas.SOURCE_TABLES
+        }
         self.quarantine = self._table("control/quarantine", schemas.BAD_LINES)
         self.consumed_files = self._table("control/consumed_files", schemas.CONSUMED_FILES)
         self.run_log = self._table("control/run_log", schemas.RUN_LOG)

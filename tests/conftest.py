@@ -31,6 +31,7 @@ def slicing_spark(spark):
     """A session that cuts even groups of a few rows into slices."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
     return session
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import partial
+from itertools import product
 from operator import eq
 
 import pytest
@@ -98,7 +99,8 @@ def test_a_backfill_dates_each_hit_by_its_first_detection(site):
             ("P2", 1, day(33)): 2,
             ("P1", 3, day(33)): 2,
         }
-    assert bag(site.warehouse.run_log.read(), "report_dt") == {(day(32),): 1, (day(33),): 1}
+    logged = bag(site.warehouse.run_log.read(), "report_dt", "status")
+    assert logged == Counter(product([day(32), day(33)], ["started", "succeeded"]))
 
 
 def test_a_stopped_run_is_logged_as_failed_and_consumes_nothing(site):
@@ -111,7 +113,8 @@ def test_a_stopped_run_is_logged_as_failed_and_consumes_nothing(site):
     assert site.run().rejected == {}
     assert site.report() == {("P2", 2, day(32)): 1}
     assert site.warehouse.tables["transactions"].read().count() == 3
-    assert bag(site.warehouse.run_log.read(), "status") == {("failed",): 2, ("succeeded",): 1}
+    logged = bag(site.warehouse.run_log.read(), "status")
+    assert logged == {("started",): 3, ("failed",): 2, ("succeeded",): 1}
 
 
 def test_ingest_reads_each_landed_file_once_across_restarts(site):

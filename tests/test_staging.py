@@ -99,6 +99,7 @@ def test_a_source_binds_by_position_and_a_rejection_empties_its_staging(spark, t
     check = refresh.refresh_source_table(broken, warehouse, "cards")
     assert check == refresh.SourceCheck("cards", 5, null_keys=2, repeated_keys=1, accepted=False)
     assert warehouse.staging["cards"].read().isEmpty()
+    assert bag(warehouse.source_checks["cards"].read()) == {("cards", 5, 2, 1, False): 1}
 
     with pytest.raises(ValueError, match="expected the columns"):
         refresh.refresh_source_table(broken.drop("made"), warehouse, "cards")

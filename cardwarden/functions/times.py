@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 # Transactions are ordered by time, and ties by their id as text.
 TIME_ORDER = ("micros", "trans_id")
@@ -25,14 +27,17 @@ def parse_time(text: Column) -> Column:
 
 def micros(time: str = "trans_date") -> Column:
     """Microseconds since the start of the calendar: a cheap, exact key to sort and subtract."""
-    return F.expr(
-        f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL '0.000001' SECOND AS micros"
-    )
+    return F.expr(f"({time} - {_ORIGIN}) div {_MICROSECOND} AS micros")
+
+
+def time_from_micros() -> Column:
+    """The time that `micros` stands for. Restoring it after a window saves shuffling both."""
+    return F.expr(f"{_ORIGIN} + micros * {_MICROSECOND}")
 
 
 def time_bucket(time: str, seconds: int) -> Column:
     """The number of the `seconds`-long stretch of the calendar that `time` falls in."""
-    return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL {seconds} SECONDS")
+    return F.expr(f"({time} - {_ORIGIN}) div INTERVAL {seconds} SECONDS")
 
 
 def as_seconds(microseconds: Column) -> Column:

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, as_seconds, event_day, micros
 from cardwarden.operators.frames import union_all
 from cardwarden.operators.joins import join_null_safe
-from cardwarden.operators.windows import (
-    Lag,
-    RangeSum,
-    with_nearest_different,
-    with_range_sums,
-    with_sequence,
-)
+from cardwarden.operators.windows import Lag, RangeSum, with_range_sums, with_sequence
 from cardwarden.rules.city_hop import city_hops, hops_within, known_card_hops, locate, with_hop_gap
 from cardwarden.rules.definitions import LIMITS_IN_FORCE
 from cardwarden.rules.links import on_known_cards, with_card
@@ -26,59 +20,66 @@ from cardwarden.warehouse.loads import merge_terminals
 SWEPT_LIMITS = (300, 900, 1800, 3600, 7200, 14400)
 
 
-def count_partners(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:
-    """Each hit with its `partner_count`: how many transactions conflict with it.
+def _stored_hops(bank: Bank, seconds: int) -> DataFrame:
+    """Conflict is mutual, so the hits are all that any question about their partners needs."""
+    hops = known_card_hops(bank, seconds)
+    return materialize(hops.select("trans_id", "card", "city", "micros", "hop_gap"), "hops")
 
-    Conflict is mutual, so only hits need looking at. The count is the card's hits within reach
-    minus those in the same city, which takes two range sums and no pairs.
-    """
+
+def _with_partner_count(hits: DataFrame, seconds: int) -> DataFrame:
+    """The card's hits within reach minus those in the same city: two range sums, and no pairs."""
     reach = seconds * MICROS_PER_SECOND
     nearby = RangeSum(F.lit(1), reach, reach)
-    hits = known_card_hops(bank, seconds).select("trans_id", "card", "city", "micros")
-    for name, keys in (("in_reach", ["card"]), ("same_city", ["card", "city"])):
-        stored = materialize(hits, "hops")
-        hits = with_range_sums(stored, keys, "micros", "trans_id", {name: nearby})
-    return hits.withColumn("partner_count", F.expr("in_reach - same_city"))
+    counted = with_range_sums(hits, ["card"], "micros", "trans_id", {"in_reach": nearby})
+    counted = with_range_sums(
+        materialize(counted, "hops"), ["card", "city"], "micros", "trans_id", {"same_city": nearby}
+    )
+    return counted.withColumn("partner_count", F.expr("in_reach - same_city"))
+
+
+def count_conflicts(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:
+    """How many pairs of each card's transactions are in conflict."""
+    hits = _with_partner_count(_stored_hops(bank, seconds), seconds)
+    return hits.groupBy("card").agg(F.expr("sum(partner_count) div 2 AS conflicts"))
 
 
 def hop_evidence(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:
-    """For each hit, how many transactions conflict with it and which of them is nearest in time."""
-    hits = count_partners(bank, seconds)
-    spot = ["card", "city", "micros"]
-    return join_null_safe(hits, _nearest_partners(hits), spot, "inner").select(
+    """For each hit, how many transactions conflict with it and which of them is nearest in time.
+
+    The nearest lies exactly `hop_gap` before or after the hit, so those two instants are looked up.
+    Ties go to the smallest id.
+    """
+    hits = _stored_hops(bank, seconds)
+    evidence, leaders = _with_partner_count(hits, seconds), _instant_leaders(hits)
+    for side, instant in (("earlier", "micros - hop_gap"), ("later", "micros + hop_gap")):
+        asking = evidence.withColumn("instant", F.expr(instant))
+        evidence = (
+            join_null_safe(asking, leaders, ["card", "instant"], "left")
+            .withColumn(side, F.expr("IF(leader.city != city, leader, runner_up)"))
+            .drop("leader", "runner_up")
+        )
+    return evidence.withColumn("partner", F.least("earlier", "later")).select(
         "trans_id",
         "card",
         "city",
         "partner_count",
         F.col("partner.trans_id").alias("partner_id"),
         F.col("partner.city").alias("partner_city"),
-        as_seconds(F.col("partner.gap")).alias("gap_seconds"),
+        as_seconds(F.col("hop_gap")).alias("gap_seconds"),
     )
 
 
-def _nearest_partners(hits: DataFrame) -> DataFrame:
-    """Per card, city and instant, the `partner` with the smallest gap and then the smallest id.
-
-    It is one of three: the first spot of the same instant, or the next spot in another city when
-    walking forwards or backwards in time with ids ascending.
-    """
-    spots = hits.groupBy("card", "city", "micros").agg(F.min("trans_id").alias("trans_id"))
-    spot = F.struct("micros", "trans_id", "city")
-    same_instant = F.min(spot).over(Window.partitionBy("card", "micros"))
-    walked = spots.withColumn("level", same_instant)
-    for name, direction in (("later", 1), ("earlier", -1)):
-        clocked = materialize(walked, "spots").withColumn("clock", F.col("micros") * direction)
-        mark = F.struct((F.col("clock") * direction).alias("micros"), "trans_id", "city")
-        found = with_nearest_different(clocked, ["card"], ["clock", "trans_id"], "city", mark)
-        walked = found.withColumnRenamed("after", name).drop("before", "clock")
-    candidates = [
-        F.expr(
-            f"IF({it}.city != city,"
-            f" struct(abs({it}.micros - micros) AS gap, {it}.trans_id, {it}.city), NULL)"
-        )
-        for it in ("level", "later", "earlier")
-    ]
-    return walked.select("card", "city", "micros", F.least(*candidates).alias("partner"))
+def _instant_leaders(hits: DataFrame) -> DataFrame:
+    """Per card and instant, the hit with the smallest id, and the smallest in any other city."""
+    by_id = Window.partitionBy("card", "instant").orderBy("leader")
+    return (
+        hits.groupBy("card", F.col("micros").alias("instant"), "city")
+        .agg(F.struct(F.min("trans_id").alias("trans_id"), "city").alias("leader"))
+        .withColumn("runner_up", F.lead("leader").over(by_id))
+        .withColumn("place", F.row_number().over(by_id))
+        .where("place = 1")
+        .select("card", "instant", "leader", "runner_up")
+    )
 
 
 def hop_routes(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:

@@ -7,6 +7,21 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.storage.scratch import materialize
+
+
+def as_lookup(rows: DataFrame, label: str) -> DataFrame:
+    """Prepare dimensions that are joined on their keys for a join with the transactions.
+
+    Spark estimates a join's size as the product of its inputs, and would shuffle the transactions
+    even for a tiny result. So the result is broadcast if every input is under the session's
+    broadcast limit. Otherwise it is stored, and Spark chooses the join by its real size.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return F.broadcast(rows) if all(size <= limit for size in sizes) else materialize(rows, label)
+
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with nulls counting as equal, keeping the key columns of `rows`.

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.session import shuffle_partitions
+from cardwarden.storage.scratch import materialize
+
 
 def one_edit_apart(texts: DataFrame, block: str, text: str) -> DataFrame:
     """Pairs of a block's texts that differ by one inserted, deleted or replaced character.
@@ -11,24 +14,26 @@ def one_edit_apart(texts: DataFrame, block: str, text: str) -> DataFrame:
 
     Every text is written out with a gap in place of each character and between any two. Two texts
     are one edit apart exactly if they share such a pattern, so the join on it produces matches
-    only, however large the block, and a pattern has at most one text per character.
+    only, however large the block, and a pattern has at most one text per character. Nearly all
+    patterns are unique; counting their hashes first keeps the texts out of the large shuffle.
     """
-    size = f"length({text})"
     patterns = (
-        texts.selectExpr(block, text, f"explode(sequence(0, 2 * {size})) AS place")
+        texts.repartition(shuffle_partitions(texts.sparkSession), block, text)
+        .selectExpr(block, text, f"explode(sequence(0, 2 * length({text}))) AS place")
         .selectExpr(
             block,
             text,
             f"left({text}, int(place div 2)) AS head",
             f"substr({text}, int((place + 1) div 2) + 1) AS tail",
         )
-        .select(block, text, F.xxhash64(F.length("head"), "head", "tail").alias("pattern"))
+        .select(block, text, F.xxhash64(block, "head", "tail").alias("pattern"))
     )
+    shared = materialize(patterns.groupBy("pattern").count().where("count > 1"), "patterns")
+    matching = materialize(patterns.join(shared, "pattern", "left_semi"), "matching")
     first, second = f"{text}_a", f"{text}_b"
     return (
-        patterns.withColumnRenamed(text, first)
-        .hint("merge")
-        .join(patterns.withColumnRenamed(text, second), [block, "pattern"])
+        matching.withColumnRenamed(text, first)
+        .join(matching.withColumnRenamed(text, second), [block, "pattern"])
         .where(f"{first} < {second} AND levenshtein({first}, {second}) = 1")
         .select(block, first, second)
         .distinct()

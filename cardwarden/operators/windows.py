@@ -76,68 +76,63 @@ def add_running_sums(
     return slicing.attach(summed, carried).withColumns(totals).drop(*carries.values())
 
 
-def with_nearest_different(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, mark: Column
+def with_gap_to_other_value(
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str
 ) -> DataFrame:
-    """Add `before` and `after`: the `mark` of the nearest row on each side with another `value`.
+    """Add `gap`: the distance in the integer column `time` to the nearest row of another `value`.
 
-    They are null where there is no such row. `mark` is built from the `order` columns and `value`;
-    neither it nor `value` may be null.
+    It is null where the group has no such row. Neither `time` nor `value` may be null. `row_id`
+    only decides between slices, so it is not shuffled unless the caller goes on to use it.
     """
-    slicing = plan_slices(rows, keys, order)
+    slicing = plan_slices(rows, keys, [time, row_id])
     labelled = slicing.label(rows)
-    found = _nearest_different(labelled, slicing.window(), value, mark)
-    if not slicing.cuts:
-        return found.drop(SLICE)
-
-    # A row that finds nothing on one side within its slice shares the answer of the slice's
-    # outermost row, and that answer is always one of the slices' edge rows.
-    position = F.struct(*order)
-    edges = _edge_rows(labelled.where(slicing.in_cut_group()), keys, position, value)
-    carried = (
-        _nearest_different(edges, Window.partitionBy(*keys).orderBy(*order), value, mark)
-        .groupBy(*keys, SLICE)
-        .agg(
-            F.min_by("before", position).alias("_before"),
-            F.max_by("after", position).alias("_after"),
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(time, value)
+    found = _with_times_of_others(labelled, in_slice, time, value)
+    if slicing.cuts:
+        # A row that finds nothing on one side within its slice shares the answer of the slice's
+        # outermost row, and that answer is always one of the slices' edge rows.
+        edges = _edge_rows(labelled.where(slicing.in_cut_group()), keys, time, value)
+        in_group = Window.partitionBy(*keys).orderBy(SLICE, time, value)
+        place = F.struct(time, value)
+        carried = (
+            _with_times_of_others(edges, in_group, time, value)
+            .groupBy(*keys, SLICE)
+            .agg(
+                F.min_by("_before", place).alias("_carried_before"),
+                F.max_by("_after", place).alias("_carried_after"),
+            )
         )
-    )
-    sides = {side: F.coalesce(side, f"_{side}") for side in ("before", "after")}
-    return slicing.attach(found, carried).withColumns(sides).drop(SLICE, "_before", "_after")
+        sides = {side: F.coalesce(side, f"_carried{side}") for side in ("_before", "_after")}
+        found = slicing.attach(found, carried).withColumns(sides)
+    return found.selectExpr(*rows.columns, f"least({time} - _before, _after - {time}) AS gap")
 
 
-def _edge_rows(labelled: DataFrame, keys: Sequence[str], position: Column, value: str) -> DataFrame:
+def _edge_rows(labelled: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """From either end of each slice, the outermost row and the outermost with another `value`."""
     in_slice = Window.partitionBy(*keys, SLICE)
     ends = (
-        F.when(F.row_number().over(in_slice.orderBy(inwards(end))) <= 2, F.col(end))
+        F.when(F.row_number().over(in_slice.orderBy(inwards(end), inwards(value))) <= 2, F.col(end))
         for end, inwards in (("first", F.asc), ("last", F.desc))
     )
     return (
         labelled.groupBy(*keys, SLICE, value)
-        .agg(F.min(position).alias("first"), F.max(position).alias("last"))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
         .withColumn("edges", F.array(*ends))
-        .select(*keys, SLICE, value, F.inline(F.array_distinct(F.array_compact("edges"))))
+        .selectExpr(*keys, SLICE, value, f"explode(array_distinct(array_compact(edges))) AS {time}")
     )
 
 
-def _nearest_different(rows: DataFrame, window: WindowSpec, value: str, mark: Column) -> DataFrame:
-    """Mark where `value` changes, then hand the marks along each run of equal values."""
+def _with_times_of_others(rows: DataFrame, window: WindowSpec, time: str, value: str) -> DataFrame:
+    """Note the times on both sides of each change of `value`, and hand them along its runs."""
     changed = F.col("_previous") != F.col(value)
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.withColumns(
-            {"_previous": F.lag(value).over(window), "before": F.lag(mark).over(window)}
-        )
-        .withColumns({"before": F.when(changed, F.col("before")), "after": F.when(changed, mark)})
-        .withColumns(
-            {
-                "before": F.last("before", ignorenulls=True).over(so_far),
-                "after": F.expr("lead(`after`) IGNORE NULLS").over(window),
-            }
-        )
-        .drop("_previous")
-    )
+    previous = {"_previous": F.lag(value).over(window), "_before": F.lag(time).over(window)}
+    noted = {"_before": F.when(changed, F.col("_before")), "_after": F.when(changed, F.col(time))}
+    handed_on = {
+        "_before": F.last("_before", ignorenulls=True).over(so_far),
+        "_after": F.expr("lead(_after) IGNORE NULLS").over(window),
+    }
+    return rows.withColumns(previous).withColumns(noted).withColumns(handed_on)
 
 
 def with_range_sums(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.amounts import rejected, successful_amount
-from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, micros
+from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, micros, time_from_micros
 from cardwarden.operators.windows import Lag, with_sequence
 
 
@@ -35,7 +35,8 @@ def with_earlier_attempts(links: DataFrame, depth: int) -> DataFrame:
         for column in ("declined", "micros")
         for back in range(1, depth + 1)
     }
-    return with_sequence(attempts, ["client_id"], TIME_ORDER, lags=lags)
+    in_sequence = with_sequence(attempts, ["client_id"], TIME_ORDER, lags=lags)
+    return in_sequence.withColumn("trans_date", time_from_micros())
 
 
 def closes_probing(rejections: int, seconds: int) -> Column:

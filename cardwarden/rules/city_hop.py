@@ -7,8 +7,8 @@ another city. One ordered pass per card finds that, so pairs are never formed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, micros
-from cardwarden.operators.windows import with_nearest_different
+from cardwarden.functions.times import MICROS_PER_SECOND, micros, time_from_micros
+from cardwarden.operators.windows import with_gap_to_other_value
 from cardwarden.rules.links import on_known_cards, with_card, with_terminal
 from cardwarden.sources.inputs import Bank
 
@@ -25,9 +25,8 @@ def locate(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
 
 def with_hop_gap(located: DataFrame) -> DataFrame:
     """Add `hop_gap`: microseconds to the card's nearest use in another city, or null."""
-    nearest = with_nearest_different(located, ["card"], TIME_ORDER, "city", F.col("micros"))
-    gap = F.least(F.col("micros") - F.col("before"), F.col("after") - F.col("micros"))
-    return nearest.withColumn("hop_gap", gap).drop("before", "after")
+    found = with_gap_to_other_value(located, ["card"], "micros", "trans_id", "city")
+    return found.withColumnRenamed("gap", "hop_gap").withColumn("trans_date", time_from_micros())
 
 
 def hops_within(seconds: int) -> Column:
@@ -36,8 +35,8 @@ def hops_within(seconds: int) -> Column:
 
 
 def city_hops(located: DataFrame, seconds: int) -> DataFrame:
-    """The located transactions that are hits. Both sides of a conflict are."""
-    return with_hop_gap(located).where(hops_within(seconds)).drop("hop_gap")
+    """The located transactions that are hits, with their `hop_gap`. Both sides of a hop are."""
+    return with_hop_gap(located).where(hops_within(seconds))
 
 
 def known_card_hops(bank: Bank, seconds: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import union_all
+from cardwarden.operators.joins import as_lookup
 from cardwarden.rules.amount_probing import closes_probing, with_earlier_attempts
 from cardwarden.rules.city_hop import city_hops, locate
 from cardwarden.rules.definitions import ALL_RULES, LIMITS_IN_FORCE, Limits, Rule
@@ -14,7 +15,6 @@ from cardwarden.rules.documents import bad_passport, expired_account
 from cardwarden.rules.links import card_holders, link_holders, screened_clients
 from cardwarden.session import run_together
 from cardwarden.sources.inputs import Bank
-from cardwarden.storage.scratch import materialize
 
 HIT_COLUMNS = ("trans_id", "trans_date", "card", "terminal", "amt", "oper_result", "client_id")
 
@@ -38,14 +38,13 @@ def find_hits(
 
 
 def _rule_holders(bank: Bank, rules: Collection[Rule]) -> DataFrame:
-    """What the rules need to know of each card; stored first if several passes will read it."""
+    """What the rules need to know of each card."""
     columns = ["card", "client_id", "valid_to", "passport_valid_to"]
     clients = bank.clients
     if Rule.BAD_PASSPORT in rules:
         columns.append("blacklisted")
         clients = screened_clients(bank)
-    holders = card_holders(bank.cards, bank.accounts, clients).select(columns)
-    return materialize(holders, "holders") if Rule.AMOUNT_PROBING in rules else holders
+    return as_lookup(card_holders(bank.cards, bank.accounts, clients).select(columns), "holders")
 
 
 def _card_hits(bank: Bank, holders: DataFrame, limits: Limits) -> DataFrame:

@@ -4,8 +4,8 @@ No link is enforced and a null matches nothing. Card numbers match without outer
 numbers that differ only in padding each link to the same transaction.
 
 The dimensions are joined among themselves first, so the transactions take part in one join
-instead of three. No broadcast is forced: Spark broadcasts a dimension while it is small, and
-otherwise splits the hot card's or terminal's partition.
+instead of three. That join is a broadcast while the dimensions are small; beyond that, adaptive
+execution splits the hot card's or terminal's partition.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.text import card_key, full_name
 from cardwarden.functions.times import event_day
-from cardwarden.operators.joins import join_null_safe, with_membership
+from cardwarden.operators.joins import as_lookup, join_null_safe, with_membership
 from cardwarden.sources.inputs import Bank
 
 
@@ -42,9 +42,11 @@ def link_holders(transactions: DataFrame, holders: DataFrame) -> DataFrame:
     return with_card(transactions).join(holders, "card", "left")
 
 
-def client_links(bank: Bank) -> DataFrame:
-    """`link_holders` over the bank's own tables, without the blacklist."""
-    return link_holders(bank.transactions, card_holders(bank.cards, bank.accounts, bank.clients))
+def client_links(bank: Bank, *columns: str) -> DataFrame:
+    """`link_holders` with each card's `client_id` and any further `columns` of its holder."""
+    holders = card_holders(bank.cards, bank.accounts, bank.clients)
+    lookup = as_lookup(holders.select("card", "client_id", *columns), "holders")
+    return link_holders(bank.transactions, lookup)
 
 
 def transactions_of(transactions: DataFrame, holders: DataFrame, *owner: str) -> DataFrame:
@@ -53,7 +55,7 @@ def transactions_of(transactions: DataFrame, holders: DataFrame, *owner: str) ->
     The first owner column identifies the owner; holders without one are left out.
     """
     owners = holders.select("card", *owner).dropna(subset=owner[0]).distinct()
-    return with_card(transactions).join(owners, "card")
+    return with_card(transactions).join(as_lookup(owners, "owners"), "card")
 
 
 def client_transactions(bank: Bank) -> DataFrame:
@@ -80,7 +82,8 @@ def on_known_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
 def enrich(bank: Bank) -> DataFrame:
     """The wide table of transactions with everything that the rules look at."""
     holders = card_holders(bank.cards, bank.accounts, screened_clients(bank))
-    return link_holders(with_terminal(bank.transactions, bank.terminals), holders).select(
+    placed = with_terminal(bank.transactions, bank.terminals)
+    return link_holders(placed, as_lookup(holders, "holders")).select(
         "trans_id",
         "card_num",
         "trans_date",

@@ -14,7 +14,7 @@ from cardwarden import schemas
 from cardwarden.business_dates import REPORT_DATE
 from cardwarden.functions.text import card_key, full_name
 from cardwarden.functions.times import TIME_ORDER, as_seconds, event_day, micros
-from cardwarden.investigation.hop_analysis import count_partners
+from cardwarden.investigation.hop_analysis import count_conflicts
 from cardwarden.operators.frames import union_all
 from cardwarden.operators.joins import unseen
 from cardwarden.operators.windows import with_sequence
@@ -140,7 +140,7 @@ def transaction_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each transaction's chain from card to account to client holds."""
-    linked = links.client_links(read_bank(spark, data_dir))
+    linked = links.client_links(read_bank(spark, data_dir), "card_num", "account_num")
     return linked.select("trans_id", "card_num", "account_num", "client_id")
 
 
@@ -153,7 +153,8 @@ def transaction_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expired_document_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions made after a passport's or contract's last valid day, with those days."""
-    linked = links.client_links(read_bank(spark, data_dir))
+    bank = read_bank(spark, data_dir)
+    linked = links.client_links(bank, "card_num", "passport_valid_to", "valid_to")
     late = linked.where(documents.expired_passport() | documents.expired_account())
     return late.select("trans_id", "card_num", event_day(), "passport_valid_to", "valid_to")
 
@@ -174,8 +175,7 @@ def hop_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicts_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs of each card's transactions conflict, counted without forming them."""
-    hits = count_partners(read_bank(spark, data_dir))
-    return hits.groupBy("card").agg(F.expr("sum(partner_count) div 2 AS conflicts"))
+    return count_conflicts(read_bank(spark, data_dir))
 
 
 def _timed_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,10 @@ def test_a_document_rule_reads_two_columns_of_the_fact(spark, rough_dir):
     assert "ReadSchema: struct<trans_date:timestamp_ntz,card_num:string>" in plan
 
 
+def test_small_dimensions_spare_the_transactions_a_shuffle(spark, rough_dir):
+    assert "SortMergeJoin" not in plan_of(enrich(read_bank(spark, rough_dir)))
+
+
 def test_no_dimension_is_broadcast_against_the_sessions_limit(skewed_bank):
     assert "Broadcast" not in plan_of(enrich(skewed_bank))
 

@@ -14,7 +14,7 @@ from cardwarden.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, plan_sli
 from cardwarden.operators.windows import (
     Lag,
     RangeSum,
-    with_nearest_different,
+    with_gap_to_other_value,
     with_range_sums,
     with_sequence,
 )
@@ -73,15 +73,12 @@ def test_lags_and_running_sums(rows):
     )
 
 
-def test_nearest_different(rows):
-    def first_other(row, others):
-        return next((it[2] for it in others if it[3] != row[3]), None)
-
-    found = with_nearest_different(rows, ["key"], ["time", "id"], "colour", F.col("id"))
-    assert bag(found, "id", "before", "after") == Counter(
-        (row[2], first_other(row, reversed(group[:n])), first_other(row, group[n:]))
+def test_gap_to_other_value(rows):
+    found = with_gap_to_other_value(rows, ["key"], "time", "id", "colour")
+    assert bag(found, "id", "gap") == Counter(
+        (row[2], min((abs(it[1] - row[1]) for it in group if it[3] != row[3]), default=None))
         for group in GROUPS
-        for n, row in enumerate(group)
+        for row in group
     )
 
 

@@ -64,13 +64,14 @@ def nearest_origins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     labels = seeds.selectExpr("node", "struct(0 AS hops, origin) AS label")
     improved = True
     while improved:
-        steps = [partial(materialize_measured, _relax(labels, routes), "hops", F.count_if("fresh"))]
+        relax = partial(materialize_measured, _relax(labels, routes), "hops", F.count_if("fresh"))
         if open_jumps and 2 * length <= arcs:
-            steps.append(partial(materialize_measured, _doubled(jumps), "jumps", F.count("*")))
-        (labels, improved), *doubled = run_together(spark, steps)
-        for jumps, open_jumps in doubled:
+            double = partial(materialize_measured, _doubled(jumps), "jumps", F.count("*"))
+            (labels, improved), (jumps, open_jumps) = run_together(spark, [relax, double])
             length *= 2
             routes = routes.union(jumps.withColumn("length", F.lit(length)))
+        else:
+            labels, improved = relax()
     return labels.select("node", "label.*")
 
 
@@ -89,6 +90,7 @@ def _relax(labels: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
+    """Shortcuts that pass over a node, between two of the nodes that its own jumps reach."""
     ends = jumps.groupBy("node").agg(F.min("other").alias("a"), F.max("other").alias("b"))
     return both_directions(ends.where("a != b").select("a", "b")).distinct()
 
@@ -119,8 +121,8 @@ def personalized_page_rank(
     """
     arcs = both_directions(materialize(edges.distinct(), "edges"))
     marked = seeds.toDF("node").distinct().withColumn("seed", F.lit(1))
-    # The iterations shuffle and sort numbers instead of names. Storing the numbers fixes them.
     degrees = arcs.groupBy("node").count().join(marked, "node", "left")
+    # The iterations shuffle and sort numbers instead of names. Storing the numbers fixes them.
     numbered = degrees.withColumn("id", F.monotonically_increasing_id())
     nodes, seed_count = materialize_measured(numbered, "nodes", F.count("seed"))
     flows = materialize(

@@ -16,12 +16,14 @@ def run_backfill(
     """Make one daily run per pending business date, oldest first.
 
     Each run sees only the files dated up to its day and reports under the following day, so every
-    hit carries the date on which it was first detectable. Finished days are not run again.
+    hit carries the date on which it was first detectable. Finished days are not run again. The
+    operational tables have no earlier states, so the first run loads all that they can give.
     """
-    return [
-        run_daily(_up_to(feeds, day), sources, warehouse, day + timedelta(days=1), limits=limits)
-        for day in pending_days(feeds, warehouse)
-    ]
+    results: list[RunResult] = []
+    for day in pending_days(feeds, warehouse):
+        extracts, report_dt = None if results else sources, day + timedelta(days=1)
+        results.append(run_daily(_up_to(feeds, day), extracts, warehouse, report_dt, limits=limits))
+    return results
 
 
 def pending_days(feeds: Feeds, warehouse: Warehouse) -> list[date]:

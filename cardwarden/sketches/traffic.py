@@ -1,7 +1,8 @@
 """Distinct cards, amount quantiles and heavy hitters from fixed-size, mergeable sketches.
 
 Each task reduces its rows to one sketch per group, so only sketches are shuffled, however hot a
-card or a city is.
+card or a city is. A large input has very many tasks, so their sketches are merged in two levels:
+first within each of several lanes, then across the lanes.
 """
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,24 @@ HLL_PRECISION = 15
 KLL_SIZE = 3000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+LANES = 256
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(LANES)))
+
 
 def daily_card_sketches(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Per city and day, the number of transactions and a HyperLogLog `sketch` of their cards."""
     return (
-        with_terminal(transactions.dropna(subset=["trans_date", "card_num"]), terminals)
-        .groupBy("terminal_city", event_day())
+        _in_lanes(with_terminal(transactions.dropna(subset=["trans_date", "card_num"]), terminals))
+        .groupBy("terminal_city", event_day(), "lane")
         .agg(
-            F.count("*").alias("transactions"),
+            F.count("*").alias("size"),
             F.hll_sketch_agg(F.xxhash64(card_key()), HLL_PRECISION).alias("sketch"),
         )
+        .groupBy("terminal_city", "event_day")
+        .agg(F.sum("size").alias("transactions"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -53,12 +62,17 @@ def amount_quantiles(transactions: DataFrame, terminals: DataFrame) -> DataFrame
     The sketch holds whole cents, so every estimate is an amount that really occurred.
     """
     sketches = (
-        with_terminal(transactions.where(succeeded() & F.col("amt").isNotNull()), terminals)
-        .groupBy("terminal_city", "oper_type")
+        _in_lanes(with_terminal(transactions.where(succeeded()).dropna(subset="amt"), terminals))
+        .groupBy("terminal_city", "oper_type", "lane")
         .agg(
-            F.count("*").alias("transactions"),
+            F.count("*").alias("size"),
             F.kll_sketch_agg_bigint((F.col("amt") * 100).cast("long"), KLL_SIZE).alias("sketch"),
         )
+        .groupBy("terminal_city", "oper_type")
+        .agg(
+            F.sum("size").alias("transactions"),
+            F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"),
+        )
     )
     estimates = {
         name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100
@@ -75,18 +89,17 @@ def heavy_hitters(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
     the threshold, and never underestimates a value that it reports.
     """
     keys = transactions.select(card_key(), "terminal")
-    counted = keys.agg(
-        *(
-            F.struct(
-                F.count(kind).alias("size"),
-                F.expr(f"approx_top_k({kind}, {2 * one_in}, {16 * one_in})").alias("top"),
-            ).alias(kind)
-            for kind in keys.columns
-        )
-    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch), {2 * one_in})"
     return (
-        counted.unpivot([], keys.columns, "kind", "found")
-        .selectExpr("kind", "found.size", "inline(found.top) AS (key_value, count_estimate)")
-        .where(f"key_value IS NOT NULL AND count_estimate * {one_in} >= size")
+        _in_lanes(keys.unpivot([], keys.columns, "kind", "key").dropna())
+        .groupBy("kind", "lane")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr(f"approx_top_k_accumulate(key, {16 * one_in}) AS sketch"),
+        )
+        .groupBy("kind")
+        .agg(F.sum("size").alias("size"), F.expr(f"{top} AS top"))
+        .selectExpr("kind", "size", "inline(top) AS (key_value, count_estimate)")
+        .where(f"count_estimate * {one_in} >= size")
         .drop("size")
     )

@@ -31,7 +31,10 @@ def require_folder(spark: SparkSession, folder: str) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name`, `path` and `length` of the landed files, without opening any."""
+    """The `file_name`, `path` and `length` of the landed files, without opening any.
+
+    An empty file is not listed, so it waits until its sender has put something in it.
+    """
     require_folder(spark, folder)
     listing = spark.read.format("binaryFile").load(folder)
     return listing.selectExpr("substring_index(path, '/', -1) AS file_name", "path", "length")

@@ -1,6 +1,7 @@
 """Replacing the staging tables with one run's accepted inputs, and recording what was refused."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame
 from cardwarden import schemas
 from cardwarden.operators.frames import bind_by_position, literal_rows
 from cardwarden.session import run_together
-from cardwarden.sources.inputs import Feeds, SourceTables
 from cardwarden.staging.checks import check_batches
 from cardwarden.staging.feeds import (
     CheckedFeed,
@@ -103,9 +103,8 @@ def refresh_table(rows: DataFrame, warehouse: Warehouse, name: str) -> int:
     return 0 if refresh_source_table(rows, warehouse, name).accepted else 1
 
 
-def refresh_staging(feeds: Feeds, sources: SourceTables, warehouse: Warehouse) -> dict[str, int]:
-    """Replace all six staging tables, and return the rejections of each input that had any."""
-    inputs = {**vars(feeds), **vars(sources)}
+def refresh_staging(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, int]:
+    """Stage several inputs by table name, and return the rejections of each that had any."""
     refreshes = [partial(refresh_table, rows, warehouse, name) for name, rows in inputs.items()]
     counts = zip(inputs, run_together(warehouse.spark, refreshes))
     return {name: count for name, count in counts if count}

@@ -1,14 +1,12 @@
 """Reading and revising the part of a job's stored state that one batch affects."""
 
-import math
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardwarden.functions.times import event_day, time_bucket
+from cardwarden.functions.times import duration, time_bucket
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.operators.keys import last_per_key
 from cardwarden.schemas import COUNT, FLAG, schema_of
@@ -18,11 +16,12 @@ from cardwarden.streaming.job import StreamJob, batch_tag
 
 def days_touched(rows: DataFrame, time: str, margin_seconds: int = 0) -> Column:
     """A condition for the day partitions that hold `time` or lie within the margin of it."""
-    margin = math.ceil(margin_seconds / 86_400)
-    days = {row.event_day for row in rows.select(event_day(time)).distinct().collect()}
-    near = {day.toordinal() + step for day in days if day for step in range(-margin, margin + 1)}
-    dated = F.col(DAY).isin([date.fromordinal(it) for it in near if 0 < it <= date.max.toordinal()])
-    return dated | F.col(DAY).isNull() if None in days else dated
+    margin = duration(margin_seconds)
+    first, last = (F.unix_date((F.col(time) + shift).cast("date")) for shift in (-margin, margin))
+    touched = rows.select(F.explode_outer(F.sequence(first, last)).alias("number")).distinct()
+    numbers = {row.number for row in touched.collect()}
+    dated = F.unix_date(DAY).isin(sorted(numbers - {None}))
+    return dated | F.col(DAY).isNull() if None in numbers else dated
 
 
 def near_arrivals(

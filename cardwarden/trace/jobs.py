@@ -59,8 +59,7 @@ def landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_staged(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = open_warehouse(spark)
-    sources = dataset.read_source_tables(spark, data_dir)
-    refresh_staging(dataset.read_feeds(spark, data_dir), sources, warehouse)
+    refresh_staging({name: read_input(spark, data_dir, name) for name in dataset.INPUTS}, warehouse)
     return warehouse
 
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from cardwarden import schemas
 from cardwarden.storage.table import Table
 from cardwarden.streaming import activity, alerts, loads
+from cardwarden.streaming.state import days_touched
 from cardwarden.warehouse.layout import Warehouse
 from tests.support.builders import at, bank, day, frame, line, text_file, transaction
 from tests.support.compare import bag
@@ -69,6 +70,21 @@ def test_a_stale_or_repeated_snapshot_overwrites_nothing(spark, deliver, locatio
     assert bag(job.result()) == {("T1", None, "new", None, day(1), day(3)): 1}
 
 
+def test_a_batch_opens_only_the_days_within_its_reach(spark, location):
+    table = Table(spark, location, schemas.TRANSACTIONS, day_of="trans_date")
+    rows = [transaction(n, n * 86_400) for n in range(-2, 3)] + [transaction("undated", None)]
+    table.append(frame(spark, table.schema, rows))
+
+    def opened(time, margin_seconds):
+        batch = frame(spark, table.schema, [transaction("new", time)])
+        found = table.read(days=days_touched(batch, "trans_date", margin_seconds))
+        return sorted(row.trans_id for row in found.collect())
+
+    assert opened(0, 599) == ["0"]
+    assert opened(0, 600) == ["0", "1"]
+    assert opened(None, 600) == ["undated"]
+
+
 def listed_bank(spark):
     return bank(spark, PROBE, blacklist=[(None, "P1")])
 

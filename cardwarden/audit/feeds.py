@@ -12,6 +12,16 @@ from cardwarden.warehouse.changes import daily_snapshots
 from cardwarden.warehouse.loads import FILE_ORDER
 
 
+def daily_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One feed's files and rows per business date, and how many of them were turned away."""
+    return verdicts.groupBy("file_dt").agg(
+        F.count("*").alias("files"),
+        F.expr("count_if(NOT accepted) AS rejected_files"),
+        F.sum("data_rows").alias("data_rows"),
+        F.expr("sum(IF(accepted, 0, data_rows)) AS rejected_rows"),
+    )
+
+
 def skipped_transactions(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The staged rows that the load does not insert, compared with the version that it keeps."""
     version = F.struct(*TRANSACTIONS.names[1:]).alias("version")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.audit import feeds, integrity
 from cardwarden.audit.profile import profile_columns
+from cardwarden.functions.file_names import BLACKLIST_FEED, TERMINALS_FEED, TRANSACTIONS_FEED
 from cardwarden.operators.frames import union_all
 from cardwarden.schemas import SOURCE_TABLES
 from cardwarden.sources import dataset
@@ -42,6 +43,20 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.repeated_charges(read_table(spark, data_dir, "fact_transactions"))
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed and business date, how much arrived and how much of it was rejected."""
+    landed = dataset.read_feeds(spark, data_dir)
+    checked = {
+        TRANSACTIONS_FEED: check_transactions(landed.transactions),
+        TERMINALS_FEED: check_terminals(landed.terminals),
+        BLACKLIST_FEED: check_blacklist(landed.blacklist),
+    }
+    return union_all(
+        feeds.daily_verdicts(result.verdicts).select(F.lit(feed).alias("feed"), "*")
+        for feed, result in checked.items()
+    )
+
+
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed transactions that the load skips, and whether they contradict the kept version."""
     staged = check_transactions(read_table(spark, data_dir, "feed_transaction_lines")).accepted

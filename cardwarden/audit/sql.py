@@ -2,7 +2,12 @@
 
 from cardwarden.schemas import SOURCE_TABLES, TEXT, attributes_of, key_of
 from cardwarden.sources.dataset import HISTORY, TABLES
-from cardwarden.staging.sql import STAGE_BLACKLIST, STAGE_TRANSACTIONS
+from cardwarden.staging.sql import (
+    STAGE_BLACKLIST,
+    STAGE_TERMINALS,
+    STAGE_TRANSACTIONS,
+    file_date_sql,
+)
 from cardwarden.warehouse.sql import DAILY_SNAPSHOTS, LOAD_TRANSACTIONS
 
 KEY_VIOLATIONS = " UNION ALL ".join(
@@ -67,6 +72,28 @@ WINDOW alike AS (
 QUALIFY gap_seconds <= 60
 """
 
+FEED_HEALTH = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, {file_date_sql(feed)} AS file_dt, count(DISTINCT file_name) AS files,
+           count(DISTINCT file_name) FILTER (is_data AND NOT staged) AS rejected_files,
+           count(*) FILTER (is_data) AS data_rows,
+           count(*) FILTER (is_data AND NOT staged) AS rejected_rows
+    FROM (SELECT file_name, {is_data} AS is_data,
+                 file_name IN (SELECT file_name FROM ({staged})) AS staged FROM {table})
+    WHERE file_dt IS NOT NULL GROUP BY 2
+    """
+    for feed, table, is_data, staged in (
+        (
+            "transactions",
+            "feed_transaction_lines",
+            "line_no <> 1 AND line_text <> ''",
+            STAGE_TRANSACTIONS,
+        ),
+        ("terminals", "feed_terminals", "true", STAGE_TERMINALS),
+        ("passport_blacklist", "feed_blacklist", "true", STAGE_BLACKLIST),
+    )
+)
+
 FEED_RECONCILIATION = f"""
 WITH sent AS (
     SELECT *, CASE WHEN trans_id IN (SELECT trans_id FROM fact_transactions) THEN 'warehouse'

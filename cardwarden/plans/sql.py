@@ -1,6 +1,7 @@
 """The end-to-end runs' results in plain DuckDB SQL, which the tests compare them with."""
 
-from cardwarden.rules.sql import FIRST_DETECTIONS_ONLY, RULE_PARTS
+from cardwarden.rules.report import EVENT
+from cardwarden.rules.sql import FIRST_DETECTIONS_ONLY, RULE_PARTS, WITH_RULES
 from cardwarden.sources.dataset import HISTORY
 from cardwarden.staging import sql as staging
 from cardwarden.warehouse import sql as loads
@@ -59,6 +60,14 @@ FROM fraud_events
     for name, key in PRIMARY_KEYS.items()
 )
 
+LAPSED_REPORT_ROWS = f"""
+SELECT earlier.*, DATE '2024-01-30' AS report_dt
+FROM (WITH feed_blacklist AS (FROM main.feed_blacklist LIMIT 0)
+      FROM ({WITH_RULES} FROM fraud_events)) earlier
+ANTI JOIN (WITH {_LOADED} FROM fraud_events) later
+    ON {" AND ".join(f"earlier.{name} IS NOT DISTINCT FROM later.{name}" for name in EVENT)}
+"""
+
 WAREHOUSE_FIRST_LOAD = f"WITH {_NO_HISTORY}, {_LOADED} {_counts(_AFTER_A_RUN)}"
 
 WAREHOUSE_INIT = _counts(

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress well, so its partition holds more work than its size suggests.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide the hot ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A daily run compiles several hundred distinct stages and a backfill repeats them.

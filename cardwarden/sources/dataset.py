@@ -10,6 +10,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden import schemas
+from cardwarden.operators.frames import bind_by_position
 from cardwarden.sources.inputs import Bank, Feeds, SourceTables
 
 TABLES = {
@@ -46,8 +47,11 @@ INPUTS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the dataset, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of the dataset, with its declared schema. Operational tables bind by position."""
+    path = f"{data_dir}/{name}.parquet"
+    if name.startswith("src_"):
+        return bind_by_position(spark.read.parquet(path), TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from cardwarden import schemas
 from cardwarden.operators.frames import bind_by_position
 from cardwarden.sources import jobs, landing, workbooks
 from cardwarden.sources.database import Database
+from cardwarden.sources.dataset import read_table
 from cardwarden.sources.text_lines import read_lines
 from cardwarden.staging.feeds import check_terminals
 from tests.support.builders import day, frame
@@ -157,6 +158,13 @@ def test_a_missing_landing_folder_is_an_error(spark, tmp_path, read):
         read(spark, str(tmp_path / "missing"))
 
 
+def test_parquet_extracts_bind_by_position(spark, tmp_path):
+    columns = "pan string, account long, made date, changed date"
+    frame(spark, columns, [("K1", 7, day(1))]).write.parquet(str(tmp_path / "src_cards.parquet"))
+    cards = read_table(spark, str(tmp_path), "src_cards")
+    assert cards.schema == schemas.CARDS and bag(cards) == {("K1", "7", day(1), None): 1}
+
+
 def test_a_split_extract_returns_every_row_once(spark, tmp_path):
     """Uses the embedded in-memory database that ships with Spark, which opens no port."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))

@@ -14,7 +14,10 @@ CASE_GAP_SECONDS = 24 * 3600
 
 
 def summarise_days(events: DataFrame) -> DataFrame:
-    """Per day and rule: the report's rows, its persons, and the persons new to that rule."""
+    """Per day and rule: the report's rows, its persons, and the persons new to that rule.
+
+    Rows are counted per person and day first, so a person's window holds one row per day at most.
+    """
     person_days = events.groupBy(*PERSON, "event_type", event_day("event_dt")).count()
     first_day = F.min("event_day").over(Window.partitionBy(*PERSON, "event_type"))
     return (

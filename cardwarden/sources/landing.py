@@ -4,9 +4,11 @@ Landed files are only ever read. Which ones are done with is recorded in the war
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwarden import schemas
 from cardwarden.functions.file_names import (
@@ -75,11 +77,14 @@ def read_landing(spark: SparkSession, folder: str, skip: DataFrame | None = None
     pending = with_feed_and_date(list_files(spark, folder)).where("file_dt IS NOT NULL")
     if skip is not None:
         pending = pending.join(skip, "file_name", "left_anti")
+    # Only one run's file names are collected. Spark takes paths as patterns, hence the escapes.
     paths: dict[str, list[str]] = {feed: [] for feed in FEEDS}
     for feed, path in pending.select("feed", "path").collect():
         paths[feed].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", path))
 
-    def sheet_rows(feed: str, shape, schema) -> DataFrame:
+    def sheet_rows(
+        feed: str, shape: Callable[[DataFrame], DataFrame], schema: StructType
+    ) -> DataFrame:
         packed = spark.read.format("binaryFile").load(paths[feed])
         named = packed.selectExpr("substring_index(path, '/', -1)", "content")
         decoded = workbooks.decode_workbooks(named.toDF(*schemas.WORKBOOKS.names), len(schema) - 1)

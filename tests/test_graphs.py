@@ -6,13 +6,15 @@ from itertools import combinations, product
 
 import pytest
 
-from cardwarden import schemas
+from cardwarden import catalog, schemas
+from cardwarden.graphs import jobs
 from cardwarden.graphs.communities import find_communities, uses_outside_community
 from cardwarden.graphs.identities import find_near_duplicates
 from cardwarden.operators import graph
 from cardwarden.operators.similarity import one_edit_apart
 from tests.support.builders import client, day, frame, transaction
-from tests.support.compare import bag
+from tests.support.compare import bag, run_sql, tuples
+from tests.support.datasets import write_dataset
 
 NAMES = [str(number) for number in random.Random(5).sample(range(10_000), 800)]
 CHAIN, HUB, CYCLE, TANGLE = NAMES[:500], NAMES[500:700], NAMES[700:721], NAMES[721:]
@@ -128,3 +130,25 @@ def test_communities_recover_towns_despite_a_fleet_card_and_a_web_terminal(spark
 
     outside = uses_outside_community(transactions).where("card != 'fleet' AND terminal != 'web'")
     assert bag(outside, "trans_id", "pair_uses") == {("trip", 1): 1}
+
+
+def test_outside_use_is_counted_exactly_for_the_communities_found(spark, rough_dir):
+    listing = "SELECT trans_id, trim(card_num, ' '), terminal FROM fact_transactions"
+    uses = [use for use in tuples(run_sql(rough_dir, listing)) if None not in use]
+    nodes = {row[:2]: row for row in jobs.card_terminal_communities(spark, rough_dir).collect()}
+
+    def ends(use):
+        return [("card", use[1]), ("terminal", use[2])]
+
+    crossing = [use for use in uses if len({nodes[end].community_id for end in ends(use)}) == 2]
+    total, outside = (Counter(end for use in it for end in ends(use)) for it in (uses, crossing))
+    assert {key: (row.transactions, row.outside_share) for key, row in nodes.items()} == {
+        key: (count, outside[key] / count) for key, count in total.items()
+    }
+    found = jobs.out_of_community_uses(spark, rough_dir)
+    assert bag(found, "trans_id", "card", "terminal") == Counter(crossing)
+
+
+@pytest.mark.parametrize("job", catalog.jobs_of("graphs").values())
+def test_an_empty_graph_gives_no_rows(spark, tmp_path, job):
+    assert job(spark, write_dataset(tmp_path, {})).isEmpty()

@@ -1,5 +1,6 @@
 """Held-out accuracy of the models, and that none of them can see the future."""
 
+import math
 import random
 from datetime import datetime, timedelta
 
@@ -10,7 +11,7 @@ from cardwarden.business_dates import HOLDOUT_START
 from cardwarden.models import anomalies, jobs, segments
 from cardwarden.rules.sql import WITH_RULES
 from tests.support.builders import bank, transaction
-from tests.support.compare import area_under_roc, bag, run_sql, tuples
+from tests.support.compare import area_under_roc, assert_same_table, bag, run_sql, tuples
 from tests.support.datasets import rough_tables, write_dataset
 
 LATER = f"trans_date >= DATE '{HOLDOUT_START}'"
@@ -70,6 +71,39 @@ def test_segments_are_tight_and_stored(spark, sample_dir, tmp_path, scale):
     assert within <= 0.5 * (scaled**2).to_numpy().sum()
 
 
+def test_habits_count_each_transaction_once_per_client(spark, rough_dir):
+    expected = f"""{WITH_RULES}
+        SELECT client_id, ln(count(*)) AS log_count, avg(ln(amt)) AS mean_log_amt,
+               count(*) FILTER (oper_result = 'REJECT') / count(*) AS reject_share,
+               count(*) FILTER (hour(trans_date) < 6) / count(*) AS night_share
+        FROM (SELECT DISTINCT client_id, trans_id, trans_date, amt, oper_result FROM links)
+        WHERE client_id IS NOT NULL AND amt > 0 AND trans_date IS NOT NULL GROUP BY 1"""
+    habits = jobs.client_segments(spark, rough_dir).drop("segment")
+    assert_same_table(habits.toArrow(), run_sql(rough_dir, expected))
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (jobs.decline_model, 1),
+        (jobs.client_risk_model, 1),
+        (jobs.client_segments, 1),
+        (jobs.city_volume_forecast, 0),
+        (jobs.transaction_anomaly_scores, 1),
+    ],
+)
+def test_a_bank_without_any_past_can_still_be_scored(spark, tmp_path, job, rows):
+    tables = {
+        "fact_transactions": [transaction(1, datetime(2024, 1, 25))],
+        "dim_cards": [("K1", "A1")],
+        "dim_accounts": [("A1", None, "C1")],
+        "dim_clients": [("C1",)],
+        "dim_terminals": [("A", None, "Ayr")],
+    }
+    scored = job(spark, write_dataset(tmp_path, tables)).toPandas()
+    assert len(scored) == rows and scored.select_dtypes("number").notna().all(axis=None)
+
+
 def with_other_results(row):
     return (*row[:5], "SUCCESS" if row[5] == "REJECT" else "REJECT", row[6])
 
@@ -115,3 +149,41 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark):
     top = scores.nlargest(3, "score")
     assert sorted(top.trans_id) == ["amount", "hour", "place"]
     assert list(top.main_reason) == list(top.trans_id)
+
+
+def test_anomaly_scores_equal_profiles_rebuilt_without_each_transaction(spark, rough_dir):
+    rows = run_sql(
+        rough_dir,
+        f"""{WITH_RULES}
+        SELECT trans_id, [min(client_id), if(min(client_id) IS NULL, card, NULL)] AS holder,
+               ln(1 + abs(amt)) AS amount, hour(trans_date) // 3 AS part, terminal_city AS city
+        FROM links GROUP BY trans_id, card, amt, trans_date, terminal_city""",
+    ).to_pylist()
+
+    def known(records, name):
+        return [record[name] for record in records if record[name] is not None]
+
+    prior, amounts, parts = anomalies.PRIOR_WEIGHT, known(rows, "amount"), known(rows, "part")
+    common = [(parts.count(part) + 1) / (len(parts) + 8) for part in range(8)]
+
+    def score(row):
+        others = [it for it in rows if it["holder"] == row["holder"] and it is not row]
+        surprise = 0.0
+        if row["amount"] is not None:
+            own = known(others, "amount")
+            values = np.array(own + amounts)
+            weights = [1] * len(own) + [prior / len(amounts)] * len(amounts)
+            mean = np.average(values, weights=weights)
+            variance = np.average((values - mean) ** 2, weights=weights)
+            surprise += (row["amount"] - mean) ** 2 / (2 * max(variance, anomalies.MIN_VARIANCE))
+        if row["part"] is not None:
+            uses = [known(others, "part").count(n) + prior * common[n] for n in range(8)]
+            surprise += math.log(max(uses) / uses[row["part"]])
+        if row["city"] is not None:
+            cities = known(others, "city")
+            surprise -= math.log((cities.count(row["city"]) + 0.5) / (len(cities) + 0.5))
+        return surprise
+
+    found = jobs.transaction_anomaly_scores(spark, rough_dir).select("trans_id", "score").collect()
+    assert len(found) == len(rows)
+    assert dict(found) == {row["trans_id"]: pytest.approx(score(row), abs=1e-9) for row in rows}

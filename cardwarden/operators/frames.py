@@ -29,3 +29,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
         for row in rows
     ]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind `rows`, as Spark knows it without running a job.
+
+    A source of unknown size counts as huge.
+    """
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))

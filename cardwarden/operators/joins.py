@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.operators.frames import largest_input_bytes
 from cardwarden.storage.scratch import materialize
 
 
@@ -18,9 +19,7 @@ def as_lookup(rows: DataFrame, label: str) -> DataFrame:
     broadcast limit. Otherwise it is stored, and Spark chooses the join by its real size.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return F.broadcast(rows) if all(size <= limit for size in sizes) else materialize(rows, label)
+    return F.broadcast(rows) if largest_input_bytes(rows) <= limit else materialize(rows, label)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

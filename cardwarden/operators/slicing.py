@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from cardwarden.operators.frames import largest_input_bytes
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.session import shuffle_partitions
 
@@ -23,6 +24,7 @@ BORROWED = "_borrowed"
 MIN_SLICE_ROWS_SETTING = "spark.cardwarden.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 SAMPLES_PER_SLICE = 64
+STORED_BYTES_PER_ROW = 16
 
 # A slice is an eighth of a task's usual load, so a few landing in one task do no harm. A group is
 # oversized once it alone would add half of that load.
@@ -90,12 +92,15 @@ def plan_slices(
     """Find the oversized groups and choose their cuts.
 
     `order` should end in an identifier and hold no timestamps (use `micros`). `borrow` will copy
-    at least `lead_in` rows across each cut. This runs one sampling pass over `rows`.
+    at least `lead_in` rows across each cut. This runs one sampling pass over `rows`, unless they
+    are too few to hold an oversized group, as in a stream's small batches.
     """
     spark = rows.sparkSession
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
     positions = rows.select(*keys, *order)
+    if largest_input_bytes(positions) < OVERSIZED_SLICES * smallest * STORED_BYTES_PER_ROW:
+        return Slicing(keys, order, positions.schema, [])
     rate = _sample_rate(smallest)
     sample = positions.where(_drawn(order, rate)).persist()
     try:

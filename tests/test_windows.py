@@ -127,3 +127,8 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
         for key in ("a", None)
         for first, last, size in [(0, 60, 2), (120.5, 960, 3), (5000, 5000, 1)]
     )
+
+
+def test_a_small_input_is_not_sampled(spark):
+    unreadable = spark.range(100).selectExpr("id", "CAST(raise_error('scanned') AS STRING) AS key")
+    assert plan_slices(unreadable, ["key"], ["id"]).cuts == []

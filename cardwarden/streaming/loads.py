@@ -52,19 +52,22 @@ class TerminalUpsert(StreamJob):
     """Keeps the current terminals from snapshot files that arrive in any order.
 
     Each stored row remembers the file that it came from, so a stale or repeated file can never
-    overwrite a newer one.
+    overwrite a newer one. Every file's verdict goes to `file_checks`.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.terminals = self.table("terminals", schemas.STAGED_TERMINALS)
+        self.file_checks = self.table("file_checks", schemas.FILE_CHECKS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
+        checked = check_terminals(batch)
+        self.file_checks.append(checked.verdicts, tag=tag)
         seen = F.expr("coalesce(update_dt, create_dt) AS seen")
         merged = (
             self.terminals.read(before=tag)
-            .unionByName(check_terminals(batch).accepted)
+            .unionByName(checked.accepted)
             .groupBy("terminal_id")
             .agg(
                 F.min("create_dt").alias("create_dt"),

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +11,7 @@ from cardwarden.storage.table import Table
 from cardwarden.streaming import activity, alerts, loads
 from cardwarden.streaming.state import days_touched
 from cardwarden.warehouse.layout import Warehouse
-from tests.support.builders import at, bank, day, frame, line, text_file, transaction
+from tests.support.builders import arrow_table, at, bank, day, frame, line, text_file, transaction
 from tests.support.compare import bag
 
 PROBE = [
@@ -70,6 +71,27 @@ def test_a_stale_or_repeated_snapshot_overwrites_nothing(spark, deliver, locatio
     assert bag(job.result()) == {("T1", None, "new", None, day(1), day(3)): 1}
 
 
+def test_a_running_job_takes_up_new_files_and_records_the_rejected(spark, tmp_path, location):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = loads.TerminalUpsert(spark, location)
+    stream = spark.readStream.schema(schemas.FEED_TERMINALS).parquet(str(inbox))
+    query = job.start(stream, processingTime="100 milliseconds")
+    try:
+        for name, ids in (("terminals_01012024", ["T1"]), ("terminals_02012024", ["T2", None])):
+            rows = arrow_table(schemas.FEED_TERMINALS, [(name, it) for it in ids])
+            pq.write_table(rows, tmp_path / name)
+            (tmp_path / name).rename(inbox / name)
+            # The first wait can end with a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.result(), "terminal_id") == {("T1",): 1}
+    verdicts = bag(job.file_checks.read(), "file_dt", "accepted")
+    assert verdicts == Counter([(day(1), True), (day(2), False)])
+
+
 def test_a_batch_opens_only_the_days_within_its_reach(spark, location):
     table = Table(spark, location, schemas.TRANSACTIONS, day_of="trans_date")
     rows = [transaction(n, n * 86_400) for n in range(-2, 3)] + [transaction("undated", None)]
@@ -122,6 +144,11 @@ RECOVERY_CASES = {
         (PROBE, schemas.TRANSACTIONS),
         (["transactions"], {(4,): 1}),
     ),
+    "terminals": (
+        loads.TerminalUpsert,
+        ([("terminals_01012024", "T1")], schemas.FEED_TERMINALS),
+        (["terminal_id"], {("T1",): 1}),
+    ),
     "ingest": (
         lambda spark, place: loads.TransactionIngest(Warehouse(spark, place)),
         (text_file("transactions_02012024", line(1), line(2)), schemas.FEED_TRANSACTION_LINES),

@@ -13,6 +13,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has, in any letter case."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def bind_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the columns the names and types of `schema`, whatever the source called them."""
     if len(rows.columns) != len(schema):

@@ -62,16 +62,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority of the file system that Spark takes it to be on."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file; an existing one is an error."""
     system, located = _locate(spark, path)
     stream = system.create(located, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """`write_bytes` for text."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file."""
     system, located = _locate(spark, path)

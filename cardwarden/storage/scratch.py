@@ -5,9 +5,11 @@ never loses them. Scratch folders are always newly made, and are all that the li
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +18,7 @@ from cardwarden.storage.files import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_copies: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,12 +32,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts as long as the enclosing scope or the application."""
+def _scoped_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, _shared_folder(spark), label)
     if (scope := _scope.get()) is not None:
         scope.callback(folder.discard)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder that lasts as long as the enclosing scope or the application."""
+    return _scoped_folder(spark, label).path
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder that lasts as long as the application, whatever the scope."""
+    return TemporaryFolder(spark, _shared_folder(spark), label).path
 
 
 @contextmanager
@@ -55,14 +67,33 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Like a checkpoint this cuts the lineage. Unlike one, the copy is columnar and has a known
     size, so later joins broadcast it exactly when it is small enough.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scoped_folder(rows.sparkSession, label))
 
 
-def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
+def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, plus one aggregate of the rows taken during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")), label)
     return stored, observation.get["measure"]
+
+
+def materialize_alone(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove all scratch space that it used on the way."""
+    folder = _scoped_folder(spark, label)
+    with scratch_scope():
+        return _store(build(), folder)
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove materialized copies that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if folder := _copies.pop(frame, None):
+            folder.discard()
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _copies[stored] = folder
+    return stored

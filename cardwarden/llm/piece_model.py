@@ -44,7 +44,7 @@ class PieceModel:
         self._ids: dict[str, bytes] = {}
         self._scores: dict[str, float] = {}
         self._byte_ids: dict[int, bytes] = {}
-        self._kinds = [entry.type for entry in model.pieces]
+        self._kinds = np.array([entry.type for entry in model.pieces], np.uint8)
         self._surfaces = np.full(len(model.pieces), b"", object)
         for number, entry in enumerate(model.pieces):
             if entry.type == _Kind.NORMAL:
@@ -70,10 +70,14 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of any ids. Control ids vanish, and each byte outside UTF-8 becomes U+FFFD."""
+        kinds = self._kinds[ids]
+        is_control = kinds == _Kind.CONTROL
+        borders = pairwise([-1, *np.flatnonzero(is_control).tolist(), len(ids)])
+        text = "".join(self._text(ids[start + 1 : end]) for start, end in borders)
+        return text.removeprefix(" ") if _Kind.NORMAL in kinds[~is_control][:1] else text
+
+    def _text(self, ids: np.ndarray) -> str:
         raw = b"".join(self._surfaces[ids].tolist())
-        kinds = (self._kinds[number] for number in ids)
-        if next((kind for kind in kinds if kind != _Kind.CONTROL), None) == _Kind.NORMAL:
-            raw = raw.removeprefix(b" ")
         try:
             return raw.decode()
         except UnicodeDecodeError:
@@ -143,13 +147,15 @@ class PieceModel:
 def _require_supported(model: ModelProto) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     pieces = {entry.piece for entry in model.pieces if entry.type == _Kind.NORMAL}
+    kinds = {entry.type for entry in model.pieces}
     needs = {
         "merge-type pieces": trainer.model_type == TrainerSpec.BPE,
         "byte fallback": trainer.byte_fallback,
         "begin and end ids": min(trainer.bos_id, trainer.eos_id) >= 0,
-        "no normalization": not (normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces),
+        "no normalization": not normalizer.precompiled_charsmap,
+        "all white space kept": not normalizer.remove_extra_whitespaces,
         "a first space": normalizer.add_dummy_prefix and not trainer.treat_whitespace_as_suffix,
-        "only learned pieces": not {it.type for it in model.pieces} & {_Kind.USER_DEFINED, _Kind.UNUSED},
+        "only learned pieces": kinds.isdisjoint({_Kind.USER_DEFINED, _Kind.UNUSED}),
         "pieces within words": not any(SPACE_MARK in it.lstrip(SPACE_MARK) for it in pieces),
         "short pieces": max(map(len, pieces), default=0) <= _MAX_PIECE_CHARS,
         "a piece for each of their characters": pieces.issuperset("".join(pieces)),

@@ -11,6 +11,8 @@ from cardwarden.operators.frames import unused_name
 from cardwarden.operators.prefilter import build_prefilter
 from cardwarden.storage.scratch import materialize_measured
 
+IDENTITY = ["doc_id", "version"]
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's `documents`: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
@@ -32,6 +34,11 @@ def text_version() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def identity(version: Column | None = None) -> dict[str, Column]:
+    """A document's values for the `IDENTITY` columns; the version is by default its text's."""
+    return {"doc_id": F.col("doc_id"), "version": text_version() if version is None else version}
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text, and bring `n_chars` up to date if the documents have it."""
     docs = docs.withColumn("text", text)

@@ -104,7 +104,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _fit(examples: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and intercepts, by steps with momentum under the curvature bound of Böhning (1992)."""
+    """Weights and intercepts, by momentum steps under the curvature bound of Böhning (1992)."""
     inputs = np.hstack([examples, np.ones((len(examples), 1))])
     penalty = np.diag([PENALTY] * examples.shape[1] + [0.0])
     step = np.linalg.inv(inputs.T @ inputs / (2 * len(inputs)) + penalty)

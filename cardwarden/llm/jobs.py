@@ -86,7 +86,7 @@ def encoding_report(
 
 
 def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the core kinds, all spans and scores."""
+    """Each document's personal data: counts and a digest of the core kinds, spans and scores."""
     found, pii = find_pii(read_documents(spark, data_dir)), F.col("pii")
     scores = F.array_join(pii["score"].cast("array<string>"), ",").alias("scores")
     return _span_report(found, pii, [it.kind for it in CORE_RECOGNIZERS], scores)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cardwarden.llm.batches import map_texts, ragged
-from cardwarden.llm.documents import text_version, whole_text, with_findings
+from cardwarden.llm.documents import IDENTITY, identity, text_version, whole_text, with_findings
 from cardwarden.llm.license_templates import TEMPLATES, Template
 from cardwarden.llm.words import NOT_ALPHANUMERIC, split_words, word_table
 from cardwarden.operators.frames import unused_name
@@ -31,7 +31,6 @@ MIN_VOTE_SHARE = 0.2
 MAX_BROADCAST_GRAMS = 2_000_000
 
 _TABLE = word_table(NOT_ALPHANUMERIC, lower=True)
-_IDENTITY = ["doc_id", "version"]
 _MATCHES = "array<struct<start long, end long, template int, label string, score double>>"
 
 
@@ -65,7 +64,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     name = unused_name(docs, "proposed")
     proposed = _merge_diagonals(_votes(docs, templates))
-    found = with_findings(docs, proposed, {"doc_id": F.col("doc_id"), "version": text_version()}, name)
+    found = with_findings(docs, proposed, identity(), name)
     text = F.when(F.col(name).isNotNull(), whole_text().cast("binary"))
     return found.withColumn("licenses", verified(text, F.col(name)["spans"])).drop(name)
 
@@ -80,7 +79,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
             raise ValueError(f"a template needs {min(GRAM_SIZES)} words: {template.text!r}")
         size = max(fitting)
         grams = words.grams(size)[words.remaining >= size].view(np.int64).tolist()
-        drift, share = (0, 1.0) if template.min_similarity == 1 else (MAX_DRIFT_WORDS, MIN_VOTE_SHARE)
+        is_exact = template.min_similarity == 1
+        drift, share = (0, 1.0) if is_exact else (MAX_DRIFT_WORDS, MIN_VOTE_SHARE)
         terms = (number, size, drift, share * len(grams))
         rows += [(gram, offset, *terms) for offset, gram in enumerate(grams)]
     names = ["gram", "offset", "template", "size", "drift", "votes_needed"]
@@ -100,11 +100,11 @@ def _votes(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     grams = F.posexplode(map_texts(_rolling_grams, "array<long>")).alias("place", "gram")
     return (
         docs.select("doc_id", text_version().alias("version"), "text")
-        .select(*_IDENTITY, grams)
+        .select(*IDENTITY, grams)
         .join(_template_grams(docs.sparkSession, templates), "gram")
         .withColumn("position", F.expr(f"place div {len(GRAM_SIZES)}"))
         .withColumn("diagonal", F.col("position") - F.col("offset"))
-        .groupBy(*_IDENTITY, "template", "drift", "votes_needed", "diagonal")
+        .groupBy(*IDENTITY, "template", "drift", "votes_needed", "diagonal")
         .agg(
             F.collect_set("offset").alias("offsets"),
             F.min("position").alias("start"),
@@ -115,19 +115,19 @@ def _votes(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
     """Each document's `spans`: runs of neighbouring diagonals that hit enough of a template."""
-    in_order = Window.partitionBy(*_IDENTITY).orderBy("template", "diagonal")
+    in_order = Window.partitionBy(*IDENTITY).orderBy("template", "diagonal")
     too_far = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     return (
         votes.withColumn("too_far", too_far)
         .withColumn("run", F.count_if("too_far").over(in_order))
-        .groupBy(*_IDENTITY, "template", "votes_needed", "run")
+        .groupBy(*IDENTITY, "template", "votes_needed", "run")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("votes"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
         .where("votes >= votes_needed")
-        .groupBy(*_IDENTITY)
+        .groupBy(*IDENTITY)
         .agg(F.collect_list(F.struct("start", "end", "template")).alias("spans"))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.batches import map_texts
-from cardwarden.llm.documents import text_version, with_findings, with_text
+from cardwarden.llm.documents import IDENTITY, identity, text_version, with_findings, with_text
 from cardwarden.llm.spans import bind
 from cardwarden.llm.words import WHITE_SPACE, Words, mix, split_words, word_table
 from cardwarden.operators.frames import unused_name
@@ -68,32 +68,32 @@ def judge_documents(
     with a limit is within it. Null hosts form one host, null ids are judged like any other, and
     null or empty texts have no words and fail. Other columns are ignored; no rows give no rows.
     """
-    identity = ["doc_id", "version"]
     profiles = materialize(
         docs.select(
             "doc_id",
             _version(host).alias("version"),
             F.xxhash64(host).alias("host"),
             map_texts(_profile, _PROFILE).alias("profile"),
-        ).select(*identity, "host", "profile.*"),
+        ).select(*IDENTITY, "host", "profile.*"),
         "line_profiles",
     )
     removed = (
         _boilerplate_lines(profiles, limits)
-        .groupBy(*identity)
+        .groupBy(*IDENTITY)
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "words"))).alias("removed"))
     )
     repetitive = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
+    depleted = f"100 * removed_words > {limits.max_removed_percent} * n_words"
     return (
-        join_null_safe(profiles, removed, identity, "left")
+        join_null_safe(profiles, removed, IDENTITY, "left")
         .selectExpr(
-            *identity,
+            *IDENTITY,
             *MEASURES,
             f"n_words < {limits.min_words} OR {repetitive} AS base_failed",
             "coalesce(removed.line_no, array()) AS removed_lines",
             "coalesce(aggregate(removed.words, 0L, (sum, it) -> sum + it), 0) AS removed_words",
         )
-        .selectExpr("*", f"100 * removed_words > {limits.max_removed_percent} * n_words AS depleted")
+        .withColumn("depleted", F.expr(depleted))
         .withColumn("kept", F.expr("NOT (base_failed OR depleted)"))
     )
 
@@ -116,7 +116,7 @@ def clean_documents(
         return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
 
     text = F.when(change.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
-    found = with_findings(docs, changes, {"doc_id": F.col("doc_id"), "version": _version(host)}, name)
+    found = with_findings(docs, changes, identity(_version(host)), name)
     return with_text(found.where(change.isNull() | change["kept"]), text).drop(name)
 
 

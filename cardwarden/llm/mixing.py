@@ -90,7 +90,7 @@ def fit_mixture(
         members = materialize(docs.select(mixture.assess().alias("it")).select("it.*"), "members")
         overlap = _total(members, lambda n, p: (p.T * n @ p).ravel(), size**2).reshape(size, size)
         wanted, expected = epochs * overlap.sum() * shares / shares.sum(), epochs * overlap.sum(0)
-        # Measuring the misfit through the inverse overlap of the domains makes 1 the best step size.
+        # With the misfit measured through the domains' inverse overlap, the best step size is 1.
         scaling = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
         precision = TOLERANCE * wanted.sum()
         for _ in range(MAX_STEPS):

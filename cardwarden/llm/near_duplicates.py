@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.batches import map_texts
-from cardwarden.llm.documents import text_version, whole_text, with_findings
+from cardwarden.llm.documents import IDENTITY, identity, text_version, whole_text, with_findings
 from cardwarden.llm.shingles import SKETCH, Similarity
 from cardwarden.operators.frames import unused_name
 from cardwarden.operators.graph import connected_components
@@ -32,8 +32,6 @@ from cardwarden.storage.scratch import materialize, materialize_alone, materiali
 
 TILE_SHINGLES = 100_000
 
-_IDENTITY = ["doc_id", "version"]
-
 
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
@@ -51,13 +49,14 @@ def group_near_duplicates(
     def build() -> DataFrame:
         sketch = map_texts(similarity.sketch, SKETCH).alias("sketch")
         sketched = docs.select("doc_id", text_version().alias("version"), sketch)
-        sketches = materialize(sketched.select(*_IDENTITY, "sketch.*"), "sketches")
+        sketches = materialize(sketched.select(*IDENTITY, "sketch.*"), "sketches")
         can_link = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
         nodes = materialize(_distinct_sets(sketches.where(can_link)), "nodes")
         components = _components(docs, nodes, similarity, tile_shingles)
-        linked = join_salted(sketches.where(can_link), _named(nodes, components), "digest", "doc_id")
+        names = _named(nodes, components)
+        linked = join_salted(sketches.where(can_link), names, "digest", "doc_id")
         alone = sketches.where(~can_link).withColumn("component_id", F.col("doc_id"))
-        columns = [*_IDENTITY, "n_shingles", "component_id"]
+        columns = [*IDENTITY, "n_shingles", "component_id"]
         return linked.select(columns).union(alone.select(columns))
 
     groups = materialize_alone(docs.sparkSession, "near_duplicates", build)
@@ -69,12 +68,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat both id and text, one stays.
     """
-    verdicts = group_near_duplicates(docs, similarity).groupBy(*_IDENTITY, "kept").count()
+    verdicts = group_near_duplicates(docs, similarity).groupBy(*IDENTITY, "kept").count()
     surplus, repeats = materialize_measured(
         verdicts.where("count > 1 OR NOT kept"), "surplus", F.count_if("kept")
     )
     name = unused_name(docs, "surplus")
-    found = with_findings(docs, surplus, {"doc_id": F.col("doc_id"), "version": text_version()}, name)
+    found = with_findings(docs, surplus, identity(), name)
     staying = found.where(F.col(name).isNull())
     if repeats:
         staying = staying.union(found.where(F.col(name)["kept"]).dropDuplicates([name]))
@@ -86,7 +85,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
     Storing the result fixes the numbers.
     """
-    first = F.min(F.struct(*_IDENTITY, "n_shingles", "buckets")).alias("first")
+    first = F.min(F.struct(*IDENTITY, "n_shingles", "buckets")).alias("first")
     return (
         sketches.groupBy("digest")
         .agg(first, F.count("*").alias(GROUP_ROWS))
@@ -111,7 +110,7 @@ def _components(
     text = whole_text().cast("binary").alias("text")
     every_text = docs.select("doc_id", text_version().alias("version"), text)
     likely = build_prefilter(candidates, ["doc_id"], count).thin(every_text, ["doc_id"])
-    texts = materialize(likely.join(candidates, _IDENTITY).select("node", "text"), "texts")
+    texts = materialize(likely.join(candidates, IDENTITY).select("node", "text"), "texts")
 
     def confirmed(seats: DataFrame) -> tuple[DataFrame, int]:
         tiles = _tiles(materialize(seats, "seats"), texts, tile_shingles)
@@ -140,7 +139,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return (
         shared.groupBy("node")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum(GROUP_ROWS).alias("centrality"))
-        .join(nodes.select("node", *_IDENTITY, "n_shingles"), "node")
+        .join(nodes.select("node", *IDENTITY, "n_shingles"), "node")
     )
 
 
@@ -152,7 +151,8 @@ def _stars(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     both_ends = "node, n_shingles, pivot.node, pivot.n_shingles"
     return (
         with_group_summary(seats, "bucket", "node", pivot=pivot)
-        .where(f"node != pivot.node AND 100 * least({sizes}) >= {similarity.percent} * greatest({sizes})")
+        .where("node != pivot.node")
+        .where(f"100 * least({sizes}) >= {similarity.percent} * greatest({sizes})")
         .selectExpr("pivot.node AS bucket", f"stack(2, {both_ends}) AS (member, size)")
         .toDF("bucket", "node", "n_shingles")
         .distinct()
@@ -213,7 +213,7 @@ def _tiles(seats: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of components that a comparison within some tile joins. A task holds one tile at a time."""
+    """Pairs of components that some tile joins. A task holds one tile at a time."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

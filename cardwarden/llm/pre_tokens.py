@@ -50,7 +50,9 @@ class PreTokenizer:
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._model = tokenizer.model
         added = settings["added_tokens"]
-        options = ["single_word", "lstrip", "rstrip"] + ["normalized"] * bool(settings["normalizer"])
+        options = ["single_word", "lstrip", "rstrip"]
+        if self._normalizer is not None:
+            options.append("normalized")
         if self._splitter is None or any(token[it] for token in added for it in options):
             raise ValueError("need a tokenizer with a pre-tokenizer and only literal added tokens")
         literals = sorted((token["content"] for token in added), key=len, reverse=True)

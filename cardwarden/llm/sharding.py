@@ -1,7 +1,7 @@
 """Balanced shards from a consistent-hash ring with bounded loads.
 
 After Mirrokni, Thorup and Zadimoghaddam, "Consistent Hashing with Bounded Loads" (2018). Each shard
-has many virtual nodes on a ring, and a row belongs to the first one clockwise from its hash. If that
+has many virtual nodes on a ring, and a row belongs to the first clockwise from its hash. If that
 shard is full, the row continues clockwise. Adding a shard or some rows therefore moves few others.
 
 The ring is divided into a fixed number of cells. Where the rows go is worked out from each cell's
@@ -93,12 +93,12 @@ def _point(name: str) -> float:
 
 
 def assign_shards(rows: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Add each row's `shard` and its `slot`, which numbers a shard's rows from 0 in scattered order.
+    """Add each row's `shard` and `slot`, which numbers a shard's rows from 0 in scattered order.
 
     Only the `keys` decide; they should identify a row, and then no source or group of copies can
     crowd a cell. Null keys are hashed like any value. Rows that tie in all keys still get a slot
     each, in no set order, so the balance always holds. An empty table stays empty, and columns
-    named `shard` or `slot` are replaced. `rows` is read twice and must give the same keys each time.
+    named `shard` or `slot` are replaced. `rows` is read twice and must not change in between.
     """
     position = F.xxhash64(*keys)
     cell = F.pmod(position, F.lit(ring.cells))

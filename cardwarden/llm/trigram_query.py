@@ -28,7 +28,7 @@ ANY_TEXT = Query(True, frozenset())
 
 
 def trigram_query(pattern: str) -> Query:
-    """The query for a pattern; `ANY_TEXT` if no trigram is mandatory or the syntax is Java's own."""
+    """A pattern's query; `ANY_TEXT` if no trigram is mandatory or the syntax is Java's own."""
     if re.search(r"\[[^\]]*(\[|&&)|\(\?[a-z]*u", pattern):
         return ANY_TEXT
     try:

@@ -5,12 +5,13 @@ A stage treats nulls, empty texts, repeated rows and further columns as its oper
 `cardwarden.llm` does, and gives no rows for no rows.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.llm.batches import tokenizer_path
-from cardwarden.llm.documents import read_documents, read_labels
+from cardwarden.llm.documents import read_documents, read_labels, whole_text
 from cardwarden.llm.domains import language_and_quality_domains, train_classifier
 from cardwarden.llm.jobs import PIECE_MODEL
 from cardwarden.llm.line_quality import clean_documents
@@ -18,6 +19,7 @@ from cardwarden.llm.mixing import fit_mixture, mix_documents
 from cardwarden.llm.near_duplicates import drop_near_duplicates
 from cardwarden.llm.piece_encoding import encode_documents
 from cardwarden.llm.secret_scan import redact_secrets
+from cardwarden.session import build_session
 from cardwarden.storage.scratch import materialize_alone, release
 
 
@@ -43,8 +45,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's SentencePiece `ids` and their number `n_tokens`."""
-    return encode_documents(docs, tokenizer_path(PIECE_MODEL))
+    """Add SentencePiece `ids`, their number `n_tokens`, and whether decoding them is `lossless`."""
+    encoded = encode_documents(docs, tokenizer_path(PIECE_MODEL), round_trip=True)
+    return encoded.withColumn("lossless", encoded["decoded"] == whole_text()).drop("decoded")
 
 
 STAGES = [
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.dataset).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

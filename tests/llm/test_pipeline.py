@@ -8,6 +8,7 @@ import corpus_pipeline
 from cardwarden.llm import jobs, sql
 from cardwarden.llm.documents import read_documents
 from tests.llm.corpus import (
+    SCHEMA,
     as_dataset,
     by_id,
     documents,
@@ -54,8 +55,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
 @pytest.mark.parametrize("texts", [[], [prose(1, 300_000)]], ids=["no rows", "very long"])
 def test_a_clean_corpus_without_labels_comes_through_whole(spark, tmp_path, texts):
     result = corpus_pipeline.run(spark, dataset(documents(spark, texts), [], tmp_path))
-    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "ids", "n_tokens"]
-    assert by_id(result, "text") == texts
+    assert result.columns == [*SCHEMA.names, "ids", "n_tokens", "lossless"]
+    assert by_id(result, "text", "lossless") == [(text, True) for text in texts]
 
 
 @pytest.mark.parametrize(

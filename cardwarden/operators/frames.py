@@ -1,9 +1,9 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def literal_map(entries: Mapping) -> Column:
+    """A small dictionary as a map column."""
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+
+
 def largest_input_bytes(rows: DataFrame) -> int:
     """The size of the largest table behind `rows`, as Spark knows it without running a job.
 

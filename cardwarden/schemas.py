@@ -109,6 +109,10 @@ SOURCE_CHECKS = schema_of(
 BAD_LINES = schema_of(file_name=TEXT, line_no=COUNT, line_text=TEXT, reason=TEXT)
 CONSUMED_FILES = schema_of(file_name=TEXT, file_dt=DATE, data_rows=COUNT, report_dt=DATE)
 RUN_LOG = schema_of(logged_at=TIME, report_dt=DATE, status=TEXT, detail=TEXT)
+WITHDRAWN_FILES = schema_of(file_name=TEXT)
+WITHDRAWALS = schema_of(
+    trans_id=TEXT, action=TEXT, old_file=TEXT, new_file=TEXT, old_amt=AMOUNT, new_amt=AMOUNT
+)
 
 TERMINAL_ATTRIBUTES = ("terminal_type", "terminal_city", "terminal_address")
 BOOKKEEPING_COLUMNS = ("create_dt", "update_dt")

@@ -49,6 +49,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(it.getPath().getName() for it in system.listStatus(located) if it.isDirectory())
 
 
+def file_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names directly under `path` that match a glob pattern; none if `path` does not exist."""
+    system, located = _locate(spark, f"{path}/{pattern}")
+    return sorted(it.getPath().getName() for it in system.globStatus(located) or ())
+
+
 def finished_writes(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under `path` that a Spark job has written to the end."""
     system, pattern = _locate(spark, f"{path}/*/_SUCCESS")
@@ -62,6 +68,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has made."""
+    system, located = _locate(spark, path)
+    system.delete(located, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority of the file system that Spark takes it to be on."""
     system, located = _locate(spark, path)

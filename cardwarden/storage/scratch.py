@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder.
 
 Intermediate results are written there instead of being kept on executors, so losing an executor
-never loses them. Scratch folders are always newly made, and are all that the library ever removes.
+never loses them. Scratch folders are always newly made, so removing one touches nothing else.
 """
 
 import tempfile

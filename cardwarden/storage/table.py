@@ -1,33 +1,44 @@
 """A Parquet table whose appends and replacements happen completely or not at all.
 
 Every write goes to a new numbered folder and counts only once Spark has marked it finished.
-Readers see the last replacement and the appends after it. Nothing is overwritten in place, so a
-failed write leaves the earlier content readable and a plan may read the table it writes to. A
-table has one writer at a time.
+Readers see the last replacement, of the table or of a day, and the appends after it. Nothing is
+overwritten in place, so a failed write leaves the earlier content readable and a plan may read the
+table it writes to. A table has one writer at a time.
 """
 
 import json
+import math
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
+from datetime import date
+from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cardwarden.operators.frames import literal_map
 from cardwarden.schemas import DATE, TEXT
 from cardwarden.storage import files
+from cardwarden.storage.days import DAY, day_folder, folder_of_row, on_days
 from cardwarden.storage.scratch import scratch_folder
 
-DAY = "day"
-_WRITE_FOLDER = re.compile(r"write=(\d+)-(append|replace)-(\w*)-\w+")
+ROWS_PER_FILE = 1_000_000
+
+_APPEND, _REPLACE, _REDO, _COMPACT = "append", "replace", "redo", "compact"
+_WRITE_FOLDER = re.compile(r"write=(\d+)-(append|replace|redo|compact)-(\w*)-\w+")
+
+# The names of the write folders that this process has made. It never removes any other.
+_own_writes: set[str] = set()
 
 
 class _Write(NamedTuple):
     folder: str
     number: int
-    replaces: bool
+    mode: str
     tag: str
 
 
@@ -36,13 +47,15 @@ class Table:
     """A typed table at `path`, partitioned by the calendar day of column `day_of` if given.
 
     A write may carry a tag that names the unit of work behind it, such as a stream's batch.
-    Writing the same tag again does nothing, which makes retries safe.
+    Writing the same tag again does nothing, which makes retries safe. `origin` names a text column
+    that is stored with the rows that have it, but is shown only through `with_origin`.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     day_of: str | None = None
+    origin: str | None = None
 
     def create(self) -> None:
         """Set the table up with its declared types, or check those of the existing table."""
@@ -54,74 +67,175 @@ class Table:
         elif json.loads(files.read_text(self.spark, declaration)) != self.schema.jsonValue():
             raise ValueError(f"the table at {self.path} was created with other columns")
 
+    def with_origin(self) -> "Table":
+        """The same table with its `origin` as an ordinary column."""
+        origin = [StructField(self.origin, TEXT)] if self.origin else []
+        return replace(self, schema=StructType([*self.schema, *origin]), origin=None)
+
     def read(self, *, days: Column | None = None, before: str = "") -> DataFrame:
         """The table's rows, or those that it held `before` a tagged write.
 
         `days` is a condition on the partition column `DAY`; other days' files stay unopened.
         """
-        return self._scan(self._live(before), days)
+        writes = list(takewhile(lambda write: not before or write.tag != before, self._writes()))
+        rows = self._scan(writes)
+        return (rows if days is None else rows.where(days)).select(self.schema.names)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that the write with this tag stored."""
-        return self._scan([write for write in self._writes() if write.tag == tag], None)
+        return self._scan([it for it in self._writes() if it.tag == tag]).select(self.schema.names)
+
+    def tags(self) -> list[str]:
+        """The tags of the stored writes, oldest first."""
+        return [write.tag for write in self._writes()]
+
+    def version(self) -> int:
+        """A number that grows by one with every write."""
+        return max((write.number for write in self._writes()), default=0)
+
+    def read_version(self, version: int) -> DataFrame | None:
+        """An unpartitioned table as it stood at `version`, or None if those files are gone."""
+        writes = [write for write in self._writes() if write.number <= version]
+        start = max((write.number for write in writes if write.mode != _APPEND), default=1)
+        complete = sum(write.number >= start for write in writes) == version - start + 1
+        return self._scan(writes).select(self.schema.names) if complete else None
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows added after `version`, or None if they are not all that has changed.
+
+        It is also None once a compaction has mixed them with older rows.
+        """
+        later = [write for write in self._writes() if write.number > version]
+        changes = list(dropwhile(lambda write: write.mode == _COMPACT, later))
+        if len(later) != self.version() - version or any(it.mode != _APPEND for it in changes):
+            return None
+        return self._scan(changes).select(self.schema.names)
 
     def append(self, rows: DataFrame, *, tag: str = "") -> None:
         """Add `rows`, matched to the table's columns by name."""
-        self._write(rows, "append", tag)
+        self._write(rows, _APPEND, tag)
 
     def replace(self, rows: DataFrame, *, tag: str = "") -> None:
         """Make `rows` the table's whole content."""
-        self._write(rows, "replace", tag)
+        self._write(rows, _REPLACE, tag)
 
-    def compact(self) -> None:
-        """Rewrite many small appends as one write with the same rows."""
-        self.replace(self.read())
+    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> None:
+        """Make `rows`, which lie on the given days, those days' whole content."""
+        self._write(rows, _REDO, "", days)
+
+    def file_counts(self) -> DataFrame:
+        """For each `DAY`, its current `rows` and the number of `files` that hold them."""
+        in_files = self._scan(self._writes()).select(DAY, F.input_file_name().alias("file"))
+        return in_files.groupBy(DAY).agg(
+            F.count("*").alias("rows"), F.count_distinct("file").alias("files")
+        )
+
+    def compact(
+        self,
+        rows_per_file: int = ROWS_PER_FILE,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Rewrite the days that have more files than they need; other days are not touched.
+
+        An unpartitioned table's appends are merged into one write. `condense` may leave out rows
+        that no longer mean anything to a reader.
+        """
+        whole = self.with_origin()
+        if not self.day_of:
+            if len(self._folders(self._writes())) > 1:
+                whole._write(condense(whole.read()).hint("rebalance"), _COMPACT, "")
+            return
+        crowded = self.file_counts().where(F.col("files") > F.ceil(F.col("rows") / rows_per_file))
+        parts = {day: math.ceil(rows / rows_per_file) for day, rows, _ in crowded.collect()}
+        if parts:
+            by_folder = literal_map({day_folder(day): count for day, count in parts.items()})
+            part = F.pmod(F.xxhash64(*self.schema.names), by_folder[folder_of_row()])
+            whole._write(condense(whole.read(days=on_days(parts))), _COMPACT, "", parts, part)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to act on."""
-        live = self._live("")
-        return [f"{self.path}/{write.folder}" for write in self._writes() if write not in live]
+        return [f"{self.path}/{folder}" for folder in self._superseded()]
+
+    def release_superseded(self) -> None:
+        """Remove those of the `superseded_folders` that this process wrote itself.
+
+        Their tags go with them, so the work behind them must be past retrying.
+        """
+        for folder in self._superseded():
+            if folder.partition("/")[0] in _own_writes:
+                files.remove(self.spark, f"{self.path}/{folder}")
 
     def _writes(self) -> list[_Write]:
         found = map(_WRITE_FOLDER.fullmatch, files.finished_writes(self.spark, self.path))
-        return [_Write(it[0], int(it[1]), it[2] == "replace", it[3]) for it in found if it]
-
-    def _live(self, before: str) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._writes():
-            if before and write.tag == before:
+        return [_Write(it[0], int(it[1]), it[2], it[3]) for it in found if it]
+
+    def _days(self, write: _Write) -> list[str]:
+        names = files.subfolders(self.spark, f"{self.path}/{write.folder}")
+        return [name for name in names if name.startswith(f"{DAY}=")]
+
+    def _folders(self, writes: list[_Write]) -> list[str]:
+        """The folders that hold the rows after `writes`: whole writes, or single days of them."""
+        folders: list[str] = []
+        redone: set[str] = set()
+        for write in reversed(writes):
+            by_day = self.day_of and write.mode in (_REDO, _COMPACT)
+            if redone:
+                folders += [f"{write.folder}/{it}" for it in self._days(write) if it not in redone]
+            else:
+                folders.append(write.folder)
+            if by_day:
+                redone.update(self._days(write))
+            elif write.mode != _APPEND:
                 break
-            live = [write] if write.replaces else [*live, write]
-        return live
+        return folders
 
-    def _scan(self, writes: list[_Write], days: Column | None) -> DataFrame:
+    def _superseded(self) -> list[str]:
+        writes = self._writes()
+        live = set(self._folders(writes))
+        found = []
+        for write in (write for write in writes if write.folder not in live):
+            days = {f"{write.folder}/{day}" for day in self._days(write)}
+            found += sorted(days - live) if days & live else [write.folder]
+        return found
+
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        partitions = [StructField("write", TEXT)] + [StructField(DAY, DATE)] * bool(self.day_of)
+        schema = StructType([*self.schema, *partitions])
         if not writes:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).where("false")
-        partitions = [StructField("write", TEXT)] + [StructField(DAY, DATE)] * bool(self.day_of)
-        rows = (
-            self.spark.read.schema(StructType([*self.schema, *partitions]))
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{write.folder}" for write in writes))
-        )
-        return (rows if days is None else rows.where(days)).select(self.schema.names)
-
-    def _write(self, rows: DataFrame, mode: str, tag: str) -> None:
+        paths = (f"{self.path}/{folder}" for folder in self._folders(writes))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        tag: str,
+        days: Collection[date | None] = (),
+        part: Column | None = None,
+    ) -> None:
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"a tag holds only letters, digits and underscores: {tag!r}")
         writes = self._writes()
         if tag and any(write.tag == tag for write in writes):
             return
-        rows = rows.select(self.schema.names).to(self.schema)
+        schema = self.with_origin().schema if self.origin in rows.columns else self.schema
+        rows = rows.select(schema.names).to(schema)
         writer = rows.write
         if self.day_of:
             # Rebalancing gives few files for a quiet day and spreads a busy one over many tasks.
-            by_day = rows.withColumn(DAY, F.col(self.day_of).cast(DATE)).hint("rebalance", DAY)
-            writer = by_day.write.partitionBy(DAY)
+            rows = rows.withColumn(DAY, F.col(self.day_of).cast(DATE))
+            spread = rows.hint("rebalance", DAY) if part is None else rows.repartition(DAY, part)
+            writer = spread.write.partitionBy(DAY)
         number = writes[-1].number + 1 if writes else 1
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/write={number:09d}-{mode}-{tag}-{uuid.uuid4().hex[:8]}"
-        )
+        folder = f"write={number:09d}-{mode}-{tag}-{uuid.uuid4().hex[:16]}"
+        _own_writes.add(folder)
+        # A day is replaced by having a folder here, even if no row is left for it.
+        for day in days:
+            files.make_folder(self.spark, f"{self.path}/{folder}/{day_folder(day)}")
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.mode("append").parquet(f"{self.path}/{folder}")
 
 
 def publish(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:

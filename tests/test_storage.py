@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from cardwarden.schemas import COUNT, TEXT, TIME, schema_of
 from cardwarden.session import run_together
 from cardwarden.storage import files
+from cardwarden.storage.days import DAY
 from cardwarden.storage.scratch import (
     CHECKPOINT_SETTING,
     materialize,
     scratch_folder,
     scratch_scope,
 )
-from cardwarden.storage.table import DAY, Table
+from cardwarden.storage.table import Table
 from tests.support.builders import day, frame
 from tests.support.compare import bag
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwarden.graphs.traffic import KINDS, card_uses
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.rules.links import with_card
-from cardwarden.storage.scratch import materialize, materialize_measured
+from cardwarden.storage.scratch import materialize, materialize_measured, release
 
 MIN_GAIN = 0.005
 
@@ -78,9 +78,10 @@ def label_edges(transactions: DataFrame) -> DataFrame:
     edges = materialize(edges, "uses")
 
     terminals = strengths["terminal"].withColumn("community", F.col("terminal"))
-    best, best_modularity = None, -1.0
+    best, best_choices, best_modularity = None, (), -1.0
     while True:
         cards = _choose(edges, "card", terminals, total)
+        release(terminals)
         terminals = _choose(edges, "terminal", cards, total)
         labelled = edges
         for kind, nodes in zip(KINDS, (cards, terminals)):
@@ -92,7 +93,9 @@ def label_edges(transactions: DataFrame) -> DataFrame:
         )
         gain = (modularity or 0.0) - best_modularity
         if gain > 0:
+            release(*best_choices)
             best, best_modularity = labelled, modularity or 0.0
+            best_choices = (cards, terminals, ties)
         if gain < MIN_GAIN:
             return best
         terminals = _merge(terminals, ties)

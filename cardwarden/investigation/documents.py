@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardwarden.functions.amounts import successful_amount, total
 from cardwarden.functions.times import event_day, expired
 from cardwarden.operators.frames import union_all
-from cardwarden.operators.joins import as_lookup, join_null_safe
+from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.lookups import as_lookup
 from cardwarden.rules.links import card_holders, transactions_of, with_card
 from cardwarden.schemas import AMOUNT_SUM
 from cardwarden.sources.inputs import Bank, SourceTables
@@ -57,8 +58,8 @@ def stale_expiry_alarms(bank: Bank, sources: SourceTables) -> DataFrame:
     disputed = stored.join(current, ["card", "reason"], "full").where("NOT stored <=> current")
     verdict = F.when(expired("stored"), "false_alarm").otherwise("missed")
     return (
-        with_card(bank.transactions)
-        .join(as_lookup(disputed, "disputed-cards"), "card")
+        as_lookup(disputed, "disputed-cards")
+        .join_to(with_card(bank.transactions), "card")
         .where(expired("stored") != expired("current"))
         .select("trans_id", "reason", verdict.alias("verdict"))
     )

@@ -9,7 +9,7 @@ from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, as_seconds
 from cardwarden.operators.frames import union_all
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.operators.windows import Lag, RangeSum, with_range_sums, with_sequence
-from cardwarden.rules.city_hop import city_hops, hops_within, known_card_hops, locate, with_hop_gap
+from cardwarden.rules.city_hop import hops_within, known_card_hops, locate, with_hop_gap
 from cardwarden.rules.definitions import LIMITS_IN_FORCE
 from cardwarden.rules.links import on_known_cards, with_card
 from cardwarden.sources.inputs import Bank
@@ -102,7 +102,8 @@ def hop_routes(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFr
 
 def sweep_hop_limits(bank: Bank, limits: Sequence[int] = SWEPT_LIMITS) -> DataFrame:
     """The transactions and cards that each time limit would flag, all from one pass."""
-    gaps = with_hop_gap(locate(bank.transactions, bank.terminals)).where(hops_within(max(limits)))
+    located = locate(bank.transactions, bank.terminals)
+    gaps = with_hop_gap(located, carry=()).where(hops_within(max(limits)))
     per_card = gaps.groupBy("card").agg(
         *(F.count_if(hops_within(limit)).alias(f"within_{limit}") for limit in limits)
     )
@@ -134,13 +135,11 @@ def hops_then_and_now(
         .join(materialize(_terminal_stays(bank.terminals, snapshots), "stays"), "terminal")
         .where("coalesce(since <= event_day, true) AND coalesce(event_day < until, true)")
     )
-
-    def hits_by(reading: str) -> DataFrame:
-        located = placed.withColumn("city", F.col(f"city_{reading}")).where("city IS NOT NULL")
-        return city_hops(located, seconds).withColumn("reading", F.lit(reading))
-
+    cities = ", ".join(f"'{reading}', city_{reading}" for reading in readings)
+    located = placed.selectExpr("*", f"stack(2, {cities}) AS (reading, city)").dropna(subset="city")
+    gaps = with_hop_gap(located, ["trans_id", "city_then", "city_now"], keys=["card", "reading"])
     return (
-        on_known_cards(union_all(map(hits_by, readings)), bank.cards)
+        on_known_cards(gaps.where(hops_within(seconds)), bank.cards)
         .groupBy("trans_id", "city_then", "city_now")
         .agg(*(F.expr(f"bool_or(reading = '{it}') AS hit_{it}") for it in readings))
     )

@@ -67,8 +67,9 @@ def spending_speed(transactions: DataFrame) -> DataFrame:
         "count_24h": RangeSum(F.lit(1), DAY),
         "success_amt_24h": RangeSum(successful_amount(), DAY),
     }
+    uses = _timed_card_uses(transactions).select("trans_id", "card", "micros", "amt", "oper_result")
     return (
-        with_range_sums(_timed_card_uses(transactions), ["card"], "micros", "trans_id", sums)
+        with_range_sums(uses, ["card"], "micros", "trans_id", sums)
         .select("trans_id", "card", *sums)
         .withColumn("success_amt_24h", F.col("success_amt_24h").cast(AMOUNT_SUM))
     )

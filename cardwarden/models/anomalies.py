@@ -8,7 +8,8 @@ without itself, and thin profiles lean on a prior. Scores are surprisals in nats
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.joins import as_lookup, join_null_safe
+from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.lookups import as_lookup
 from cardwarden.rules.links import card_holders, with_card, with_terminal
 from cardwarden.sources.inputs import Bank
 from cardwarden.storage.scratch import materialize
@@ -25,7 +26,8 @@ def describe_transactions(bank: Bank) -> DataFrame:
     holders = card_holders(bank.cards, bank.accounts, bank.clients)
     owners = holders.groupBy("card").agg(F.min("client_id").alias("client_id"))
     placed = with_card(with_terminal(bank.transactions, bank.terminals))
-    return placed.join(as_lookup(owners, "owners"), "card", "left").selectExpr(
+    owned = as_lookup(owners, "owners").join_to(placed, "card", "left")
+    return owned.selectExpr(
         "trans_id",
         "client_id",
         "coalesce(concat('client:', client_id), concat('card:', card), 'nobody') AS holder",

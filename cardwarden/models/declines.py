@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.amounts import rejected, succeeded
 from cardwarden.models.scorecard import category, fit_scorecard, steps_of, with_score
+from cardwarden.operators.hot_keys import sample_of
+from cardwarden.operators.lookups import table_lookup
 from cardwarden.rules.links import with_card
 from cardwarden.session import run_together
 
@@ -51,9 +53,10 @@ def with_decline_chance(transactions: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _with_records(rows: DataFrame, model_dir: str) -> DataFrame:
+    sample = sample_of(rows.select("trans_id", *TRACKED), ["trans_id"])
     for kind in TRACKED:
         records = rows.sparkSession.read.parquet(f"{model_dir}/{kind}_records")
-        rows = rows.join(records, kind, "left")
+        rows = table_lookup(records).join_to(rows, kind, "left", sample)
     return rows
 
 

@@ -2,7 +2,7 @@
 
 No step collects a node's neighbours: a hub is handled by partial aggregation and by joins that
 adaptive execution can split. Iterations are stored in scratch space, which keeps plans short and
-survives the loss of executors.
+survives the loss of executors. Each copy is removed once the next one stands.
 """
 
 from functools import partial
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.session import run_together
-from cardwarden.storage.scratch import materialize, materialize_measured
+from cardwarden.storage.scratch import materialize, materialize_measured, release
 
 STEPS_PER_STORE = 5
 
@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "moved OR low != lowest AS moved",
         )
         merged = gathered.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        earlier = edges
         edges, moved = materialize_measured(merged, "components", F.count_if("moved"))
+        release(earlier)
     roots = edges.selectExpr("low AS node", "low AS component").distinct()
     return roots.union(edges.select("high", "low"))
 
@@ -64,6 +66,7 @@ def nearest_origins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     labels = seeds.selectExpr("node", "struct(0 AS hops, origin) AS label")
     improved = True
     while improved:
+        earlier = labels
         relax = partial(materialize_measured, _relax(labels, routes), "hops", F.count_if("fresh"))
         if open_jumps and 2 * length <= arcs:
             double = partial(materialize_measured, _doubled(jumps), "jumps", F.count("*"))
@@ -72,6 +75,7 @@ def nearest_origins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             routes = routes.union(jumps.withColumn("length", F.lit(length)))
         else:
             labels, improved = relax()
+        release(earlier)
     return labels.select("node", "label.*")
 
 
@@ -103,11 +107,12 @@ def bipartite_core(edges: DataFrame, degree: int) -> DataFrame:
     edges, remaining = materialize_measured(edges.distinct(), "core", F.count("*"))
     before = None
     while remaining and remaining != before:
-        before = remaining
+        before, earlier = remaining, edges
         for side in edges.columns:
             dense = edges.groupBy(side).count().where(F.col("count") >= degree)
             edges = join_null_safe(edges, dense, [side], "left_semi")
         edges, remaining = materialize_measured(edges, "core", F.count("*"))
+        release(earlier)
     return edges
 
 
@@ -133,10 +138,13 @@ def personalized_page_rank(
     )
     scores = nodes.where("seed = 1").select("id", F.lit(1 / max(seed_count, 1)).alias("score"))
     returned = scores.withColumn("score", restart * F.col("score"))
+    stored = scores
     for step in range(1, iterations + 1):
         sent = join_null_safe(flows, scores, ["id"], "inner")
         passed = sent.selectExpr("target", "score * share")
         scores = returned.union(passed).groupBy("id").agg(F.sum("score").alias("score"))
         if step % STEPS_PER_STORE == 0:
             scores = materialize(scores, "scores")
+            release(stored)
+            stored = scores
     return nodes.join(scores, "id", "left").select("node", "score").fillna({"score": 0.0})

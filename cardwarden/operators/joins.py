@@ -7,19 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.frames import largest_input_bytes
-from cardwarden.storage.scratch import materialize
-
-
-def as_lookup(rows: DataFrame, label: str) -> DataFrame:
-    """Prepare dimensions that are joined on their keys for a join with the transactions.
-
-    Spark estimates a join's size as the product of its inputs, and would shuffle the transactions
-    even for a tiny result. So the result is broadcast if every input is under the session's
-    broadcast limit. Otherwise it is stored, and Spark chooses the join by its real size.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if largest_input_bytes(rows) <= limit else materialize(rows, label)
+from cardwarden.operators.prefilter import build_prefilter
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -43,8 +31,8 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) ->
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` is not in a much larger `stored` table.
 
-    A direct anti-join would have to shuffle every stored key. Narrowing them to those of the batch
-    first lets Spark broadcast the batch's keys when they are few enough, and only scan the table.
+    A direct anti-join would shuffle every stored key. A Bloom filter of the batch drops nearly all
+    of them where they are read, so what is shuffled follows the size of the batch.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti").select(rows.columns)
+    suspects = build_prefilter(rows, [key], rows.count()).thin(stored.select(key), [key])
+    return rows.join(suspects, key, "left_anti").select(rows.columns)

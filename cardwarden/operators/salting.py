@@ -10,8 +10,8 @@ from cardwarden.storage.scratch import materialize_measured
 GROUP_ROWS = "group_rows"
 
 MIN_PART_ROWS = 256
-# A group is split only if it holds more than this fraction's inverse of all rows, so fewer than
-# this many are, whatever the data's size. That bounds the one broadcast.
+# A part holds at least one in this many of all rows, so fewer groups than this are ever split.
+# That bounds the one broadcast, whatever the data's size.
 MAX_SPLIT_GROUPS = 65_536
 
 

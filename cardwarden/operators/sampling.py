@@ -1,12 +1,14 @@
 """Exact-size stratified sampling."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.storage.scratch import materialize
+from cardwarden.storage.scratch import materialize, materialize_measured, release
 
-# Spark keeps only the leading rows in each task before a ranking's shuffle up to this rank.
-EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Standard deviations by which a shortlist is expected to exceed the sample.
+SAFETY = 6
 
 
 def sample_per_stratum(
@@ -15,16 +17,23 @@ def sample_per_stratum(
     """Draw `size` rows of each stratum, or all of a smaller one, with `population` and `weight`.
 
     The rows with the smallest seeded hashes are drawn, so every row has the same chance and the
-    draw does not depend on input order. Each task passes on only its own best `size` rows.
+    draw does not depend on input order. Only a shortlist of low hashes, a little longer than the
+    sample, is shuffled and ranked. Should one fall short, it is lengthened.
     """
-    if size > int(rows.sparkSession.conf.get(EARLY_LIMIT_SETTING)):
-        raise ValueError(f"raise {EARLY_LIMIT_SETTING} to {size}, or a stratum sorts in one task")
-    rows = materialize(rows, "population")
-    lottery = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), stratum, row_id), row_id)
-    drawn = rows.withColumn("_draw", F.row_number().over(lottery)).where(F.col("_draw") <= size)
-    populations = rows.groupBy(stratum).agg(F.count("*").alias("population"))
-    return (
-        drawn.drop("_draw")
-        .join(populations, stratum)
-        .withColumn("weight", F.col("population") / F.least("population", F.lit(size)))
+    rows = materialize(rows.dropna(subset=stratum), "population")
+    drawn_rows = F.least("population", F.lit(size))
+    populations, wanted = materialize_measured(
+        rows.groupBy(stratum).agg(F.count("*").alias("population")), "strata", F.sum(drawn_rows)
     )
+    ticket = F.xxhash64(F.lit(seed), stratum, row_id)
+    place = F.row_number().over(Window.partitionBy(stratum).orderBy(ticket, row_id))
+    listed = size + SAFETY * (math.sqrt(size) + SAFETY)
+    while True:
+        is_listed = ticket / 2.0**64 + 0.5 <= listed / F.col("population")
+        ranked = rows.join(populations, stratum).where(is_listed).withColumn("_place", place)
+        drawn = ranked.where(F.col("_place") <= size).drop("_place")
+        drawn, count = materialize_measured(drawn, "drawn", F.count("*"))
+        if count == (wanted or 0):
+            return drawn.withColumn("weight", F.col("population") / drawn_rows)
+        release(drawn)
+        listed *= 2

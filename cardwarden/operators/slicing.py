@@ -14,26 +14,19 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cardwarden.operators.frames import largest_input_bytes
+from cardwarden.operators.hot_keys import (
+    OVERSIZED_SLICES,
+    Drawn,
+    Sample,
+    is_drawn,
+    sample_of,
+    sample_rate,
+)
 from cardwarden.operators.joins import join_null_safe
-from cardwarden.session import shuffle_partitions
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
-MIN_SLICE_ROWS_SETTING = "spark.cardwarden.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 10_000
-SAMPLES_PER_SLICE = 64
-STORED_BYTES_PER_ROW = 16
-
-# A slice is an eighth of a task's usual load, so a few landing in one task do no harm. A group is
-# oversized once it alone would add half of that load.
-SLICES_PER_PARTITION = 8
-OVERSIZED_SLICES = 4
-
-# Bounds the cut points that are collected and the per-slice summaries that are broadcast.
-MAX_SLICES = 16_384
-
 
 @dataclass(frozen=True)
 class Slicing:
@@ -67,6 +60,16 @@ class Slicing:
         """Whether a row's group is one of the few that are cut."""
         return _group_hash(self.keys).isin(sorted({cut.group_hash for cut in self.cuts}))
 
+    def shuffle_once(self, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All rows by slice, and those of the cut groups, both read from one shuffle.
+
+        Spark shares a shuffle only if nothing has been pruned or pushed below it for one of its
+        readers. So each reader's condition names every column and depends on the partition.
+        """
+        shuffled = labelled.repartition(*self.keys, SLICE)
+        stays_above = (F.spark_partition_id() >= 0) | (F.hash(*labelled.columns) == 0)
+        return shuffled.where(stays_above), shuffled.where(stays_above == self.in_cut_group())
+
     def window(self) -> WindowSpec:
         """The ordered window over one slice of one group."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
@@ -74,7 +77,7 @@ class Slicing:
     def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """Join one summary row per cut group, or per slice of one, to `rows`.
 
-        There are at most `MAX_SLICES` cuts whatever the data's size, so the broadcast is bounded.
+        The number of cuts is capped whatever the data's size, so the broadcast is bounded.
         """
         on = [name for name in (*self.keys, SLICE) if name in summaries.columns]
         return join_null_safe(rows, F.broadcast(summaries), on, "left")
@@ -87,59 +90,43 @@ class Slicing:
 
 
 def plan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lead_in: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lead_in: int = 0,
+    sample: Sample | None = None,
 ) -> Slicing:
     """Find the oversized groups and choose their cuts.
 
     `order` should end in an identifier and hold no timestamps (use `micros`). `borrow` will copy
-    at least `lead_in` rows across each cut. This runs one sampling pass over `rows`, unless they
-    are too few to hold an oversized group, as in a stream's small batches.
+    at least `lead_in` rows across each cut. A `sample` of the rows, drawn by `order`, saves the
+    pass that would take one.
     """
-    spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
     positions = rows.select(*keys, *order)
-    if largest_input_bytes(positions) < OVERSIZED_SLICES * smallest * STORED_BYTES_PER_ROW:
-        return Slicing(keys, order, positions.schema, [])
-    rate = _sample_rate(smallest)
-    sample = positions.where(_drawn(order, rate)).persist()
-    try:
-        sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        slice_rows = max(smallest, (sampled or 0) / rate / slices)
-        oversized = (largest or 0) / rate >= OVERSIZED_SLICES * slice_rows
-        cuts = _choose_cuts(sample, keys, order, slice_rows, lead_in) if oversized else []
-    finally:
-        sample.unpersist()
+    drawn = (sample or sample_of(positions, order)).draw()
+    oversized = drawn and not drawn.oversized_groups(keys).isEmpty()
+    cuts = _choose_cuts(drawn, keys, order, lead_in) if oversized else []
     return Slicing(keys, order, positions.schema, cuts)
 
 
-def _sample_rate(slice_rows: float) -> float:
-    return min(1.0, SAMPLES_PER_SLICE / slice_rows)
-
-
-def _drawn(order: Sequence[str], rate: float) -> Column:
-    """A repeatable draw by hash, which Spark can push below any joins down to the scan."""
-    return F.xxhash64(*order) <= min(int((rate - 0.5) * 2**64), 2**63 - 1)
-
-
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
 def _choose_cuts(
-    sample: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float, lead_in: int
+    drawn: Drawn, keys: Sequence[str], order: Sequence[str], lead_in: int
 ) -> list[Row]:
     """Every so-many-th position of each oversized group, from a sample thinned to a fixed size.
 
     A cut's lead-in starts `lead_in` sampled positions earlier. Sampled positions are real rows,
     so at least that many rows lie between it and the cut.
     """
-    rate = _sample_rate(slice_rows)
-    stride = max(int(slice_rows * rate) + 1, lead_in)
+    rate = min(drawn.rate, sample_rate(drawn.slice_rows))
+    stride = max(int(drawn.slice_rows * rate) + 1, lead_in)
     group = Window.partitionBy(*keys)
     position = F.struct(*keys, *order)
     ranked = (
-        sample.where(_drawn(order, rate))
+        drawn.rows.where(is_drawn(order, rate))
         .distinct()
         .select(
             position.alias("position"),

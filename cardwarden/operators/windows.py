@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardwarden.operators.hot_keys import Sample
 from cardwarden.operators.slicing import BORROWED, SLICE, Slicing, plan_slices
+from cardwarden.storage.scratch import materialize
 
 
 class Lag(NamedTuple):
@@ -36,10 +38,11 @@ def with_sequence(
     *,
     lags: Mapping[str, Lag] | None = None,
     running_sums: Mapping[str, Column] | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add earlier rows' values and running sums. The running sum of 1 numbers the rows."""
     lead_in = max((lag.offset for lag in (lags or {}).values()), default=0)
-    slicing = plan_slices(rows, keys, order, lead_in)
+    slicing = plan_slices(rows, keys, order, lead_in, sample)
     rows = slicing.label(rows)
     if lags:
         window = slicing.window()
@@ -77,21 +80,32 @@ def add_running_sums(
 
 
 def with_gap_to_other_value(
-    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    row_id: str,
+    value: str,
+    *,
+    carry: Sequence[str] | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add `gap`: the distance in the integer column `time` to the nearest row of another `value`.
 
-    It is null where the group has no such row. Neither `time` nor `value` may be null. `row_id`
-    only decides between slices, so it is not shuffled unless the caller goes on to use it.
+    It is null where the group has no such row. Neither `time` nor `value` may be null. `carry`
+    names the further columns to shuffle and return, by default all; `row_id` need not be one.
     """
-    slicing = plan_slices(rows, keys, [time, row_id])
-    labelled = slicing.label(rows)
+    slicing = plan_slices(rows, keys, [time, row_id], sample=sample)
+    columns = rows.columns if carry is None else [*keys, time, value, *carry]
+    labelled = slicing.label(rows).select(*columns, SLICE)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(time, value)
-    found = _with_times_of_others(labelled, in_slice, time, value)
-    if slicing.cuts:
+    if not slicing.cuts:
+        found = _with_times_of_others(labelled, in_slice, time, value)
+    else:
+        labelled, of_cut_groups = slicing.shuffle_once(labelled)
+        found = _with_times_of_others(labelled, in_slice, time, value)
         # A row that finds nothing on one side within its slice shares the answer of the slice's
         # outermost row, and that answer is always one of the slices' edge rows.
-        edges = _edge_rows(labelled.where(slicing.in_cut_group()), keys, time, value)
+        edges = _edge_rows(of_cut_groups, keys, time, value)
         in_group = Window.partitionBy(*keys).orderBy(SLICE, time, value)
         place = F.struct(time, value)
         carried = (
@@ -104,7 +118,7 @@ def with_gap_to_other_value(
         )
         sides = {side: F.coalesce(side, f"_carried{side}") for side in ("_before", "_after")}
         found = slicing.attach(found, carried).withColumns(sides)
-    return found.selectExpr(*rows.columns, f"least({time} - _before, _after - {time}) AS gap")
+    return found.selectExpr(*columns, f"least({time} - _before, _after - {time}) AS gap")
 
 
 def _edge_rows(labelled: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -156,8 +170,8 @@ def with_range_sums(
     if not slicing.cuts:
         return rows.withColumns(differences)
     ordinary = rows.where(~slicing.in_cut_group()).withColumns(differences)
-    oversized = _sweep(rows.where(slicing.in_cut_group()), keys, time, row_id, sums)
-    return ordinary.unionByName(oversized)
+    crowded = materialize(rows.where(slicing.in_cut_group()), "oversized-groups")
+    return ordinary.unionByName(_sweep(crowded, keys, time, row_id, sums))
 
 
 def _sweep(

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.amounts import rejected, successful_amount
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, micros, time_from_micros
+from cardwarden.operators.hot_keys import Sample
 from cardwarden.operators.windows import Lag, with_sequence
 
 
-def with_earlier_attempts(links: DataFrame, depth: int) -> DataFrame:
+def with_earlier_attempts(links: DataFrame, depth: int, sample: Sample | None = None) -> DataFrame:
     """Put the client's `depth` previous attempts beside each linked transaction.
 
     An attempt's amount counts as `paid` or as `declined`, and as neither under any other result.
@@ -35,7 +36,7 @@ def with_earlier_attempts(links: DataFrame, depth: int) -> DataFrame:
         for column in ("declined", "micros")
         for back in range(1, depth + 1)
     }
-    in_sequence = with_sequence(attempts, ["client_id"], TIME_ORDER, lags=lags)
+    in_sequence = with_sequence(attempts, ["client_id"], TIME_ORDER, lags=lags, sample=sample)
     return in_sequence.withColumn("trans_date", time_from_micros())
 
 

@@ -4,28 +4,43 @@ A transaction conflicts with some other one exactly if it conflicts with the nea
 another city. One ordered pass per card finds that, so pairs are never formed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import MICROS_PER_SECOND, micros, time_from_micros
+from cardwarden.operators.hot_keys import Sample
 from cardwarden.operators.windows import with_gap_to_other_value
 from cardwarden.rules.links import on_known_cards, with_card, with_terminal
 from cardwarden.sources.inputs import Bank
 
 
-def locate(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
+def locate(
+    transactions: DataFrame, terminals: DataFrame, sample: Sample | None = None
+) -> DataFrame:
     """The transactions that have a `card`, a time (also as `micros`) and a `city`."""
     return (
-        with_terminal(with_card(transactions), terminals)
+        with_terminal(with_card(transactions), terminals, sample=sample)
         .withColumnRenamed("terminal_city", "city")
         .where("card IS NOT NULL AND trans_date IS NOT NULL AND city IS NOT NULL")
         .withColumn("micros", micros())
     )
 
 
-def with_hop_gap(located: DataFrame) -> DataFrame:
-    """Add `hop_gap`: microseconds to the card's nearest use in another city, or null."""
-    found = with_gap_to_other_value(located, ["card"], "micros", "trans_id", "city")
+def with_hop_gap(
+    located: DataFrame,
+    carry: Sequence[str] = ("trans_id",),
+    sample: Sample | None = None,
+    keys: Sequence[str] = ("card",),
+) -> DataFrame:
+    """Card, time, city, the columns to `carry`, and `hop_gap`.
+
+    That is the number of microseconds to the card's nearest use in another city, or null.
+    """
+    found = with_gap_to_other_value(
+        located, keys, "micros", "trans_id", "city", carry=carry, sample=sample
+    )
     return found.withColumnRenamed("gap", "hop_gap").withColumn("trans_date", time_from_micros())
 
 

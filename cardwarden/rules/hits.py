@@ -1,76 +1,106 @@
 """Applying the rules: which transactions are hits, and through which client."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import micros
 from cardwarden.operators.frames import union_all
-from cardwarden.operators.joins import as_lookup
+from cardwarden.operators.hot_keys import NO_SAMPLE, Sample, sample_of
+from cardwarden.operators.lookups import Lookup, as_lookup, table_lookup
 from cardwarden.rules.amount_probing import closes_probing, with_earlier_attempts
-from cardwarden.rules.city_hop import city_hops, locate
-from cardwarden.rules.definitions import ALL_RULES, LIMITS_IN_FORCE, Limits, Rule
+from cardwarden.rules.city_hop import hops_within, locate, with_hop_gap
+from cardwarden.rules.definitions import ALL_RULES, BEHAVIOUR_RULES, LIMITS_IN_FORCE, Limits, Rule
 from cardwarden.rules.documents import bad_passport, expired_account
-from cardwarden.rules.links import card_holders, link_holders, screened_clients
+from cardwarden.rules.links import card_holders, link_holders, screened_clients, with_card
 from cardwarden.session import run_together
 from cardwarden.sources.inputs import Bank
 
 HIT_COLUMNS = ("trans_id", "trans_date", "card", "terminal", "amt", "oper_result", "client_id")
+DETAILS = ("trans_id", "terminal", "amt", "oper_result")
 
 
 def find_hits(
     bank: Bank, rules: Collection[Rule] = ALL_RULES, limits: Limits = LIMITS_IN_FORCE
 ) -> DataFrame:
-    """One row per `event_type`, transaction and matching card for which the rule fires.
+    """One row per `event_type`, transaction and matching card for which the rule fires."""
+    return Screening(bank, rules, limits).hits()
 
-    All history is examined, since a new blacklist entry, a moved terminal or a late row can make a
-    hit of an old transaction. The three rules about clients share one pass over the transactions;
-    the rule about cards takes another.
+
+class Screening:
+    """Some rules applied to all of a bank's transactions.
+
+    The three rules about clients share one pass over the transactions, and the rule about cards
+    takes another. One sample of them finds the hot keys for every join and window on the way.
     """
-    holders = _rule_holders(bank, rules)
-    passes = []
-    if client_rules := [rule for rule in rules if rule != Rule.CITY_HOP]:
-        passes.append(partial(_client_hits, bank, holders, client_rules, limits))
-    if Rule.CITY_HOP in rules:
-        passes.append(partial(_card_hits, bank, holders, limits))
-    return union_all(run_together(holders.sparkSession, passes))
 
+    def __init__(
+        self, bank: Bank, rules: Collection[Rule] = ALL_RULES, limits: Limits = LIMITS_IN_FORCE
+    ):
+        self.bank, self.rules, self.limits = bank, rules, limits
+        positions = bank.transactions.select("trans_id", "trans_date", "card_num", "terminal")
+        self._sample = sample_of(positions.withColumn("micros", micros()), ["micros", "trans_id"])
+        preparations = [self._rule_holders]
+        if any(rule in rules for rule in BEHAVIOUR_RULES):
+            preparations.append(self._sample.draw)
+        self._holders = run_together(positions.sparkSession, preparations)[0]
 
-def _rule_holders(bank: Bank, rules: Collection[Rule]) -> DataFrame:
-    """What the rules need to know of each card."""
-    columns = ["card", "client_id", "valid_to", "passport_valid_to"]
-    clients = bank.clients
-    if Rule.BAD_PASSPORT in rules:
-        columns.append("blacklisted")
-        clients = screened_clients(bank)
-    return as_lookup(card_holders(bank.cards, bank.accounts, clients).select(columns), "holders")
+    def hits(self, hop_details: Sequence[str] = DETAILS) -> DataFrame:
+        """The hits. Those of the city-hop rule have nulls for the `DETAILS` not asked for."""
+        passes = []
+        if client_rules := [rule for rule in self.rules if rule != Rule.CITY_HOP]:
+            passes.append(partial(self._client_hits, client_rules))
+        if Rule.CITY_HOP in self.rules:
+            passes.append(partial(self._card_hits, hop_details))
+        return union_all(run_together(self.bank.cards.sparkSession, passes))
 
+    def with_clients(self, hits: DataFrame) -> DataFrame:
+        """Add the columns of each hit's client, or nulls."""
+        clients = table_lookup(self.bank.clients)
+        return clients.join_to(hits, "client_id", "left", self._linked_sample(), "trans_date")
 
-def _card_hits(bank: Bank, holders: DataFrame, limits: Limits) -> DataFrame:
-    hops = city_hops(locate(bank.transactions, bank.terminals), limits.hop_seconds)
-    event_type = F.lit(Rule.CITY_HOP.value).alias("event_type")
-    return hops.join(holders, "card").select(*HIT_COLUMNS, event_type)
+    def _linked_sample(self) -> Sample:
+        return self._sample.through(lambda rows: link_holders(rows, self._holders, NO_SAMPLE))
 
+    def _rule_holders(self) -> Lookup:
+        """What the rules need to know of each card."""
+        bank, columns = self.bank, ["card", "client_id", "valid_to", "passport_valid_to"]
+        clients = bank.clients
+        if Rule.BAD_PASSPORT in self.rules:
+            columns.append("blacklisted")
+            clients = screened_clients(bank)
+        holders = card_holders(bank.cards, bank.accounts, clients)
+        return as_lookup(holders.select(columns), "holders")
 
-def _client_hits(
-    bank: Bank, holders: DataFrame, rules: Collection[Rule], limits: Limits
-) -> DataFrame:
-    conditions = {Rule.BAD_PASSPORT: bad_passport(), Rule.EXPIRED_ACCOUNT: expired_account()}
-    links = link_holders(bank.transactions, holders).withColumns(
-        {rule.flag: conditions[rule] for rule in rules if rule in conditions}
-    )
-    if Rule.AMOUNT_PROBING in rules:
-        links = with_earlier_attempts(links, limits.probing_rejections).withColumn(
-            Rule.AMOUNT_PROBING.flag,
-            closes_probing(limits.probing_rejections, limits.probing_seconds),
+    def _card_hits(self, details: Sequence[str]) -> DataFrame:
+        terminals = self.bank.terminals
+        located = locate(self.bank.transactions, terminals, self._sample)
+        sample = self._sample.through(lambda rows: locate(rows, terminals, NO_SAMPLE))
+        hops = with_hop_gap(located, details, sample).where(hops_within(self.limits.hop_seconds))
+        return (
+            self._holders.join_to(hops, "card", "inner", self._sample.through(with_card), "micros")
+            .withColumns({name: F.lit(None) for name in DETAILS if name not in details})
+            .select(*HIT_COLUMNS, F.lit(Rule.CITY_HOP.value).alias("event_type"))
+        )
+
+    def _client_hits(self, rules: Collection[Rule]) -> DataFrame:
+        conditions = {Rule.BAD_PASSPORT: bad_passport(), Rule.EXPIRED_ACCOUNT: expired_account()}
+        links = link_holders(self.bank.transactions, self._holders, self._sample).withColumns(
+            {rule.flag: conditions[rule] for rule in rules if rule in conditions}
+        )
+        if Rule.AMOUNT_PROBING in rules:
+            rejections, seconds = self.limits.probing_rejections, self.limits.probing_seconds
+            links = with_earlier_attempts(links, rejections, self._linked_sample()).withColumn(
+                Rule.AMOUNT_PROBING.flag, closes_probing(rejections, seconds)
+            )
+        fired = F.array(*(F.when(F.col(rule.flag), rule.value) for rule in rules))
+        return (
+            links.where(" OR ".join(rule.flag for rule in rules))
+            .select(*HIT_COLUMNS, F.explode(fired).alias("event_type"))
+            .where("event_type IS NOT NULL")
         )
-    fired = F.array(*(F.when(F.col(rule.flag), rule.value) for rule in rules))
-    return (
-        links.where(" OR ".join(rule.flag for rule in rules))
-        .select(*HIT_COLUMNS, F.explode(fired).alias("event_type"))
-        .where("event_type IS NOT NULL")
-    )
 
 
 def flag_transactions(transactions: DataFrame, hits: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ No link is enforced and a null matches nothing. Card numbers match without outer
 numbers that differ only in padding each link to the same transaction.
 
 The dimensions are joined among themselves first, so the transactions take part in one join
-instead of three. That join is a broadcast while the dimensions are small; beyond that, adaptive
-execution splits the hot card's or terminal's partition.
+instead of three. That join is a broadcast while the dimensions are small; beyond that, the rows of
+a hot card or terminal are dealt over many tasks (see `operators.lookups`).
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.text import card_key, full_name
 from cardwarden.functions.times import event_day
-from cardwarden.operators.joins import as_lookup, join_null_safe, with_membership
+from cardwarden.operators.hot_keys import Sample, sample_of
+from cardwarden.operators.joins import join_null_safe, with_membership
+from cardwarden.operators.lookups import Lookup, as_lookup, table_lookup
 from cardwarden.sources.inputs import Bank
 
 
@@ -37,9 +39,12 @@ def card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> D
     )
 
 
-def link_holders(transactions: DataFrame, holders: DataFrame) -> DataFrame:
+def link_holders(
+    transactions: DataFrame, holders: Lookup, sample: Sample | None = None
+) -> DataFrame:
     """One row per transaction and matching card; a transaction without a card keeps one row."""
-    return with_card(transactions).join(holders, "card", "left")
+    sample = sample and sample.through(with_card)
+    return holders.join_to(with_card(transactions), "card", "left", sample)
 
 
 def client_links(bank: Bank, *columns: str) -> DataFrame:
@@ -55,7 +60,7 @@ def transactions_of(transactions: DataFrame, holders: DataFrame, *owner: str) ->
     The first owner column identifies the owner; holders without one are left out.
     """
     owners = holders.select("card", *owner).dropna(subset=owner[0]).distinct()
-    return with_card(transactions).join(as_lookup(owners, "owners"), "card")
+    return as_lookup(owners, "owners").join_to(with_card(transactions), "card")
 
 
 def client_transactions(bank: Bank) -> DataFrame:
@@ -64,10 +69,12 @@ def client_transactions(bank: Bank) -> DataFrame:
     return transactions_of(bank.transactions, holders, "client_id")
 
 
-def with_terminal(rows: DataFrame, terminals: DataFrame, *columns: str) -> DataFrame:
+def with_terminal(
+    rows: DataFrame, terminals: DataFrame, *columns: str, sample: Sample | None = None
+) -> DataFrame:
     """Add `terminal_city` and any further `columns` of each row's terminal; null if unknown."""
     known = terminals.select(F.col("terminal_id").alias("terminal"), "terminal_city", *columns)
-    return rows.join(known, "terminal", "left")
+    return table_lookup(known).join_to(rows, "terminal", "left", sample)
 
 
 def on_known_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
@@ -82,8 +89,9 @@ def on_known_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
 def enrich(bank: Bank) -> DataFrame:
     """The wide table of transactions with everything that the rules look at."""
     holders = card_holders(bank.cards, bank.accounts, screened_clients(bank))
-    placed = with_terminal(bank.transactions, bank.terminals)
-    return link_holders(placed, as_lookup(holders, "holders")).select(
+    sample = sample_of(bank.transactions.select("trans_id", "card_num", "terminal"), ["trans_id"])
+    placed = with_terminal(bank.transactions, bank.terminals, sample=sample)
+    return link_holders(placed, as_lookup(holders, "holders"), sample).select(
         "trans_id",
         "card_num",
         "trans_date",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.text import full_name
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.rules.definitions import ALL_RULES, LIMITS_IN_FORCE, Limits, Rule
-from cardwarden.rules.hits import find_hits
+from cardwarden.rules.hits import Screening
 from cardwarden.sources.inputs import Bank
 from cardwarden.storage.table import Table
 
@@ -25,13 +25,18 @@ def fraud_events(
     Equal events collapse into one, except that every probing sequence counts. A hit without a
     client has no passport or phone, and a name of two spaces.
     """
+    screening = Screening(bank, rules, limits)
+    return as_events(screening, screening.hits(hop_details=()))
+
+
+def as_events(screening: Screening, hits: DataFrame) -> DataFrame:
+    """The `fraud_events` that some of a screening's hits amount to."""
     sequence = F.lit(None)
-    if Rule.AMOUNT_PROBING in rules:
+    if Rule.AMOUNT_PROBING in screening.rules:
         is_probing = F.col("event_type") == Rule.AMOUNT_PROBING.value
         sequence = F.when(is_probing, F.struct("trans_id", "client_id"))
     return (
-        find_hits(bank, rules, limits)
-        .join(bank.clients, "client_id", "left")
+        screening.with_clients(hits)
         .withColumns({"event_dt": F.col("trans_date"), "fio": full_name()})
         .select(*EVENT, sequence.alias("sequence"))
         .distinct()
@@ -59,8 +64,12 @@ def lapsed(report: DataFrame, bank: Bank, limits: Limits = LIMITS_IN_FORCE) -> D
 
 
 def update_report(
-    bank: Bank, report: Table, report_dt: date | None = None, limits: Limits = LIMITS_IN_FORCE
+    bank: Bank,
+    report: Table,
+    report_dt: date | None = None,
+    limits: Limits = LIMITS_IN_FORCE,
+    tag: str = "",
 ) -> None:
-    """Append the new hits of all four rules in one write. Stored rows are never touched."""
+    """Examine all history and append its new hits in one write. Stored rows are never touched."""
     events = fraud_events(bank, limits=limits)
-    report.append(dated(unreported(events, report.read()), report_dt))
+    report.append(dated(unreported(events, report.read()), report_dt), tag=tag)

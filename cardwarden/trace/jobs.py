@@ -17,6 +17,7 @@ from cardwarden.functions.times import TIME_ORDER, as_seconds, event_day, micros
 from cardwarden.investigation.hop_analysis import count_conflicts
 from cardwarden.operators.frames import union_all
 from cardwarden.operators.joins import unseen
+from cardwarden.operators.lookups import table_lookup
 from cardwarden.operators.windows import with_sequence
 from cardwarden.plans.census import row_counts
 from cardwarden.rules import amount_probing, city_hop, documents, links, report
@@ -133,7 +134,8 @@ def client_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with every stored card number that it matches, or null."""
     bank = read_bank(spark, data_dir)
-    linked = links.link_holders(bank.transactions, bank.cards.select(card_key(), "card_num"))
+    cards = table_lookup(bank.cards.select(card_key(), "card_num"))
+    linked = links.link_holders(bank.transactions, cards)
     return linked.select("trans_id", "card", "card_num")
 
 

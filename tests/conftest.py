@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cardwarden.operators.slicing import MIN_SLICE_ROWS_SETTING
+from cardwarden.operators.hot_keys import MIN_SLICE_ROWS_SETTING
 from cardwarden.session import build_session
 from tests.support.datasets import rough_tables, write_dataset
 
@@ -38,7 +38,10 @@ def slicing_spark(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The path of the sample dataset of a given scale."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return lambda scale: os.path.join(folder, scale)
 
 
 @pytest.fixture(scope="session")

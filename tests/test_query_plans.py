@@ -3,14 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardwarden import catalog
 from cardwarden.investigation.terminals import points_of_compromise
-from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.hot_keys import MIN_SLICE_ROWS_SETTING
+from cardwarden.operators.joins import join_null_safe, unseen
+from cardwarden.operators.lookups import as_lookup
+from cardwarden.operators.prefilter import MAX_BYTES_SETTING, build_prefilter
+from cardwarden.operators.salting import with_group_summary
 from cardwarden.rules.definitions import Rule
 from cardwarden.rules.links import enrich
 from cardwarden.rules.report import fraud_events
-from cardwarden.sources.dataset import read_bank
+from cardwarden.sources.dataset import read_bank, read_table
 from cardwarden.sources.inputs import Bank
+from tests.support.compare import bag
+from tests.support.scans import rows_scanned
 
 
 def plan_of(rows) -> str:
@@ -79,3 +87,78 @@ def test_only_the_null_safe_join_to_an_aggregate_is_split(skewed_bank):
     counts = rows.groupBy("card_num").count()
     assert not splits_a_skewed_join(rows.join(counts, "card_num"))
     assert splits_a_skewed_join(join_null_safe(rows, counts, ["card_num"], "inner"))
+
+
+@pytest.fixture(scope="module")
+def unassisted(spark):
+    """A session without broadcasts, in which adaptive execution evens nothing out."""
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "100")
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "shuffle.partitions": "16",
+        "adaptive.skewJoin.enabled": "false",
+        "adaptive.coalescePartitions.enabled": "false",
+        "maxMetadataStringLength": "1000",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
+def largest_share(rows) -> float:
+    sizes = bag(rows, F.spark_partition_id())
+    return max(sizes.values()) / sizes.total()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        ("fraud_report", "fact_transactions", 3),
+        ("card_velocity", "fact_transactions", 3),
+        ("city_hop_as_of", "fact_transactions", 3),
+        ("stage_transactions", "feed_transaction_lines", 1),
+    ],
+)
+def test_large_tables_are_scanned_few_times(unassisted, sample_dir, job, table, scans):
+    folder = sample_dir("sf0.01")
+    size = read_table(unassisted, folder, table).count()
+    scanned = rows_scanned(unassisted, table, lambda: catalog.all_jobs()[job](unassisted, folder))
+    assert size <= scanned <= scans * size
+
+
+def test_hot_and_null_keys_of_a_lookup_are_spread_by_rows(unassisted):
+    key = "CASE id % 3 WHEN 0 THEN '0' WHEN 1 THEN string(id % 1000) END AS card"
+    rows = unassisted.range(60_000).selectExpr("string(id) AS trans_id", key)
+    cards = unassisted.range(900).selectExpr("string(id) AS card", "id AS holder")
+    joined = as_lookup(cards, "cards").join_to(rows, "card", "left")
+    assert bag(joined) == bag(rows.join(cards, "card", "left")) and largest_share(joined) < 0.15
+
+
+def test_a_group_with_half_of_the_rows_gets_its_summary_in_many_tasks(unassisted):
+    rows = unassisted.range(60_000).selectExpr("id", "IF(id < 30000, -1, id div 2) AS key")
+    summed = with_group_summary(rows, "key", "id", F.expr("first < 50000"), first=F.min("id"))
+    expected = {(-1, 30_000, 0): 30_000} | {(key, 2, 2 * key): 2 for key in range(15_000, 25_000)}
+    assert bag(summed, "key", "group_rows", "first") == expected and largest_share(summed) < 0.15
+
+
+def test_a_lookup_that_is_large_only_once_unpacked_is_not_broadcast(spark):
+    cards = spark.range(20_000).selectExpr("string(id) AS card", "repeat('x', 1000) AS name")
+    rows = spark.range(10**7).selectExpr("string(id) AS trans_id", "string(id) AS card")
+    assert "Broadcast" not in plan_of(as_lookup(cards, "cards").join_to(rows, "card", "left"))
+    assert "Broadcast" in plan_of(as_lookup(cards.drop("name"), "cards").join_to(rows, "card"))
+
+
+def test_the_stored_keys_that_a_load_shuffles_follow_the_batch(unassisted):
+    stored, batch = unassisted.range(200_000), unassisted.range(199_500, 200_500)
+    suspects = build_prefilter(batch, ["id"], 1000).thin(stored, ["id"])
+    assert suspects.where("id >= 199500").count() == 500 and suspects.count() < 2500
+    fresh = unseen(batch, stored, "id")
+    assert bag(fresh) == bag(unassisted.range(200_000, 200_500))
+    assert plan_of(unseen(batch, stored, "id")).count("SortMergeJoin") == 1
+
+
+def test_a_batch_beyond_the_filters_size_is_joined_without_one(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BYTES_SETTING, "128")
+    assert build_prefilter(session.range(1000), ["id"], 1000).pages is None
+    assert bag(unseen(session.range(1000), session.range(999), "id")) == {(999,): 1}

@@ -8,9 +8,10 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.operators.hot_keys import MIN_SLICE_ROWS_SETTING, sample_of
 from cardwarden.operators.medians import with_median_and_mad
 from cardwarden.operators.sessions import merge_sessions
-from cardwarden.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, plan_slices
+from cardwarden.operators.slicing import SLICE, plan_slices
 from cardwarden.operators.windows import (
     Lag,
     RangeSum,
@@ -132,3 +133,11 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
 def test_a_small_input_is_not_sampled(spark):
     unreadable = spark.range(100).selectExpr("id", "CAST(raise_error('scanned') AS STRING) AS key")
     assert plan_slices(unreadable, ["key"], ["id"]).cuts == []
+
+
+@pytest.mark.parametrize("kept", ["true", "id % 20 = 0"], ids=["as stored", "fewer than stored"])
+def test_the_sample_does_not_grow_with_the_input(slicing_spark, kept):
+    rows = slicing_spark.range(4_000_000).where(kept)
+    drawn = sample_of(rows, ["id"]).draw()
+    assert 8192 <= drawn.rows.count() < 70_000
+    assert drawn.slice_rows == pytest.approx(rows.count() / 128, rel=0.05)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.amounts import rejected
 from cardwarden.functions.times import at_night, midnight
+from cardwarden.models.recency import FULL_WEIGHT, recency_weight
 from cardwarden.models.scorecard import fit_scorecard, steps_of, with_score
 from cardwarden.operators.joins import with_membership
 from cardwarden.rules.definitions import BEHAVIOUR_RULES
@@ -21,7 +22,6 @@ from cardwarden.sources.inputs import Bank
 from cardwarden.storage.scratch import materialize
 
 HORIZON = timedelta(days=7)
-LOOKBACK = timedelta(days=15)
 
 
 def predict_client_risk(bank: Bank, as_of: date, model_dir: str) -> DataFrame:
@@ -33,9 +33,9 @@ def predict_client_risk(bank: Bank, as_of: date, model_dir: str) -> DataFrame:
     past = replace(bank, transactions=known)
     hits = materialize(find_hits(past, BEHAVIOUR_RULES).select("client_id", "trans_date"), "hits")
     labels_from = as_of - HORIZON
-    examples = with_hit_since(_behaviour(past, hits, labels_from), hits, labels_from, "hit")
+    examples = with_hit_since(behaviour_before(past, hits, labels_from), hits, labels_from, "hit")
     fit_scorecard(examples, _features(), F.col("hit"), model_dir)
-    scored = with_score(_behaviour(past, hits, as_of), _features(), model_dir, "risk")
+    scored = with_score(behaviour_before(past, hits, as_of), _features(), model_dir, "risk")
     return scored.select("client_id", "risk")
 
 
@@ -45,25 +45,25 @@ def with_hit_since(clients: DataFrame, hits: DataFrame, since: date, name: str)
     return with_membership(clients, recent, "client_id", name)
 
 
-def _behaviour(bank: Bank, hits: DataFrame, until: date) -> DataFrame:
-    """Every client's counts over the look-back period that ends before `until`."""
-    time = F.col("trans_date")
-    in_period = (time >= midnight(until - LOOKBACK)) & (time < midnight(until))
+def behaviour_before(bank: Bank, hits: DataFrame, until: date) -> DataFrame:
+    """Every client's counts over all days before `until`, weighted by recency."""
+    weight = recency_weight("trans_date", until)
+    earlier = F.col("trans_date") < midnight(until)
+    per_city = {
+        "uses": F.sum(weight),
+        "rejections": F.sum(F.when(rejected(), weight)),
+        "night_uses": F.sum(F.when(at_night(), weight)),
+        "cities": F.max(F.when(F.col("terminal_city").isNotNull(), weight)),
+    }
     activity = (
-        with_terminal(client_transactions(bank).where(in_period), bank.terminals)
+        with_terminal(client_transactions(bank).where(earlier), bank.terminals)
         .groupBy("client_id", "terminal_city")
-        .agg(
-            F.count("*").alias("uses"),
-            F.count_if(rejected()).alias("rejections"),
-            F.count_if(at_night()).alias("night_uses"),
-        )
+        .agg(*(count.alias(name) for name, count in per_city.items()))
         .groupBy("client_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("uses", "rejections", "night_uses")),
-            F.count("terminal_city").alias("cities"),
-        )
+        .agg(*((F.sum(name) / FULL_WEIGHT).alias(name) for name in per_city))
     )
-    earlier_hits = hits.where(in_period).groupBy("client_id").agg(F.count("*").alias("hits"))
+    hit_count = (F.sum(weight) / FULL_WEIGHT).alias("hits")
+    earlier_hits = hits.where(earlier).groupBy("client_id").agg(hit_count)
     return (
         bank.clients.select("client_id")
         .join(activity, "client_id", "left")

@@ -18,6 +18,8 @@ from cardwarden.storage.scratch import materialize
 
 HASHED_FEATURES = 4096
 RIDGE = 1e-3
+FIT_PARTITIONS = 8
+SCORE_DIGITS = 8
 
 
 def category(value: Column) -> Column:
@@ -35,8 +37,9 @@ def fit_scorecard(
 ) -> None:
     """Fit the chance of `label` and store the model in the new folder `path`.
 
-    The counts are sorted before fitting, so equal examples give an equal model. Half an example of
-    each outcome acts as a prior, which keeps the fit defined when an outcome never occurs.
+    The counts are dealt by hash and sorted before fitting, so equal examples give an equal model up
+    to rounding. Half an example of each outcome acts as a prior, which keeps the fit defined when
+    an outcome never occurs.
     """
     binned = examples.select(
         *(feature.alias(name) for name, feature in features.items()),
@@ -51,11 +54,13 @@ def fit_scorecard(
             LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=50, tol=1e-5),
         ]
     )
-    in_order = materialize(cells.repartition(1).sortWithinPartitions(binned.columns), "cells")
+    dealt = cells.repartition(FIT_PARTITIONS, *binned.columns)
+    in_order = materialize(dealt.sortWithinPartitions(binned.columns), "cells")
     pipeline.fit(in_order).save(path)
 
 
 def with_score(rows: DataFrame, features: Mapping[str, Column], path: str, name: str) -> DataFrame:
     """Add the chance that the model stored at `path` gives each row, as column `name`."""
     scored = PipelineModel.load(path).transform(rows.withColumns(dict(features)))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    chance = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
+    return scored.select(*rows.columns, chance.alias(name))

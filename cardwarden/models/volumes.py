@@ -1,14 +1,16 @@
 """Forecasting each city's daily number of transactions from its level and weekly rhythm."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import event_day
+from cardwarden.models.recency import FADE_DAYS, FULL_WEIGHT, recency_weight
 from cardwarden.rules.links import with_terminal
 
-TRAINING_WEEKS = 3
+# A day with less than this share of a usual day's transactions was only partly observed.
+FULL_DAY_SHARE = 0.25
 
 # A city's own weekly rhythm counts for half, against that of all cities, at this many transactions.
 RHYTHM_WEIGHT = 5000
@@ -24,37 +26,53 @@ def daily_volumes(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     )
 
 
-def forecast_week(volumes: DataFrame, first_day: date) -> DataFrame:
+def forecast_week(volumes: DataFrame, first_day: date, fade_days: float = FADE_DAYS) -> DataFrame:
     """A `forecast` for each of seven days, for every city with transactions before `first_day`.
 
-    A city's mean week over the last whole weeks is shared out by weekday. Small cities borrow the
-    rhythm of all cities together, because their own is mostly noise.
+    All earlier days count, weighted by recency. A city gets its share of each weekday's total.
+    Small cities borrow the weekly rhythm of all cities together, because their own is mostly noise.
     """
-    recent = F.col("event_day") >= first_day - timedelta(weeks=TRAINING_WEEKS)
-    past = volumes.where(F.col("event_day") < first_day).select(
-        "terminal_city",
-        F.pmod(F.datediff("event_day", F.lit(first_day)), F.lit(7)).alias("ahead"),
-        F.floor(F.datediff("event_day", F.lit(first_day)) / 7).alias("week"),
-        F.when(recent, F.col("actual")).otherwise(0).alias("seen"),
+    past = volumes.where(F.col("event_day") < first_day).withColumns(
+        {
+            "ahead": F.pmod(F.datediff("event_day", F.lit(first_day)), F.lit(7)),
+            "weight": recency_weight("event_day", first_day, fade_days) / FULL_WEIGHT,
+        }
     )
-    by_weekday = [F.expr(f"coalesce(sum(seen) FILTER (WHERE ahead = {n}), 0)") for n in range(7)]
-    pooled, weeks = past.agg(
-        F.array(*by_weekday), F.expr("count(DISTINCT week) FILTER (WHERE seen > 0)")
-    ).first()
-    common_share = F.lit([count / max(sum(pooled), 1) for count in pooled])[F.col("ahead")]
-    share = (F.col("on_weekday") + RHYTHM_WEIGHT * common_share) / (F.col("seen") + RHYTHM_WEIGHT)
+    pooled, levels = _weekday_totals(past)
+    share = F.col("seen") / (sum(pooled) or 1)
+    usual = share * F.lit(pooled)[F.col("ahead")]
+    rhythm = (F.col("on_weekday") + RHYTHM_WEIGHT / 7) / (usual + RHYTHM_WEIGHT / 7)
     return (
         past.groupBy("terminal_city")
-        .agg(F.array(*by_weekday).alias("by_weekday"), F.sum("seen").alias("seen"))
+        .agg(_by_weekday("actual").alias("by_weekday"), F.expr("sum(weight * actual) AS seen"))
         .select("*", F.posexplode("by_weekday").alias("ahead", "on_weekday"))
         .select(
             "terminal_city",
             F.date_add(F.lit(first_day), "ahead").alias("event_day"),
-            (F.col("seen") / max(weeks, 1) * share).alias("forecast"),
+            F.round(F.lit(levels)[F.col("ahead")] * share * rhythm, 6).alias("forecast"),
         )
     )
 
 
+def _by_weekday(value: str) -> Column:
+    sums = (f"coalesce(sum(weight * {value}) FILTER (WHERE ahead = {n}), 0)" for n in range(7))
+    return F.array(*map(F.expr, sums))
+
+
+def _weekday_totals(past: DataFrame) -> tuple[list[float], list[float]]:
+    """For each weekday, the weighted transactions of all cities, and those per observed day.
+
+    A day with only stray late rows counts as the fraction of a usual day that it holds.
+    """
+    days = past.groupBy("event_day", "ahead", "weight").agg(F.sum("actual").alias("actual"))
+    (usual,) = days.selectExpr("sum(weight * actual * actual) / sum(weight * actual)").first()
+    usual = usual or 1.0
+    fraction = F.col("actual") / usual
+    observed = days.withColumn("observed", F.when(fraction < FULL_DAY_SHARE, fraction).otherwise(1))
+    pooled, exposures = observed.agg(_by_weekday("actual"), _by_weekday("observed")).first()
+    return pooled, [seen / time if time else usual for seen, time in zip(pooled, exposures)]
+
+
 def backtest_week(volumes: DataFrame, first_day: date) -> DataFrame:
     """The forecast for a week beside what really happened in it."""
     return (

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from cardwarden.business_dates import HOLDOUT_START
-from cardwarden.models import anomalies, jobs, segments
+from cardwarden.models import anomalies, client_risk, jobs, segments, volumes
 from cardwarden.rules.sql import WITH_RULES
-from tests.support.builders import bank, transaction
+from tests.support.builders import bank, day, frame, transaction
 from tests.support.compare import area_under_roc, assert_same_table, bag, run_sql, tuples
 from tests.support.datasets import rough_tables, write_dataset
 
@@ -54,6 +54,26 @@ def test_city_volumes_are_forecast_closely(spark, large_dir):
     assert (week.forecast - week.actual).abs().sum() <= 0.16 * week.actual.sum()
 
 
+@pytest.mark.parametrize("first_day", [day(9), day(16), day(23)])
+def test_stray_late_rows_do_not_spoil_the_forecast_of_any_week(spark, sample_dir, first_day):
+    week = jobs.city_volume_forecast(spark, sample_dir("sf0.01"), as_of=first_day).toPandas()
+    assert (week.forecast - week.actual).abs().sum() <= 0.16 * week.actual.sum()
+
+
+def test_old_history_counts_in_both_models_but_less(spark):
+    rows = [("old", day(-400), 100), ("new", day(0), 100)]
+    daily = frame(spark, "terminal_city string, event_day date, actual long", rows)
+    weekly = volumes.forecast_week(daily, day(1)).groupBy("terminal_city").sum("forecast")
+    forecasts = dict(weekly.collect())
+    assert 0 < forecasts["old"] < forecasts["new"]
+    assert sum(forecasts.values()) == pytest.approx(700, abs=1)
+
+    tables = bank(spark, [transaction(1, datetime(2022, 1, 1)), transaction(2, 0, "K2")])
+    hits = tables.transactions.where("trans_id = '1'").selectExpr("'C1' AS client_id", "trans_date")
+    old, new = client_risk.behaviour_before(tables, hits, day(3)).orderBy("client_id").collect()
+    assert 0 < old.uses == old.hits < new.uses == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_stored(spark, sample_dir, tmp_path, scale):
     model_dir = str(tmp_path / "model")

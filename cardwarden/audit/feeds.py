@@ -77,25 +77,33 @@ def snapshot_changes(staged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def list_changes(staged: DataFrame) -> DataFrame:
+def list_changes(staged: DataFrame, rejected: DataFrame) -> DataFrame:
     """The passports that each date's blacklist has `added`, `dropped` or `redated`.
 
-    The load keeps every passport's first entry, so the last two never reach the warehouse. The
-    first date has nothing to be compared with and gives no rows.
+    The load keeps every passport's first entry, so the last two never reach the warehouse. On a
+    date that has a passport only in a `rejected` file its state is unknown, and the next date is
+    compared with the last known one. The first date has nothing before it and gives no rows.
     """
     dates = sorted(row.file_dt for row in staged.select("file_dt").distinct().collect())
     calendar = F.lit(dates).cast("array<date>")
-    number = F.array_position(calendar, F.col("file_dt")).cast("int")
-    entries = first_per_key(staged, ["passport_num", "file_dt"], ["file_name"])
-    new, old = (
-        entries.select(
-            "passport_num", (number + shift).alias("number"), F.struct("entry_dt").alias(side)
-        )
-        for side, shift in (("new", 0), ("old", 1))
+    number = F.array_position(calendar, F.col("file_dt")).cast("int").alias("number")
+    listed = first_per_key(staged, ["passport_num", "file_dt"], ["file_name"])
+    entries = listed.select("passport_num", number, F.struct("entry_dt").alias("entry"))
+    mentions = entries.unionByName(
+        rejected.select("passport_num", number).where("number > 0"), allowMissingColumns=True
+    )
+    # A mention also opens the dates on either side; unless mentioned there, it is absent on those.
+    states = (
+        mentions.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("passport_num", F.expr("number + shift AS number"))
+        .agg(F.expr("max(IF(shift = 0, entry, NULL)) AS new"), F.expr("any(shift = 0) AS seen"))
+        .where(f"number BETWEEN 1 AND {len(dates)} AND (new IS NOT NULL OR NOT seen)")
     )
+    in_order = Window.partitionBy("passport_num").orderBy("number")
+    earlier = {"old": F.lag("new").over(in_order), "since": F.lag("number").over(in_order)}
     return (
-        old.join(new, ["passport_num", "number"], "full")
-        .where(f"number BETWEEN 2 AND {len(dates)} AND NOT old <=> new")
+        states.withColumns(earlier)
+        .where("since IS NOT NULL AND NOT old <=> new")
         .withColumn("file_dt", F.element_at(calendar, F.col("number")))
         .selectExpr(
             "file_dt",

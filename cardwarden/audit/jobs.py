@@ -11,7 +11,6 @@ from cardwarden.schemas import SOURCE_TABLES
 from cardwarden.sources import dataset
 from cardwarden.sources.dataset import read_table
 from cardwarden.staging.feeds import check_blacklist, check_terminals, check_transactions
-from cardwarden.storage.scratch import materialize
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed transactions that the load skips, and whether they contradict the kept version."""
     staged = check_transactions(read_table(spark, data_dir, "feed_transaction_lines")).accepted
     stored = read_table(spark, data_dir, "fact_transactions")
-    return feeds.skipped_transactions(materialize(staged, "staged"), stored)
+    return feeds.skipped_transactions(staged, stored)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +77,8 @@ def terminal_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blacklist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passports that each day's list adds, drops or re-dates against the list before."""
-    lists = read_table(spark, data_dir, "feed_blacklist")
-    return feeds.list_changes(check_blacklist(lists).accepted)
+    checked = check_blacklist(read_table(spark, data_dir, "feed_blacklist"))
+    return feeds.list_changes(checked.accepted, checked.rejected)
 
 
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:

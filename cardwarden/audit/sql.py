@@ -134,18 +134,22 @@ BLACKLIST_CHANGES = f"""
 WITH entries AS (
     FROM ({STAGE_BLACKLIST})
     QUALIFY file_name = min(file_name) OVER (PARTITION BY passport_num, file_dt)
-), steps AS (
-    SELECT file_dt, lag(file_dt) OVER (ORDER BY file_dt) AS earlier FROM entries GROUP BY file_dt
-    QUALIFY earlier IS NOT NULL
-), earlier_list AS (
-    SELECT s.file_dt, passport_num, entry_dt, file_name
-    FROM steps s JOIN entries e ON e.file_dt = s.earlier
-), later_list AS (FROM entries SEMI JOIN steps USING (file_dt))
+), doubtful AS (
+    SELECT passport_num, {file_date_sql("passport_blacklist")} AS file_dt FROM feed_blacklist
+    EXCEPT SELECT passport_num, file_dt FROM entries
+), states AS (
+    SELECT *, file_name IS NOT NULL AS listed
+    FROM (SELECT DISTINCT passport_num FROM entries)
+    CROSS JOIN (SELECT DISTINCT file_dt FROM entries)
+    ANTI JOIN doubtful USING (passport_num, file_dt) LEFT JOIN entries USING (passport_num, file_dt)
+)
 SELECT file_dt, passport_num,
-       CASE WHEN a.file_name IS NULL THEN 'added' WHEN b.file_name IS NULL THEN 'dropped'
-            WHEN a.entry_dt IS DISTINCT FROM b.entry_dt THEN 'redated' END AS change,
-       a.entry_dt AS old_entry_dt, b.entry_dt AS new_entry_dt
-FROM earlier_list a FULL JOIN later_list b USING (file_dt, passport_num) WHERE change IS NOT NULL
+       CASE listed::INT - lag(listed::INT) OVER by_date WHEN 1 THEN 'added' WHEN -1 THEN 'dropped'
+            WHEN 0 THEN IF(entry_dt IS DISTINCT FROM lag(entry_dt) OVER by_date, 'redated', NULL)
+       END AS change,
+       lag(entry_dt) OVER by_date AS old_entry_dt, entry_dt AS new_entry_dt
+FROM states WINDOW by_date AS (PARTITION BY passport_num ORDER BY file_dt)
+QUALIFY change IS NOT NULL
 """
 
 

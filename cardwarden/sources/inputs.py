@@ -2,10 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.file_names import BLACKLIST_FEED, TERMINALS_FEED, TRANSACTIONS_FEED
+from cardwarden.functions.file_names import (
+    BLACKLIST_FEED,
+    TERMINALS_FEED,
+    TRANSACTIONS_FEED,
+    file_date,
+)
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,10 @@ class Feeds:
             keep(self.blacklist, BLACKLIST_FEED),
         )
 
+    def up_to(self, day: date) -> "Feeds":
+        """The files dated on or before `day`."""
+        return self.narrowed(lambda rows, feed: rows.where(file_date(feed) <= day))
+
 
 @dataclass(frozen=True)
 class SourceTables:

@@ -45,16 +45,21 @@ def decode_workbooks(workbooks: DataFrame, width: int) -> DataFrame:
     """
     arrow_schema = to_arrow_schema(SHEET_ROWS)
 
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
+
+    def decode_file(name: str, content: bytes) -> list[pa.RecordBatch]:
+        try:
+            sheet = xlsx.read_first_sheet(content, width)
+            rows = [(name, *row, None) for row in sheet if row[0] > 1]
+            return [as_batch(rows)] if rows else []
+        except (*xlsx.UNREADABLE, pa.ArrowException) as error:
+            return [as_batch([(name, None, None, None, f"{type(error).__name__}: {error}")])]
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                try:
-                    sheet = xlsx.read_first_sheet(content.as_py(), width)
-                    rows = [(name, *row, None) for row in sheet if row[0] > 1]
-                except xlsx.UNREADABLE as error:
-                    rows = [(name, None, None, None, f"{type(error).__name__}: {error}")]
-                if rows:
-                    yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
+                yield from decode_file(name, content.as_py())
 
     spread = workbooks.repartition(shuffle_partitions(workbooks.sparkSession), "file_name")
     decoded, failures = materialize_measured(

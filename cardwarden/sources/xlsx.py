@@ -23,6 +23,8 @@ UNREADABLE = (
     ValueError,
 )
 
+MAX_ROW_NUMBER = 1_048_576
+
 SheetRow = tuple[int, list[str | None], list[bool]]
 
 
@@ -34,6 +36,8 @@ def read_first_sheet(content: bytes, width: int) -> list[SheetRow]:
         rows, row_no = [], 0
         for row in _stream(book, sheet, "row"):
             row_no = int(row.get("r", row_no + 1))
+            if not 1 <= row_no <= MAX_ROW_NUMBER:
+                raise ValueError(f"no sheet has a row {row_no}")
             texts, numeric, column = [None] * width, [False] * width, -1
             for cell in row.iterfind("{*}c"):
                 column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1

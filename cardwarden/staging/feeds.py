@@ -1,6 +1,7 @@
 """Checking the three file feeds and shaping the rows of accepted files for staging."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from cardwarden import schemas
 from cardwarden.functions.file_names import BLACKLIST_FEED, TERMINALS_FEED, TRANSACTIONS_FEED
 from cardwarden.staging.checks import check_batches, dated_files
 from cardwarden.staging.transactions import parse_lines
-from cardwarden.storage.scratch import materialize_measured
+from cardwarden.storage.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,11 @@ class CheckedFeed:
 
 
 def check_transactions(lines: DataFrame) -> CheckedFeed:
-    """Parse transaction files and reject those with an unreadable line or a bad id."""
-    parsed = parse_lines(lines)
+    """Parse transaction files and reject those with an unreadable line or a bad id.
+
+    The lines are read and parsed once; the verdicts and both sides of them use the stored result.
+    """
+    parsed = materialize(parse_lines(lines).drop("time_text", "amount_text"), "parsed-lines")
     unreadable = F.expr("fault != 'null_key'")
     verdicts = check_batches(parsed, "trans_id", FILE, F.col("is_data"), unreadable)
     data = parsed.where("is_data")
@@ -44,11 +48,14 @@ def stamp_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def check_terminals(snapshots: DataFrame) -> CheckedFeed:
-    """Stamp terminal snapshots and reject those with a null or repeated id."""
+def check_terminals(snapshots: DataFrame, delivery: Sequence[str] = ()) -> CheckedFeed:
+    """Stamp terminal snapshots and reject those with a null or repeated id.
+
+    If a file can come more than once, the `delivery` columns tell its copies apart.
+    """
     rows = stamp_snapshots(snapshots)
-    verdicts = check_batches(rows, "terminal_id", FILE)
-    return _split(TERMINALS_FEED, rows, verdicts, schemas.STAGED_TERMINALS)
+    verdicts = check_batches(rows, "terminal_id", [*FILE, *delivery])
+    return _split(TERMINALS_FEED, rows, verdicts, schemas.STAGED_TERMINALS, delivery)
 
 
 def check_blacklist(lists: DataFrame) -> CheckedFeed:
@@ -58,17 +65,23 @@ def check_blacklist(lists: DataFrame) -> CheckedFeed:
     return _split(BLACKLIST_FEED, rows, verdicts, schemas.STAGED_BLACKLIST)
 
 
-def _split(feed: str, rows: DataFrame, verdicts: DataFrame, staged: StructType) -> CheckedFeed:
+def _split(
+    feed: str,
+    rows: DataFrame,
+    verdicts: DataFrame,
+    staged: StructType,
+    delivery: Sequence[str] = (),
+) -> CheckedFeed:
     """Store the verdicts, so that Spark knows their size and need not shuffle the rows by file."""
     verdicts, rejected_files = materialize_measured(
         verdicts, f"{feed}-verdicts", F.expr("count_if(NOT accepted)")
     )
     if rejected_files:
         log.warning("rejected %d %s file(s)", rejected_files, feed)
-    failed = verdicts.where("NOT accepted").select("file_name")
+    failed = verdicts.where("NOT accepted").select("file_name", *delivery)
     return CheckedFeed(
         verdicts=verdicts,
-        accepted=rows.join(failed, "file_name", "left_anti").select(staged.names),
-        rejected=rows.join(failed, "file_name", "left_semi"),
+        accepted=rows.join(failed, failed.columns, "left_anti").select(staged.names),
+        rejected=rows.join(failed, failed.columns, "left_semi"),
         rejected_files=rejected_files,
     )

@@ -6,6 +6,7 @@ from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.operators.frames import bind_by_position, literal_rows
@@ -41,7 +42,8 @@ class SourceCheck:
 def refresh_transactions(lines: DataFrame, warehouse: Warehouse) -> CheckedFeed:
     """Stage the accepted transaction files, and quarantine the lines that failed the others."""
     checked = check_transactions(lines)
-    quarantined = (warehouse.quarantine, bad_lines(checked.rejected))
+    faulty = bad_lines(checked.rejected).where(F.lit(checked.rejected_files > 0))
+    quarantined = (warehouse.quarantine, faulty)
     _replace(*_feed_contents(checked, warehouse, "transactions"), quarantined)
     return checked
 

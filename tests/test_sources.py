@@ -186,3 +186,26 @@ def test_a_split_extract_returns_every_row_once(spark, tmp_path):
     assert bag(bind_by_position(extract, schemas.CARDS)) == Counter(rows)
     with pytest.raises(ValueError, match="key_hash"):
         Database(url).read_table(spark, "cards")
+
+
+@pytest.mark.parametrize(
+    ("kind", "key_hash"),
+    [
+        ("postgresql", "hashtext(card_num::text)"),
+        ("mysql", "CRC32(card_num)"),
+        ("mariadb", "CRC32(card_num)"),
+        ("oracle", "ORA_HASH(card_num)"),
+    ],
+)
+def test_each_kind_of_database_splits_by_its_own_hash(kind, key_hash):
+    assert Database(f"jdbc:{kind}://nowhere/bank", connections=2).shares("card_num") == [
+        f"COALESCE(ABS(MOD({key_hash}, 2)), 0) = 0",
+        f"COALESCE(ABS(MOD({key_hash}, 2)), 0) = 1",
+    ]
+
+
+def test_a_workbook_with_an_absurd_row_number_is_reported_and_stops_no_other(spark):
+    absurd = workbook_from_xml('<row r="99999999999"><c><v>1</v></c></row>')
+    decoded = decode(spark, 4, absurd=absurd, sound=workbook(("T1",)))
+    assert bag(workbooks.unreadable_workbooks(decoded), "file_name") == {("absurd",): 1}
+    assert bag(workbooks.terminal_rows(decoded), "file_name", "terminal_id") == {("sound", "T1"): 1}

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardwarden.functions.amounts import (
     activity_totals,
@@ -10,14 +9,14 @@ from cardwarden.functions.amounts import (
     rejected,
     successful_amount,
 )
-from cardwarden.functions.times import duration
+from cardwarden.functions.times import duration, event_day
 from cardwarden.operators.sessions import merge_sessions
 from cardwarden.rules.links import with_card, with_terminal
 from cardwarden.schemas import AMOUNT, AMOUNT_SUM, COUNT, TEXT, TIME, schema_of
 from cardwarden.sources.inputs import Bank
-from cardwarden.storage.scratch import materialize, materialize_measured
-from cardwarden.storage.table import DAY
-from cardwarden.streaming.job import BankStreamJob, StreamJob, batch_tag
+from cardwarden.storage.days import days_touched
+from cardwarden.storage.scratch import materialize
+from cardwarden.streaming.job import BankStreamJob, StreamJob
 from cardwarden.streaming.state import RevisableTable
 
 TOTALS = {"transactions": COUNT, "rejections": COUNT, "success_amt": AMOUNT_SUM}
@@ -25,26 +24,24 @@ HOURLY_FIGURES = schema_of(hour_start=TIME, terminal_city=TEXT, **TOTALS)
 SESSIONS = schema_of(card=TEXT, first_time=TIME, last_time=TIME, **TOTALS)
 BURSTS = schema_of(card=TEXT, window_start=TIME, rejections=COUNT, max_amt=AMOUNT, min_amt=AMOUNT)
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class CityHourlyFigures(BankStreamJob):
     """Counts, rejections and turnover per clock hour and city, which is null if unknown."""
 
     def __init__(self, bank: Bank, location: str):
         super().__init__(bank, location)
-        self.figures = self.table("figures", HOURLY_FIGURES)
+        self.figures = RevisableTable(
+            self, "figures", HOURLY_FIGURES, ["hour_start", "terminal_city"], day_of="hour_start"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = F.window("trans_date", "1 hour")
         return stream.where("trans_date IS NOT NULL").withColumn("hour_start", hour.start)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tag, keys = batch_tag(batch_id), ("hour_start", "terminal_city")
-        added = with_terminal(batch, self.bank.terminals).groupBy(*keys).agg(*activity_totals())
-        parts = self.figures.read(before=tag).unionByName(added)
-        self.figures.replace(parts.groupBy(*keys).agg(*combined_activity_totals()), tag=tag)
+        placed = with_terminal(batch, self.bank.terminals)
+        added = placed.groupBy(*self.figures.keys).agg(*activity_totals())
+        self.figures.accumulate(batch_id, added, combined_activity_totals())
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -53,12 +50,10 @@ class CityHourlyFigures(BankStreamJob):
 class RejectBursts(StreamJob):
     """Cards with several rejections in a sliding window, whether or not a success follows.
 
-    The windows are counted in Spark's own state store. It keeps every window for the sake of late
-    rows, so it is held on disk rather than in executor memory.
+    A row may come weeks late and still complete a burst, so every window's count is kept. They are
+    stored by day, and a batch reads and revises only those that it adds to.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -70,46 +65,36 @@ class RejectBursts(StreamJob):
         super().__init__(spark, location)
         self.min_rejections = min_rejections
         self.window = F.window("trans_date", window, slide)
-        self.warnings = RevisableTable(
-            self, "warnings", BURSTS, ["card", "window_start"], day_of="window_start"
+        self.windows = RevisableTable(
+            self, "windows", BURSTS, ["card", "window_start"], day_of="window_start"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             with_card(stream)
             .where(rejected() & F.expr("card IS NOT NULL AND trans_date IS NOT NULL"))
-            .groupBy("card", self.window.start.alias("window_start"))
-            .agg(
-                F.count("*").alias("rejections"),
-                F.max("amt").alias("max_amt"),
-                F.min("amt").alias("min_amt"),
-            )
-            .where(F.col("rejections") >= self.min_rejections)
+            .withColumn("window_start", self.window.start)
         )
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        settings = stream.sparkSession.conf
-        provider = settings.get(STATE_STORE_SETTING)
-        settings.set(STATE_STORE_SETTING, ON_DISK_STATE)
-        try:
-            return super().start(stream, **trigger)
-        finally:
-            settings.set(STATE_STORE_SETTING, provider)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Only computing the batch advances the state, so that must happen even on a retry that
-        # finds the warnings stored already.
-        self.warnings.revise(batch_id, materialize(batch, "bursts"))
+        single = batch.selectExpr("*", "1 AS rejections", "amt AS max_amt", "amt AS min_amt")
+        combined = [
+            F.sum("rejections").alias("rejections"),
+            F.max("max_amt").alias("max_amt"),
+            F.min("min_amt").alias("min_amt"),
+        ]
+        added = single.groupBy(*self.windows.keys).agg(*combined)
+        self.windows.accumulate(batch_id, added, combined)
 
     def result(self) -> DataFrame:
-        return self.warnings.read()
+        return self.windows.read().where(F.col("rejections") >= self.min_rejections)
 
 
 class CardSessions(StreamJob):
     """Each card's bursts of use, separated by a quiet gap. A late row can join two into one.
 
-    Only sessions are stored, not their transactions: a batch's own sessions are merged with the
-    stored ones of the same card that lie within reach of them.
+    Only sessions are stored, not their transactions, and in one piece per day. A batch thus
+    opens just its own days, and revises just the pieces that lie within reach of its rows.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap_seconds: int = 1200):
@@ -134,25 +119,26 @@ class CardSessions(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        gap = duration(self.gap_seconds)
-        reach, first_day = materialize_measured(
-            batch.groupBy("card").agg(
-                (F.min("first_time") - gap).alias("since"),
-                (F.max("last_time") + gap).alias("until"),
-            ),
-            "reach",
-            F.min(F.col("since").cast("date")),
+        keys, day, gap = ["card", "event_day"], event_day("last_time"), duration(self.gap_seconds)
+        arrived = materialize(self._merged(batch.select("*", day), keys), "arrived")
+        reach = arrived.select(
+            *keys,
+            (F.col("first_time") - gap).alias("since"),
+            (F.col("last_time") + gap).alias("until"),
         )
         touched = (
-            self.sessions.read(days=F.col(DAY) >= F.lit(first_day), before=batch_id)
-            .join(reach, "card")
+            self.sessions.read(days=days_touched(arrived, "last_time"), before=batch_id)
+            .select("*", day)
+            .join(reach, keys)
             .where("last_time >= since AND first_time <= until")
-            .select(SESSIONS.names)
-        )
-        merged = merge_sessions(
-            touched.unionByName(batch), ["card"], self.gap_seconds, combined_activity_totals()
+            .select(arrived.columns)
+            .distinct()
         )
+        merged = self._merged(touched.union(arrived), keys)
         self.sessions.revise(batch_id, merged, withdrawn=touched)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self._merged(self.sessions.read(), ["card"])
+
+    def _merged(self, spans: DataFrame, keys: list[str]) -> DataFrame:
+        return merge_sessions(spans, keys, self.gap_seconds, combined_activity_totals())

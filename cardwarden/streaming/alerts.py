@@ -4,9 +4,10 @@ Each job applies the batch rule itself to the stretch of history around a batch'
 alerts equal those of a batch run whatever the arrival order and the batch borders.
 """
 
+from abc import abstractmethod
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,9 +19,11 @@ from cardwarden.rules.links import card_holders, client_links, on_known_cards, t
 from cardwarden.rules.report import EVENT, fraud_events, unreported
 from cardwarden.schemas import AMOUNT, FRAUD_REPORT, TEXT, TIME, schema_of
 from cardwarden.sources.inputs import Bank
+from cardwarden.storage.days import days_touched
 from cardwarden.storage.scratch import materialize
-from cardwarden.streaming.job import BankStreamJob, batch_tag
-from cardwarden.streaming.state import RevisableTable, days_touched, near_arrivals
+from cardwarden.storage.table import Table
+from cardwarden.streaming.job import BankStreamJob
+from cardwarden.streaming.state import RevisableTable, near_arrivals
 
 DOCUMENT_ALERTS = StructType([FRAUD_REPORT[name] for name in EVENT])
 CARD_USES = schema_of(trans_id=TEXT, card=TEXT, trans_date=TIME, city=TEXT)
@@ -37,7 +40,7 @@ class DocumentAlerts(BankStreamJob):
         self.alerts = self.table("alerts", DOCUMENT_ALERTS, day_of="event_dt")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
+        tag = self.tag(batch_id)
         found = fraud_events(replace(self.bank, transactions=batch), DOCUMENT_RULES)
         events = materialize(found, "events")
         known = self.alerts.read(days=days_touched(events, "event_dt"), before=tag)
@@ -47,23 +50,56 @@ class DocumentAlerts(BankStreamJob):
         return self.alerts.read()
 
 
-class CityHopAlerts(BankStreamJob):
-    """Rule 3 on a stream of transactions. An arrival can also alert an earlier transaction."""
+class SequenceAlerts(BankStreamJob):
+    """A rule that judges an arrival together with the transactions around it.
+
+    Those are earlier arrivals and, if a `history` is given, the rows of that stored fact.
+    """
 
-    def __init__(self, bank: Bank, location: str, limits: Limits = LIMITS_IN_FORCE):
+    def __init__(
+        self, bank: Bank, location: str, limits: Limits, history: Table | None, seen: StructType
+    ):
         super().__init__(bank, location)
-        self.seconds = limits.hop_seconds
-        self.uses = self.table("uses", CARD_USES, day_of="trans_date")
+        self.limits, self.history = limits, history
+        self.seen = self.table("seen", seen, day_of="trans_date")
+
+    @abstractmethod
+    def describe(self, transactions: DataFrame) -> DataFrame:
+        """What the rule needs to remember of some transactions."""
+
+    def context(self, arrivals: DataFrame, days: Column, key: str, seconds: int) -> DataFrame:
+        """All that is known of each arrival's `key`, in its time bucket and the two beside it."""
+        known = self.seen.read(days=days)
+        if self.history:
+            stored = self.describe(self.history.read(days=days)).select(known.columns)
+            nearby = near_arrivals(stored, arrivals, key, seconds, (-1, 0, 1))
+            known = known.unionByName(nearby.join(known, "trans_id", "left_anti"))
+        return materialize(near_arrivals(known, arrivals, key, seconds, (-1, 0, 1)), "context")
+
+
+class CityHopAlerts(SequenceAlerts):
+    """Rule 3 on a stream of transactions. An arrival can also alert an earlier transaction."""
+
+    def __init__(
+        self,
+        bank: Bank,
+        location: str,
+        limits: Limits = LIMITS_IN_FORCE,
+        history: Table | None = None,
+    ):
+        super().__init__(bank, location, limits, history, CARD_USES)
         self.alerts = self.table("alerts", CARD_USES, day_of="trans_date")
 
+    def describe(self, transactions: DataFrame) -> DataFrame:
+        return locate(transactions, self.bank.terminals)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        self.uses.append(locate(batch, self.bank.terminals), tag=tag)
-        arrivals = self.uses.read_tagged(tag)
-        days = days_touched(arrivals, "trans_date", self.seconds)
-        near = near_arrivals(self.uses.read(days=days), arrivals, "card", self.seconds, (-1, 0, 1))
-        context = materialize(near, "context").withColumn("micros", micros())
-        hops = on_known_cards(city_hops(context, self.seconds), self.bank.cards)
+        tag, seconds = self.tag(batch_id), self.limits.hop_seconds
+        self.seen.append(self.describe(batch), tag=tag)
+        arrivals = self.seen.read_tagged(tag)
+        days = days_touched(arrivals, "trans_date", seconds)
+        context = self.context(arrivals, days, "card", seconds).withColumn("micros", micros())
+        hops = on_known_cards(city_hops(context, seconds), self.bank.cards)
         known = self.alerts.read(days=days, before=tag)
         self.alerts.append(hops.join(known, "trans_id", "left_anti"), tag=tag)
 
@@ -71,33 +107,40 @@ class CityHopAlerts(BankStreamJob):
         return self.alerts.read()
 
 
-class ProbingAlerts(BankStreamJob):
+class ProbingAlerts(SequenceAlerts):
     """Rule 4 on a stream of transactions. A late row can complete a sequence or break one.
 
     With time cut into buckets as long as the rule's limit, an arrival can only matter to successes
     in its own bucket and the next. Those are judged afresh, with the bucket before as context.
     """
 
-    def __init__(self, bank: Bank, location: str, limits: Limits = LIMITS_IN_FORCE):
-        super().__init__(bank, location)
-        self.limits = limits
-        self.attempts = self.table("attempts", ATTEMPTS, day_of="trans_date")
+    def __init__(
+        self,
+        bank: Bank,
+        location: str,
+        limits: Limits = LIMITS_IN_FORCE,
+        history: Table | None = None,
+    ):
+        super().__init__(bank, location, limits, history, ATTEMPTS)
         self.alerts = RevisableTable(
             self, "alerts", PROBING_ALERTS, ["client_id", "trans_id"], day_of="trans_date"
         )
 
+    def describe(self, transactions: DataFrame) -> DataFrame:
+        timed = transactions.where("trans_date IS NOT NULL")
+        return client_links(replace(self.bank, transactions=timed))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
+        tag = self.tag(batch_id)
         rejections, seconds = self.limits.probing_rejections, self.limits.probing_seconds
-        timed = batch.where("trans_date IS NOT NULL")
-        self.attempts.append(client_links(replace(self.bank, transactions=timed)), tag=tag)
-        arrivals = self.attempts.read_tagged(tag)
+        self.seen.append(self.describe(batch), tag=tag)
+        arrivals = self.seen.read_tagged(tag)
         days = days_touched(arrivals, "trans_date", 2 * seconds)
 
         def near(rows: DataFrame, *offsets: int) -> DataFrame:
             return near_arrivals(rows, arrivals, "client_id", seconds, offsets)
 
-        context = materialize(near(self.attempts.read(days=days), -1, 0, 1), "context")
+        context = self.context(arrivals, days, "client_id", seconds)
         hits = with_earlier_attempts(context, rejections).where(closes_probing(rejections, seconds))
         earlier = self.alerts.read(days=days, before=batch_id)
         self.alerts.revise(batch_id, near(hits, 0, 1), withdrawn=near(earlier, 0, 1))
@@ -116,13 +159,13 @@ class BlacklistRescreen(BankStreamJob):
     def __init__(self, bank: Bank, location: str):
         super().__init__(bank, location)
         self.screened = self.table("screened", schema_of(passport_num=TEXT))
-        self.flags = self.table("flags", BLACKLIST_FLAGS)
+        self.flags = self.table("flags", BLACKLIST_FLAGS, day_of="trans_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("passport_num").where(F.col("passport_num").isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
+        tag = self.tag(batch_id)
         known = self.screened.read(before=tag)
         self.screened.append(batch.distinct().join(known, "passport_num", "left_anti"), tag=tag)
         listed = self.bank.clients.join(self.screened.read_tagged(tag), "passport_num", "left_semi")

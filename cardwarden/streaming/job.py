@@ -4,32 +4,35 @@ Transactions can arrive weeks late and still count, so no job drops rows behind
 a job must remember lives in tables partitioned by day, of which a batch reads only the days that
 it touches. Every write is tagged with its batch and every read takes the table as it stood before
 that batch, so a batch that Spark repeats after a failure neither loses nor doubles a row.
+Every so many batches a job merges its tables' small files, so it does not slow down with age.
 """
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardwarden.sources.inputs import Bank
+from cardwarden.storage import files
 from cardwarden.storage.scratch import scratch_scope
 from cardwarden.storage.table import Table
 
 
-def batch_tag(batch_id: int) -> str:
-    """The tag of one batch's writes."""
-    return f"batch{batch_id}"
-
-
 class StreamJob(ABC):
     """A resumable streaming job. Its checkpoint and its tables belong together under `location`."""
 
     output_mode = "append"
+    batches_per_compaction = 16
+    # Whether the job's tables stay right if a new checkpoint delivers everything again.
+    survives_new_checkpoint = False
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._tables: list[tuple[Table, Callable[[DataFrame], DataFrame]]] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as streaming transformations."""
@@ -58,14 +61,46 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last stop, then stop again."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def table(self, name: str, schema: StructType, day_of: str | None = None) -> Table:
-        """One of the job's own tables."""
-        return Table(self.spark, f"{self.location}/{name}", schema, day_of)
+    def table(
+        self,
+        name: str,
+        schema: StructType,
+        day_of: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Table:
+        """One of the job's own tables. Compaction applies `condense` to the rows it rewrites."""
+        table = Table(self.spark, f"{self.location}/{name}", schema, day_of)
+        self._tables.append((table, condense))
+        return table
+
+    def tag(self, batch_id: int) -> str:
+        """The tag of a batch's writes. Each checkpoint counts from 0, so its id is part of it."""
+        return f"{self._stream_id()}_batch{batch_id}"
+
+    def _stream_id(self) -> str:
+        metadata = files.read_text(self.spark, f"{self.location}/checkpoint/metadata")
+        return json.loads(metadata)["id"].replace("-", "")
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
+            if batch_id == 0:
+                self._require_own_tables()
+            elif batch_id % self.batches_per_compaction == 0:
+                self._compact(self.tag(batch_id))
             self.process(batch, batch_id)
 
+    def _require_own_tables(self) -> None:
+        foreign = [table.path for table, _ in self._tables if set(table.tags()) - {self.tag(0)}]
+        if foreign and not self.survives_new_checkpoint:
+            raise RuntimeError(f"a new checkpoint would count the rows in {foreign} again")
+
+    def _compact(self, tag: str) -> None:
+        """Earlier batches are past retrying. What is replaced now stays readable till next time."""
+        for table, condense in self._tables:
+            if tag not in table.tags():
+                table.release_superseded()
+                table.compact(condense=condense)
+
 
 class BankStreamJob(StreamJob):
     """A streaming job that looks its rows up in warehouse tables, which stand still meanwhile."""

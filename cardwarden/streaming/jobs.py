@@ -26,7 +26,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_terminal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current terminals, from snapshot files that arrive in any order."""
     job = loads.TerminalUpsert(spark, scratch_folder(spark, "terminal-upsert"))
-    return replay(job, read_table(spark, data_dir, "feed_terminals"), shuffled("file_name"))
+    snapshots = read_table(spark, data_dir, "feed_terminals")
+    return replay(job, snapshots, shuffled("file_name"), whole="file_name")
 
 
 def stream_document_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

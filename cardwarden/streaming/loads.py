@@ -7,8 +7,9 @@ from cardwarden import schemas
 from cardwarden.schemas import COUNT, DATE, TERMINAL_ATTRIBUTES, TEXT, schema_of
 from cardwarden.sources.text_lines import number_lines
 from cardwarden.staging.feeds import check_terminals, check_transactions
+from cardwarden.staging.transactions import bad_lines
 from cardwarden.storage.scratch import materialize
-from cardwarden.streaming.job import StreamJob, batch_tag
+from cardwarden.streaming.job import StreamJob
 from cardwarden.warehouse.layout import Warehouse
 from cardwarden.warehouse.loads import new_transactions
 
@@ -19,17 +20,25 @@ class TransactionIngest(StreamJob):
     """Appends each landed transaction file to a warehouse's fact once, and keeps a ledger.
 
     The stream holds either numbered lines or the raw files of `stream_transaction_files`. The
-    checkpoint records which files are consumed, so a restart reads only new ones.
+    checkpoint makes a restart read only new files. The warehouse's `consumed_files` and quarantine
+    are shared with the daily run, so neither parses again what the other has loaded.
     """
 
+    survives_new_checkpoint = True
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, f"{warehouse.location}/ingest")
+        self.warehouse = warehouse
         self.fact = warehouse.tables["transactions"]
         self.ledger = self.table("ledger", LEDGER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        checked = check_transactions(batch if "line_no" in batch.columns else number_lines(batch))
+        tag, consumed = self.tag(batch_id), self.warehouse.consumed_files
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        pending = lines.join(consumed.read(before=tag), "file_name", "left_anti")
+        checked = check_transactions(pending)
+        if checked.rejected_files:
+            self.warehouse.quarantine.append(bad_lines(checked.rejected), tag=tag)
         fresh = materialize(new_transactions(checked.accepted, self.fact.read(before=tag)), "fresh")
         self.fact.append(fresh, tag=tag)
         entries = checked.verdicts.join(fresh.groupBy("file_name").count(), "file_name", "left")
@@ -43,6 +52,8 @@ class TransactionIngest(StreamJob):
             ),
             tag=tag,
         )
+        loaded = checked.verdicts.where("accepted").withColumn("report_dt", F.lit(None))
+        consumed.append(loaded, tag=tag)
 
     def result(self) -> DataFrame:
         return self.ledger.read()
@@ -52,17 +63,23 @@ class TerminalUpsert(StreamJob):
     """Keeps the current terminals from snapshot files that arrive in any order.
 
     Each stored row remembers the file that it came from, so a stale or repeated file can never
-    overwrite a newer one. Every file's verdict goes to `file_checks`.
+    overwrite a newer one. The stream must come from files, each holding whole snapshots. Every
+    delivery of a snapshot is checked on its own, and its verdict goes to `file_checks`.
     """
 
+    survives_new_checkpoint = True
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.terminals = self.table("terminals", schemas.STAGED_TERMINALS)
         self.file_checks = self.table("file_checks", schemas.FILE_CHECKS)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("delivered_in", F.col("_metadata.file_path"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        checked = check_terminals(batch)
+        tag = self.tag(batch_id)
+        checked = check_terminals(batch, ["delivered_in"])
         self.file_checks.append(checked.verdicts, tag=tag)
         seen = F.expr("coalesce(update_dt, create_dt) AS seen")
         merged = (

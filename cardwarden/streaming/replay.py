@@ -16,16 +16,19 @@ def shuffled(key: str, deliveries: int = 3) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(deliveries))
 
 
-def replay(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
+def replay(
+    job: StreamJob, rows: DataFrame, delivery: Column, whole: str | None = None
+) -> DataFrame:
     """Land all `rows` unchanged, one `delivery` after another, and return the job's result.
 
     Deliveries land in the text order of their values. The job stops after each one and resumes
-    from its checkpoint for the next.
+    from its checkpoint for the next. Rows that are equal in column `whole` land in one file.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     held, landing = f"{folder}/held", f"{folder}/landing"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held)
+    packed = rows.repartition(whole) if whole else rows
+    packed.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held)
     files.make_folder(spark, landing)
     stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
     for number, name in enumerate(files.subfolders(spark, held)):

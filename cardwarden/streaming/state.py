@@ -6,22 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardwarden.functions.times import duration, time_bucket
+from cardwarden.functions.times import time_bucket
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.operators.keys import last_per_key
 from cardwarden.schemas import COUNT, FLAG, schema_of
-from cardwarden.storage.table import DAY
-from cardwarden.streaming.job import StreamJob, batch_tag
-
-
-def days_touched(rows: DataFrame, time: str, margin_seconds: int = 0) -> Column:
-    """A condition for the day partitions that hold `time` or lie within the margin of it."""
-    margin = duration(margin_seconds)
-    first, last = (F.unix_date((F.col(time) + shift).cast("date")) for shift in (-margin, margin))
-    touched = rows.select(F.explode_outer(F.sequence(first, last)).alias("number")).distinct()
-    numbers = {row.number for row in touched.collect()}
-    dated = F.unix_date(DAY).isin(sorted(numbers - {None}))
-    return dated | F.col(DAY).isNull() if None in numbers else dated
+from cardwarden.storage.days import days_touched
+from cardwarden.storage.scratch import materialize
+from cardwarden.streaming.job import StreamJob
 
 
 def near_arrivals(
@@ -45,14 +36,15 @@ class RevisableTable:
     def __init__(
         self, job: StreamJob, name: str, schema: StructType, keys: Sequence[str], day_of: str
     ):
+        self.job = job
         self.columns = schema.names
         self.keys = keys
         change = schema_of(batch_id=COUNT, stands=FLAG)
-        self.changes = job.table(name, StructType([*schema, *change]), day_of)
+        self.changes = job.table(name, StructType([*schema, *change]), day_of, self._standing)
 
     def read(self, *, days: Column | None = None, before: int | None = None) -> DataFrame:
         """The rows that stand: only those of `days`, and as they stood `before` a batch."""
-        tag = "" if before is None else batch_tag(before)
+        tag = "" if before is None else self.job.tag(before)
         return self._standing(self.changes.read(days=days, before=tag)).select(self.columns)
 
     def revise(self, batch_id: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
@@ -61,11 +53,18 @@ class RevisableTable:
         if withdrawn is not None:
             changes = changes.union(withdrawn.select(*self.columns, F.lit(False)))
         stamped = changes.withColumn("batch_id", F.lit(batch_id))
-        self.changes.append(stamped, tag=batch_tag(batch_id))
+        self.changes.append(stamped, tag=self.job.tag(batch_id))
+
+    def accumulate(self, batch_id: int, added: DataFrame, combined: Sequence[Column]) -> None:
+        """Combine a batch's figures with the stored ones of the same keys, and revise those."""
+        added = materialize(added, "added")
+        stored = self.read(days=days_touched(added, self.changes.day_of), before=batch_id)
+        parts = join_null_safe(stored, added, self.keys, "left_semi").unionByName(added)
+        self.revise(batch_id, parts.groupBy(*self.keys).agg(*combined))
 
     def compact(self) -> None:
-        """Drop the changes that later ones have overtaken. Run it while the job is stopped."""
-        self.changes.replace(self._standing(self.changes.read()))
+        """Drop the changes that later ones have overtaken. A running job does so by itself."""
+        self.changes.compact(condense=self._standing)
 
     def _standing(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self.keys, ["batch_id", "stands"]).where("stands")

@@ -23,9 +23,13 @@ WATCHERS = {
 def open_watcher(name: str, warehouse: Warehouse, arrivals: str) -> tuple[StreamJob, DataFrame]:
     """A job that keeps its tables under the warehouse's `streams/<name>`, and its input stream.
 
-    The job sees the warehouse as it stands now. Opening it again picks up later loads.
+    The job sees the dimensions as they stand now; opening it again picks up later loads. The rules
+    about sequences also consult the stored transactions, as they stand at each batch.
     """
     kind, schema = WATCHERS[name]
     spark, location = warehouse.spark, f"{warehouse.location}/streams/{name}"
-    job = kind(warehouse.read() if issubclass(kind, BankStreamJob) else spark, location)
+    if issubclass(kind, alerts.SequenceAlerts):
+        job = kind(warehouse.read(), location, history=warehouse.tables["transactions"])
+    else:
+        job = kind(warehouse.read() if issubclass(kind, BankStreamJob) else spark, location)
     return job, spark.readStream.schema(schema).parquet(arrivals)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardwarden import schemas
+from cardwarden.storage.days import days_touched
 from cardwarden.storage.table import Table
 from cardwarden.streaming import activity, alerts, loads
-from cardwarden.streaming.state import days_touched
 from cardwarden.warehouse.layout import Warehouse
 from tests.support.builders import arrow_table, at, bank, day, frame, line, text_file, transaction
 from tests.support.compare import bag
@@ -28,7 +28,7 @@ def deliver(spark, tmp_path):
 
     def deliver_to(job, rows, schema=schemas.TRANSACTIONS):
         inbox = str(tmp_path / "inbox")
-        frame(spark, schema, rows).write.mode("append").parquet(inbox)
+        frame(spark, schema, rows).coalesce(1).write.mode("append").parquet(inbox)
         job.catch_up(spark.readStream.schema(schema).parquet(inbox))
         return job.result()
 
@@ -107,6 +107,67 @@ def test_a_batch_opens_only_the_days_within_its_reach(spark, location):
     assert opened(None, 600) == ["undated"]
 
 
+def test_a_snapshot_delivered_twice_in_one_batch_loads(spark, deliver, tmp_path, location):
+    good, repeating = [("terminals_01012024", "T1")], [("terminals_02012024", "T2")] * 2
+    frame(spark, schemas.FEED_TERMINALS, good).write.parquet(str(tmp_path / "inbox"))
+    job = loads.TerminalUpsert(spark, location)
+    stored = deliver(job, good + repeating, schemas.FEED_TERMINALS)
+    assert bag(stored, "terminal_id") == {("T1",): 1}
+
+
+def test_arrivals_revise_only_the_sessions_and_hours_that_they_touch(spark, deliver, tmp_path):
+    sessions = activity.CardSessions(spark, str(tmp_path / "sessions"))
+    hourly = activity.CityHourlyFigures(bank(spark, []), str(tmp_path / "hourly"))
+    deliver(sessions, [transaction(number, 7200 * number) for number in range(30)])
+    deliver(hourly, [])
+    deliver(sessions, [transaction("early", -3600), transaction("late", 7200 * 30)])
+    deliver(hourly, [])
+    for stored in (sessions.sessions, hourly.figures):
+        assert stored.changes.read().count() == stored.read().count() == 32
+
+
+def test_folders_stay_few_over_many_batches_and_a_retry(spark, deliver, location, monkeypatch):
+    job = activity.CardSessions(spark, location)
+    job.batches_per_compaction = 2
+    for number in range(6):
+        deliver(job, [transaction(number, number)])
+
+    def process_then_fail(*arguments):
+        activity.CardSessions.process(job, *arguments)
+        raise OSError("the process dies here")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job, "process", process_then_fail)
+        deliver(job, [transaction(6, 6)])
+    assert bag(deliver(job, [transaction(7, 7)])) == {("K1", at(0), at(7), 8, 0, 80): 1}
+    changes = job.sessions.changes
+    assert len(changes.read().inputFiles()) == 3 and len(changes.tags()) == 6
+
+
+def test_a_new_checkpoint_neither_skips_files_nor_counts_rows_again(spark, deliver, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for number in (1, 2):
+        landed = text_file(f"transactions_0{number}012024", line(number))
+        ledger = deliver(loads.TransactionIngest(warehouse), landed, schemas.FEED_TRANSACTION_LINES)
+        (tmp_path / "warehouse/ingest/checkpoint").rename(tmp_path / f"checkpoint-{number}")
+    assert bag(warehouse.tables["transactions"].read(), "trans_id") == Counter(zip("12"))
+    assert bag(ledger, "file_dt", "inserted") == {(day(1), 1): 1, (day(2), 1): 1}
+
+
+def test_running_figures_refuse_a_new_checkpoint(spark, deliver, tmp_path, location):
+    deliver(activity.CardSessions(spark, location), [transaction(1, 0)])
+    (tmp_path / "job/checkpoint").rename(tmp_path / "checkpoint")
+    with pytest.raises(StreamingQueryException, match="new checkpoint"):
+        deliver(activity.CardSessions(spark, location), [transaction(2, 0)])
+
+
+def test_stored_rejections_count_towards_an_arriving_success(spark, deliver, tmp_path, location):
+    history = Warehouse(spark, str(tmp_path / "warehouse")).tables["transactions"]
+    history.append(frame(spark, history.schema, PROBE[:3]))
+    job = alerts.ProbingAlerts(bank(spark, []), location, history=history)
+    assert bag(deliver(job, PROBE[2:]), "trans_id") == {("4",): 1}
+
+
 def listed_bank(spark):
     return bank(spark, PROBE, blacklist=[(None, "P1")])
 

@@ -1,4 +1,8 @@
-"""Business dates that the dataset jobs use unless the caller passes others."""
+"""The dates of the sample datasets, which a job uses when it is called with a folder alone.
+
+Nothing else uses them. The runs and the report default to today, and the command line passes every
+job today's date or the one that it was given.
+"""
 
 from datetime import date
 
@@ -10,3 +14,6 @@ RUN_DATE = date(2024, 2, 3)
 
 # The first day of the last stored week, which models and back-tests treat as the future.
 HOLDOUT_START = date(2024, 1, 23)
+
+# A business date in the middle of the landed files, with others before and after it.
+INTERIM_FILE_DATE = date(2024, 1, 31)

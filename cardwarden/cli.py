@@ -18,13 +18,24 @@ from cardwarden.sources.database import Database
 from cardwarden.sources.dataset import read_source_tables
 from cardwarden.sources.inputs import Feeds, SourceTables
 from cardwarden.sources.landing import read_landing, stream_transaction_files
+from cardwarden.storage.table import ROWS_PER_FILE
 from cardwarden.streaming.loads import TransactionIngest
 from cardwarden.streaming.watchers import WATCHERS, open_watcher
 from cardwarden.warehouse.layout import Warehouse
+from cardwarden.warehouse.maintenance import compact_fact, withdraw_files
 
 # The exit status of a run that finished but had to reject a file or an extract.
 SOME_REJECTED = 3
 
+# The option of the `job` command behind each date that a job can take.
+DATE_OPTIONS = {
+    "report_dt": "report_date",
+    "run_dt": "report_date",
+    "as_of": "as_of",
+    "earlier_dt": "as_of",
+    "file_dt": "file_date",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -43,29 +54,39 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    places = argparse.ArgumentParser(add_help=False)
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
+    places = argparse.ArgumentParser(add_help=False, parents=[stored])
     places.add_argument("--landing", required=True, help="folder where the feeds' files land")
-    places.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
+
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--report-date", default=date.today(), help="default: today", **day)
 
     sources = argparse.ArgumentParser(add_help=False)
     either = sources.add_mutually_exclusive_group(required=True)
     either.add_argument("--database", type=Path, help="JSON file with the database's JDBC settings")
     either.add_argument("--extracts", help="folder with src_clients, src_accounts and src_cards")
 
-    daily = add("daily", _daily, places, sources)
-    daily.add_argument("--report-date", type=date.fromisoformat, help="YYYY-MM-DD; default today")
+    add("daily", _daily, places, sources, dated)
     add("backfill", _backfill, places, sources)
     add("ingest", _ingest, places)
-    watch = add("watch", _watch)
+    add("publish", _publish, stored)
+    compact = add("compact", _compact, stored)
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    withdraw = add("withdraw", _withdraw, places)
+    withdraw.add_argument("--file-date", required=True, help="date in the files' names", **day)
+    watch = add("watch", _watch, stored)
     watch.add_argument("name", choices=WATCHERS)
     watch.add_argument("--arrivals", required=True, help="folder where Parquet files arrive")
-    watch.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
     watch.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     add("jobs", _list_jobs)
-    job = add("job", _run_job)
+    job = add("job", _run_job, dated)
     job.add_argument("name", choices=catalog.all_jobs(), metavar="name")
     job.add_argument("--dataset", required=True, help="folder of the dataset's Parquet tables")
     job.add_argument("--output", help="new folder for the result; without it some rows are shown")
+    job.add_argument("--as-of", help="the day that a model or comparison starts from", **day)
+    job.add_argument("--file-date", help="the business date that a job singles out", **day)
     return parser
 
 
@@ -86,6 +107,28 @@ def _ingest(arguments: argparse.Namespace) -> None:
     TransactionIngest(Warehouse(spark, arguments.warehouse)).catch_up(stream)
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    """bring the plain Parquet copies for other tools up to date"""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    warehouse.publish()
+    print(f"published under {warehouse.published}")
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """merge the fact's small files, and print the folders that are no longer needed"""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    for folder in compact_fact(warehouse, arguments.rows_per_file):
+        print(folder)
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    """take one business date's transaction files back out of the fact"""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    landed = read_landing(warehouse.spark, arguments.landing).transactions
+    loaded = landed.join(warehouse.consumed_files.read(), "file_name", "left_semi")
+    withdraw_files(warehouse, loaded, arguments.file_date).groupBy("action").count().show()
+
+
 def _watch(arguments: argparse.Namespace) -> None:
     """keep alerts or figures up to date as rows arrive"""
     warehouse = Warehouse(build_session(), arguments.warehouse)
@@ -104,7 +147,12 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     """run one job over a dataset folder"""
-    result = catalog.all_jobs()[arguments.name](build_session(), arguments.dataset)
+    job, dates = catalog.all_jobs()[arguments.name], {}
+    for name in DATE_OPTIONS.keys() & inspect.signature(job).parameters:
+        dates[name] = getattr(arguments, DATE_OPTIONS[name])
+        if dates[name] is None:
+            raise SystemExit(f"{arguments.name} needs --{DATE_OPTIONS[name].replace('_', '-')}")
+    result = job(build_session(), arguments.dataset, **dates)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 
-from cardwarden.functions.file_names import file_date
 from cardwarden.plans.daily import RunResult, pending, run_daily
 from cardwarden.rules.definitions import LIMITS_IN_FORCE, Limits
 from cardwarden.sources.inputs import Feeds, SourceTables
@@ -22,7 +21,7 @@ def run_backfill(
     results: list[RunResult] = []
     for day in pending_days(feeds, warehouse):
         extracts, report_dt = None if results else sources, day + timedelta(days=1)
-        results.append(run_daily(_up_to(feeds, day), extracts, warehouse, report_dt, limits=limits))
+        results.append(run_daily(feeds.up_to(day), extracts, warehouse, report_dt, limits=limits))
     return results
 
 
@@ -31,7 +30,3 @@ def pending_days(feeds: Feeds, warehouse: Warehouse) -> list[date]:
     verdicts = check_transactions(pending(feeds, warehouse).transactions).verdicts
     days = verdicts.where("accepted AND data_rows > 0").select("file_dt").distinct()
     return sorted(row.file_dt for row in days.collect())
-
-
-def _up_to(feeds: Feeds, day: date) -> Feeds:
-    return feeds.narrowed(lambda rows, feed: rows.where(file_date(feed) <= day))

@@ -1,12 +1,20 @@
 """Counting what a warehouse holds, to confirm that a load or a recovery went right."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import union_all
 from cardwarden.rules.report import EVENT
 from cardwarden.warehouse.layout import PRIMARY_KEYS, Warehouse
 
+# The day that a row of each published table is counted under.
+_ROW_DAYS = {
+    **dict.fromkeys(PRIMARY_KEYS, "coalesce(update_dt, create_dt)"),
+    "transactions": "CAST(trans_date AS DATE)",
+    "blacklist": "entry_dt",
+    "fraud_report": "report_dt",
+}
+
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """The `row_count` of each of the thirteen data tables, by `layer` and `table_name`."""
@@ -32,3 +40,13 @@ def key_counts(warehouse: Warehouse) -> DataFrame:
         )
         for name, (table, key) in keyed.items()
     )
+
+
+def published_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table and day in a published folder, read as plain Parquet like any other tool."""
+    return union_all(
+        spark.read.parquet(f"{folder}/{name}")
+        .groupBy(F.lit(name).alias("table_name"), F.expr(day).alias("row_dt"))
+        .agg(F.count("*").alias("row_count"))
+        for name, day in _ROW_DAYS.items()
+    )

@@ -1,7 +1,7 @@
 """The end-to-end runs' results in plain DuckDB SQL, which the tests compare them with."""
 
 from cardwarden.rules.report import EVENT
-from cardwarden.rules.sql import FIRST_DETECTIONS_ONLY, RULE_PARTS, WITH_RULES
+from cardwarden.rules.sql import FIRST_DETECTIONS_ONLY, RULE_PARTS, STORED_BANK, WITH_RULES
 from cardwarden.sources.dataset import HISTORY
 from cardwarden.staging import sql as staging
 from cardwarden.warehouse import sql as loads
@@ -76,3 +76,33 @@ WAREHOUSE_INIT = _counts(
         **{("warehouse", name): table for name, table in HISTORY.items()},
     }
 )
+
+_FIRST_BLACKLIST = loads.blacklist_up_to("DATE '2024-01-30'")
+_FIRST_BANK = STORED_BANK.replace("FROM feed_blacklist", _FIRST_BLACKLIST)
+
+FRAUD_REPORT_DELTA = f"""
+SELECT * FROM (
+    (WITH {_FIRST_BANK}, {RULE_PARTS} SELECT *, DATE '2024-01-30' AS report_dt FROM fraud_events)
+    UNION ALL ({DAILY_RUN})
+) {FIRST_DETECTIONS_ONLY}
+"""
+
+_HALF_LOADED = _rules_after_loading("DATE '2024-01-31'")
+_REPORT_OF_TWO_RUNS = f"""
+SELECT * FROM (
+    (WITH {_HALF_LOADED} SELECT *, DATE '2024-02-01' AS report_dt FROM fraud_events)
+    UNION ALL ({DAILY_RUN})
+) {FIRST_DETECTIONS_ONLY}
+"""
+
+WAREHOUSE_PUBLISH = f"""
+SELECT *, count(*) AS row_count FROM (
+    SELECT 'fraud_report' AS table_name, report_dt AS row_dt FROM ({_REPORT_OF_TWO_RUNS})
+    UNION ALL SELECT 'transactions', trans_date::DATE FROM ({loads.LOAD_TRANSACTIONS})
+    UNION ALL SELECT 'blacklist', entry_dt FROM ({loads.LOAD_BLACKLIST})
+    UNION ALL SELECT 'terminals', coalesce(update_dt, create_dt) FROM ({loads.LOAD_TERMINALS})
+    UNION ALL SELECT 'cards', coalesce(update_dt, create_dt) FROM ({loads.LOAD_CARDS})
+    UNION ALL SELECT 'accounts', coalesce(update_dt, create_dt) FROM ({loads.LOAD_ACCOUNTS})
+    UNION ALL SELECT 'clients', coalesce(update_dt, create_dt) FROM ({loads.LOAD_CLIENTS})
+) GROUP BY ALL
+"""

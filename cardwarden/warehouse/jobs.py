@@ -1,19 +1,26 @@
-"""Single warehouse loads as jobs over a dataset folder. Each returns the whole stored table."""
+"""Single loads and upkeep as jobs over a dataset folder. A load returns the whole stored table."""
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwarden.business_dates import RUN_DATE
+from cardwarden.business_dates import INTERIM_FILE_DATE, RUN_DATE
+from cardwarden.functions.amounts import total
+from cardwarden.functions.times import event_day
+from cardwarden.operators.joins import join_null_safe
 from cardwarden.session import run_together
 from cardwarden.sources.dataset import read_history, read_input, read_table
 from cardwarden.staging.feeds import check_terminals
 from cardwarden.staging.refresh import refresh_table
-from cardwarden.storage.table import publish
+from cardwarden.storage.days import DAY
+from cardwarden.storage.scratch import materialize
+from cardwarden.storage.table import ROWS_PER_FILE, publish
 from cardwarden.warehouse.changes import terminal_versions, upsert_dimension
 from cardwarden.warehouse.layout import Warehouse, open_warehouse
-from cardwarden.warehouse.loads import load_table
+from cardwarden.warehouse.loads import load_table, new_transactions
+from cardwarden.warehouse.maintenance import compact_fact, withdraw_files
 
 
 def _staged(spark: SparkSession, data_dir: str, location: str | None, name: str) -> Warehouse:
@@ -81,3 +88,39 @@ def terminal_history(
     """Build the versioned terminal dimension, keeping the history that overwriting loses."""
     staged = check_terminals(read_table(spark, data_dir, "feed_terminals")).accepted
     return publish(terminal_versions(staged), "terminal_history", location)
+
+
+def batch_withdrawal(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    file_dt: date = INTERIM_FILE_DATE,
+    location: str | None = None,
+) -> DataFrame:
+    """Load all transaction files, take one date's back out of the fact, and list the changes."""
+    warehouse = open_warehouse(spark, location)
+    if not warehouse.withdrawn_files.version():
+        load_transactions(spark, data_dir, location=warehouse.location)
+    return withdraw_files(warehouse, read_input(spark, data_dir, "transactions"), file_dt)
+
+
+def fact_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rows_per_file: int = ROWS_PER_FILE,
+    location: str | None = None,
+) -> DataFrame:
+    """Load date by date, merge the fact's small files, and count each day's rows and files."""
+    warehouse = _staged(spark, data_dir, location, "transactions")
+    staged, fact = warehouse.staging["transactions"].read(), warehouse.tables["transactions"]
+    for (file_dt,) in sorted(staged.select("file_dt").distinct().collect()):
+        fact.append(new_transactions(staged.where(F.col("file_dt") == file_dt), fact.read()))
+    before = materialize(fact.file_counts(), "file-counts")
+    compact_fact(warehouse, rows_per_file)
+    by_day = fact.read().groupBy(event_day())
+    days = by_day.agg(F.count("*").alias("transactions"), total("amt").alias("total_amt"))
+    for name, counts in (("files_before", before), ("files_after", fact.file_counts())):
+        named = counts.select(DAY, "files").toDF("event_day", name)
+        days = join_null_safe(days, named, ["event_day"], "inner")
+    return days

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from cardwarden import schemas
 from cardwarden.session import run_together
 from cardwarden.sources.inputs import Bank
+from cardwarden.storage.export import export_table
 from cardwarden.storage.scratch import scratch_folder
 from cardwarden.storage.table import Table
 
@@ -32,7 +33,8 @@ class Warehouse:
 
     `staging` holds the current run's accepted inputs and `tables` what all runs have loaded, both
     by name. The control tables say what happened: the latest run's `file_checks`, `source_checks`
-    and `quarantine`, and the `consumed_files` and `run_log` of all runs.
+    and `quarantine`, the `consumed_files` and `run_log` of all runs, and the `withdrawn_files` with
+    the changes that their `withdrawals` made.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -44,7 +46,7 @@ class Warehouse:
         }
         self.tables = {
             "transactions": self._table(
-                "warehouse/transactions", schemas.TRANSACTIONS, day_of="trans_date"
+                "warehouse/transactions", schemas.TRANSACTIONS, "trans_date", origin="file_name"
             ),
             "terminals": self._table("warehouse/terminals", schemas.TERMINALS),
             "blacklist": self._table("warehouse/blacklist", schemas.BLACKLIST),
@@ -52,7 +54,7 @@ class Warehouse:
             "accounts": self._table("warehouse/accounts", schemas.ACCOUNTS),
             "cards": self._table("warehouse/cards", schemas.CARDS),
         }
-        self.report = self._table("report/fraud_report", schemas.FRAUD_REPORT)
+        self.report = self._table("report/fraud_report", schemas.FRAUD_REPORT, "event_dt")
         self.file_checks = {
             name: self._table(f"control/{name}_checks", schemas.FILE_CHECKS)
             for name in STAGED_FEEDS
@@ -64,9 +66,14 @@ class Warehouse:
         self.quarantine = self._table("control/quarantine", schemas.BAD_LINES)
         self.consumed_files = self._table("control/consumed_files", schemas.CONSUMED_FILES)
         self.run_log = self._table("control/run_log", schemas.RUN_LOG)
+        self.withdrawn_files = self._table("control/withdrawn_files", schemas.WITHDRAWN_FILES)
+        self.withdrawals = self._table("control/withdrawals", schemas.WITHDRAWALS)
+        self.published = f"{self.location}/published"
 
-    def _table(self, folder: str, schema: StructType, day_of: str | None = None) -> Table:
-        return Table(self.spark, f"{self.location}/{folder}", schema, day_of)
+    def _table(
+        self, folder: str, schema: StructType, day_of: str | None = None, origin: str | None = None
+    ) -> Table:
+        return Table(self.spark, f"{self.location}/{folder}", schema, day_of, origin)
 
     def data_tables(self) -> dict[tuple[str, str], Table]:
         """The thirteen tables that hold business data, by layer and name."""
@@ -94,6 +101,12 @@ class Warehouse:
         """The warehouse tables as they stand now; later writes do not change what is returned."""
         return Bank(**{name: table.read() for name, table in self.tables.items()})
 
+    def publish(self) -> None:
+        """Bring the plain copies of the six tables and the report under `published` up to date."""
+        tables = {**self.tables, "fraud_report": self.report}
+        exports = (partial(export_table, it, self.published, name) for name, it in tables.items())
+        run_together(self.spark, exports)
+
     def register_views(self) -> None:
         """Offer the data tables to Spark SQL as views named `<layer>_<table>`."""
         for (layer, name), table in self.data_tables().items():

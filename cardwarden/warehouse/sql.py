@@ -100,3 +100,17 @@ SELECT terminal_id, terminal_type, terminal_city, terminal_address,
        create_dt AS valid_from, lead(create_dt) OVER by_date AS valid_to
 FROM starts WINDOW by_date AS (PARTITION BY terminal_id ORDER BY create_dt)
 """
+
+BATCH_WITHDRAWAL = f"""
+WITH unseen AS (
+    FROM ({STAGE_TRANSACTIONS}) WHERE trans_id NOT IN (SELECT trans_id FROM fact_transactions)
+), inserted AS (
+    FROM unseen QUALIFY row_number() OVER (PARTITION BY trans_id ORDER BY file_dt, file_name) = 1
+), others AS (
+    FROM unseen WHERE file_dt <> DATE '2024-01-31'
+    QUALIFY row_number() OVER (PARTITION BY trans_id ORDER BY file_dt, file_name) = 1
+)
+SELECT trans_id, IF(b.file_name IS NULL, 'removed', 'replaced') AS action,
+       a.file_name AS old_file, b.file_name AS new_file, a.amt AS old_amt, b.amt AS new_amt
+FROM inserted a LEFT JOIN others b USING (trans_id) WHERE a.file_dt = DATE '2024-01-31'
+"""

@@ -1,16 +1,19 @@
 """Whole runs from a landing folder of real files, through the command line and the library."""
 
 from collections import Counter
+from datetime import date
 from functools import partial
 from itertools import product
 from operator import eq
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardwarden import cli
 from cardwarden.plans.daily import RunStopped, run_daily
 from cardwarden.sources.dataset import read_source_tables
 from cardwarden.sources.landing import read_landing
+from cardwarden.streaming.loads import TransactionIngest
 from cardwarden.streaming.watchers import open_watcher
 from cardwarden.warehouse.layout import Warehouse
 from tests.support.builders import HEADER, bank, client, day, line, transaction
@@ -55,7 +58,8 @@ class Site:
 
     def command(self, *words):
         places = ["--landing", str(self.landing), "--warehouse", self.warehouse.location]
-        return cli.main([*words, *places, *["--extracts", self.extracts] * (words[0] != "ingest")])
+        sources = ["--extracts", self.extracts] * (words[0] in ("daily", "backfill"))
+        return cli.main([*words, *places, *sources])
 
     def run(self, **options):
         feeds = read_landing(self.spark, str(self.landing))
@@ -142,3 +146,42 @@ def test_a_watcher_alerts_on_arriving_transactions(spark, tmp_path):
     cli.main(["watch", "city_hop", "--arrivals", arrivals, "--warehouse", warehouse.location])
     job, _ = open_watcher("city_hop", warehouse, arrivals)
     assert bag(job.result(), "trans_id") == Counter(zip("12"))
+
+
+def test_a_watcher_alerts_against_a_stored_transaction(spark, tmp_path):
+    warehouse, arrivals = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "arrivals")
+    warehouse.import_history(vars(bank(spark, [transaction(1, 0)])))
+    bank(spark, [transaction(2, 60, terminal="B")]).transactions.write.parquet(arrivals)
+    job, stream = open_watcher("city_hop", warehouse, arrivals)
+    job.catch_up(stream)
+    assert bag(job.result(), "trans_id") == Counter(zip("12"))
+
+
+def test_the_daily_run_and_the_ingest_skip_each_others_files(site):
+    site.command("daily", "--report-date", "2024-02-01")
+    site.land_second_day()
+    site.land("transactions_01022024_bad.txt", line(5, amt="five"))
+    site.command("ingest")
+    ledger = TransactionIngest(site.warehouse).result()
+    assert bag(ledger, "file_dt", "status") == {(day(32), "loaded"): 1, (day(32), "rejected"): 1}
+    assert bag(site.warehouse.quarantine.read(), "reason") == {("bad_amount",): 1}
+
+    site.command("daily", "--report-date", "2024-02-02")
+    assert site.warehouse.staging["transactions"].read().isEmpty()
+    assert site.report()["P2", 2, day(33)] == 1
+
+    site.command("withdraw", "--file-date", "2024-02-01")
+    for command in ("compact", "publish"):
+        cli.main([command, "--warehouse", site.warehouse.location])
+    published = pq.read_table(f"{site.warehouse.published}/transactions")
+    assert sorted(published["trans_id"].to_pylist()) == ["1", "2", "3"]
+
+
+def test_a_job_is_dated_today_unless_told_otherwise(spark, rough_dir, tmp_path):
+    for options, expected in (([], date.today()), (["--report-date", "2024-01-05"], day(5))):
+        output = str(tmp_path / str(expected))
+        places = ["--dataset", rough_dir, "--output", output]
+        cli.main(["job", "fraud_expired_account", *places, *options])
+        assert set(bag(spark.read.parquet(output), "report_dt")) == {(expected,)}
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        cli.main(["job", "city_volume_forecast", "--dataset", rough_dir])

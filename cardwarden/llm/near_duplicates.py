@@ -31,6 +31,8 @@ from cardwarden.session import shuffle_partitions
 from cardwarden.storage.scratch import materialize, materialize_alone, materialize_measured
 
 TILE_SHINGLES = 100_000
+# The tiles of a star repeat only its pivot, so they can be small at little cost.
+STAR_TILE_NODES = 128
 
 
 def group_near_duplicates(
@@ -112,11 +114,11 @@ def _components(
     likely = build_prefilter(candidates, ["doc_id"], count).thin(every_text, ["doc_id"])
     texts = materialize(likely.join(candidates, IDENTITY).select("node", "text"), "texts")
 
-    def confirmed(seats: DataFrame) -> tuple[DataFrame, int]:
-        tiles = _tiles(materialize(seats, "seats"), texts, tile_shingles)
+    def confirmed(seats: DataFrame, tile_nodes: int) -> tuple[DataFrame, int]:
+        tiles = _tiles(materialize(seats, "seats"), texts, tile_shingles, tile_nodes)
         return materialize_measured(_links(tiles, similarity), "links", F.count("*"))
 
-    star_links, _ = confirmed(_stars(candidates, similarity))
+    star_links, _ = confirmed(_stars(candidates, similarity), STAR_TILE_NODES)
     components = connected_components(star_links)
     labelled = candidates.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -125,7 +127,7 @@ def _components(
     if not count:
         return components
     viable = materialize(_sharing_enough(unsettled, texts, similarity), "viable")
-    further_links, count = confirmed(_mixed_buckets(viable))
+    further_links, count = confirmed(_mixed_buckets(viable), tile_nodes=tile_shingles)
     return connected_components(components.union(further_links)) if count else components
 
 
@@ -192,12 +194,12 @@ def _sharing_enough(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
     return nodes.join(shared.groupBy("node").count(), "node").where(enough).drop("count")
 
 
-def _tiles(seats: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
+def _tiles(seats: DataFrame, texts: DataFrame, tile_shingles: int, tile_nodes: int) -> DataFrame:
     """Deal each bucket's probes into rows and all its nodes into columns, so that all meet."""
 
     def blocks(members: Column) -> Column:
-        weight = F.sum(F.when(members, F.col("n_shingles")))
-        return F.least(F.ceil(weight / tile_shingles), F.count_if(members))
+        weight, count = F.sum(F.when(members, F.col("n_shingles"))), F.count_if(members)
+        return F.least(F.ceil(F.greatest(weight / tile_shingles, count / tile_nodes)), count)
 
     own_row, own_column = "pmod(xxhash64(node), height)", "pmod(xxhash64(node), width)"
     down = f"transform(sequence(0, height - 1), it -> it * width + {own_column})"

@@ -31,8 +31,7 @@ from cardwarden.session import shuffle_partitions
 from cardwarden.storage.scratch import materialize, materialize_alone, materialize_measured
 
 TILE_SHINGLES = 100_000
-# The tiles of a star repeat only its pivot, so they can be small at little cost.
-STAR_TILE_NODES = 128
+MIN_COLUMN_NODES = 128
 
 
 def group_near_duplicates(
@@ -114,11 +113,11 @@ def _components(
     likely = build_prefilter(candidates, ["doc_id"], count).thin(every_text, ["doc_id"])
     texts = materialize(likely.join(candidates, IDENTITY).select("node", "text"), "texts")
 
-    def confirmed(seats: DataFrame, tile_nodes: int) -> tuple[DataFrame, int]:
-        tiles = _tiles(materialize(seats, "seats"), texts, tile_shingles, tile_nodes)
+    def confirmed(seats: DataFrame) -> tuple[DataFrame, int]:
+        tiles = _tiles(materialize(seats, "seats"), texts, tile_shingles)
         return materialize_measured(_links(tiles, similarity), "links", F.count("*"))
 
-    star_links, _ = confirmed(_stars(candidates, similarity), STAR_TILE_NODES)
+    star_links, _ = confirmed(_stars(candidates, similarity))
     components = connected_components(star_links)
     labelled = candidates.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -127,7 +126,7 @@ def _components(
     if not count:
         return components
     viable = materialize(_sharing_enough(unsettled, texts, similarity), "viable")
-    further_links, count = confirmed(_mixed_buckets(viable), tile_nodes=tile_shingles)
+    further_links, count = confirmed(_mixed_buckets(viable))
     return connected_components(components.union(further_links)) if count else components
 
 
@@ -194,19 +193,25 @@ def _sharing_enough(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
     return nodes.join(shared.groupBy("node").count(), "node").where(enough).drop("count")
 
 
-def _tiles(seats: DataFrame, texts: DataFrame, tile_shingles: int, tile_nodes: int) -> DataFrame:
-    """Deal each bucket's probes into rows and all its nodes into columns, so that all meet."""
+def _tiles(seats: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
+    """Deal each bucket's probes into rows and all its nodes into columns, so that all meet.
+
+    Rows and columns hold about `tile_shingles`. Where probes are few, columns are cut down to the
+    size of a row: that spreads a large bucket over many tasks and at most doubles what is sent.
+    """
 
     def blocks(members: Column) -> Column:
-        weight, count = F.sum(F.when(members, F.col("n_shingles"))), F.count_if(members)
-        return F.least(F.ceil(F.greatest(weight / tile_shingles, count / tile_nodes)), count)
+        weight = F.sum(F.when(members, F.col("n_shingles")))
+        return F.least(F.ceil(weight / tile_shingles), F.count_if(members))
 
+    height = blocks(F.col("probe"))
+    column_nodes = F.greatest(F.count_if("probe") / height, F.lit(MIN_COLUMN_NODES))
+    width = F.greatest(blocks(F.lit(True)), F.ceil(F.count("*") / column_nodes))
     own_row, own_column = "pmod(xxhash64(node), height)", "pmod(xxhash64(node), width)"
     down = f"transform(sequence(0, height - 1), it -> it * width + {own_column})"
     across = f"transform(sequence(0, width - 1), it -> {own_row} * width + it)"
-    shape = {"height": blocks(F.col("probe")), "width": blocks(F.lit(True))}
     return (
-        with_group_summary(seats, "bucket", "node", **shape)
+        with_group_summary(seats, "bucket", "node", height=height, width=width)
         .selectExpr("*", f"explode(IF(probe, array_union({down}, {across}), {down})) AS tile")
         .withColumn("probe", F.expr(f"probe AND tile div width = {own_row}"))
         .join(texts, "node")

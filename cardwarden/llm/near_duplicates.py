@@ -11,9 +11,10 @@ listed and no bucket is capped:
 4. What remains is compared exhaustively across components, in tiles of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,18 @@ from cardwarden.storage.scratch import materialize, materialize_alone, materiali
 
 TILE_SHINGLES = 100_000
 MIN_COLUMN_NODES = 128
+MAX_COLUMNS_PER_TASK = 8
+
+
+class _Seat(NamedTuple):
+    """A node's place in one tile of one bucket."""
+
+    bucket: int
+    tile: int
+    n_shingles: int
+    text: bytes
+    component: int
+    probe: bool
 
 
 def group_near_duplicates(
@@ -115,7 +128,7 @@ def _components(
 
     def confirmed(seats: DataFrame) -> tuple[DataFrame, int]:
         tiles = _tiles(materialize(seats, "seats"), texts, tile_shingles)
-        return materialize_measured(_links(tiles, similarity), "links", F.count("*"))
+        return materialize_measured(_links(tiles, similarity, tile_shingles), "links", F.count("*"))
 
     star_links, _ = confirmed(_stars(candidates, similarity))
     components = connected_components(star_links)
@@ -198,6 +211,8 @@ def _tiles(seats: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
 
     Rows and columns hold about `tile_shingles`. Where probes are few, columns are cut down to the
     size of a row: that spreads a large bucket over many tasks and at most doubles what is sent.
+    Once every task has a few columns they grow longer instead, so the copies of a probe's text
+    follow the number of tasks and not the size of its bucket.
     """
 
     def blocks(members: Column) -> Column:
@@ -206,32 +221,49 @@ def _tiles(seats: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
 
     height = blocks(F.col("probe"))
     column_nodes = F.greatest(F.count_if("probe") / height, F.lit(MIN_COLUMN_NODES))
-    width = F.greatest(blocks(F.lit(True)), F.ceil(F.count("*") / column_nodes))
+    columns = F.greatest(blocks(F.lit(True)), F.ceil(F.count("*") / column_nodes))
+    width = F.least(columns, F.lit(MAX_COLUMNS_PER_TASK * shuffle_partitions(seats.sparkSession)))
     own_row, own_column = "pmod(xxhash64(node), height)", "pmod(xxhash64(node), width)"
     down = f"transform(sequence(0, height - 1), it -> it * width + {own_column})"
     across = f"transform(sequence(0, width - 1), it -> {own_row} * width + it)"
     return (
         with_group_summary(seats, "bucket", "node", height=height, width=width)
+        .join(texts, "node")
         .selectExpr("*", f"explode(IF(probe, array_union({down}, {across}), {down})) AS tile")
         .withColumn("probe", F.expr(f"probe AND tile div width = {own_row}"))
-        .join(texts, "node")
-        .select("bucket", "tile", "text", "component", "probe")
+        .select(*_Seat._fields)
     )
 
 
-def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of components that some tile joins. A task holds one tile at a time."""
+def _links(tiles: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """Pairs of components that some tile joins. A task holds one stretch of a tile at a time."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        seats = (_Seat(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
         links = set()
-        for _, tile in groupby(rows, itemgetter(0, 1)):
-            _, _, texts, components, probes = zip(*tile)
-            links.update(similarity.links(list(texts), np.array(components), np.array(probes)))
+        for _, tile in groupby(seats, attrgetter("bucket", "tile")):
+            for stretch in _stretches(tile, tile_shingles):
+                *_, texts, components, probes = zip(*stretch)
+                links.update(similarity.links(list(texts), np.array(components), np.array(probes)))
         yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["a", "b"])
 
     return (
         tiles.repartition(shuffle_partitions(tiles.sparkSession), "bucket", "tile")
-        .sortWithinPartitions("bucket", "tile")
+        .sortWithinPartitions("bucket", "tile", F.desc("probe"))
         .mapInArrow(compare, "a long, b long")
     )
+
+
+def _stretches(tile: Iterable[_Seat], tile_shingles: int) -> Iterator[list[_Seat]]:
+    """A tile's probes, which come first, with each run of about `tile_shingles` of the others."""
+    probes, others, weight = [], [], 0
+    for seat in tile:
+        if seat.probe:
+            probes.append(seat)
+            continue
+        if weight >= tile_shingles:
+            yield probes + others
+            others, weight = [], 0
+        others.append(seat)
+        weight += seat.n_shingles
+    yield probes + others

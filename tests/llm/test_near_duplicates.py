@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cardwarden.llm import near_duplicates
 from cardwarden.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from cardwarden.llm.shingles import Similarity
 from tests.llm.corpus import by_id, documents, jumbles, odd_texts, prose
@@ -55,6 +56,15 @@ def test_groups_equal_those_of_all_pairs(spark, tile_shingles):
     assert by_id(groups, "n_shingles", "component_id", "kept") == all_pairs_groups(texts)
 
 
+def test_a_column_far_longer_than_a_tile_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MAX_COLUMNS_PER_TASK", 1)
+    two_tasks = spark.newSession()
+    two_tasks.conf.set("spark.sql.shuffle.partitions", "2")
+    texts = tangled_texts()
+    groups = group_near_duplicates(documents(two_tasks, texts), tile_shingles=1500)
+    assert by_id(groups, "n_shingles", "component_id", "kept") == all_pairs_groups(texts)
+
+
 def test_exactly_the_threshold_links(spark):
     texts = [prose(1, 104), prose(1, 79), prose(2, 104), prose(2, 78), prose(3, 8), prose(3, 7)]
     groups = group_near_duplicates(documents(spark, texts))

@@ -30,25 +30,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.toDF("a", "b").where("a != b")
     ordered = pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    edges, moved = materialize_measured(ordered, "components", F.count("*"))
-    while moved:
+    edges = materialize(ordered, "components")
+    while not _are_stars(edges):
         below_low = _lowest_neighbours(edges).withColumnRenamed("high", "low")
         lifted = join_null_safe(edges, below_low, ["low"], "left").selectExpr(
-            "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+            "high", "coalesce(lowest, low) AS low"
         )
         gathered = join_null_safe(lifted, _lowest_neighbours(lifted), ["high"], "inner").selectExpr(
-            "IF(low = lowest, high, low) AS high",
-            "lowest AS low",
-            "moved OR low != lowest AS moved",
+            "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
-        merged = gathered.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        earlier = edges
-        edges, moved = materialize_measured(merged, "components", F.count_if("moved"))
+        earlier, edges = edges, materialize(gathered.distinct(), "components")
         release(earlier)
     roots = edges.selectExpr("low AS node", "low AS component").distinct()
     return roots.union(edges.select("high", "low"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other, so that no step would move it."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS between_two"))
+    return nodes.where("between_two").isEmpty()
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, from banded min-max signatures and exact confirmation.
 
-The groups are those that comparing all pairs within every bucket would give, but no pairs are
+Every link that comparing all pairs within every bucket would find takes effect, but no pairs are
 listed and no bucket is capped:
 
 1. Documents with equal shingle sets become one node.
@@ -8,7 +8,8 @@ listed and no bucket is capped:
    of near copies of any size in linear work.
 3. Where a bucket still holds several components, a node drops out if too few of its shingles occur
    in any other component. That settles documents that merely share a passage, again in linear work.
-4. What remains is compared exhaustively across components, in tiles of bounded size.
+4. What remains is compared exhaustively across components, in tiles of bounded size. Buckets that
+   hold much the same nodes are pooled first, so that two texts do not meet once for every band.
 """
 
 from collections.abc import Iterable, Iterator
@@ -123,24 +124,29 @@ def _components(
     candidates, count = materialize_measured(_candidates(nodes), "candidates", F.count("*"))
     text = whole_text().cast("binary").alias("text")
     every_text = docs.select("doc_id", text_version().alias("version"), text)
-    likely = build_prefilter(candidates, ["doc_id"], count).thin(every_text, ["doc_id"])
-    texts = materialize(likely.join(candidates, IDENTITY).select("node", "text"), "texts")
+    candidate_texts = _texts_of(candidates.select("node", *IDENTITY), count, every_text, IDENTITY)
 
-    def confirmed(seats: DataFrame) -> tuple[DataFrame, int]:
-        tiles = _tiles(materialize(seats, "seats"), texts, tile_shingles)
-        return materialize_measured(_links(tiles, similarity, tile_shingles), "links", F.count("*"))
+    def confirmed(seats: DataFrame, texts: DataFrame) -> DataFrame:
+        tiles = _tiles(materialize(seats, "seats"), texts.select("node", "text"), tile_shingles)
+        return _links(tiles, similarity, tile_shingles)
 
-    star_links, _ = confirmed(_stars(candidates, similarity))
-    components = connected_components(star_links)
+    components = connected_components(confirmed(_stars(candidates, similarity), candidate_texts))
     labelled = candidates.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     unsettled, count = materialize_measured(_unsettled(labelled), "unsettled", F.count("*"))
     if not count:
         return components
+    texts = _texts_of(unsettled.select("node", "component"), count, candidate_texts, ["node"])
     viable = materialize(_sharing_enough(unsettled, texts, similarity), "viable")
-    further_links, count = confirmed(_mixed_buckets(viable))
-    return connected_components(components.union(further_links)) if count else components
+    further_links = confirmed(_pooled(_mixed_buckets(viable)), texts)
+    return connected_components(components.union(further_links))
+
+
+def _texts_of(nodes: DataFrame, count: int, texts: DataFrame, keys: list[str]) -> DataFrame:
+    """Store `count` nodes with their `text`. Few other texts get as far as the join."""
+    likely = build_prefilter(nodes, keys[:1], count).thin(texts, keys[:1])
+    return materialize(likely.join(nodes, keys), "texts")
 
 
 def _seats(nodes: DataFrame, *columns: str) -> DataFrame:
@@ -184,7 +190,22 @@ def _mixed_buckets(nodes: DataFrame, min_nodes: int = 2) -> DataFrame:
         mixed=F.min("component") != F.max("component"),
         leading=F.max_by("component", "centrality"),
     )
-    return seats.withColumn("probe", F.expr("component != leading")).drop(GROUP_ROWS)
+    return seats.withColumn("probe", F.expr("component != leading"))
+
+
+def _pooled(seats: DataFrame) -> DataFrame:
+    """Make one bucket of all that a component leads, unless that takes more comparisons.
+
+    A cloud of near copies fills the same buckets band after band and is pooled. A long chain meets
+    other nodes in each of its buckets, which stay as they are.
+    """
+    seat = ["node", "n_shingles", "component", "probe"]
+    members = seats.groupBy("leading", *seat).agg(
+        F.collect_list("bucket").alias("buckets"), F.sum(GROUP_ROWS).alias("partners")
+    )
+    pays = F.count("*") <= F.avg(F.when(F.col("probe"), F.col("partners")))
+    pools = with_group_summary(materialize(members, "members"), "leading", "node", pays=pays)
+    return pools.selectExpr("explode(IF(pays, array(leading), buckets)) AS bucket", *seat)
 
 
 def _unsettled(labelled: DataFrame) -> DataFrame:
@@ -199,7 +220,7 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
 def _sharing_enough(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that have enough shingles in common with other components to link with one."""
     shingle = F.explode(map_texts(similarity.shingle_sets, "array<long>")).alias("shingle")
-    shingles = texts.join(nodes, "node").select("node", "component", shingle)
+    shingles = texts.select("node", "component", shingle)
     crossing = F.min("component") != F.max("component")
     shared = with_group_summary(shingles, "shingle", "node", F.col("crossing"), crossing=crossing)
     enough = F.expr(f"100 * count >= {similarity.percent} * n_shingles")

@@ -65,6 +65,20 @@ def test_a_column_far_longer_than_a_tile_loses_no_link(spark, monkeypatch):
     assert by_id(groups, "n_shingles", "component_id", "kept") == all_pairs_groups(texts)
 
 
+def test_the_buckets_of_a_cloud_are_pooled_and_those_of_a_chain_are_not(spark):
+    cloud = [(0, 0, 9, [100, 101, 102]), (1, 0, 9, [100, 101]), (2, 2, 1, [100, 101, 102])]
+    chain = [(10 + n, 10, 9, [200 + n]) for n in range(3)]
+    beside_chain = [(20 + n, 20 + n, 1, [200 + n]) for n in range(3)]
+    nodes = spark.createDataFrame(
+        cloud + chain + beside_chain,
+        "node long, component long, centrality long, buckets array<long>",
+    ).selectExpr("*", "50 AS n_shingles")
+    seats = near_duplicates._pooled(near_duplicates._mixed_buckets(nodes))
+    expected = [(0, 0, False), (0, 1, False), (0, 2, True)]
+    expected += [(200 + n, first + n, first == 20) for n in range(3) for first in (10, 20)]
+    assert bag(seats, "bucket", "node", "probe") == dict.fromkeys(expected, 1)
+
+
 def test_exactly_the_threshold_links(spark):
     texts = [prose(1, 104), prose(1, 79), prose(2, 104), prose(2, 78), prose(3, 8), prose(3, 7)]
     groups = group_near_duplicates(documents(spark, texts))

@@ -5,6 +5,7 @@ words. So pieces are counted once per distinct pre-token, joined to each documen
 frequencies and summed.
 """
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from cardwarden.storage.scratch import materialize
 # Large chunks share more of their words.
 CHUNK_BYTES = 2**22
 MAX_BROADCAST_PRE_TOKENS = 2**18
+KEY_BYTES = 64
 
 
 def count_tokens(
@@ -32,7 +34,8 @@ def count_tokens(
 
     No begin or end token is added, and a special token's string in a text counts as that token.
     The commonest pre-tokens, at most `max_broadcast`, are joined where the texts are read. Only
-    the rest is shuffled, and none of it can be a hot key.
+    the rest is shuffled, and none of it can be a hot key. However long a pre-token is, it is joined
+    by a key of at most `KEY_BYTES`, which bounds the broadcast.
 
     Texts count whole, and null or empty ones as 0. Rows with a null or repeated id each get their
     own text's count. Other columns are ignored; no rows give no rows.
@@ -77,7 +80,7 @@ def count_tokens(
 
 
 def _vocabulary(docs: DataFrame, definition: Broadcast) -> DataFrame:
-    """Each distinct `pre_token`, the number of `documents` that have it, and its `pieces`."""
+    """The key of each distinct `pre_token`, how many `documents` have it, and its `pieces`."""
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,15 +94,23 @@ def _vocabulary(docs: DataFrame, definition: Broadcast) -> DataFrame:
         count = load_pre_tokenizer(definition.value).pieces
         return pa.array(map(count, pre_tokens.to_pylist()), pa.int64())
 
+    keys = F.arrow_udf(_keys, "string")
     return (
         docs.select(whole_text().alias("text"))
         .mapInArrow(document_counts, "pre_token string, documents long")
         .groupBy("pre_token")
         .agg(F.sum("documents").alias("documents"))
-        .withColumn("pieces", pieces("pre_token"))
+        .withColumns({"pieces": pieces("pre_token"), "pre_token": keys("pre_token")})
     )
 
 
+def _keys(pre_tokens: pa.Array) -> pa.Array:
+    """A short pre-token is its own key. A long one has a digest, which no short one can equal."""
+    is_long = pc.greater_equal(pc.binary_length(pre_tokens), KEY_BYTES)
+    digests = (hashlib.sha256(it.as_buffer()).hexdigest() for it in pre_tokens.filter(is_long))
+    return pc.replace_with_mask(pre_tokens, is_long, pa.array(digests, pre_tokens.type))
+
+
 def _rare_limit(vocabulary: DataFrame, max_broadcast: int) -> int:
     """A number of documents that at most `max_broadcast` pre-tokens exceed.
 
@@ -121,13 +132,13 @@ def _tally(definition: Broadcast, common: Broadcast) -> Column:
 
     def tally(texts: list[bytes]) -> pa.Array:
         found = load_pre_tokenizer(definition.value).frequencies(pa.array(texts, pa.string()))
-        places = pc.index_in(found.vocabulary, common.value["pre_token"])
+        keys = _keys(found.vocabulary)
+        places = pc.index_in(keys, common.value["pre_token"])
         pieces = common.value["pieces"].take(places).fill_null(-1).to_numpy()[found.entries]
         rare = pieces < 0
         sums = np.bincount(found.texts, np.where(rare, 0, pieces) * found.counts, len(texts))
         entries = pa.StructArray.from_arrays(
-            [found.vocabulary.take(found.entries[rare]), found.counts[rare]],
-            ["pre_token", "frequency"],
+            [keys.take(found.entries[rare]), found.counts[rare]], ["pre_token", "frequency"]
         )
         offsets = np.searchsorted(found.texts[rare], np.arange(len(texts) + 1))
         return pa.StructArray.from_arrays(

@@ -54,6 +54,15 @@ def test_counts_equal_the_library(spark, name, max_broadcast):
     assert by_id(counts, "n_bytes", "n_tokens") == library_counts(file, [it or "" for it in texts])
 
 
+def test_long_pre_tokens_do_not_enlarge_the_broadcast(spark, monkeypatch):
+    texts = [f"{'ab' * 20_000}{last} {'z' * 63} {'z' * 64} {'é' * 16}" for last in "aabc"]
+    sent, send = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda it: sent.append(it) or send(it))
+    counts = count_tokens(documents(spark, texts), word_tokenizer_file())
+    assert by_id(counts, "n_bytes", "n_tokens") == library_counts(word_tokenizer_file(), texts)
+    assert sent[-1].num_rows == 6 and sent[-1].nbytes < 1000
+
+
 def test_the_token_report_of_the_sample(spark, sample_dir):
     texts = by_id(read_documents(spark, sample_dir("sf0.001")), "text")
     expected = [(*it, it[1] > 2048) for it in library_counts(word_tokenizer_file(), texts)]

@@ -5,7 +5,8 @@ has many virtual nodes on a ring, and a row belongs to the first clockwise from
 shard is full, the row continues clockwise. Adding a shard or some rows therefore moves few others.
 
 The ring is divided into a fixed number of cells. Where the rows go is worked out from each cell's
-count alone, and every row then looks up its rank within its cell.
+count alone, and every row then looks up its rank within its cell. Cell numbers beyond the last go
+round the ring again, so that the parts of one hot key can be ranked apart and yet start together.
 """
 
 import bisect
@@ -17,10 +18,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import unused_name
+from cardwarden.operators.salting import MIN_PART_ROWS
+from cardwarden.storage.scratch import materialize
+
+# A key is split once it has as many rows as this number of ordinary cells.
+CELLS_PER_PART = 4
 
 
 class Placement(NamedTuple):
@@ -78,7 +84,7 @@ class Ring:
                 waiting[cell] -= taken
                 loads[shard] += taken
 
-        homes = {cell: bisect.bisect_left(nodes, (cell, 0)) for cell in waiting}
+        homes = {cell: bisect.bisect_left(nodes, (cell % self.cells, 0)) for cell in waiting}
         for cell, home in homes.items():
             offer(cell, home)
         for cell, node in homes.items():
@@ -95,15 +101,19 @@ def _point(name: str) -> float:
 def assign_shards(rows: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add each row's `shard` and `slot`, which numbers a shard's rows from 0 in scattered order.
 
-    Only the `keys` decide; they should identify a row, and then no source or group of copies can
-    crowd a cell. Null keys are hashed like any value. Rows that tie in all keys still get a slot
-    each, in no set order, so the balance always holds. An empty table stays empty, and columns
-    named `shard` or `slot` are replaced. `rows` is read twice and must not change in between.
+    Only the `keys` decide, and null ones are hashed like any value. Rows that tie in all keys still
+    get a slot each, in no set order, so the balance always holds; many such rows are ranked by many
+    tasks. An empty table stays empty, and columns named `shard` or `slot` are replaced. `rows` is
+    read more than once and must not change in between.
     """
-    position = F.xxhash64(*keys)
-    cell = F.pmod(position, F.lit(ring.cells))
-    counts = rows.groupBy(cell.alias("cell")).count().toArrow().to_pydict()
-    placements = ring.place(dict(zip(counts["cell"], counts["count"])))
+    position, cell_name = F.xxhash64(*keys), unused_name(rows, "cell")
+    rows, cell = rows.withColumn(cell_name, F.pmod(position, F.lit(ring.cells))), F.col(cell_name)
+    counts = _counts(rows, cell_name)
+    part_rows = max(MIN_PART_ROWS, CELLS_PER_PART * math.ceil(sum(counts.values()) / ring.cells))
+    if max(counts.values(), default=0) > part_rows:
+        rows = _deal_hot_keys(rows, position, cell_name, ring.cells, part_rows)
+        counts = _counts(rows, cell_name)
+    placements = ring.place(counts)
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
     plan = rows.sparkSession.createDataFrame(pa.table(list(columns), list(Placement._fields)))
 
@@ -118,10 +128,32 @@ def assign_shards(rows: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",)
             (cell == place["cell"]) & within.between(0, place["count"] - 1),
         )
         .withColumns({"shard": place["shard"].cast("int"), "slot": place["first_slot"] + within})
-        .drop(rank_name, place_name)
+        .drop(cell_name, rank_name, place_name)
     )
 
 
+def _counts(rows: DataFrame, cell: str) -> dict[int, int]:
+    return dict(zip(*rows.groupBy(cell).count().toArrow().to_pydict().values()))
+
+
+def _deal_hot_keys(
+    rows: DataFrame, position: Column, cell: str, cells: int, part_rows: int
+) -> DataFrame:
+    """Deal the rows of each key that has over `part_rows` into further turns of its `cell`.
+
+    There are fewer such keys, and fewer parts of them, than `cells`. Their rows may be equal in
+    every column, so they are dealt as they come and then stored, which fixes the deal for retries.
+    """
+    sizes = rows.groupBy(position.alias("position")).count().where(F.col("count") > part_rows)
+    name = unused_name(rows, "hot")
+    hot_keys = materialize(sizes.select(F.struct("*").alias(name)), "hot_keys")
+    hot = F.col(name)
+    marked = rows.join(F.broadcast(hot_keys), position == hot["position"], "left")
+    turn = 1 + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(hot["count"] / part_rows))
+    dealt = marked.where(hot.isNotNull()).withColumn(cell, F.col(cell) + turn * cells).drop(name)
+    return marked.where(hot.isNull()).drop(name).union(materialize(dealt, "hot_rows"))
+
+
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write `assign_shards`' result to a new folder: one subfolder per shard, in slot order."""
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwarden.llm.jobs import shard_manifest
 from cardwarden.llm.sharding import Ring, assign_shards, write_shards
-from tests.llm.corpus import as_dataset, by_id, documents
+from tests.llm.corpus import as_dataset, by_id, documents, with_clashing_columns
+from tests.support.compare import bag
 
 
 def shards_of(spark, count, ring):
@@ -29,6 +31,19 @@ def test_counts_are_at_most_one_apart(spark, ring, ids):
     assert_balanced_and_gapless(rows, ring.shards)
 
 
+def test_identical_rows_are_ranked_in_many_tasks_and_start_from_one_shard(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = session.range(30_000).selectExpr("IF(id < 15000, NULL, id) AS doc_id")
+    assigned = assign_shards(with_clashing_columns(ids), Ring(16))
+    rows = assigned.select("doc_id", "shard", "slot", F.spark_partition_id()).collect()
+    assert Counter(row[:1] for row in rows) == bag(ids)
+    assert_balanced_and_gapless(rows, 16)
+    assert max(Counter(task for *_, task in rows).values()) < 7500
+    roomy = assign_shards(ids, Ring(16, slack=100))
+    assert roomy.where("doc_id IS NULL").select("shard").distinct().count() == 1
+
+
 def test_only_the_overflow_leaves_its_own_shard(spark):
     unbounded = shards_of(spark, 16_000, Ring(16, slack=100))
     for slack in (0, 0.02):

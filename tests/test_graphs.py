@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations, product
 
 import pytest
@@ -38,13 +39,14 @@ def distances_from(origin):
 @pytest.fixture
 def writes(monkeypatch):
     """How often each kind of intermediate result is stored, which counts the iterations."""
-    counts, store = Counter(), graph.materialize_measured
+    counts = Counter()
 
-    def counting(rows, label, measure):
+    def counting(store, rows, label, *measure):
         counts[label] += 1
-        return store(rows, label, measure)
+        return store(rows, label, *measure)
 
-    monkeypatch.setattr(graph, "materialize_measured", counting)
+    for store in (graph.materialize, graph.materialize_measured):
+        monkeypatch.setattr(graph, store.__name__, partial(counting, store))
     return counts
 
 
@@ -56,7 +58,7 @@ def test_components_of_a_long_chain_take_few_iterations(spark, writes):
             expected.update(dict.fromkeys(reached, min(reached)))
     edges = frame(spark, "a string, b string", [*EDGES, EDGES[0], ("loop", "loop")])
     assert bag(graph.connected_components(edges)) == Counter(expected.items())
-    assert writes["components"] <= 15
+    assert 1 < writes["components"] <= 15
 
 
 def test_distances_along_a_long_chain_take_few_iterations(spark, writes):
@@ -68,7 +70,7 @@ def test_distances_along_a_long_chain_take_few_iterations(spark, writes):
     seeds = frame(spark, "node string, origin string", [(it, it) for it in origins])
     found = graph.nearest_origins(frame(spark, "a string, b string", EDGES), seeds)
     assert bag(found) == Counter((node, *label) for node, label in expected.items())
-    assert writes["hops"] <= 15
+    assert 1 < writes["hops"] <= 15
 
 
 def test_peeling_a_core_follows_knock_on_losses(spark):

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.graphs.traffic import KINDS, card_uses
-from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.hot_keys import Sample, sample_of
+from cardwarden.operators.joins import join_null_safe, join_spread
 from cardwarden.rules.links import with_card
 from cardwarden.storage.scratch import materialize, materialize_measured, release
 
@@ -58,10 +59,8 @@ def uses_outside_community(transactions: DataFrame) -> DataFrame:
     `pair_uses` says how often that card used that terminal: a single use stands out most.
     """
     crossing = label_edges(transactions).where("card_community != terminal_community")
-    return (
-        with_card(transactions)
-        .join(crossing, list(KINDS))
-        .selectExpr("trans_id", *KINDS, "card_community", "terminal_community", "uses AS pair_uses")
+    return join_spread(with_card(transactions), crossing, KINDS, "inner", "trans_id").selectExpr(
+        "trans_id", *KINDS, "card_community", "terminal_community", "uses AS pair_uses"
     )
 
 
@@ -71,21 +70,22 @@ def label_edges(transactions: DataFrame) -> DataFrame:
     # Repeated use counts, but less and less. Whole-number weights make every sum repeatable.
     weighted = pairs.withColumn("weight", F.ceil(100 * F.log1p("uses")))
     edges, total = materialize_measured(weighted, "uses", F.sum("weight"))
-    total = float(total or 1)
+    total, sample = float(total or 1), sample_of(edges, KINDS)
     strengths = {kind: edges.groupBy(kind).agg(F.sum("weight").alias("strength")) for kind in KINDS}
     for kind, nodes in strengths.items():
-        edges = join_null_safe(edges, nodes.toDF(kind, f"{kind}_strength"), [kind], "inner")
+        edges = _with_end(edges, nodes.toDF(kind, f"{kind}_strength"), sample)
     edges = materialize(edges, "uses")
 
     terminals = strengths["terminal"].withColumn("community", F.col("terminal"))
     best, best_choices, best_modularity = None, (), -1.0
     while True:
-        cards = _choose(edges, "card", terminals, total)
+        cards = _choose(edges, "card", terminals, total, sample)
         release(terminals)
-        terminals = _choose(edges, "terminal", cards, total)
+        terminals = _choose(edges, "terminal", cards, total, sample)
         labelled = edges
         for kind, nodes in zip(KINDS, (cards, terminals)):
-            labelled = labelled.join(nodes.selectExpr(kind, f"community AS {kind}_community"), kind)
+            choices = nodes.selectExpr(kind, f"community AS {kind}_community")
+            labelled = _with_end(labelled, choices, sample)
         ties, modularity = materialize_measured(
             _ties(labelled, total),
             "ties",
@@ -101,11 +101,20 @@ def label_edges(transactions: DataFrame) -> DataFrame:
         terminals = _merge(terminals, ties)
 
 
-def _choose(edges: DataFrame, kind: str, others: DataFrame, total: float) -> DataFrame:
+def _with_end(edges: DataFrame, nodes: DataFrame, sample: Sample) -> DataFrame:
+    """Add the columns of each edge's card or terminal, whichever the first of `nodes` holds."""
+    kind = nodes.columns[0]
+    (opposite,) = set(KINDS) - {kind}
+    return join_spread(edges, nodes, [kind], "inner", opposite, sample)
+
+
+def _choose(
+    edges: DataFrame, kind: str, others: DataFrame, total: float, sample: Sample
+) -> DataFrame:
     """Each node of one `kind` in the community where its traffic most exceeds chance."""
     volumes = others.groupBy("community").agg(F.sum("strength").alias("volume"))
     votes = (
-        edges.join(others.drop("strength"), others.columns[0])
+        _with_end(edges, others.drop("strength"), sample)
         .groupBy(kind, F.col(f"{kind}_strength").alias("strength"), "community")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.text import full_name
 from cardwarden.operators.graph import connected_components, nearest_origins
-from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.joins import join_spread
 from cardwarden.operators.similarity import one_edit_apart
 from cardwarden.session import shuffle_partitions
 from cardwarden.storage.scratch import materialize
@@ -34,7 +34,7 @@ def shared_identifiers(clients: DataFrame) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
-    return join_null_safe(held, shared, ["identifier"], "inner")
+    return join_spread(held, shared, ["identifier"], "inner", "client_id")
 
 
 def find_rings(clients: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def find_rings(clients: DataFrame) -> DataFrame:
     edges = shared_identifiers(clients).select("client_id", "anchor")
     members = connected_components(edges).toDF("client_id", "ring_id")
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return join_null_safe(members, sizes, ["ring_id"], "inner")
+    return join_spread(members, sizes, ["ring_id"], "inner", "client_id")
 
 
 def distance_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -58,9 +58,10 @@ def distance_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFrame
     bridges = held.groupBy("client_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     seeds = held.join(listed, "client_id").withColumnRenamed("client_id", "origin")
     reached = nearest_origins(bridges.where("a != b").select("a", "b"), seeds)
+    holders = join_spread(held, reached, ["node"], "inner", "client_id")
     return (
         listed.selectExpr("client_id", "0 AS hops", "client_id AS nearest_listed")
-        .union(held.join(reached, "node").selectExpr("client_id", "hops + 1", "origin"))
+        .union(holders.selectExpr("client_id", "hops + 1", "origin"))
         .groupBy("client_id")
         .agg(F.min(F.struct("hops", "nearest_listed")).alias("nearest"))
         .select("client_id", "nearest.*")

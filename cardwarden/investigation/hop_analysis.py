@@ -1,17 +1,19 @@
 """Looking closer at the two-city rule: evidence, routes, other limits and moved terminals."""
 
 from collections.abc import Sequence
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import MICROS_PER_SECOND, TIME_ORDER, as_seconds, event_day, micros
 from cardwarden.operators.frames import union_all
-from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.hot_keys import NO_SAMPLE, Sample, sample_of
+from cardwarden.operators.joins import join_spread
 from cardwarden.operators.windows import Lag, RangeSum, with_range_sums, with_sequence
-from cardwarden.rules.city_hop import hops_within, known_card_hops, locate, with_hop_gap
+from cardwarden.rules.city_hop import hops_within, known_card_hops, locate_with_sample, with_hop_gap
 from cardwarden.rules.definitions import LIMITS_IN_FORCE
-from cardwarden.rules.links import on_known_cards, with_card
+from cardwarden.rules.links import on_known_cards, sample_transactions, with_card
 from cardwarden.sources.inputs import Bank
 from cardwarden.storage.scratch import materialize
 from cardwarden.warehouse.changes import daily_snapshots
@@ -51,10 +53,11 @@ def hop_evidence(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> Data
     """
     hits = _stored_hops(bank, seconds)
     evidence, leaders = _with_partner_count(hits, seconds), _instant_leaders(hits)
+    keys, sample = ["card", "instant"], sample_of(hits, ["trans_id"])
     for side, instant in (("earlier", "micros - hop_gap"), ("later", "micros + hop_gap")):
-        asking = evidence.withColumn("instant", F.expr(instant))
+        asking = methodcaller("withColumn", "instant", F.expr(instant))
         evidence = (
-            join_null_safe(asking, leaders, ["card", "instant"], "left")
+            join_spread(asking(evidence), leaders, keys, "left", "trans_id", sample.through(asking))
             .withColumn(side, F.expr("IF(leader.city != city, leader, runner_up)"))
             .drop("leader", "runner_up")
         )
@@ -85,11 +88,11 @@ def _instant_leaders(hits: DataFrame) -> DataFrame:
 def hop_routes(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFrame:
     """Card movements between each ordered pair of cities, and how many were implausibly fast."""
     lags = {"from_city": Lag("city"), "left_at": Lag("micros")}
-    located = locate(bank.transactions, bank.terminals)
-    steps = with_sequence(located, ["card"], TIME_ORDER, lags=lags)
+    located, sample = locate_with_sample(bank)
+    steps = with_sequence(located, ["card"], TIME_ORDER, lags=lags, sample=sample)
     moves = steps.where("from_city != city").withColumn("hop_gap", F.expr("micros - left_at"))
     return (
-        on_known_cards(moves, bank.cards)
+        on_known_cards(moves, bank.cards, sample)
         .groupBy("from_city", F.col("city").alias("to_city"))
         .agg(
             F.count("*").alias("moves"),
@@ -102,8 +105,8 @@ def hop_routes(bank: Bank, seconds: int = LIMITS_IN_FORCE.hop_seconds) -> DataFr
 
 def sweep_hop_limits(bank: Bank, limits: Sequence[int] = SWEPT_LIMITS) -> DataFrame:
     """The transactions and cards that each time limit would flag, all from one pass."""
-    located = locate(bank.transactions, bank.terminals)
-    gaps = with_hop_gap(located, carry=()).where(hops_within(max(limits)))
+    located, sample = locate_with_sample(bank)
+    gaps = with_hop_gap(located, carry=(), sample=sample).where(hops_within(max(limits)))
     per_card = gaps.groupBy("card").agg(
         *(F.count_if(hops_within(limit)).alias(f"within_{limit}") for limit in limits)
     )
@@ -128,18 +131,28 @@ def hops_then_and_now(
     was caused or hidden by a terminal that moved.
     """
     readings = ("then", "now")
-    placed = (
-        with_card(bank.transactions)
-        .where("card IS NOT NULL AND trans_date IS NOT NULL")
-        .select("trans_id", "card", "terminal", micros(), event_day())
-        .join(materialize(_terminal_stays(bank.terminals, snapshots), "stays"), "terminal")
-        .where("coalesce(since <= event_day, true) AND coalesce(event_day < until, true)")
-    )
     cities = ", ".join(f"'{reading}', city_{reading}" for reading in readings)
-    located = placed.selectExpr("*", f"stack(2, {cities}) AS (reading, city)").dropna(subset="city")
-    gaps = with_hop_gap(located, ["trans_id", "city_then", "city_now"], keys=["card", "reading"])
+    stays = materialize(_terminal_stays(bank.terminals, snapshots), "stays")
+
+    def locate_twice(transactions: DataFrame, sample: Sample = NO_SAMPLE) -> DataFrame:
+        uses = with_card(transactions).dropna(subset=["card", "terminal", "trans_date"])
+        timed = uses.select("trans_id", "card", "terminal", micros(), event_day())
+        return (
+            join_spread(timed, stays, ["terminal"], "inner", "trans_id", sample)
+            .where("coalesce(since <= event_day, true) AND coalesce(event_day < until, true)")
+            .selectExpr("*", f"stack(2, {cities}) AS (reading, city)")
+            .dropna(subset="city")
+        )
+
+    sample = sample_transactions(bank.transactions)
+    gaps = with_hop_gap(
+        locate_twice(bank.transactions, sample),
+        ["trans_id", "city_then", "city_now"],
+        sample.through(locate_twice),
+        keys=["card", "reading"],
+    )
     return (
-        on_known_cards(gaps.where(hops_within(seconds)), bank.cards)
+        on_known_cards(gaps.where(hops_within(seconds)), bank.cards, sample.through(with_card))
         .groupBy("trans_id", "city_then", "city_now")
         .agg(*(F.expr(f"bool_or(reading = '{it}') AS hit_{it}") for it in readings))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.amounts import rejected
 from cardwarden.functions.times import duration
-from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.joins import join_spread
 from cardwarden.rules.definitions import BEHAVIOUR_RULES
 from cardwarden.rules.hits import find_hits
 from cardwarden.rules.links import with_card
@@ -36,7 +36,7 @@ def score_terminals(bank: Bank) -> DataFrame:
     worst_first = Window.partitionBy("terminal_city").orderBy(F.desc("flagged"))
     city_rank = (F.sum("count").over(worst_first) - F.col("count") + 1).cast("int")
     ranks = scores.groupBy("terminal_city", "flagged").count().withColumn("city_rank", city_rank)
-    return join_null_safe(scores, ranks, ["terminal_city", "flagged"], "inner").selectExpr(
+    return join_spread(scores, ranks, ["terminal_city", "flagged"], "inner", "terminal").selectExpr(
         "terminal AS terminal_id",
         "terminal_city",
         "transactions",
@@ -57,7 +57,7 @@ def points_of_compromise(
     lead_time = F.col("first_hit") - F.col("trans_date")
     exposed = (lead_time > duration(0)) & (lead_time <= duration(lookback_seconds))
     return (
-        join_null_safe(uses, materialize(victims, "victims"), ["card"], "left")
+        join_spread(uses, materialize(victims, "victims"), ["card"], "left", "trans_id")
         .groupBy("terminal", "card")
         .agg(F.bool_or(exposed).alias("exposed"))
         .groupBy("terminal")

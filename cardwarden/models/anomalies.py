@@ -8,7 +8,7 @@ without itself, and thin profiles lean on a prior. Scores are surprisals in nats
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.joins import join_spread
 from cardwarden.operators.lookups import as_lookup
 from cardwarden.rules.links import card_holders, with_card, with_terminal
 from cardwarden.sources.inputs import Bank
@@ -74,7 +74,7 @@ def score_anomalies(described: DataFrame, profiles: DataFrame) -> DataFrame:
     scores = [F.coalesce(it, F.lit(0.0)).alias(f"{name}_score") for name, it in parts.items()]
     ranked = (F.struct(F.col(f"{it}_score").alias("size"), F.lit(it).alias("name")) for it in parts)
     return (
-        join_null_safe(described, profiles, ["holder", "terminal_city"], "left")
+        join_spread(described, profiles, ["holder", "terminal_city"], "left", "trans_id")
         .select("trans_id", "client_id", *scores)
         .withColumn("score", sum(F.col(f"{name}_score") for name in parts))
         .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*ranked)["name"]))

@@ -1,16 +1,18 @@
 """Iterative graph algorithms as joins and aggregations over edge lists.
 
-No step collects a node's neighbours: a hub is handled by partial aggregation and by joins that
-adaptive execution can split. Iterations are stored in scratch space, which keeps plans short and
+No step collects a node's neighbours: a hub is handled by partial aggregation and by joins that deal
+its edges over many tasks. Iterations are stored in scratch space, which keeps plans short and
 survives the loss of executors. Each copy is removed once the next one stands.
 """
 
 from functools import partial
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.joins import join_null_safe
+from cardwarden.operators.hot_keys import sample_of
+from cardwarden.operators.joins import join_spread
 from cardwarden.session import run_together
 from cardwarden.storage.scratch import materialize, materialize_measured, release
 
@@ -32,11 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     edges = materialize(ordered, "components")
     while not _are_stars(edges):
+        sample = sample_of(edges, edges.columns)
         below_low = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-        lifted = join_null_safe(edges, below_low, ["low"], "left").selectExpr(
-            "high", "coalesce(lowest, low) AS low"
+        lifted = join_spread(edges, below_low, ["low"], "left", "high", sample).selectExpr(
+            "high", "low AS via", "coalesce(lowest, low) AS low"
         )
-        gathered = join_null_safe(lifted, _lowest_neighbours(lifted), ["high"], "inner").selectExpr(
+        below_high = _lowest_neighbours(lifted)
+        gathered = join_spread(lifted, below_high, ["high"], "inner", "via", sample).selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
         earlier, edges = edges, materialize(gathered.distinct(), "components")
@@ -84,7 +88,7 @@ def nearest_origins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def _relax(labels: DataFrame, routes: DataFrame) -> DataFrame:
     """Each node's best label after one step along every route, marked `fresh` if it improved."""
-    offers = routes.join(labels, "node").selectExpr(
+    offers = join_spread(routes, labels, ["node"], "inner", "other").selectExpr(
         "other", "struct(label.hops + length AS hops, label.origin)", "true"
     )
     return (
@@ -108,12 +112,12 @@ def bipartite_core(edges: DataFrame, degree: int) -> DataFrame:
     The two columns are the two sides. Nodes with too few edges are peeled off side by side.
     """
     edges, remaining = materialize_measured(edges.distinct(), "core", F.count("*"))
-    before = None
+    before, sample = None, sample_of(edges, edges.columns)
     while remaining and remaining != before:
         before, earlier = remaining, edges
-        for side in edges.columns:
+        for side, other in permutations(edges.columns):
             dense = edges.groupBy(side).count().where(F.col("count") >= degree)
-            edges = join_null_safe(edges, dense, [side], "left_semi")
+            edges = join_spread(edges, dense, [side], "left_semi", other, sample)
         edges, remaining = materialize_measured(edges, "core", F.count("*"))
         release(earlier)
     return edges
@@ -133,17 +137,13 @@ def personalized_page_rank(
     # The iterations shuffle and sort numbers instead of names. Storing the numbers fixes them.
     numbered = degrees.withColumn("id", F.monotonically_increasing_id())
     nodes, seed_count = materialize_measured(numbered, "nodes", F.count("seed"))
-    flows = materialize(
-        arcs.join(nodes, "node")
-        .join(nodes.selectExpr("node AS other", "id AS target"), "other")
-        .select("id", "target", ((1 - restart) / F.col("count")).alias("share")),
-        "flows",
-    )
+    flows = materialize(_flows(arcs, nodes, 1 - restart), "flows")
+    sample = sample_of(flows, ["id", "target"])
     scores = nodes.where("seed = 1").select("id", F.lit(1 / max(seed_count, 1)).alias("score"))
     returned = scores.withColumn("score", restart * F.col("score"))
     stored = scores
     for step in range(1, iterations + 1):
-        sent = join_null_safe(flows, scores, ["id"], "inner")
+        sent = join_spread(flows, scores, ["id"], "inner", "target", sample)
         passed = sent.selectExpr("target", "score * share")
         scores = returned.union(passed).groupBy("id").agg(F.sum("score").alias("score"))
         if step % STEPS_PER_STORE == 0:
@@ -151,3 +151,13 @@ def personalized_page_rank(
             release(stored)
             stored = scores
     return nodes.join(scores, "id", "left").select("node", "score").fillna({"score": 0.0})
+
+
+def _flows(arcs: DataFrame, nodes: DataFrame, passed_on: float) -> DataFrame:
+    """Each arc from `id` to `target`, with the `share` of its source's score that it carries."""
+    sample = sample_of(arcs, arcs.columns)
+    targets = nodes.selectExpr("node AS other", "id AS target")
+    leaving = join_spread(arcs, nodes, ["node"], "inner", "other", sample)
+    return join_spread(leaving, targets, ["other"], "inner", "id", sample).select(
+        "id", "target", (passed_on / F.col("count")).alias("share")
+    )

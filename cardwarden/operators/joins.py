@@ -1,12 +1,14 @@
-"""Joins that adaptive execution can keep balanced."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.operators.frames import literal_map
+from cardwarden.operators.hot_keys import Sample, sample_of
 from cardwarden.operators.prefilter import build_prefilter
 
 
@@ -22,6 +24,32 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def join_spread(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    sample: Sample | None = None,
+    join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] = join_null_safe,
+) -> DataFrame:
+    """An inner, left, semi or anti `join` in which no task gets all `rows` of a hot key.
+
+    Those rows, null keys included, are dealt into parts by `spread_by`, and the key's rows of
+    `other` are copied to every part. Unlike adaptive execution this goes by rows, however well they
+    compress. A `sample` of `rows`, or of what they were filtered from, saves taking one.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    sample = sample or sample_of(rows.select(*keys, spread_by), [*keys, spread_by])
+    hot = sample.through(lambda drawn: drawn.select(hashed.alias("key"))).hot_keys("key")
+    if not hot:
+        return join(rows, other, list(keys), how)
+    parts = F.coalesce(literal_map(hot)[hashed], F.lit(1))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(spread_by), parts))
+    copies = other.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join(dealt, copies, [*keys, "_part"], how).drop("_part")
+
+
 def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`: whether `key` occurs in `members`. Repeats add no rows; null is no member."""
     marked = members.select(key).dropna().distinct().withColumn(flag, F.lit(True))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from cardwarden.operators.frames import largest_input_bytes, literal_map
-from cardwarden.operators.hot_keys import Sample, sample_of
+from cardwarden.operators.frames import largest_input_bytes
+from cardwarden.operators.hot_keys import NO_SAMPLE, Sample
+from cardwarden.operators.joins import join_spread
 from cardwarden.storage.scratch import materialize_measured
 
 FIELD_BYTES = 8
@@ -30,20 +31,10 @@ class Lookup:
     ) -> DataFrame:
         """`rows` with an inner or left join to the dimension on `key`.
 
-        Where that takes a shuffle, the rows of each hot key, null included, are dealt into parts by
-        `spread_by` and its dimension rows are copied to every part. Unlike adaptive execution this
-        goes by rows, however well they compress. A `sample` of `rows` saves taking one.
+        A null matches nothing. Where the join takes a shuffle, it is a `join_spread`.
         """
-        sample = sample or sample_of(rows.select(key, spread_by), [spread_by])
-        hot = {} if self.small else sample.hot_keys(key)
-        if not hot:
-            return rows.join(self.rows, key, how)
-        parts = F.when(F.col(key).isNull(), hot.pop(None, 1)).otherwise(1)
-        if hot:
-            parts = F.coalesce(literal_map(hot)[F.col(key)], parts)
-        salted = rows.withColumn("_part", F.pmod(F.hash(spread_by), parts))
-        copies = self.rows.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        return salted.join(copies, [key, "_part"], how).drop("_part")
+        sample = NO_SAMPLE if self.small else sample
+        return join_spread(rows, self.rows, [key], how, spread_by, sample, DataFrame.join)
 
 
 def as_lookup(rows: DataFrame, label: str) -> Lookup:

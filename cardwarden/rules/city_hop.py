@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import MICROS_PER_SECOND, micros, time_from_micros
-from cardwarden.operators.hot_keys import Sample
+from cardwarden.operators.hot_keys import NO_SAMPLE, Sample
 from cardwarden.operators.windows import with_gap_to_other_value
-from cardwarden.rules.links import on_known_cards, with_card, with_terminal
+from cardwarden.rules.links import on_known_cards, sample_transactions, with_card, with_terminal
 from cardwarden.sources.inputs import Bank
 
 
@@ -28,6 +28,13 @@ def locate(
     )
 
 
+def locate_with_sample(bank: Bank, sample: Sample | None = None) -> tuple[DataFrame, Sample]:
+    """`locate` both the bank's transactions and a `sample` of them."""
+    sample = sample or sample_transactions(bank.transactions)
+    located = locate(bank.transactions, bank.terminals, sample)
+    return located, sample.through(lambda rows: locate(rows, bank.terminals, NO_SAMPLE))
+
+
 def with_hop_gap(
     located: DataFrame,
     carry: Sequence[str] = ("trans_id",),
@@ -49,11 +56,12 @@ def hops_within(seconds: int) -> Column:
     return F.col("hop_gap") <= seconds * MICROS_PER_SECOND
 
 
-def city_hops(located: DataFrame, seconds: int) -> DataFrame:
+def city_hops(located: DataFrame, seconds: int, sample: Sample | None = None) -> DataFrame:
     """The located transactions that are hits, with their `hop_gap`. Both sides of a hop are."""
-    return with_hop_gap(located).where(hops_within(seconds))
+    return with_hop_gap(located, sample=sample).where(hops_within(seconds))
 
 
 def known_card_hops(bank: Bank, seconds: int) -> DataFrame:
     """Each of the bank's transactions that is a hit, once. An unknown card never fires."""
-    return on_known_cards(city_hops(locate(bank.transactions, bank.terminals), seconds), bank.cards)
+    located, sample = locate_with_sample(bank)
+    return on_known_cards(city_hops(located, seconds, sample), bank.cards, sample)

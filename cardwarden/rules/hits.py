@@ -6,15 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import micros
 from cardwarden.operators.frames import union_all
-from cardwarden.operators.hot_keys import NO_SAMPLE, Sample, sample_of
+from cardwarden.operators.hot_keys import NO_SAMPLE, Sample
 from cardwarden.operators.lookups import Lookup, as_lookup, table_lookup
 from cardwarden.rules.amount_probing import closes_probing, with_earlier_attempts
-from cardwarden.rules.city_hop import hops_within, locate, with_hop_gap
+from cardwarden.rules.city_hop import hops_within, locate_with_sample, with_hop_gap
 from cardwarden.rules.definitions import ALL_RULES, BEHAVIOUR_RULES, LIMITS_IN_FORCE, Limits, Rule
 from cardwarden.rules.documents import bad_passport, expired_account
-from cardwarden.rules.links import card_holders, link_holders, screened_clients, with_card
+from cardwarden.rules.links import (
+    card_holders,
+    link_holders,
+    sample_transactions,
+    screened_clients,
+    with_card,
+)
 from cardwarden.session import run_together
 from cardwarden.sources.inputs import Bank
 
@@ -40,12 +45,11 @@ class Screening:
         self, bank: Bank, rules: Collection[Rule] = ALL_RULES, limits: Limits = LIMITS_IN_FORCE
     ):
         self.bank, self.rules, self.limits = bank, rules, limits
-        positions = bank.transactions.select("trans_id", "trans_date", "card_num", "terminal")
-        self._sample = sample_of(positions.withColumn("micros", micros()), ["micros", "trans_id"])
+        self._sample = sample_transactions(bank.transactions)
         preparations = [self._rule_holders]
         if any(rule in rules for rule in BEHAVIOUR_RULES):
             preparations.append(self._sample.draw)
-        self._holders = run_together(positions.sparkSession, preparations)[0]
+        self._holders = run_together(bank.cards.sparkSession, preparations)[0]
 
     def hits(self, hop_details: Sequence[str] = DETAILS) -> DataFrame:
         """The hits. Those of the city-hop rule have nulls for the `DETAILS` not asked for."""
@@ -75,9 +79,7 @@ class Screening:
         return as_lookup(holders.select(columns), "holders")
 
     def _card_hits(self, details: Sequence[str]) -> DataFrame:
-        terminals = self.bank.terminals
-        located = locate(self.bank.transactions, terminals, self._sample)
-        sample = self._sample.through(lambda rows: locate(rows, terminals, NO_SAMPLE))
+        located, sample = locate_with_sample(self.bank, self._sample)
         hops = with_hop_gap(located, details, sample).where(hops_within(self.limits.hop_seconds))
         return (
             self._holders.join_to(hops, "card", "inner", self._sample.through(with_card), "micros")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import card_key, full_name
-from cardwarden.functions.times import event_day
-from cardwarden.operators.hot_keys import Sample, sample_of
-from cardwarden.operators.joins import join_null_safe, with_membership
+from cardwarden.functions.times import TIME_ORDER, event_day, micros
+from cardwarden.operators.hot_keys import NO_SAMPLE, Sample, sample_of
+from cardwarden.operators.joins import join_spread, with_membership
 from cardwarden.operators.lookups import Lookup, as_lookup, table_lookup
 from cardwarden.sources.inputs import Bank
 
@@ -24,6 +24,12 @@ def with_card(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("card", card_key()).drop("card_num")
 
 
+def sample_transactions(transactions: DataFrame) -> Sample:
+    """One sample that finds the hot cards and terminals for any join or window in time order."""
+    positions = transactions.select("trans_id", "trans_date", "card_num", "terminal")
+    return sample_of(positions.withColumn("micros", micros()), TIME_ORDER)
+
+
 def screened_clients(bank: Bank) -> DataFrame:
     """The clients with a `blacklisted` mark. The date of listing plays no part."""
     return with_membership(bank.clients, bank.blacklist, "passport_num", "blacklisted")
@@ -77,13 +83,15 @@ def with_terminal(
     return table_lookup(known).join_to(rows, "terminal", "left", sample)
 
 
-def on_known_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
+def on_known_cards(rows: DataFrame, cards: DataFrame, sample: Sample = NO_SAMPLE) -> DataFrame:
     """The rows whose `card` is in the card dimension, each once.
 
     Spark would push a semi-join below the window that finds a rule's few hits, and so apply it to
-    all transactions. An inner join stays where it is put.
+    all transactions. An inner join stays where it is put. The cards that are hot in a `sample` are
+    spread by `trans_id`.
     """
-    return join_null_safe(rows, cards.select(card_key()).dropna().distinct(), ["card"], "inner")
+    known = cards.select(card_key()).dropna().distinct()
+    return join_spread(rows, known, ["card"], "inner", "trans_id", sample)
 
 
 def enrich(bank: Bank) -> DataFrame:

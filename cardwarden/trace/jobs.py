@@ -163,9 +163,10 @@ def expired_document_uses(spark: SparkSession, data_dir: str) -> DataFrame:
 def hop_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each use of a known card, the seconds to its nearest use in another city, or null."""
     bank = read_bank(spark, data_dir)
-    gaps = city_hop.with_hop_gap(city_hop.locate(bank.transactions, bank.terminals))
+    located, sample = city_hop.locate_with_sample(bank)
+    gaps = city_hop.with_hop_gap(located, sample=sample)
     seconds = as_seconds(F.col("hop_gap")).alias("gap_seconds")
-    return links.on_known_cards(gaps, bank.cards).select("trans_id", seconds)
+    return links.on_known_cards(gaps, bank.cards, sample).select("trans_id", seconds)
 
 
 def hop_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

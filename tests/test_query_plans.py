@@ -1,14 +1,19 @@
 """Properties of the physical plans that matter once the data is large."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardwarden import catalog
+from cardwarden.graphs.traffic import card_uses
+from cardwarden.investigation.hop_analysis import hop_routes
 from cardwarden.investigation.terminals import points_of_compromise
+from cardwarden.models import anomalies
+from cardwarden.operators import graph
 from cardwarden.operators.hot_keys import MIN_SLICE_ROWS_SETTING
-from cardwarden.operators.joins import join_null_safe, unseen
+from cardwarden.operators.joins import join_null_safe, join_spread, unseen
 from cardwarden.operators.lookups import as_lookup
 from cardwarden.operators.prefilter import MAX_BYTES_SETTING, build_prefilter
 from cardwarden.operators.salting import with_group_summary
@@ -134,6 +139,69 @@ def test_hot_and_null_keys_of_a_lookup_are_spread_by_rows(unassisted):
     assert bag(joined) == bag(rows.join(cards, "card", "left")) and largest_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_spreading_hot_keys_changes_no_row(unassisted, how):
+    rows = unassisted.range(6000).selectExpr("id", "id % 3 AS a", "IF(id < 5000, NULL, id) AS b")
+    other = unassisted.sql("VALUES (0, NULL, 'x'), (0, NULL, 'y'), (0, 5001, 'z') AS it(a, b, c)")
+    spread = join_spread(rows, other, ["a", "b"], how, "id")
+    assert "_part" in plan_of(spread)
+    assert bag(spread) == bag(join_null_safe(rows, other, ["a", "b"], how))
+
+
+def anomaly_scores(bank):
+    described = anomalies.describe_transactions(bank)
+    return anomalies.score_anomalies(described, anomalies.learn_profiles(described))
+
+
+def components(bank):
+    return graph.connected_components(card_uses(bank.transactions))
+
+
+def core(bank):
+    return graph.bipartite_core(card_uses(bank.transactions), 1)
+
+
+def page_rank(bank):
+    edges = card_uses(bank.transactions)
+    return graph.personalized_page_rank(edges, edges.select("card"), 1, 0.15)
+
+
+@pytest.mark.parametrize("analysis", [hop_routes, anomaly_scores, components, core, page_rank])
+def test_no_join_leaves_a_hot_card_or_terminal_in_one_task(
+    unassisted, rough_dir, monkeypatch, analysis
+):
+    ids = unassisted.range(0, 4000, 1, 8)
+    bank = read_bank(unassisted, rough_dir)
+    bank = replace(
+        bank,
+        transactions=ids.selectExpr(
+            "string(id) AS trans_id",
+            "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS trans_date",
+            "concat('K', IF(id % 2 = 0, 0, id)) AS card_num",
+            "CAST(id AS DECIMAL(18, 2)) AS amt",
+            "concat('T', IF(id % 2 = 1, 1, id)) AS terminal",
+        ),
+        terminals=ids.selectExpr("concat('T', id) terminal_id", "string(id % 4) terminal_city"),
+        cards=bank.cards.limit(1).withColumn("card_num", F.lit("K0")),
+    )
+    task_rows, join = [], type(ids).join
+
+    def measured(*arguments):
+        joined = join(*arguments)
+        # A sample has a bounded size, but here that is most of the rows.
+        if any("/sample-" in file for file in joined.inputFiles()):
+            return joined
+        # Hashing every column keeps the optimizer from leaving the join out.
+        tasks = joined.select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
+        sizes = tasks.groupBy("task").agg(F.count("*").alias("size"), F.max("row"))
+        task_rows.extend(task.size for task in sizes.collect())
+        return joined
+
+    monkeypatch.setattr(type(ids), "join", measured)
+    analysis(bank)
+    assert 200 < max(task_rows) < 1000
+
+
 def test_a_group_with_half_of_the_rows_gets_its_summary_in_many_tasks(unassisted):
     rows = unassisted.range(60_000).selectExpr("id", "IF(id < 30000, -1, id div 2) AS key")
     summed = with_group_summary(rows, "key", "id", F.expr("first < 50000"), first=F.min("id"))

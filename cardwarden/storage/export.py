@@ -4,6 +4,7 @@ import re
 import uuid
 
 from cardwarden.storage import files
+from cardwarden.storage.parquet import writer_of
 from cardwarden.storage.table import Table
 
 RETIRED = "_retired"
@@ -27,7 +28,7 @@ def export_table(table: Table, folder: str, name: str) -> None:
     workplace = files.TemporaryFolder(spark, folder, "_draft")
     draft = f"{workplace.path}/{name}"
     try:
-        (table.read() if added is None else added).write.parquet(draft)
+        writer_of(table.read() if added is None else added).parquet(draft)
         if added is None:
             _swap(table, draft, target, f"{folder}/{RETIRED}")
         else:

@@ -14,6 +14,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cardwarden.storage.files import TemporaryFolder
+from cardwarden.storage.parquet import writer_of
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -93,7 +94,7 @@ def release(*frames: DataFrame) -> None:
 
 def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    writer_of(rows).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _copies[stored] = folder
     return stored

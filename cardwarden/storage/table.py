@@ -24,6 +24,7 @@ from cardwarden.operators.frames import literal_map
 from cardwarden.schemas import DATE, TEXT
 from cardwarden.storage import files
 from cardwarden.storage.days import DAY, day_folder, folder_of_row, on_days
+from cardwarden.storage.parquet import writer_of
 from cardwarden.storage.scratch import scratch_folder
 
 ROWS_PER_FILE = 1_000_000
@@ -222,12 +223,12 @@ class Table:
             return
         schema = self.with_origin().schema if self.origin in rows.columns else self.schema
         rows = rows.select(schema.names).to(schema)
-        writer = rows.write
+        writer = writer_of(rows)
         if self.day_of:
             # Rebalancing gives few files for a quiet day and spreads a busy one over many tasks.
             rows = rows.withColumn(DAY, F.col(self.day_of).cast(DATE))
             spread = rows.hint("rebalance", DAY) if part is None else rows.repartition(DAY, part)
-            writer = spread.write.partitionBy(DAY)
+            writer = writer_of(spread).partitionBy(DAY)
         number = writes[-1].number + 1 if writes else 1
         folder = f"write={number:09d}-{mode}-{tag}-{uuid.uuid4().hex[:16]}"
         _own_writes.add(folder)

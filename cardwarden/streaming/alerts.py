@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardwarden.functions.times import micros
+from cardwarden.operators.joins import unseen
 from cardwarden.rules.amount_probing import closes_probing, with_earlier_attempts
 from cardwarden.rules.city_hop import city_hops, locate
 from cardwarden.rules.definitions import DOCUMENT_RULES, LIMITS_IN_FORCE, Limits
@@ -31,6 +32,9 @@ PROBING_ALERTS = schema_of(client_id=TEXT, trans_id=TEXT, trans_date=TIME, amt=A
 ATTEMPTS = StructType([*PROBING_ALERTS, *schema_of(oper_result=TEXT)])
 BLACKLIST_FLAGS = schema_of(passport_num=TEXT, trans_id=TEXT, trans_date=TIME, amt=AMOUNT)
 
+# Picking out the rows near a batch shuffles about this many rows for each arrival.
+PICKING_COST = 8
+
 
 class DocumentAlerts(BankStreamJob):
     """Rules 1 and 2 on a stream of transactions; each distinct event is stored once."""
@@ -68,13 +72,22 @@ class SequenceAlerts(BankStreamJob):
         """What the rule needs to remember of some transactions."""
 
     def context(self, arrivals: DataFrame, days: Column, key: str, seconds: int) -> DataFrame:
-        """All that is known of each arrival's `key`, in its time bucket and the two beside it."""
-        known = self.seen.read(days=days)
+        """All that is known of each arrival's `key`, in its time bucket and the two beside it.
+
+        Where a batch is a large share of what has arrived on its `days`, the rest of that is
+        included, since judging it again costs less than leaving it out.
+        """
+        known = seen = self.seen.read(days=days)
+
+        def near(rows: DataFrame) -> DataFrame:
+            return materialize(near_arrivals(rows, arrivals, key, seconds, (-1, 0, 1)), "context")
+
+        if seen.count() > PICKING_COST * arrivals.count():
+            known = near(seen)
         if self.history:
-            stored = self.describe(self.history.read(days=days)).select(known.columns)
-            nearby = near_arrivals(stored, arrivals, key, seconds, (-1, 0, 1))
-            known = known.unionByName(nearby.join(known, "trans_id", "left_anti"))
-        return materialize(near_arrivals(known, arrivals, key, seconds, (-1, 0, 1)), "context")
+            stored = self.describe(self.history.read(days=days)).select(seen.columns)
+            known = known.unionByName(unseen(near(materialize(stored, "stored")), seen, "trans_id"))
+        return known
 
 
 class CityHopAlerts(SequenceAlerts):
@@ -137,13 +150,13 @@ class ProbingAlerts(SequenceAlerts):
         arrivals = self.seen.read_tagged(tag)
         days = days_touched(arrivals, "trans_date", 2 * seconds)
 
-        def near(rows: DataFrame, *offsets: int) -> DataFrame:
-            return near_arrivals(rows, arrivals, "client_id", seconds, offsets)
-
         context = self.context(arrivals, days, "client_id", seconds)
         hits = with_earlier_attempts(context, rejections).where(closes_probing(rejections, seconds))
-        earlier = self.alerts.read(days=days, before=batch_id)
-        self.alerts.revise(batch_id, near(hits, 0, 1), withdrawn=near(earlier, 0, 1))
+        earlier = self.alerts.read(days=days, before=batch_id).withColumn("found", F.lit(False))
+        both = earlier.union(hits.select(*self.alerts.columns, F.lit(True)))
+        in_reach = near_arrivals(materialize(both, "hits"), arrivals, "client_id", seconds, (0, 1))
+        judged = materialize(in_reach, "judged")
+        self.alerts.revise(batch_id, judged.where("found"), withdrawn=judged.where("NOT found"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

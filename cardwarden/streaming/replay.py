@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.storage import files
+from cardwarden.storage.parquet import writer_of
 from cardwarden.storage.scratch import scratch_folder
 from cardwarden.streaming.job import StreamJob
 
@@ -28,7 +29,7 @@ def replay(
     folder = scratch_folder(spark, "replay")
     held, landing = f"{folder}/held", f"{folder}/landing"
     packed = rows.repartition(whole) if whole else rows
-    packed.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held)
+    writer_of(packed.withColumn("delivery", delivery)).partitionBy("delivery").parquet(held)
     files.make_folder(spark, landing)
     stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
     for number, name in enumerate(files.subfolders(spark, held)):

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from cardwarden.functions.times import time_bucket
 from cardwarden.operators.joins import join_null_safe
 from cardwarden.operators.keys import last_per_key
+from cardwarden.operators.prefilter import build_prefilter
 from cardwarden.schemas import COUNT, FLAG, schema_of
 from cardwarden.storage.days import days_touched
 from cardwarden.storage.scratch import materialize
@@ -18,12 +19,21 @@ from cardwarden.streaming.job import StreamJob
 def near_arrivals(
     rows: DataFrame, arrivals: DataFrame, key: str, seconds: int, offsets: Sequence[int]
 ) -> DataFrame:
-    """The `rows` that share `key` with an arrival and lie `offsets` time buckets away from it."""
-    bucket = time_bucket("trans_date", seconds)
+    """The `rows` that share `key` with an arrival and lie `offsets` time buckets away from it.
+
+    A Bloom filter of the smaller side thins the larger where it is read, so what is shuffled
+    follows the smaller. Both are read more than once and should come from storage.
+    """
+    bucket, cell = time_bucket("trans_date", seconds), [key, "_bucket"]
     reached = F.explode(F.array(*(bucket + offset for offset in offsets))).alias("_bucket")
-    cells = arrivals.select(key, reached).distinct()
-    bucketed = rows.withColumn("_bucket", bucket)
-    return join_null_safe(bucketed, cells, [key, "_bucket"], "left_semi").drop("_bucket")
+    cells, bucketed = arrivals.select(key, reached), rows.withColumn("_bucket", bucket)
+    cell_count, row_count = arrivals.count() * len(offsets), rows.count()
+    if row_count < cell_count:
+        cells = build_prefilter(bucketed, cell, row_count).thin(cells, cell)
+    else:
+        bucketed = build_prefilter(cells, cell, cell_count).thin(bucketed, cell)
+    # Spark would push a semi-join below the filter. An inner join stays where it is put.
+    return join_null_safe(bucketed, cells.distinct(), cell, "inner").drop("_bucket")
 
 
 class RevisableTable:

@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 def rows_scanned(spark: SparkSession, table: str, job: Callable[[], DataFrame]) -> int:
     """The rows that all scans of `table` produce while `job` is built and its result computed."""
+
+    def scans_table(node) -> bool:
+        return node.name().startswith("Scan") and f"/{table}.parquet" in node.desc()
+
+    return _total(spark, job, scans_table, "number of output rows")
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The rows that all shuffles write while `job` is built and its result computed."""
+    return _total(spark, job, lambda node: node.name() == "Exchange", "shuffle records written")
+
+
+def _total(spark: SparkSession, job: Callable[[], DataFrame], counts: Callable, metric: str) -> int:
     store = spark._jsparkSession.sharedState().statusStore()
 
     def executions() -> set[int]:
@@ -20,9 +33,9 @@ def rows_scanned(spark: SparkSession, table: str, job: Callable[[], DataFrame])
         listed = store.executionMetrics(execution).mkString("\n").replace(",", "")
         values = {int(key): int(it) for key, it in re.findall(r"(?m)^(\d+) -> (\d+)$", listed)}
         for node in _items(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan") and f"/{table}.parquet" in node.desc():
+            if counts(node):
                 metrics = {it.name(): it.accumulatorId() for it in _items(node.metrics())}
-                key = metrics["number of output rows"]
+                key = metrics[metric]
                 scanned[key] = values.get(key, 0)
     return sum(scanned.values())
 

@@ -7,14 +7,20 @@ chance keeps a fleet card or a web terminal from pulling everything into one com
 Every terminal starts alone. Then cards pick their best community, terminals pick theirs, and
 closely tied communities merge, for as long as modularity still grows. Given one side's choices,
 those of the other side are independent of each other, so each step is one join and aggregation.
+
+The iterations work on numbered nodes whose edges are packed into lists of bounded length. Only the
+votes that those lists cast are shuffled row by row.
 """
 
-from pyspark.sql import DataFrame
+from itertools import permutations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.graphs.traffic import KINDS, card_uses
 from cardwarden.operators.hot_keys import Sample, sample_of
 from cardwarden.operators.joins import join_null_safe, join_spread
+from cardwarden.operators.prefilter import build_prefilter
 from cardwarden.rules.links import with_card
 from cardwarden.storage.scratch import materialize, materialize_measured, release
 
@@ -23,6 +29,10 @@ MIN_GAIN = 0.005
 # Two communities merge only if they share this many times the traffic that chance would give them.
 MERGE_LIFT = 1.5
 
+# A node whose edges weigh more than this is a hub, and is dealt over many lists and tasks. No edge
+# weighs less than 70, so any other node has at most a thousand.
+HUB_STRENGTH = 70_000
+
 
 def find_communities(transactions: DataFrame) -> DataFrame:
     """One row per card and terminal with its `community_id` and that community's size in nodes.
@@ -59,46 +69,108 @@ def uses_outside_community(transactions: DataFrame) -> DataFrame:
     `pair_uses` says how often that card used that terminal: a single use stands out most.
     """
     crossing = label_edges(transactions).where("card_community != terminal_community")
-    return join_spread(with_card(transactions), crossing, KINDS, "inner", "trans_id").selectExpr(
+    crossing, count = materialize_measured(crossing.drop("weight"), "crossing", F.count("*"))
+    likely = build_prefilter(crossing, KINDS, count).thin(with_card(transactions), KINDS)
+    return join_spread(likely, crossing, KINDS, "inner", "trans_id").selectExpr(
         "trans_id", *KINDS, "card_community", "terminal_community", "uses AS pair_uses"
     )
 
 
 def label_edges(transactions: DataFrame) -> DataFrame:
     """Each `card` and `terminal` that met, their `uses`, and the community of either."""
+    edges, sample, placed = _place_nodes(transactions)
+    for kind, nodes in placed.items():
+        edges = _with_end(edges, nodes.toDF(kind, f"{kind}_community"), sample)
+    return edges
+
+
+def _place_nodes(transactions: DataFrame) -> tuple[DataFrame, Sample, dict[str, DataFrame]]:
+    """The edges, a sample of them, and for either kind each node with its community."""
     pairs = card_uses(transactions).groupBy(*KINDS).agg(F.count("*").alias("uses"))
     # Repeated use counts, but less and less. Whole-number weights make every sum repeatable.
-    weighted = pairs.withColumn("weight", F.ceil(100 * F.log1p("uses")))
+    weighted = pairs.withColumn("weight", F.ceil(100 * F.log1p("uses")).cast("int"))
     edges, total = materialize_measured(weighted, "uses", F.sum("weight"))
-    total, sample = float(total or 1), sample_of(edges, KINDS)
-    strengths = {kind: edges.groupBy(kind).agg(F.sum("weight").alias("strength")) for kind in KINDS}
-    for kind, nodes in strengths.items():
-        edges = _with_end(edges, nodes.toDF(kind, f"{kind}_strength"), sample)
-    edges = materialize(edges, "uses")
-
-    terminals = strengths["terminal"].withColumn("community", F.col("terminal"))
-    best, best_choices, best_modularity = None, (), -1.0
+    sample = sample_of(edges, KINDS)
+    nodes = {kind: _numbered(edges, kind) for kind in KINDS}
+    lists = _neighbour_lists(edges, nodes, sample)
+    chosen = _optimise(lists, nodes["terminal"], float(total or 1))
+    release(*lists.values())
+
+    names, placed = nodes["terminal"].selectExpr("node AS community", "terminal AS name"), {}
+    for kind, choices in zip(KINDS, chosen):
+        named = join_null_safe(choices, names, ["community"], "inner")
+        placed[kind] = materialize(nodes[kind].join(named, "node").select(kind, "name"), "placed")
+    return edges, sample, placed
+
+
+def _numbered(edges: DataFrame, kind: str) -> DataFrame:
+    """Each card or terminal, its `strength`, and a `node` number that sorts like its name."""
+    strengths = materialize(edges.groupBy(kind).agg(F.sum("weight").alias("strength")), "strengths")
+    numbered = strengths.orderBy(kind).withColumn("node", F.monotonically_increasing_id())
+    return materialize(numbered, "nodes")
+
+
+def _list_count(strength: str) -> Column:
+    return F.ceil(F.col(strength) / HUB_STRENGTH)
+
+
+def _neighbour_lists(
+    edges: DataFrame, nodes: dict[str, DataFrame], sample: Sample
+) -> dict[str, DataFrame]:
+    """For either kind, the edges of each `node` and `part` as three parallel arrays.
+
+    They hold the `neighbours`, the `weights`, and the `hub_strengths` of the neighbours or 0.
+    """
+    for kind, ends in nodes.items():
+        edges = _with_end(edges, ends.toDF(kind, f"{kind}_strength", f"{kind}_node"), sample)
+    edges, lists = materialize(edges.drop(*KINDS, "uses"), "numbered-uses"), {}
+    for kind, other in permutations(KINDS):
+        part = F.pmod(F.xxhash64(f"{other}_node"), _list_count(f"{kind}_strength"))
+        hub_strength = f"IF({other}_strength > {HUB_STRENGTH}, {other}_strength, 0)"
+        entry = F.expr(f"struct({other}_node AS node, weight, {hub_strength} AS hub_strength)")
+        packed = (
+            edges.groupBy(F.col(f"{kind}_node").alias("node"), part.alias("part"))
+            .agg(F.collect_list(entry).alias("entries"))
+            .selectExpr(
+                "node",
+                "part",
+                "entries.node AS neighbours",
+                "entries.weight AS weights",
+                "entries.hub_strength AS hub_strengths",
+            )
+        )
+        lists[kind] = materialize(packed, "neighbours")
+    release(edges)
+    return lists
+
+
+def _optimise(
+    lists: dict[str, DataFrame], terminals: DataFrame, total: float
+) -> tuple[DataFrame, ...]:
+    """The cards' and the terminals' choices in the iteration of the highest modularity."""
+    terminals = terminals.selectExpr("node", "strength", "node AS community")
+    best, best_modularity, spent = (), -1.0, ()
     while True:
-        cards = _choose(edges, "card", terminals, total, sample)
-        release(terminals)
-        terminals = _choose(edges, "terminal", cards, total, sample)
-        labelled = edges
-        for kind, nodes in zip(KINDS, (cards, terminals)):
-            choices = nodes.selectExpr(kind, f"community AS {kind}_community")
-            labelled = _with_end(labelled, choices, sample)
+        cards = _choose(_votes(lists["terminal"], terminals), total)
+        tally = materialize(_summed(_votes(lists["card"], cards)), "votes")
+        terminals = _choose(tally, total)
+        # The terminals' votes already hold their traffic with every community of cards.
+        choices = terminals.selectExpr("node", "community AS terminal_community")
+        traffic = join_spread(tally, choices, ["node"], "inner", "community")
         ties, modularity = materialize_measured(
-            _ties(labelled, total),
+            _ties(traffic.withColumnRenamed("community", "card_community"), total),
             "ties",
             F.expr("sum(IF(a = b, shared - expected, 0))") / (2 * total),
         )
+        release(tally, *spent)
         gain = (modularity or 0.0) - best_modularity
         if gain > 0:
-            release(*best_choices)
-            best, best_modularity = labelled, modularity or 0.0
-            best_choices = (cards, terminals, ties)
+            release(*best)
+            best, best_modularity = (cards, terminals), modularity or 0.0
         if gain < MIN_GAIN:
             return best
-        terminals = _merge(terminals, ties)
+        terminals = materialize(_merge(terminals, ties), "merged")
+        spent = (ties, terminals)
 
 
 def _with_end(edges: DataFrame, nodes: DataFrame, sample: Sample) -> DataFrame:
@@ -108,23 +180,44 @@ def _with_end(edges: DataFrame, nodes: DataFrame, sample: Sample) -> DataFrame:
     return join_spread(edges, nodes, [kind], "inner", opposite, sample)
 
 
-def _choose(
-    edges: DataFrame, kind: str, others: DataFrame, total: float, sample: Sample
-) -> DataFrame:
-    """Each node of one `kind` in the community where its traffic most exceeds chance."""
-    volumes = others.groupBy("community").agg(F.sum("strength").alias("volume"))
-    votes = (
-        _with_end(edges, others.drop("strength"), sample)
-        .groupBy(kind, F.col(f"{kind}_strength").alias("strength"), "community")
-        .agg(F.sum("weight").alias("weight"))
+def _votes(lists: DataFrame, voters: DataFrame) -> DataFrame:
+    """For each edge of the `voters`: the `node` at its far end, their `community` and `volume`."""
+    volumes = voters.groupBy("community").agg(F.sum("strength").alias("volume"))
+    parts = F.explode(F.sequence(F.lit(0), _list_count("strength") - 1))
+    return (
+        join_null_safe(voters, volumes, ["community"], "inner")
+        .withColumn("part", parts)
+        .join(lists.hint("merge"), ["node", "part"])
+        .selectExpr(
+            "community",
+            "volume",
+            "inline(arrays_zip(hub_strengths, weights, neighbours))",
+        )
+        .toDF("community", "volume", "hub_strength", "weight", "node")
     )
+
+
+def _summed(votes: DataFrame) -> DataFrame:
+    return votes.groupBy(votes.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+
+
+def _choose(votes: DataFrame, total: float) -> DataFrame:
+    """Each `node` in the `community` where its traffic most exceeds chance.
+
+    One shuffle brings all of a node's votes together, except that a hub's go by community.
+    """
+    place = ["node", "spread"]
+    dealt = votes.selectExpr("IF(hub_strength > 0, community, 0) AS spread", "*")
+    own_votes = F.sum("weight").over(Window.partitionBy(*place))
     surplus = F.col("weight") - F.col("strength") * (F.col("volume") / total)
     chosen = (
-        join_null_safe(votes, volumes, ["community"], "inner")
-        .groupBy(kind, "strength")
-        .agg(F.max(F.struct(surplus, "community"))["community"].alias("community"))
+        _summed(dealt.repartition(*place))
+        .withColumn("strength", F.greatest("hub_strength", own_votes))
+        .groupBy("node")
+        .agg(F.max(F.struct(surplus, "community", "strength")).alias("best"))
+        .select("node", "best.strength", "best.community")
     )
-    return materialize(chosen, f"{kind}-communities")
+    return materialize(chosen, "communities")
 
 
 def _ties(labelled: DataFrame, total: float) -> DataFrame:
@@ -162,5 +255,5 @@ def _merge(terminals: DataFrame, ties: DataFrame) -> DataFrame:
         .where("partner.smaller")
     )
     return join_null_safe(terminals, partners, ["community"], "left").selectExpr(
-        "terminal", "strength", "coalesce(partner.b, community) AS community"
+        "node", "strength", "coalesce(partner.b, community) AS community"
     )

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.graphs import communities
 from cardwarden.streaming import alerts
 from cardwarden.streaming.replay import replay, shuffled
 from cardwarden.streaming.state import near_arrivals
@@ -47,3 +48,22 @@ def test_finding_rows_near_arrivals_shuffles_only_the_smaller_side(session, tran
     for rows, arrivals in ((few, transactions), (transactions, few)):
         near = near_arrivals(rows, arrivals, "card_num", 1200, (-1, 0, 1))
         assert rows_shuffled(session, near.distinct) < ROWS / 10 and bag(near) == bag(few)
+
+
+@pytest.fixture(scope="module")
+def town_uses(transactions):
+    """Each card stays in one of five towns with twelve terminals, but for a trip now and then."""
+    town = "IF(pmod(hash(trans_id), 20) = 0, 0, int(trans_id) % 5)"
+    terminal = f"concat('T', {town}, '-', pmod(xxhash64(trans_id), 12))"
+    return transactions.withColumn("terminal", F.expr(terminal))
+
+
+def test_communities_are_found_in_few_shuffles_of_the_edges(session, town_uses):
+    shuffled_rows = rows_shuffled(session, lambda: communities.uses_outside_community(town_uses))
+    assert ROWS <= shuffled_rows < 10 * ROWS
+
+
+def test_dealing_hubs_over_many_lists_changes_no_community(town_uses, monkeypatch):
+    whole = bag(communities.find_communities(town_uses))
+    monkeypatch.setattr(communities, "HUB_STRENGTH", 1000)
+    assert bag(communities.find_communities(town_uses)) == whole

@@ -57,6 +57,7 @@ def find_communities(transactions: DataFrame) -> DataFrame:
         .groupBy("kind", "node_id", "community_id")
         .agg(F.sum("uses").alias("transactions"), outside.alias("outside_share"))
     )
+    nodes = materialize(nodes, "members")
     sizes = nodes.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return join_null_safe(nodes, sizes, ["community_id"], "inner").select(
         "kind", "node_id", "community_id", "community_size", "transactions", "outside_share"

@@ -67,3 +67,8 @@ def test_dealing_hubs_over_many_lists_changes_no_community(town_uses, monkeypatc
     whole = bag(communities.find_communities(town_uses))
     monkeypatch.setattr(communities, "HUB_STRENGTH", 1000)
     assert bag(communities.find_communities(town_uses)) == whole
+
+
+def test_community_sizes_take_no_second_pass_over_the_edges(session, town_uses):
+    nodes = communities.find_communities(town_uses)
+    assert nodes.count() == 360 and rows_shuffled(session, lambda: nodes) < 2 * 360

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.times import duration, time_bucket
 
+SESSION = "_session"
+ALONE = "_alone"
+
 
 def merge_sessions(
     spans: DataFrame, keys: Sequence[str], gap_seconds: int, measures: Sequence[Column]
@@ -20,16 +23,36 @@ def merge_sessions(
     they are combined before the shuffle. The window then sees at most one row per stretch and
     group: its size follows the calendar, not the traffic.
     """
-    combine = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
-    stretch = time_bucket("first_time", gap_seconds).alias("_stretch")
-    stretches = spans.groupBy(*keys, stretch).agg(*combine, *measures)
+    stretches = merge_stretches(spans, keys, gap_seconds, measures)
+    return combine_sessions(number_sessions(stretches, keys, gap_seconds), keys, measures)
+
+
+def merge_stretches(
+    spans: DataFrame, keys: Sequence[str], gap_seconds: int, measures: Sequence[Column]
+) -> DataFrame:
+    """Combine each group's spans that start within the same gap-long stretch of the calendar."""
+    stretches = spans.withColumn(SESSION, time_bucket("first_time", gap_seconds))
+    return combine_sessions(stretches, keys, measures)
+
 
-    in_order = Window.partitionBy(*keys).orderBy("_stretch")
+def number_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Add each span's `SESSION` within its group, and whether it is `ALONE` in that session.
+
+    One task orders a whole group, which should therefore have few spans per stretch.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first_time")
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.withColumn("_opens", F.col("first_time") - reach > duration(gap_seconds))
-        .withColumn("_session", F.count_if("_opens").over(in_order))
-        .groupBy(*keys, "_session")
-        .agg(*combine, *measures)
-        .drop("_session")
-    )
+    joins = F.coalesce(F.col("first_time") - reach <= duration(gap_seconds), F.lit(False))
+    places = {
+        SESSION: F.count_if(~F.col("_joins")).over(in_order),
+        ALONE: ~(F.col("_joins") | F.lead("_joins", 1, False).over(in_order)),
+    }
+    return spans.withColumn("_joins", joins).withColumns(places).drop("_joins")
+
+
+def combine_sessions(
+    numbered: DataFrame, keys: Sequence[str], measures: Sequence[Column]
+) -> DataFrame:
+    """One span with its `measures` for each group and `SESSION`."""
+    ends = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    return numbered.groupBy(*keys, SESSION).agg(*ends, *measures).drop(SESSION)

@@ -9,13 +9,12 @@ from cardwarden.functions.amounts import (
     rejected,
     successful_amount,
 )
-from cardwarden.functions.times import duration, event_day
-from cardwarden.operators.sessions import merge_sessions
+from cardwarden.functions.times import event_day
+from cardwarden.operators.sessions import ALONE, combine_sessions, merge_stretches, number_sessions
 from cardwarden.rules.links import with_card, with_terminal
 from cardwarden.schemas import AMOUNT, AMOUNT_SUM, COUNT, TEXT, TIME, schema_of
 from cardwarden.sources.inputs import Bank
 from cardwarden.storage.days import days_touched
-from cardwarden.storage.scratch import materialize
 from cardwarden.streaming.job import BankStreamJob, StreamJob
 from cardwarden.streaming.state import RevisableTable
 
@@ -119,26 +118,17 @@ class CardSessions(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keys, day, gap = ["card", "event_day"], event_day("last_time"), duration(self.gap_seconds)
-        arrived = materialize(self._merged(batch.select("*", day), keys), "arrived")
-        reach = arrived.select(
-            *keys,
-            (F.col("first_time") - gap).alias("since"),
-            (F.col("last_time") + gap).alias("until"),
+        keys, day = ["card", "event_day"], event_day("last_time")
+        gap, totals = self.gap_seconds, combined_activity_totals()
+        arrived = merge_stretches(batch.select("*", day), keys, gap, totals)
+        pieces = self.sessions.read(days=days_touched(batch, "last_time"), before=batch_id)
+        spans = pieces.select("*", day, F.lit(True).alias("stored")).unionByName(
+            arrived.withColumn("stored", F.lit(False))
         )
-        touched = (
-            self.sessions.read(days=days_touched(arrived, "last_time"), before=batch_id)
-            .select("*", day)
-            .join(reach, keys)
-            .where("last_time >= since AND first_time <= until")
-            .select(arrived.columns)
-            .distinct()
-        )
-        merged = self._merged(touched.union(arrived), keys)
-        self.sessions.revise(batch_id, merged, withdrawn=touched)
+        touched = number_sessions(spans, keys, gap).where(f"NOT (stored AND {ALONE})")
+        merged = combine_sessions(touched, keys, totals)
+        self.sessions.revise(batch_id, merged, withdrawn=touched.where("stored"))
 
     def result(self) -> DataFrame:
-        return self._merged(self.sessions.read(), ["card"])
-
-    def _merged(self, spans: DataFrame, keys: list[str]) -> DataFrame:
-        return merge_sessions(spans, keys, self.gap_seconds, combined_activity_totals())
+        pieces = number_sessions(self.sessions.read_grouped("card"), ["card"], self.gap_seconds)
+        return combine_sessions(pieces, ["card"], combined_activity_totals())

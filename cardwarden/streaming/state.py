@@ -57,6 +57,10 @@ class RevisableTable:
         tag = "" if before is None else self.job.tag(before)
         return self._standing(self.changes.read(days=days, before=tag)).select(self.columns)
 
+    def read_grouped(self, key: str) -> DataFrame:
+        """All rows that stand, partitioned by one of the keys: grouping by it takes no shuffle."""
+        return self._standing(self.changes.read().repartition(key)).select(self.columns)
+
     def revise(self, batch_id: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Withdraw some rows and put others in, in one write. A key in both ends up standing."""
         changes = rows.select(*self.columns, F.lit(True).alias("stands"))

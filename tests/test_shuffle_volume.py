@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.graphs import communities
-from cardwarden.streaming import alerts
+from cardwarden.streaming import activity, alerts
 from cardwarden.streaming.replay import replay, shuffled
 from cardwarden.streaming.state import near_arrivals
 from tests.support.builders import bank
@@ -72,3 +72,9 @@ def test_dealing_hubs_over_many_lists_changes_no_community(town_uses, monkeypatc
 def test_community_sizes_take_no_second_pass_over_the_edges(session, town_uses):
     nodes = communities.find_communities(town_uses)
     assert nodes.count() == 360 and rows_shuffled(session, lambda: nodes) < 2 * 360
+
+
+def test_sessions_are_kept_up_to_date_in_few_shuffles(session, transactions, tmp_path):
+    job = activity.CardSessions(session, str(tmp_path))
+    assert 1 <= shuffled_per_arrival(job, transactions) < 7
+    assert job.result().count() == ROWS

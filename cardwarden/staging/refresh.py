@@ -19,6 +19,7 @@ from cardwarden.staging.feeds import (
     check_transactions,
 )
 from cardwarden.staging.transactions import bad_lines
+from cardwarden.storage import files
 from cardwarden.storage.scratch import materialize
 from cardwarden.storage.table import Table
 from cardwarden.warehouse.layout import Warehouse
@@ -107,6 +108,38 @@ def refresh_table(rows: DataFrame, warehouse: Warehouse, name: str) -> int:
 
 def refresh_staging(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, int]:
     """Stage several inputs by table name, and return the rejections of each that had any."""
-    refreshes = [partial(refresh_table, rows, warehouse, name) for name, rows in inputs.items()]
-    counts = zip(inputs, run_together(warehouse.spark, refreshes))
+
+    def refresh(name: str) -> int:
+        if name == "transactions":
+            return _stage_transactions_once(inputs[name], warehouse)
+        return refresh_table(inputs[name], warehouse, name)
+
+    counts = zip(inputs, run_together(warehouse.spark, [partial(refresh, it) for it in inputs]))
     return {name: count for name, count in counts if count}
+
+
+def _stage_transactions_once(lines: DataFrame, warehouse: Warehouse) -> int:
+    """`refresh_table`, unless a stopped run has left these very lines checked and staged.
+
+    A mark, written last, names the lines' digest and the versions of the tables made from them.
+    """
+    checks, digest = warehouse.file_checks["transactions"], _digest(lines)
+    tables = (warehouse.staging["transactions"], checks, warehouse.quarantine)
+
+    def mark() -> str:
+        versions = "_".join(str(table.version()) for table in tables)
+        return f"{warehouse.staging_marks}/{versions}_{digest}"
+
+    if files.exists(warehouse.spark, mark()):
+        return checks.read().where("NOT accepted").count()
+    rejected_files = refresh_table(lines, warehouse, "transactions")
+    files.write_text(warehouse.spark, mark(), "")
+    return rejected_files
+
+
+def _digest(rows: DataFrame) -> str:
+    """The count of `rows` and two sums over their SHA-256, which no order of rows changes."""
+    hashed = rows.select(F.sha2(F.to_json(F.struct("*")), 256).alias("hash"))
+    parts = (F.conv(F.substring("hash", start, 15), 16, 10) for start in (1, 16))
+    sums = hashed.agg(F.count("*"), *(F.sum(part.cast("decimal(28, 0)")) for part in parts))
+    return "_".join(str(int(value or 0)) for value in sums.first())

@@ -68,6 +68,7 @@ class Warehouse:
         self.run_log = self._table("control/run_log", schemas.RUN_LOG)
         self.withdrawn_files = self._table("control/withdrawn_files", schemas.WITHDRAWN_FILES)
         self.withdrawals = self._table("control/withdrawals", schemas.WITHDRAWALS)
+        self.staging_marks = f"{self.location}/control/staging_marks"
         self.published = f"{self.location}/published"
 
     def _table(

@@ -7,9 +7,11 @@ outcome, so any number of files merges in one aggregation instead of one pass pe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.joins import unseen
+from cardwarden.operators.joins import join_null_safe, unseen
 from cardwarden.operators.keys import first_per_key
+from cardwarden.operators.prefilter import build_prefilter
 from cardwarden.schemas import DATE, TERMINAL_ATTRIBUTES
+from cardwarden.storage.scratch import materialize_measured
 from cardwarden.warehouse.layout import Warehouse
 
 FILE_ORDER = ("file_dt", "file_name")
@@ -27,8 +29,16 @@ def new_blacklist_entries(staged: DataFrame, stored: DataFrame | None = None) ->
 
 
 def new_dimension_rows(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The staged clients, accounts or cards with an unseen key. They start without an update."""
-    fresh = staged.join(stored, staged.columns[0], "left_anti")
+    """The staged clients, accounts or cards with an unseen key. They start without an update.
+
+    An extract repeats nearly all stored rows, so only keys are compared, and a Bloom filter of the
+    new ones keeps the other rows out of the shuffle.
+    """
+    key = staged.columns[:1]
+    missing = staged.select(key).join(stored, key, "left_anti").distinct()
+    new_keys, count = materialize_measured(missing, "new-keys", F.count("*"))
+    likely = build_prefilter(new_keys, key, count).thin(staged, key)
+    fresh = join_null_safe(likely, new_keys, key, "inner")
     return fresh.withColumn("update_dt", F.lit(None).cast(DATE))
 
 

@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardwarden.functions.text import card_key
 from cardwarden.functions.times import micros
+from cardwarden.operators.hot_keys import sample_of
 from cardwarden.operators.joins import unseen
+from cardwarden.operators.prefilter import build_prefilter
 from cardwarden.rules.amount_probing import closes_probing, with_earlier_attempts
 from cardwarden.rules.city_hop import city_hops, locate
 from cardwarden.rules.definitions import DOCUMENT_RULES, LIMITS_IN_FORCE, Limits
@@ -112,9 +115,11 @@ class CityHopAlerts(SequenceAlerts):
         arrivals = self.seen.read_tagged(tag)
         days = days_touched(arrivals, "trans_date", seconds)
         context = self.context(arrivals, days, "card", seconds).withColumn("micros", micros())
-        hops = on_known_cards(city_hops(context, seconds), self.bank.cards)
+        hops = materialize(city_hops(context, seconds).select(CARD_USES.names), "hops")
         known = self.alerts.read(days=days, before=tag)
-        self.alerts.append(hops.join(known, "trans_id", "left_anti"), tag=tag)
+        fresh = hops.join(known, "trans_id", "left_anti")
+        cards = build_prefilter(hops, ["card"], hops.count()).thin(self.bank.cards, [card_key()])
+        self.alerts.append(on_known_cards(fresh, cards, sample_of(hops, ["trans_id"])), tag=tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -78,3 +78,11 @@ def test_sessions_are_kept_up_to_date_in_few_shuffles(session, transactions, tmp
     job = activity.CardSessions(session, str(tmp_path))
     assert 1 <= shuffled_per_arrival(job, transactions) < 7
     assert job.result().count() == ROWS
+
+
+def test_hops_shuffle_a_batch_few_times_and_only_their_own_cards(session, transactions, tmp_path):
+    job = alerts.CityHopAlerts(bank(session, [], holders=range(ROWS)), str(tmp_path))
+    elsewhere = {"trans_id": F.lit("hop"), "terminal": F.lit("B")}
+    uses = transactions.union(transactions.where("trans_id = '1'").withColumns(elsewhere))
+    assert 1 <= shuffled_per_arrival(job, uses) < 4.5
+    assert bag(job.result(), "trans_id") == {("1",): 1, ("hop",): 1}

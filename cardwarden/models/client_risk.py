@@ -31,7 +31,8 @@ def predict_client_risk(bank: Bank, as_of: date, model_dir: str) -> DataFrame:
     """
     known = bank.transactions.where(F.col("trans_date") < midnight(as_of))
     past = replace(bank, transactions=known)
-    hits = materialize(find_hits(past, BEHAVIOUR_RULES).select("client_id", "trans_date"), "hits")
+    found = find_hits(past, BEHAVIOUR_RULES, hop_details=())
+    hits = materialize(found.select("client_id", "trans_date"), "hits")
     labels_from = as_of - HORIZON
     examples = with_hit_since(behaviour_before(past, hits, labels_from), hits, labels_from, "hit")
     fit_scorecard(examples, _features(), F.col("hit"), model_dir)

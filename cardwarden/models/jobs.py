@@ -41,7 +41,8 @@ def client_risk_model(
     """Each client's risk of a behavioural hit as of a day, and whether one came."""
     bank = read_bank(spark, data_dir)
     risks = client_risk.predict_client_risk(bank, as_of, _model_dir(spark, model_dir))
-    judged = client_risk.with_hit_since(risks, find_hits(bank, BEHAVIOUR_RULES), as_of, "later_hit")
+    hits = find_hits(bank, BEHAVIOUR_RULES, hop_details=(), since=as_of)
+    judged = client_risk.with_hit_since(risks, hits, as_of, "later_hit")
     return judged.select("client_id", "later_hit", "risk")
 
 

@@ -1,11 +1,14 @@
 """Applying the rules: which transactions are hits, and through which client."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import duration, midnight
 from cardwarden.operators.frames import union_all
 from cardwarden.operators.hot_keys import NO_SAMPLE, Sample
 from cardwarden.operators.lookups import Lookup, as_lookup, table_lookup
@@ -28,10 +31,23 @@ DETAILS = ("trans_id", "terminal", "amt", "oper_result")
 
 
 def find_hits(
-    bank: Bank, rules: Collection[Rule] = ALL_RULES, limits: Limits = LIMITS_IN_FORCE
+    bank: Bank,
+    rules: Collection[Rule] = ALL_RULES,
+    limits: Limits = LIMITS_IN_FORCE,
+    hop_details: Sequence[str] = DETAILS,
+    since: date | None = None,
 ) -> DataFrame:
-    """One row per `event_type`, transaction and matching card for which the rule fires."""
-    return Screening(bank, rules, limits).hits()
+    """One row per `event_type`, transaction and matching card for which the rule fires.
+
+    City hops have nulls for the `DETAILS` not in `hop_details`. With `since`, these are the hits
+    of all history that lie on or after that day; rows beyond the rules' reach are not shuffled.
+    """
+    if since is None:
+        return Screening(bank, rules, limits).hits(hop_details)
+    time, start = F.col("trans_date"), midnight(since)
+    in_reach = bank.transactions.where(time >= start - duration(limits.reach_seconds))
+    hits = find_hits(replace(bank, transactions=in_reach), rules, limits, hop_details)
+    return hits.where(time >= start)
 
 
 class Screening:

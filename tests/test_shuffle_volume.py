@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.graphs import communities
+from cardwarden.rules.hits import find_hits
 from cardwarden.streaming import activity, alerts
 from cardwarden.streaming.replay import replay, shuffled
 from cardwarden.streaming.state import near_arrivals
-from tests.support.builders import bank
+from tests.support.builders import bank, day, transaction
 from tests.support.compare import bag
 from tests.support.scans import rows_shuffled
 
@@ -86,3 +87,13 @@ def test_hops_shuffle_a_batch_few_times_and_only_their_own_cards(session, transa
     uses = transactions.union(transactions.where("trans_id = '1'").withColumns(elsewhere))
     assert 1 <= shuffled_per_arrival(job, uses) < 4.5
     assert bag(job.result(), "trans_id") == {("1",): 1, ("hop",): 1}
+
+
+def test_hits_since_a_day_see_across_its_midnight_and_shuffle_no_older_history(session):
+    older = [transaction(f"old{n}", -4000 - 60 * n, terminal="AB"[n % 2]) for n in range(500)]
+    hop = [transaction("before", -3000), transaction("midnight", 600, terminal="B")]
+    rejections = [transaction(n, 400 * n - 600, "K2", 40 - n, "REJECT") for n in range(3)]
+    tables = bank(session, [*older, *hop, *rejections, transaction("success", 600, "K2")])
+    recent = find_hits(tables, since=day(3))
+    assert bag(recent, "trans_id", "event_type") == {("midnight", 3): 1, ("success", 4): 1}
+    assert rows_shuffled(session, lambda: recent) < len(older)
